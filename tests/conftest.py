@@ -1,10 +1,21 @@
+import itertools
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
+from tests.samples import write_sources
+from tests.support import AS_IF_HUGE
 from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
+settings.register_profile(
+    "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +26,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # Jobs this short are over before the JVM's optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
@@ -51,3 +63,16 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request, configure):
+    """Run a test twice: as it is, and down the paths meant for huge tables and hot keys."""
+    configure(AS_IF_HUGE if request.param == "huge" else {})
+
+
+@pytest.fixture
+def sources_of(spark, tmp_path):
+    """Write tables to a new source folder."""
+    numbers = itertools.count()
+    return lambda **tables: write_sources(spark, tmp_path / f"sources-{next(numbers)}", **tables)

@@ -1,6 +1,9 @@
-"""Comparing results with plain SQL."""
+"""Helpers for running queries and comparing their results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,7 +40,7 @@ def bag(table: pa.Table) -> Counter:
 
 def assert_same(actual: pa.Table, expected: pa.Table, open_columns=()):
     """The tables hold the same typed columns and rows, apart from `open_columns` that only `actual` has."""
-    actual = actual.drop_columns([name for name in open_columns if name in set(actual.column_names) - set(expected.column_names)])
+    actual = actual.drop_columns(list(set(open_columns) & set(actual.column_names) - set(expected.column_names)))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     found, wanted = bag(actual), bag(expected)
@@ -49,3 +52,15 @@ def rows_of(frame, *columns):
     """A frame's rows as sorted tuples, nulls first."""
     rows = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def side_by_side(jobs):
+    """Run small Spark jobs a few at a time, and return each one's finished future by name."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job) for name, job in jobs.items()}
+
+
+def plan_of(frame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()

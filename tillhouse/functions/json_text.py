@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from tillhouse.functions.money import AMOUNT
+
 # How staged documents spell times, and that they keep their nulls.
 DOCUMENT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -18,7 +20,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
 
     The struct is null unless the text is exactly one well-formed object. A field that doesn't have
     its declared shape is null and leaves its neighbours alone. Declare a field as `string` to get
-    any value as text, numbers with all their digits, or as `variant` to test its JSON type later.
+    any value as text, or as `variant` to read it with one of the `json_` functions.
     """
     # JSON allows a repeated key, and Spark has no option per call for accepting it.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -27,8 +29,12 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     listed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', xxhash64(`{text}`), ']'))")
     alone = F.expr(f"try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(`{text}`)")
     parsed = F.when(alone, F.try_variant_get("_listed", "$[0]", f"struct<{schema}>"))
-    # Filters can't be pushed below a generator, where each of them would parse the text again.
-    return rows.withColumn("_listed", listed).withColumn(name, F.explode(F.array(parsed))).drop("_listed")
+    return rows.withColumn("_listed", listed).select(*rows.columns, computed_once(**{name: parsed}))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns through a one-row generator, so that filters on them don't compute them again."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
 def json_string(value: Column) -> Column:
@@ -41,6 +47,19 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def json_amount(value: Column) -> Column:
+    """A number or numeric string rounded to five decimals, halves away from zero; 0 if absent, else null."""
+    return _number_text(value).try_cast(AMOUNT)
+
+
+def json_quantity(value: Column) -> Column:
+    """A number or numeric string truncated toward zero; 0 if absent, null if unreadable or too large."""
+    text = _number_text(value)
+    # Casting a wide decimal to int goes through a double, which would turn 2.999... into 3.
+    truncated = F.call_function("div", text.try_cast("decimal(38,27)"), F.lit(1))
+    return F.coalesce(text.try_cast("int"), truncated.try_cast("int"))
+
+
 def document_json(schema: StructType) -> Column:
     """The columns of `schema` as one JSON object with its keys sorted at every depth."""
     fields = sorted(schema.fields, key=lambda field: field.name)
@@ -48,9 +67,13 @@ def document_json(schema: StructType) -> Column:
     return F.to_json(F.struct(*members), DOCUMENT_FORMAT)
 
 
-def parse_document(text: Column | str, schema: str) -> Column:
-    """Read text written by `document_json`. Anything malformed fails the job."""
-    return F.from_json(text, schema, {**DOCUMENT_FORMAT, "mode": "FAILFAST"})
+def parse_document(text: Column | str, schema: str, strict: bool = False) -> Column:
+    """Read a staged document. A value that doesn't fit its field reads as missing, or fails the job if `strict`."""
+    return F.from_json(text, schema, {**DOCUMENT_FORMAT, "mode": "FAILFAST" if strict else "PERMISSIVE"})
+
+
+def _number_text(value: Column) -> Column:
+    return F.when(value.isNull() | F.is_variant_null(value), "0").otherwise(F.btrim(F.to_json(value), F.lit('"')))
 
 
 def _sorted_keys(value: Column, kind: DataType) -> Column:

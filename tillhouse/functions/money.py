@@ -13,28 +13,16 @@ PAYOUT = "decimal(33,7)"
 FEE_RATE = Decimal("0.25")
 
 
-def to_amount(text: Column) -> Column:
-    """A number's text rounded to five decimals, halves away from zero; 0 if absent, null if unreadable."""
-    return F.coalesce(text, F.lit("0")).try_cast(AMOUNT)
-
-
-def to_quantity(text: Column) -> Column:
-    """A number's text truncated toward zero; 0 if absent, null if unreadable or too large."""
-    exact = F.coalesce(text, F.lit("0")).try_cast("decimal(38,27)")
-    # Casting a wide decimal to int goes through a double, which would turn 2.999... into 3.
-    return F.call_function("div", exact, F.lit(1)).try_cast("int")
-
-
 def total(amount: Column | str) -> Column:
     """The sum of a group's amounts, 0 if all are null."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
-def processing_fee(sales: Column, fee_rate: Decimal = FEE_RATE) -> Column:
-    return (sales * F.lit(Decimal(str(fee_rate)))).cast(PAYOUT)
+def processing_fee(sales: Column, fee_rate: Column | Decimal = FEE_RATE) -> Column:
+    return (sales * F.lit(fee_rate)).cast(PAYOUT)
 
 
-def reward(sales: Column, bonus_payment: Column, fee_rate: Decimal = FEE_RATE) -> Column:
+def reward(sales: Column, bonus_payment: Column, fee_rate: Column | Decimal = FEE_RATE) -> Column:
     """What a restaurant is owed: its sales less the part paid in bonuses and the fee. Can be negative."""
     return (sales - bonus_payment - processing_fee(sales, fee_rate)).cast(PAYOUT)
 

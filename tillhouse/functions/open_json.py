@@ -59,18 +59,24 @@ def _parse_objects(texts: pa.Array, object_hook=None) -> Iterator[dict | None]:
             yield None
 
 
+class _Unwrapped(str):
+    """Text that took the place of a wrapper, and so doesn't make the object around it a wrapper too."""
+
+
 def _unwrap(members: dict) -> dict | str:
     if len(members) != 1:
         return members
-    if isinstance(members.get("$oid"), str):
-        return members["$oid"]
-    written = members.get("$date")
-    if isinstance(written, str) and (match := _ISO_TIME.fullmatch(written)):
+    ((key, value),) = members.items()
+    if type(value) is not str:
+        return members
+    if key == "$oid":
+        return _Unwrapped(value)
+    if key == "$date" and (match := _ISO_TIME.fullmatch(value)):
         try:
-            datetime.fromisoformat(written)
+            datetime.fromisoformat(value)
         except ValueError:
             return members
-        return f"{match[1]} {match[2] or '00:00:00'}"
+        return _Unwrapped(f"{match[1]} {match[2] or '00:00:00'}")
     return members
 
 

@@ -1,10 +1,12 @@
-"""Equi-joins of many rows to a dimension."""
+"""Equi-joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TILE_ROWS = 500
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `dimension` so that adaptive execution can split a hot key over many tasks.
@@ -16,3 +18,27 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     """
     code = F.xxhash64(*on)
     return rows.withColumn("_code", code).join(dimension.withColumn("_code", code), ["_code", *on], how).drop("_code")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can be large on both sides, so that the result dwarfs the input.
+
+    Adaptive execution sizes tasks by their input and would give such a key to one of them. Here each
+    side of a key is cut into slices, and each pairing of a left and a right slice is a tile that any
+    task can take. Both sides are read twice, so pass them materialized.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
+    slices = sides.groupBy(*on).agg(
+        F.expr(f"least(ceil(count_if(_left) / {TILE_ROWS}), {partitions}) AS _lefts"),
+        F.expr(f"least(ceil(count_if(NOT _left) / {TILE_ROWS}), {partitions}) AS _rights"),
+    )
+    slices = slices.where("_lefts > 0 AND _rights > 0")
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sliced = lookup(rows, slices, on, "inner").withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return sliced.withColumn(other, F.explode(F.expr(f"sequence(0L, {other} - 1)")))
+
+    tile = [*on, "_lefts", "_rights"]
+    spread_left = in_tiles(left, "_lefts", "_rights").repartition(partitions, *tile)
+    return spread_left.join(in_tiles(right, "_rights", "_lefts").hint("merge"), tile).drop("_lefts", "_rights")

@@ -5,11 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import lookup
+from tillhouse.operators.lookups import join_in_tiles, lookup
 from tillhouse.session import materialize
 
 HASHES_PER_BAND = 5
-TILE_ROWS = 500
 
 
 def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.001) -> DataFrame:
@@ -33,7 +32,7 @@ def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.001) -
     equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "size(items) AS shared", "1d AS similarity")
 
     halves = lookup(members.selectExpr("id AS one", "set_id AS set_a"), close.unionByName(equal), ["set_a"], "inner")
-    pairs = _join_in_tiles(materialize(halves), members.selectExpr("id AS other", "set_id AS set_b"), "set_b")
+    pairs = join_in_tiles(materialize(halves), members.selectExpr("id AS other", "set_id AS set_b"), ["set_b"])
     return pairs.where("set_a <> set_b OR one < other").selectExpr(
         "least(one, other) AS a", "greatest(one, other) AS b", "shared", "similarity"
     )
@@ -51,15 +50,4 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float) -> DataFram
     )
     left, right = (buckets.toDF("bucket", f"set_{side}", f"size_{side}") for side in "ab")
     comparable = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
-    return _join_in_tiles(left, right, "bucket").where("set_a < set_b").where(comparable).select("set_a", "set_b").distinct()
-
-
-def _join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join for a key that can be large on both sides: each task gets a tile of its left rows."""
-    tiles = left.groupBy(key).agg(F.expr(f"ceil(count(1) / {TILE_ROWS}) AS _tiles"))
-    left = lookup(left, tiles, [key], "inner").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    right = lookup(right, tiles, [key], "inner").withColumn("_tile", F.explode(F.expr("sequence(0L, _tiles - 1)")))
-    # A fixed number of partitions, because the join's small input says nothing about its output.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    on = [key, "_tiles", "_tile"]
-    return left.repartition(partitions, *on).join(right.hint("merge"), on).drop("_tiles", "_tile")
+    return join_in_tiles(left, right, ["bucket"]).where("set_a < set_b").where(comparable).select("set_a", "set_b").distinct()

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import seconds_between, time_cell, wall_time
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.history import OPEN_END
+from tillhouse.operators.lookups import join_in_tiles, lookup
 from tillhouse.operators.sequences import Sequences, has_key_above, max_before
-from tillhouse.session import limit
+from tillhouse.session import limit, materialize
 
 # Cell lengths in seconds, from one second to more than the whole calendar.
-CELL_LENGTHS = [32**power for power in range(9)]
+CELL_LENGTHS = [16**power for power in range(11)]
 
 
 def as_of_join(
@@ -66,27 +67,28 @@ def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     if has_key_above(right, key, limit(right.sparkSession, "intervalsPerKey")):
         pairs = _join_in_cells(left, right, key).where(time_cell(start, F.col("_length")) == F.col("_cell"))
     else:
-        pairs = left.join(right, list(key))
+        pairs = lookup(left, right, key, "inner")
     return (
         pairs.withColumns({"valid_from": start, "valid_to": F.least("_left_to", "_right_to")})
         .where("valid_from < valid_to")
-        .drop("_left_from", "_left_to", "_right_from", "_right_to", "_length", "_cell")
+        .drop("_left_from", "_left_to", "_right_from", "_right_to", "_length", "_cell", "_left_hosts")
     )
 
 
 def within_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_time: str, right_time: str, seconds: int
 ) -> DataFrame:
-    """Pair rows of a key whose times are at most `seconds` apart; only neighbouring cells of time meet."""
-    cell = time_cell(F.col(left_time), 2 * seconds)
+    """Pair rows of a key whose times are at most `seconds` apart; by cells of time if a left key has many."""
     reach = F.expr(f"INTERVAL {seconds} SECONDS")
-    cells = F.array(*[time_cell(edge, 2 * seconds) for edge in (F.col(right_time) - reach, F.col(right_time) + reach)])
-    return (
-        left.withColumn("_cell", cell)
-        .join(right.withColumn("_cell", F.explode(cells)), [*key, "_cell"])
-        .where(F.col(left_time).between(F.col(right_time) - reach, F.col(right_time) + reach))
-        .drop("_cell")
-    )
+    earliest, latest = F.col(right_time) - reach, F.col(right_time) + reach
+    if has_key_above(left, key, limit(left.sparkSession, "intervalsPerKey")):
+        length = max(2 * seconds, 1)
+        left = left.withColumn("_cell", time_cell(F.col(left_time), length))
+        right = right.withColumn("_cell", F.explode(F.sequence(time_cell(earliest, length), time_cell(latest, length))))
+        pairs = join_in_tiles(left, right, [*key, "_cell"]).drop("_cell")
+    else:
+        pairs = lookup(right, left, key, "inner")
+    return pairs.where(F.col(left_time).between(earliest, latest))
 
 
 def _named_bounds(history: DataFrame, side: str) -> DataFrame:
@@ -95,21 +97,16 @@ def _named_bounds(history: DataFrame, side: str) -> DataFrame:
 
 
 def _join_in_cells(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Two intervals meet in cells of the shortest length that fits the longer of them."""
-    on = [*key, "_length", "_cell"]
-    own, own_or_longer, longer = (1, 1), (1, len(CELL_LENGTHS)), (2, len(CELL_LENGTHS))
-    right_is_longer = _in_cells(left, "_left", *own_or_longer).join(_in_cells(right, "_right", *own), on)
-    left_is_longer = _in_cells(left, "_left", *own).join(_in_cells(right, "_right", *longer), on)
-    return right_is_longer.unionByName(left_is_longer)
+    """Two intervals meet in cells of the shortest length that fits the longer of them, the host."""
+    left_hosts = F.explode(F.expr("if(_step = 0, array(true, false), array(false))"))
+    left = _in_cells(left, "_left").withColumn("_left_hosts", left_hosts).drop("_step")
+    right = _in_cells(right, "_right").withColumn("_left_hosts", F.col("_step") > 0).drop("_step")
+    return join_in_tiles(materialize(left), materialize(right), [*key, "_length", "_cell", "_left_hosts"])
 
 
-def _in_cells(intervals: DataFrame, side: str, first: int, count: int) -> DataFrame:
-    """Each interval in the one or two cells it touches, for `count` fitting lengths from the `first`."""
+def _in_cells(intervals: DataFrame, side: str) -> DataFrame:
+    """Each interval in the one or two cells it touches, for every length that fits it; `_step` 0 is the shortest."""
     start, end = F.col(f"{side}_from"), F.col(f"{side}_to")
-
-    def fits(length: Column) -> Column:
-        return length > seconds_between(start, end)
-
-    lengths = F.slice(F.filter(F.lit(CELL_LENGTHS), fits), first, count)
+    lengths = F.filter(F.lit(CELL_LENGTHS), lambda length: length > seconds_between(start, end))
     cells = F.sequence(time_cell(start, F.col("_length")), time_cell(end, F.col("_length")))
-    return intervals.withColumn("_length", F.explode(lengths)).withColumn("_cell", F.explode(cells))
+    return intervals.select("*", F.posexplode(lengths).alias("_step", "_length")).withColumn("_cell", F.explode(cells))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import json_integer, with_json_object
-from tillhouse.functions.money import TOTAL, to_amount, total
+from tillhouse.functions.json_text import json_amount, json_integer, with_json_object
+from tillhouse.functions.money import TOTAL, total
 from tillhouse.operators.sequences import Sequences, sum_before
 
 
@@ -17,11 +17,11 @@ def ledger_entries(counted_lines: DataFrame, events: DataFrame) -> DataFrame:
         total(F.expr("bonus_grant - bonus_payment")).alias("delta")
     )
     manual = events.where("event_type = 'bonus_adjustment' AND event_ts IS NOT NULL")
-    adjustments = with_json_object(manual, "payload", "event_value", "user_id variant, amount string").select(
+    adjustments = with_json_object(manual, "payload", "event_value", "user_id variant, amount variant").select(
         F.col("id").alias("event_id"),
         json_integer(F.col("payload.user_id")).alias("bonus_user_id"),
         "event_ts",
-        to_amount(F.col("payload.amount")).cast(TOTAL).alias("delta"),
+        json_amount(F.col("payload.amount")).cast(TOTAL).alias("delta"),
     )
     return payments.unionByName(adjustments).where("bonus_user_id IS NOT NULL AND delta IS NOT NULL")
 

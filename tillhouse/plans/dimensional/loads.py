@@ -11,7 +11,7 @@ from tillhouse.functions.times import calendar_parts
 from tillhouse.operators.constraints import first_problem, refuse_any, split_rejects
 from tillhouse.operators.merge import assign_ids, first_arrivals, new_keys
 from tillhouse.plans.dimensional import rules
-from tillhouse.plans.dimensional.payments import LINE_ORDER, payment_items, transactions
+from tillhouse.plans.dimensional.payments import LINE_ORDER, payment_items, transactions, unreadable_items
 from tillhouse.plans.dimensional.tables import (
     DM_ORDERS,
     DM_PRODUCTS,
@@ -41,12 +41,12 @@ class StarFeeds:
     transactions: Feed
 
     @classmethod
-    def polled(cls, sources: Sources) -> "StarFeeds":
+    def polled(cls, sources: Sources, count_copies_once: bool = False) -> "StarFeeds":
         """Feeds straight from the sources, which show every polled state of a document."""
         return cls(
-            poll_feed("user_docs", sources.user_docs),
-            poll_feed("restaurant_docs", sources.restaurant_docs),
-            poll_feed("order_docs", sources.order_docs),
+            poll_feed("user_docs", sources.user_docs, count_copies_once),
+            poll_feed("restaurant_docs", sources.restaurant_docs, count_copies_once),
+            poll_feed("order_docs", sources.order_docs, count_copies_once),
             CursorFeed("product_sales", transactions(sources.outbox)),
         )
 
@@ -119,9 +119,7 @@ def load_sales(
     batch = feed.after(table.cursors)
     if not batch.count:
         return LoadReport()
-    unseen, rejects = _resolve_sales(warehouse, table, batch.rows, unique)
-    if strict:
-        refuse_any(rejects.where("reason IN ('malformed', 'bad_item')"), FCT_PRODUCT_SALES.name)
+    unseen, rejects = _resolve_sales(warehouse, table, batch.rows, unique, strict)
     return batch.report(table.append(unseen, batch.cursors, rejects))
 
 
@@ -197,9 +195,11 @@ def _resolve_orders(warehouse: Warehouse, table: Table, orders: DataFrame) -> tu
 
 
 def _resolve_sales(
-    warehouse: Warehouse, table: Table, events: DataFrame, unique: Sequence[str]
+    warehouse: Warehouse, table: Table, events: DataFrame, unique: Sequence[str], strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     items = materialize(payment_items(events).drop("event_ts", "bonus_user_id"))
+    if strict:
+        refuse_any(unreadable_items(items), FCT_PRODUCT_SALES.name)
     judged = rules.judge_payments(
         items,
         warehouse.table(DM_ORDERS).read_for(items, ["order_key"]),

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import json_integer, with_json_object
-from tillhouse.functions.money import to_amount, to_quantity
+from tillhouse.functions.json_text import computed_once, json_amount, json_integer, json_quantity, with_json_object
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.session import spread
 
 TRANSACTION = "bonus_transaction"
 
-# Amounts are read as text, because senders write them as numbers and as strings.
+# Measures are variants, because senders write them as numbers and as strings.
 TRANSACTION_PAYLOAD = """
     user_id variant, order_id string,
     product_payments array<struct<
-        product_id string, quantity string, price string, product_cost string, bonus_payment string, bonus_grant string
+        product_id string, quantity variant, price variant, product_cost variant,
+        bonus_payment variant, bonus_grant variant
     >>
 """
 
@@ -45,18 +45,22 @@ def payment_items(events: DataFrame) -> DataFrame:
             "posexplode_outer(payload.product_payments) AS (position, item)",
         )
     )
-    typed = items.withColumns(
-        {
-            "product_id": F.expr("coalesce(item.product_id, '')"),
-            "count": to_quantity(F.col("item.quantity")),
-            "price": to_amount(F.col("item.price")),
-            "total_sum": to_amount(F.col("item.product_cost")),
-            "bonus_payment": to_amount(F.col("item.bonus_payment")),
-            "bonus_grant": to_amount(F.col("item.bonus_grant")),
-        }
+    measures = computed_once(
+        count=json_quantity(F.col("item.quantity")),
+        price=json_amount(F.col("item.price")),
+        total_sum=json_amount(F.col("item.product_cost")),
+        bonus_payment=json_amount(F.col("item.bonus_payment")),
+        bonus_grant=json_amount(F.col("item.bonus_grant")),
     )
-    readable = " AND ".join(f"`{column}` IS NOT NULL" for column in ["item", *MEASURES])
-    return typed.withColumn("readable", F.expr(readable)).drop("item")
+    typed = items.selectExpr("*", "coalesce(item.product_id, '') AS product_id", "item IS NOT NULL AS readable")
+    readable = " AND ".join(["readable", *[f"`{measure}` IS NOT NULL" for measure in MEASURES]])
+    return typed.select("*", measures).withColumn("readable", F.expr(readable)).drop("item")
+
+
+def unreadable_items(items: DataFrame) -> DataFrame:
+    """The `payment_items` that are broken in themselves, whatever they refer to, with a `reason`."""
+    broken = items.where("NOT well_formed OR (position IS NOT NULL AND NOT readable)")
+    return broken.withColumn("reason", F.expr("if(well_formed, 'bad_item', 'malformed')"))
 
 
 def payment_lines(events: DataFrame) -> DataFrame:

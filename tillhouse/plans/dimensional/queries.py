@@ -81,7 +81,7 @@ def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_dimensional_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole star twice and report the counts; the second run must find nothing to do."""
-    feeds, warehouse = StarFeeds.polled(Sources(spark, folder)), Warehouse.scratch(spark)
+    feeds, warehouse = StarFeeds.polled(Sources(spark, folder), count_copies_once=True), Warehouse.scratch(spark)
     rows = []
     for run in (1, 2):
         for name, report in loads.load_star(warehouse, feeds).items():

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import with_json_object
-from tillhouse.functions.money import to_amount
+from tillhouse.functions.json_text import json_amount, with_json_object
 from tillhouse.functions.open_json import canonical_document
 from tillhouse.operators.constraints import first_problem, refuse_any
 from tillhouse.operators.dedupe import keep_last
@@ -18,7 +17,7 @@ from tillhouse.sources.polls import current_states
 
 EXPORTED_ORDER = f"""
     _id {WRAPPED_ID}, update_ts {WRAPPED_TIME}, restaurant struct<id {WRAPPED_ID}>, user struct<id {WRAPPED_ID}>,
-    cost string, final_status string
+    cost variant, final_status string
 """
 
 # What a line's problem is called if it gives no value for a column, in the order of checking.
@@ -38,7 +37,7 @@ def conform_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
         "update_ts": unwrap_time(F.col("doc.update_ts")),
         "restaurant_id": unwrap_id(F.col("doc.restaurant.id")),
         "user_id": unwrap_id(F.col("doc.user.id")),
-        "cost": to_amount(F.col("doc.cost")),
+        "cost": json_amount(F.col("doc.cost")),
         "final_status": F.expr("coalesce(doc.final_status, '')"),
     }
     missing = {problem: f"{column} IS NULL" for problem, column in REQUIRED_COLUMNS.items()}

@@ -28,7 +28,9 @@ FIRST_LISTINGS = TableSpec(
     "product_id string, restaurant_id string, product_name string, product_price decimal(19,5), polled_ts timestamp_ntz",
     key=("product_id",),
 )
-UNFINISHED_ORDERS = TableSpec("stg/unfinished_orders", "order_key string, final_status string, update_ts timestamp_ntz")
+UNFINISHED_ORDERS = TableSpec(
+    "stg/unfinished_orders", "order_key string, final_status string, update_ts timestamp_ntz", key=("order_key",)
+)
 
 
 def scan_snapshot(spark: SparkSession, folder: str) -> DataFrame:

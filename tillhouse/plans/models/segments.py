@@ -40,9 +40,12 @@ def train(activity: DataFrame, segments: int = 4) -> DataFrame:
         return summary_frame(spark, [], SEGMENT_MODEL.schema)
     scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
     points = activity.select(array_to_vector(_scaled(means, scales)).alias("features"))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3).fit, points) for seed in SEEDS]
-    best = min(together(spark, *fits), key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+    if users <= segments:
+        found = [row.features.toArray() for row in points.collect()]
+    else:
+        fits = [partial(KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3).fit, points) for seed in SEEDS]
+        found = min(together(spark, *fits), key=lambda model: model.summary.trainingCost).clusterCenters()
+    centres = sorted((centre.tolist() for centre in found), key=lambda centre: centre[::-1])
     return summary_frame(spark, [(*numbered, means, scales) for numbered in enumerate(centres)], SEGMENT_MODEL.schema)
 
 

@@ -60,12 +60,12 @@ def stage_sources(warehouse: Warehouse, feeds: SourceFeeds, strict: bool = False
     return {"stg_users": users, "stg_restaurants": restaurants, "stg_orders": orders, "stg_bonus_events": events}
 
 
-def staged_feeds(warehouse: Warehouse) -> StarFeeds:
+def staged_feeds(warehouse: Warehouse, strict: bool = False) -> StarFeeds:
     """What staging has gained, edits to known documents included."""
     return StarFeeds(
-        staged_feed(warehouse, STG_USERS, USER_FIELDS),
-        staged_feed(warehouse, STG_RESTAURANTS, RESTAURANT_FIELDS),
-        staged_feed(warehouse, STG_ORDERS, ORDER_FIELDS),
+        staged_feed(warehouse, STG_USERS, USER_FIELDS, strict),
+        staged_feed(warehouse, STG_RESTAURANTS, RESTAURANT_FIELDS, strict),
+        staged_feed(warehouse, STG_ORDERS, ORDER_FIELDS, strict),
         TableFeed(warehouse.table(STG_EVENTS), transactions),
     )
 
@@ -79,5 +79,5 @@ def refresh(
     """
     warehouse.create(*REFRESHED_TABLES)
     reports = stage_sources(warehouse, feeds, strict)
-    reports |= load_star(warehouse, staged_feeds(warehouse), strict, unique)
+    reports |= load_star(warehouse, staged_feeds(warehouse, strict), strict, unique)
     return reports | {"settlement_report": update_mart(warehouse)}

@@ -18,6 +18,7 @@ WIDE_SALES = TableSpec(
     """order_key string, product_id string, order_date date, order_status string, restaurant_id string,
        restaurant_name string, user_id string, user_login string, product_name string, count int,
        total_sum decimal(19,5), bonus_payment decimal(19,5), bonus_grant decimal(19,5)""",
+    key=("order_key", "product_id"),
 )
 
 RESTAURANT_MONTH = ["restaurant_id", "month"]

@@ -6,18 +6,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import FEE_RATE, PAYOUT, processing_fee, reward, total
+from tillhouse.functions.money import PAYOUT, processing_fee, reward, total
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.lookups import lookup
 from tillhouse.plans.dimensional.rules import only_closed, with_orders
 from tillhouse.plans.dimensional.star import Star
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_RESTAURANTS, FCT_PRODUCT_SALES
+from tillhouse.plans.settlement.fees import FeeSchedule
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import LoadReport, TableFeed
-from tillhouse.storage.table import TableSpec, Written
+from tillhouse.storage.table import Table, TableSpec, Written
 from tillhouse.storage.warehouse import Warehouse
 
 DAY_KEY = ["restaurant_id", "settlement_date"]
+STANDARD_FEES = FeeSchedule()
 
 SETTLEMENT_REPORT = TableSpec(
     "cdm/settlement_report",
@@ -49,13 +51,14 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def daily_settlement(sales: DataFrame, restaurants: DataFrame, fee_rate: Decimal = FEE_RATE) -> DataFrame:
+def daily_settlement(sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule = STANDARD_FEES) -> DataFrame:
     """The mart rows for the closed orders among `sales`.
 
     A restaurant renamed during a day still gets one row, under the newest name its orders point to.
     """
     names = restaurants.select("restaurant_id", "version", "restaurant_name")
     sold, paid_in_bonuses = F.col("orders_total_sum"), F.col("orders_bonus_payment_sum")
+    fee_rate = fees.rate_on(F.col("settlement_date"))
     return (
         daily_sales(only_closed(sales))
         .join(names, ["restaurant_id", "version"])
@@ -73,19 +76,22 @@ def daily_settlement(sales: DataFrame, restaurants: DataFrame, fee_rate: Decimal
     )
 
 
-def recompute_mart(warehouse: Warehouse, star: Star, fee_rate: Decimal = FEE_RATE) -> Written:
+def recompute_mart(warehouse: Warehouse, star: Star) -> Written:
     """Settle all history again and upsert the rows that come out differently."""
-    return _upsert_changed(warehouse, daily_settlement(star.sales, star.restaurants, fee_rate))
+    mart = warehouse.table(SETTLEMENT_REPORT)
+    return _settle_again(mart, star.sales, star.restaurants, FeeSchedule.saved_in(mart.cursors))
 
 
 def backfill_mart(warehouse: Warehouse, star: Star, first_day: date, last_day: date, fee_rate: Decimal) -> Written:
-    """Settle a range of days again with another fee rate. No row outside the range is rewritten."""
+    """Settle a range of days with another fee rate, now and in later updates. No other row is rewritten."""
+    mart = warehouse.table(SETTLEMENT_REPORT)
+    fees = FeeSchedule.saved_in(mart.cursors).with_period(first_day, last_day, fee_rate)
     start, end = wall_time(first_day.isoformat()), wall_time((last_day + timedelta(days=1)).isoformat())
     sales = star.sales.where((F.col("order_ts") >= start) & (F.col("order_ts") < end))
-    return _upsert_changed(warehouse, daily_settlement(sales, star.restaurants, fee_rate))
+    return _settle_again(mart, sales, star.restaurants, fees)
 
 
-def update_mart(warehouse: Warehouse, fee_rate: Decimal = FEE_RATE) -> LoadReport:
+def update_mart(warehouse: Warehouse) -> LoadReport:
     """Settle again only the restaurant-days that gained facts since the last update, and log how they changed.
 
     A touched day is recomputed from all its facts, so an order paid in two increments counts once.
@@ -100,7 +106,7 @@ def update_mart(warehouse: Warehouse, fee_rate: Decimal = FEE_RATE) -> LoadRepor
     else:
         orders = materialize(_orders_of_touched_days(warehouse, batch.rows))
         sales = with_orders(facts.read_for(orders, ["order_key"]), orders)
-    settled = materialize(daily_settlement(sales, warehouse.read(DM_RESTAURANTS), fee_rate))
+    settled = materialize(daily_settlement(sales, warehouse.read(DM_RESTAURANTS), FeeSchedule.saved_in(mart.cursors)))
     restated = restatements(mart.read_for(settled, DAY_KEY), settled)
     warehouse.table(RESTATEMENTS).upsert(restated.withColumn("mart_version", F.lit(mart.version)))
     return batch.report(mart.upsert(settled, batch.cursors))
@@ -131,6 +137,6 @@ def _orders_of_touched_days(warehouse: Warehouse, new_facts: DataFrame) -> DataF
     return lookup(orders.withColumn("settlement_date", day), touched, DAY_KEY, "left_semi")
 
 
-def _upsert_changed(warehouse: Warehouse, settled: DataFrame) -> Written:
-    mart = warehouse.table(SETTLEMENT_REPORT)
-    return mart.upsert(settled.join(mart.read(), settled.columns, "left_anti"))
+def _settle_again(mart: Table, sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule) -> Written:
+    settled = daily_settlement(sales, restaurants, fees)
+    return mart.upsert(settled.join(mart.read(), settled.columns, "left_anti"), fees.to_save)

@@ -12,6 +12,7 @@ items AS (
                AS opens
     FROM staged_states AS staged
     JOIN menu_items AS item ON feed = 'restaurant_docs' AND restaurant_id = object_id AND item.polled_ts = staged.polled_ts
+    WHERE item.update_ts < TIMESTAMP '2099-12-31'
 ),
 loaded_orders AS (
     SELECT staged.run, order_key, final_status, order_ts, state.restaurant_id, restaurant_name

@@ -69,14 +69,14 @@ def stage_exports(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str,
     return dict(zip(folders, together(warehouse.spark, *loads)))
 
 
-def staged_feed(warehouse: Warehouse, spec: TableSpec, fields: str) -> TableFeed:
+def staged_feed(warehouse: Warehouse, spec: TableSpec, fields: str, strict: bool = False) -> TableFeed:
     """The documents staged or edited since the last run, in the shape of a polled feed.
 
     Only the declared `fields` are read from the JSON. Documents arrive in the order of `update_ts`.
     """
 
     def as_polled(staged: DataFrame) -> DataFrame:
-        document = F.inline(F.array(parse_document("object_value", fields)))
+        document = F.inline(F.array(parse_document("object_value", fields, strict)))
         arrival = [F.expr("object_id AS _id"), "update_ts", F.expr("update_ts AS polled_ts")]
         return staged.select(*arrival, document)
 

@@ -91,9 +91,10 @@ class CollectionFeed(CursorFeed):
         return current_states_after(self.rows, low)
 
 
-def poll_feed(workflow_key: str, docs: DataFrame) -> CursorFeed:
-    """Every state that was polled since the last run, late ones included."""
-    return CursorFeed(workflow_key, loadable_changes(docs), BY_POLL, identity=("_id", "polled_ts"))
+def poll_feed(workflow_key: str, docs: DataFrame, count_copies_once: bool = False) -> CursorFeed:
+    """Every state polled since the last run, late ones included. Not counting copies as read costs a shuffle."""
+    identity = ("_id", "polled_ts") if count_copies_once else ()
+    return CursorFeed(workflow_key, loadable_changes(docs), BY_POLL, identity=identity)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import Rule, enforce
@@ -38,7 +38,7 @@ class TableSpec:
 
     name: str
     schema: str
-    key: tuple[str, ...] = ()
+    key: tuple[str, ...]
     rules: tuple[Rule, ...] = ()
     reject_schema: str | None = None
     partition_by: tuple[str, ...] = ()
@@ -182,20 +182,20 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def _scan(self, folders: Mapping[str, int], schema: str) -> DataFrame:
+    def _scan(self, folders: Mapping[str, int], schema: str, *extra: Column) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [f"{self.path}/data/{folder}" for folder in folders]
-        if not self.spec.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(path) for path in paths])
+        # One scan can discover partitions below a single folder only.
+        groups = [[path] for path in paths] if self.spec.partition_by else [paths]
+        scans = [self.spark.read.schema(schema).parquet(*group).select("*", *extra) for group in groups]
+        return reduce(DataFrame.unionByName, scans)
 
     def _latest(self, folders: Mapping[str, int]) -> DataFrame:
         if len(folders) <= 1:
             return self._scan(folders, self.spec.schema)
-        place = F.array_position(F.lit(list(folders)), F.regexp_extract("_metadata.file_path", r".*/data/([^/]+)/", 1))
-        rows = self._scan(folders, self.spec.schema).withColumn("_place", place)
-        return keep_last(rows, self.spec.key, ["_place"]).drop("_place")
+        version = F.regexp_extract("_metadata.file_path", r".*/data/(\d+)-", 1).cast("int").alias("_version")
+        return keep_last(self._scan(folders, self.spec.schema, version), self.spec.key, ["_version"]).drop("_version")
 
     def _fold_patches(self) -> None:
         """Merge the patches into one, and into the base only once they are a fair share of it."""
