@@ -1,7 +1,6 @@
-"""Small source tables built by the tests. Every name, phone number and broken payload here is made up."""
+"""Small source tables built by the tests. Every name here is made up."""
 
 import json
-import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -30,7 +29,8 @@ TABLES = {
 def arrow_table(rows, schema):
     """Rows given as dicts or tuples, with a declared schema."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows], declared)
+    named = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, declared)
 
 
 def frame(spark, rows, schema):
@@ -107,120 +107,3 @@ WORKED_MART = [
     ("r1", "Борщ", day(2).date(), 2, Decimal("320.5"), 10, 6, Decimal("80.125"), Decimal("230.375")),
     ("r2", "Grill", day(3).date(), 1, 300, 300, 0, 75, -75),
 ]
-
-
-def odd_tables(seed):
-    """Few keys and times, so that everything collides, with every kind of null, copy and bad value."""
-    rng = random.Random(seed)
-
-    def pick(*values):
-        return rng.choice(values)
-
-    def mostly(usual, *odd):
-        return usual if rng.random() < 0.85 else pick(*odd)
-
-    def some(make, most):
-        return [make() for _ in range(rng.randrange(most + 1))]
-
-    # These straddle the cut between increments and an hour that New York's clocks skipped.
-    moments = [
-        start + timedelta(minutes=minutes)
-        for start in (datetime(2024, 1, 31, 23), datetime(2024, 2, 29, 23), datetime(2024, 3, 10, 1))
-        for minutes in (0, 15, 60, 90, 120, 120.01, 210)
-    ]
-    strange = [None, datetime(2022, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 500)]
-    if seed % 2:
-        strange += [datetime(2099, 12, 31), datetime(2100, 6, 1), datetime(2101, 1, 1)]
-    restaurants, users = ["r1", "R1", "r2 ", "ｒ", "🍜", ""], [f"u{n}" for n in range(10)] + [""]
-    products, orders = ["p1", "p2", "p3", "P1", "7", "", "ü"], [f"o{n}" for n in range(120)] + [""]
-    names = ["Soup", "soup", " Soup ", "Щи", "", None]
-
-    def money():
-        return mostly(Decimal(pick("10", "10.5", "0.00001", "250")), None, Decimal(-3), Decimal(0), Decimal(90000))
-
-    def feed(keys, states, fields):
-        rows = [
-            document(key, mostly(polled - timedelta(seconds=pick(0, 0.5, 900, 901)), *strange, *moments[::4]), polled, **fields())
-            for key in keys
-            for polled in rng.sample(moments, rng.randint(1, states))
-        ]
-        rows += rng.sample(rows, len(rows) // 5)
-        return rng.sample(rows, len(rows))
-
-    def dish():
-        fields = {"_id": mostly(pick(*products), None), "name": pick(*names), "price": money()}
-        return mostly({**fields, "category": pick("soup", "", None)}, None)
-
-    def order_fields():
-        placed = datetime(2024, 2, 20, 2, 30) + timedelta(days=rng.randrange(22))
-        spellings = [f"{placed:%FT%T}.1234567+05:30", f"{placed:%F}", "2024-02-30", f"{placed:%F} 24:00:00", f" {placed}"]
-        return {
-            "date": mostly(str(placed), None, "", "soon", f"{placed}\n", f"{placed:%F %R}", *spellings),
-            "final_status": mostly(pick("CLOSED", "CLOSED", "CLOSED", "CANCELLED", "OPEN"), None, "closed", "CLOSED "),
-            "restaurant": mostly({"id": pick("r1", pick(*restaurants))}, None, {"id": None}, {"id": "gone"}),
-            "user": mostly({"id": pick(*users)}, None, {"id": None}, {"id": "gone"}),
-            "cost": money(),
-            "order_items": mostly(some(lambda: mostly({"id": pick(*products)}, None, {"id": None}), 9), None),
-            "statuses": mostly(some(status, 4), None),
-            "note": pick(None, 'line\nbreak "quoted" 🙂'),
-        }
-
-    def status():
-        return mostly({"status": pick("OPEN", "CLOSED", "CANCELLED", "open", None), "status_ts": pick(None, *moments)}, None)
-
-    def sparse(fields):
-        return {name: value for name, value in fields.items() if rng.random() < 0.93}
-
-    def amount():
-        return mostly(pick(10, 10.5, 250, "12.50"), None, -2.000005, 1.999996, "n/a", True, [1], 1e15, 4000)
-
-    def paid_item():
-        measures = {name: amount() for name in ("quantity", "price", "product_cost", "bonus_payment", "bonus_grant")}
-        return mostly(sparse({"product_id": mostly(pick(*products), None, 7, "gone"), **measures}), None, 5, [], "{}")
-
-    def text(value):
-        whole = json.dumps(value, ensure_ascii=pick(True, False), sort_keys=pick(True, False))
-        return mostly(whole, whole[:-1], f"{whole} x", f"[{whole}]", f" {whole} ", f"{whole},{whole}", "", "null")
-
-    def event(event_id):
-        payload = {
-            "user_id": mostly(pick(1, 2, 3), None, "2", 2.5),
-            "order_id": mostly(pick(*orders), None, "gone", 7),
-            "product_payments": mostly(some(paid_item, 5), None, {}, "none"),
-            "rank_id": mostly(pick(1, 2, 3, 9), None, "1"),
-            "amount": amount(),
-        }
-        kind = mostly(pick(*["bonus_transaction"] * 6, "rank_change", "bonus_adjustment"), None, "BONUS_TRANSACTION")
-        happened = mostly(moments[min(max(event_id, 0) // 60, len(moments) - 1)], None, moments[0])
-        return event_id, happened, kind, mostly(text(sparse(payload)), None, "{}")
-
-    def exported():
-        def wrapped(keys):
-            return mostly({"$oid": pick(*keys)}, None, "bare", {"$oid": 5}, {"$oid": "x", "more": 1})
-
-        written = mostly({"$date": pick(*moments).isoformat() + "Z"}, {"$date": "2024-02-30T00:00:00Z"}, {"$date": 1}, "?")
-        references = {"restaurant": {"id": wrapped(restaurants)}, "user": {"id": wrapped(users)}}
-        others = {"name": pick(*names), "cost": amount(), "final_status": pick("OPEN", None), "tags": [[{"a": None}], True]}
-        return text(sparse({"_id": wrapped(restaurants + users), "update_ts": written, **references, **others}))
-
-    def profile():
-        login = pick(f"l{rng.randrange(60)}", f" L{rng.randrange(60)}", "", None)
-        return {"login": login, "name": pick("A", "", None), "phone": pick(f"l{rng.randrange(40)}", "+999000000000", None)}
-
-    ranks = [(n, f"Rank {n}", mostly(Decimal("3.33333"), None), Decimal(pick(0, 100, 100, 5000))) for n in range(1, 6)]
-    return {
-        "restaurant_docs": feed(restaurants, 14, lambda: {"name": pick(*names), "menu": mostly(some(dish, 6), None)}),
-        "user_docs": feed(users, 5, profile),
-        "order_docs": feed(orders, 3, order_fields),
-        "outbox": [event(event_id) for event_id in range(-6, 1200, 3)],
-        "doc_export": [(line, pick("restaurants", "users", "orders"), exported()) for line in range(150)],
-        "bonus_users": [(account, pick(None, "gone", *users)) for account in range(20)],
-        "bonus_ranks": ranks,
-        "staged_ranks": [(1, "Old", Decimal(1), Decimal(0)), (9, "Deleted", Decimal(2), Decimal(5))],
-        "wf_settings": [
-            (1, "outbox", pick('{"last_loaded_id": 300}', '{"last_loaded_id": 99999}')),
-            (2, "product_sales", pick('{"last_loaded_id": "300"}', '{"last_loaded_id": 3.5}', "{")),
-            (3, "order_docs", pick('{"last_loaded_ts": "2024-03-10T02:30:00"}', '{"last_loaded_ts": "never"}')),
-            (4, "bonus_ranks", pick('{"last_loaded_id": 2}', "[]")),
-        ],
-    }

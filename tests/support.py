@@ -14,7 +14,7 @@ from tillhouse.plain_sql import definitions, statement
 # Settings under which even a few rows take the paths meant for huge tables and hot keys.
 AS_IF_HUGE = {
     "spark.tillhouse.rowsPerKey": "2",
-    "spark.tillhouse.intervalsPerKey": "0",
+    "spark.tillhouse.partnersPerKey": "0",
     "spark.tillhouse.rowsToShuffle": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -34,8 +34,11 @@ def stated(name, folder, known=None) -> pa.Table:
 
 def bag(table: pa.Table) -> Counter:
     """A table's rows without their order, doubles cut to eleven significant digits."""
-    rows = zip(*[column.to_pylist() for column in table.columns])
-    return Counter(tuple(float(f"{value:.10e}") if isinstance(value, float) else value for value in row) for row in rows)
+
+    def comparable(value):
+        return float(f"{value:.10e}") if isinstance(value, float) else value
+
+    return Counter(zip(*[map(comparable, column.to_pylist()) for column in table.columns]))
 
 
 def assert_same(actual: pa.Table, expected: pa.Table, open_columns=()):

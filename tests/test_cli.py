@@ -6,6 +6,7 @@ import pytest
 from tests.samples import WORKED_MART, worked_example
 from tests.support import rows_of
 from tillhouse.cli import main
+from tillhouse.operators.constraints import BadData
 from tillhouse.plans.dimensional.tables import DM_PRODUCTS
 from tillhouse.plans.reports.sales import WIDE_SALES
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
@@ -32,10 +33,29 @@ def test_a_day_of_operating_the_warehouse(warehouse, sources_of, run):
     assert run("backfill", "--first-day", "2022-10-02", "--last-day", "2022-10-02", "--fee-rate", "0.2")["rows"] == 1
     assert [run("publish")["rows"], run("publish")["rows"], warehouse.table(WIDE_SALES).count()] == [5, 5, 5]
     assert run("status")["stg/bonus_events"]["cursors"] == {"outbox": {"last_loaded_id": 6}}
+    assert not any(report["rows_written"] for report in run("catch-up", "--sources", folder).values())
+
+    # Embedded Derby runs inside Spark's own process, without a server.
+    url = "jdbc:derby:memory:dashboards;create=true"
+    for _ in range(2):
+        run("export-mart", "--jdbc-url", url, "--table", "mart")
+    assert rows_of(warehouse.spark.read.jdbc(url, "mart")) == WORKED_MART
+
+    run("verify")
+    products = warehouse.table(DM_PRODUCTS)
+    products.overwrite(products.read().where("product_id = 'p1'").union(products.read().where("product_id <> 'p3'")))
+    with pytest.raises(BadData) as refusal:
+        run("verify")
+    assert refusal.value.problems == {
+        "dm_products unique key": 1,
+        "dm_products unique id": 1,
+        "dm_products one open version": 1,
+        "fct_product_sales refers to dm_products": 2,
+    }
 
 
 def test_a_warehouse_is_bootstrapped_from_an_export_and_continued_by_a_stream(warehouse, sources_of, run, tmp_path):
-    menu = [{"_id": {"$oid": f"x{n}"}, "name": "Tea", "price": price} for n, price in enumerate(["on request", "2.5", 3])]
+    menu = [{"_id": {"$oid": f"x{n}"}, "price": price} for n, price in enumerate(["on request", "2.5", 3])]
     exported = {"_id": {"$oid": "r7"}, "update_ts": {"$date": "2022-09-01T00:00:00Z"}, "name": "Old", "menu": menu}
     (tmp_path / "export/restaurants").mkdir(parents=True)
     (tmp_path / "export/restaurants/all.jsonl").write_text(json.dumps(exported))
@@ -51,5 +71,6 @@ def test_a_warehouse_is_bootstrapped_from_an_export_and_continued_by_a_stream(wa
 
 
 def test_a_ready_made_query_is_written_out(spark, sources_of, tmp_path):
-    main(["query", "settlement_report", "--sources", sources_of(**worked_example()).folder, "--output", str(tmp_path / "out")])
+    folder = sources_of(**worked_example()).folder
+    main(["query", "settlement_report", "--sources", folder, "--output", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == WORKED_MART

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import day, frame, odd_tables, order, restaurant, write_sources
+from tests.odd_rows import odd_tables
+from tests.samples import day, frame, order, restaurant, write_sources
 from tests.support import rows_of, side_by_side, stated
 from tillhouse.named_queries import named_queries
 from tillhouse.plans.models import cancellation
@@ -57,7 +58,8 @@ def case(request, spark, sample_folder, tmp_path_factory):
         "restaurant_docs": [restaurant("r1", day(1), "Grill", p1="1")],
     }
     tables = odd_tables(seed=4) if request.param == "odd" else single
-    return Case(spark, write_sources(spark, tmp_path_factory.mktemp("case") / "sources", **tables).folder, has_patterns=False)
+    sources = write_sources(spark, tmp_path_factory.mktemp("case") / "sources", **tables)
+    return Case(spark, sources.folder, has_patterns=False)
 
 
 def test_hot_keys_are_exactly_those_above_the_share(case):
@@ -67,7 +69,8 @@ def test_hot_keys_are_exactly_those_above_the_share(case):
     expected = set()
     for kind, structs in holders.items():
         counts = Counter(struct["id"] for struct in structs if struct and struct["id"] is not None)
-        expected |= {(kind, key, count, counts.total()) for key, count in counts.items() if 200 * count >= counts.total()}
+        total = counts.total()
+        expected |= {(kind, key, count, total) for key, count in counts.items() if 200 * count >= total}
     assert set(case["approx_hot_keys"].itertuples(index=False, name=None)) == expected
 
 
@@ -98,10 +101,11 @@ def test_distinct_customers_are_close_at_every_level(case):
 
 def test_the_forecast_beats_last_week_and_zero(case):
     rows = case["forecast_restaurant_revenue"]
-    daily = {(row["restaurant_id"], row["order_date"]): row["revenue"] for row in stated("daily_revenue", case.folder).to_pylist()}
-    known = {key for key, order_date in daily if order_date < date(2024, 3, 18)}
+    daily = stated("daily_revenue", case.folder).to_pandas().set_index(["restaurant_id", "order_date"]).revenue
+    march = partial(date, 2024, 3)
+    known = {key for key, order_date in daily.index if order_date < march(18)}
     assert sorted(rows.drop(columns="forecast").itertuples(index=False, name=None)) == [
-        (key, date(2024, 3, 18 + n), daily.get((key, date(2024, 3, 18 + n)), 0), daily.get((key, date(2024, 3, 11 + n % 7)), 0))
+        (key, march(18 + n), daily.get((key, march(18 + n)), 0), daily.get((key, march(11 + n % 7)), 0))
         for key in sorted(known)
         for n in range(14)
     ]
@@ -115,14 +119,16 @@ def test_the_forecast_beats_last_week_and_zero(case):
 
 def test_the_forecast_does_not_look_ahead(spark, sample_folder):
     daily = daily_revenue(Sources(spark, sample_folder).order_docs)
-    informed, blind = (forecast_revenue(days, date(2024, 3, 18)) for days in (daily, daily.where("order_date < '2024-03-18'")))
+    informed = forecast_revenue(daily, date(2024, 3, 18))
+    blind = forecast_revenue(daily.where("order_date < '2024-03-18'"), date(2024, 3, 18))
     assert rows_of(informed.drop("actual")) == rows_of(blind.drop("actual"))
 
 
 def test_cancellations_are_ranked_above_other_orders(case):
     scored = case["predict_order_cancellation"]
     later = case.orders[case.orders.final_status.isin(["CLOSED", "CANCELLED"]) & (case.orders.order_ts >= CUT)]
-    assert sorted(zip(scored.order_key, scored.cancelled)) == sorted(zip(later.order_key, later.final_status == "CANCELLED"))
+    labels = zip(later.order_key, later.final_status == "CANCELLED")
+    assert sorted(zip(scored.order_key, scored.cancelled)) == sorted(labels)
     assert scored.probability.between(0, 1).all()
     if case.has_patterns:
         cancelled, closed = (scored.probability[mask].to_numpy() for mask in (scored.cancelled, ~scored.cancelled))
@@ -131,7 +137,8 @@ def test_cancellations_are_ranked_above_other_orders(case):
 
 
 def test_the_reported_area_under_the_curve_counts_ties_half(spark):
-    scored = frame(spark, [(True, 0.9), (True, 0.4), (False, 0.4), (False, 0.1)], "cancelled boolean, probability double")
+    rows = [(True, 0.9), (True, 0.4), (False, 0.4), (False, 0.1)]
+    scored = frame(spark, rows, "cancelled boolean, probability double")
     figures = {"area_under_roc": 0.875, "mean_probability": 0.45, "cancelled_share": 0.5}
     assert cancellation.quality(scored) == pytest.approx(figures)
 

@@ -78,7 +78,7 @@ def test_json_types_are_told_apart(spark):
 
 
 def test_a_percentage_is_rounded_only_once(spark):
-    amounts = [(Decimal("0.00001"), Decimal("49.99999")), (Decimal("-0.00001"), Decimal(50)), (Decimal(10**20), Decimal(3))]
+    amounts = [map(Decimal, pair) for pair in (("0.00001", "49.99999"), ("-0.00001", 50), (10**20, 3))]
     rows = frame(spark, amounts, f"amount {money.TOTAL}, rate {money.AMOUNT}")
     due = rows.select(money.percent_of(F.col("amount"), F.col("rate")))
     assert rows_of(due) == [(Decimal("-0.00001"),), (0,), (3 * 10**18,)]
@@ -93,7 +93,8 @@ def test_fee_reward_and_bonuses_add_up_for_any_rate(spark):
 
 def test_typed_documents_become_sorted_json(spark):
     schema = "z array<struct<b timestamp_ntz, a string>>, m map<string, int>, n struct<x int>"
-    rows = frame(spark, [([{"b": datetime(2024, 3, 10, 2, 30, 0, 999), "a": "щи"}, None], [("y", 1), ("x", None)], None)], schema)
+    listed = [{"b": datetime(2024, 3, 10, 2, 30, 0, 999), "a": "щи"}, None]
+    rows = frame(spark, [(listed, [("y", 1), ("x", None)], None)], schema)
     text = '{"m":{"x":null,"y":1},"n":null,"z":[{"a":"щи","b":"2024-03-10 02:30:00"},null]}'
     assert rows_of(rows.select(json_text.document_json(rows.schema))) == [(text,)]
 

@@ -9,13 +9,13 @@ import pytest
 from tests.samples import WORKED_MART, day, document, item, order, payment, restaurant, worked_example
 from tests.support import rows_of, side_by_side
 from tillhouse.operators.constraints import BadData
+from tillhouse.plans.audits.warehouse import integrity_violations, repeated_sales
 from tillhouse.plans.dimensional import loads
 from tillhouse.plans.dimensional.recovery import stop_before_commit
 from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
 from tillhouse.plans.dimensional.tables import (
     DM_ORDERS,
     DM_PRODUCTS,
-    DM_RESTAURANTS,
     DM_TIMESTAMPS,
     DM_USERS,
     FCT_PRODUCT_SALES,
@@ -30,16 +30,17 @@ def refresh_with(warehouse, sources_of):
     """Add rows to the worked example's sources and refresh the warehouse."""
     tables = worked_example()
 
-    def run(**more):
+    def run(follow_edits=True, **more):
         for name, rows in more.items():
             tables[name] += rows
-        return refresh(warehouse, SourceFeeds.by_cursor(sources_of(**tables)))
+        return refresh(warehouse, SourceFeeds.by_cursor(sources_of(**tables)), follow_edits=follow_edits)
 
     return run
 
 
 def totals(warehouse):
-    return rows_of(warehouse.read(SETTLEMENT_REPORT), "restaurant_name", "day(settlement_date)", "orders_count", "orders_total_sum")
+    mart = warehouse.read(SETTLEMENT_REPORT)
+    return rows_of(mart, "restaurant_name", "day(settlement_date)", "orders_count", "orders_total_sum")
 
 
 def test_the_worked_example(warehouse, refresh_with, sources_of):
@@ -50,18 +51,7 @@ def test_the_worked_example(warehouse, refresh_with, sources_of):
     assert rows_of(warehouse.table(DM_ORDERS).rejects(), "order_key", "reason") == [("o6", "user")]
     sale_rejects = warehouse.table(FCT_PRODUCT_SALES).rejects()
     assert rows_of(sale_rejects, "event_id", "position", "reason") == [(2, 1, "product"), (6, -1, "order")]
-
-    references = [
-        (FCT_PRODUCT_SALES, "order_sk, order_key", DM_ORDERS, "id, order_key"),
-        (FCT_PRODUCT_SALES, "product_sk, product_id, product_version", DM_PRODUCTS, "id, product_id, version"),
-        (DM_PRODUCTS, "restaurant_sk, restaurant_id, restaurant_version", DM_RESTAURANTS, "id, restaurant_id, version"),
-        (DM_ORDERS, "restaurant_sk, restaurant_id, restaurant_version", DM_RESTAURANTS, "id, restaurant_id, version"),
-        (DM_ORDERS, "user_sk, user_id", DM_USERS, "id, user_id"),
-        (DM_ORDERS, "timestamp_sk, order_ts", DM_TIMESTAMPS, "id, ts"),
-    ]
-    for table, pointer, dimension, target in references:
-        known = rows_of(warehouse.read(dimension), *target.split(", "))
-        assert set(rows_of(warehouse.read(table), *pointer.split(", "))) <= set(known)
+    assert integrity_violations(warehouse).where("violations > 0").isEmpty()
 
     assert not any(report.rows_read for report in refresh_with().values())
     for star in (StoredStar(warehouse), DerivedStar(sources_of(**worked_example()))):
@@ -86,7 +76,10 @@ def test_edits_reach_the_dimensions_and_restate_only_touched_days(warehouse, ref
     assert [row[1:] for row in products] == [("p1", 1, False), ("p2", 1, True), ("p3", 1, True), ("p1", 2, True)]
     assert rows_of(warehouse.read(DM_USERS), "user_login") == [("",), ("first",)]
     restated = warehouse.table(RESTATEMENTS).changes(published)
-    assert rows_of(restated, "change", "old_orders_count", "reward_delta") == [("insert", None, 30), ("update", 2, Decimal("82.5"))]
+    assert rows_of(restated, "change", "old_orders_count", "reward_delta") == [
+        ("insert", None, 30),
+        ("update", 2, Decimal("82.5")),
+    ]
 
 
 def test_a_resent_event_counts_again_only_after_its_product_changed(warehouse, refresh_with):
@@ -94,11 +87,20 @@ def test_a_resent_event_counts_again_only_after_its_product_changed(warehouse, r
     resent = [payment(7, "o2", item("p1", 100)), payment(8, "o4", item("p3", 300, 300))]
     refresh_with(restaurant_docs=[restaurant("r2", day(5), "Grill", p3="310")], outbox=resent)
     assert totals(warehouse) == [("Grill", 3, 1, 600), ("Борщ", 2, 2, Decimal("320.5"))]
+    assert rows_of(repeated_sales(StoredStar(warehouse).sales), "order_key", "facts", "overpaid") == [("o4", 2, -75)]
+
+
+def test_without_following_edits_an_order_first_read_while_open_is_never_loaded(warehouse, refresh_with):
+    refresh_with(follow_edits=False)
+    closed = [order(key, day(5), "r1", "u1", "2022-10-03 10:00:00") for key in ("o5", "o9")]
+    refresh_with(follow_edits=False, order_docs=closed)
+    assert rows_of(warehouse.read(DM_ORDERS).where("order_key IN ('o5', 'o9')"), "order_key") == [("o9",)]
 
 
 def test_rejects_are_recovered_once_their_dimension_rows_arrive(warehouse, refresh_with):
     refresh_with(order_docs=[order("lost", day(4), "r9", "u1", "2022-10-03")])
-    refresh_with(user_docs=[document("u9", day(5))], restaurant_docs=[restaurant("r1", day(5), "Борщ", p1="105", p9="50")])
+    longer_menu = restaurant("r1", day(5), "Борщ", p1="105", p9="50")
+    refresh_with(user_docs=[document("u9", day(5))], restaurant_docs=[longer_menu])
     for recovered in ([1, 2], [0, 0]):
         assert [loads.retry_rejected_orders(warehouse).rows, loads.retry_rejected_sales(warehouse).rows] == recovered
     update_mart(warehouse)
@@ -128,7 +130,8 @@ def test_a_refresh_stopped_at_every_commit_ends_like_a_clean_one(warehouse, sour
     assert stopped == {spec.name for spec in REFRESHED_TABLES}
     for spec in REFRESHED_TABLES:
         assert rows_of(warehouse.read(spec)) == rows_of(clean.read(spec))
-        assert not spec.reject_schema or rows_of(warehouse.table(spec).rejects()) == rows_of(clean.table(spec).rejects())
+        if spec.reject_schema:
+            assert rows_of(warehouse.table(spec).rejects()) == rows_of(clean.table(spec).rejects())
 
 
 def test_a_price_change_between_a_stop_and_the_restart_doubles_no_sale(warehouse, sources_of):
@@ -162,7 +165,8 @@ def test_strict_loads_fail_and_leave_table_and_cursor_alone(warehouse, sources_o
 
 def test_a_backfill_rewrites_only_its_days_and_outlasts_later_loads(warehouse, refresh_with):
     def fees():
-        return rows_of(warehouse.read(SETTLEMENT_REPORT), "restaurant_id", "order_processing_fee", "restaurant_reward_sum")
+        mart = warehouse.read(SETTLEMENT_REPORT)
+        return rows_of(mart, "restaurant_id", "order_processing_fee", "restaurant_reward_sum")
 
     refresh_with()
     files_before = set(warehouse.read(SETTLEMENT_REPORT).inputFiles())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tillhouse.operators.lookups import join_in_tiles, lookup
-from tillhouse.operators.merge import assign_ids, narrow_to_keys
+from tillhouse.operators.merge import assign_ids
 from tillhouse.operators.sequences import Sequences, sum_before
 from tillhouse.plans.dimensional.payments import first_lines, payment_lines
 from tillhouse.plans.dimensional.star import DerivedStar
@@ -16,6 +16,7 @@ from tillhouse.plans.settlement.mart import daily_settlement
 from tillhouse.session import shared_folder
 from tillhouse.sources.feeds import CursorFeed
 from tillhouse.sources.folder import Sources
+from tillhouse.storage.table import TableSpec
 
 ROWS = 60_000
 
@@ -73,11 +74,19 @@ def test_ids_rise_in_order_across_tasks(skewed):
     assert ids[0] > 100 and ids == sorted(set(ids))
 
 
-def test_keys_are_broadcast_only_while_they_are_small(skewed, configure):
-    batch = skewed.where("n < 10")
-    assert "BroadcastHashJoin" in plan_of(narrow_to_keys(skewed, batch, ["n"]))
-    configure({"spark.tillhouse.broadcastBytes": "100"})
-    assert "Broadcast" not in plan_of(narrow_to_keys(skewed, batch, ["n"]))
+def test_a_huge_table_is_narrowed_to_an_increment_before_any_shuffle(skewed, warehouse, configure):
+    configure({"spark.tillhouse.rowsToShuffle": "1000"})
+    table = warehouse.table(TableSpec("numbers", "n bigint, key bigint", key=("n",)))
+    table.append(skewed)
+    table.upsert(skewed.where("n % 2 = 0").withColumn("key", F.lit(0)))
+    batch = skewed.where("n IN (7, 10)")
+    assert rows_of(table.read_for(batch, ["n"])) == [(7, 7), (10, 0)]
+    below_shuffles = plan_of(table.read_for(batch, ["n"])).split("Exchange hashpartitioning")[1:]
+    assert all(plan.index("BroadcastHashJoin") < plan.index("FileScan") for plan in below_shuffles)
+
+    configure({"spark.tillhouse.broadcastBytes": "10"})
+    plan = plan_of(table.read_for(batch, ["n"]))
+    assert "Broadcast" not in plan and "GreaterThanOrEqual(n,7)" in plan
 
 
 def test_both_ends_of_an_increment_reach_the_scan(spark, sample_folder):

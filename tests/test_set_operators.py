@@ -28,7 +28,9 @@ def test_item_sets_meet_their_own_groups_threshold(spark):
     baskets += [("a", None), ("a", [f"rare{n}" for n in range(400)])]
     contents = [(shop, sorted(set(items) - {None})) for shop, items in baskets if set(items or []) - {None}]
     sizes = Counter(shop for shop, _ in contents)
-    counts = Counter((shop, chosen) for shop, items in contents[:-1] for n in (1, 2, 3, 4) for chosen in combinations(items, n))
+    counts = Counter(
+        (shop, chosen) for shop, items in contents[:-1] for size in range(1, 5) for chosen in combinations(items, size)
+    )
     found = frequent_itemsets(frame(spark, baskets, "shop string, items array<string>"), "shop", 3, Decimal("0.04"), 4)
     assert rows_of(found) == sorted(
         (shop, list(chosen), count, count / sizes[shop])
@@ -42,7 +44,7 @@ def test_similar_sets_are_measured_exactly_and_hardly_ever_missed(spark):
     chains = [rng.sample(range(60), 12) for _ in range(8)]
     sets = [{"everywhere", *map(str, rng.sample(rng.choice(chains), rng.randint(8, 12)))} for _ in range(150)]
     rows = [(n, [*items, *items, None]) for n, items in enumerate(sets)] + [(900, []), (901, []), (902, None)]
-    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(150), 2)]
+    scored = [(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
     expected = {pair for pair in scored if pair[3] >= 0.7}
     found = rows_of(similar_pairs(frame(spark, rows, "id int, items array<string>"), 0.7))
     assert {pair for pair in expected if pair[3] == 1} <= set(found) <= expected

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.samples import day, document, frame, odd_tables, worked_example
+from tests.odd_rows import odd_tables
+from tests.samples import day, document, frame, worked_example
 from tests.support import plan_of, rows_of
 from tillhouse.operators.constraints import BadData
 from tillhouse.plans.dimensional.recovery import stop_before_commit
@@ -23,7 +24,7 @@ from tillhouse.plans.staging.bonus_system import (
     stage_ranks,
 )
 from tillhouse.plans.staging.documents import STG_USERS, stage_documents, stage_exports
-from tillhouse.plans.staging.event_archive import EVENTS_BY_DAY, compact_events, day_manifest
+from tillhouse.plans.staging.event_archive import EVENTS_BY_DAY, all_events, compact_events, day_manifest
 from tillhouse.sources import schemas
 from tillhouse.sources.cursors import BY_UPDATE
 from tillhouse.sources.exports import export_folders
@@ -81,14 +82,17 @@ def test_document_pages_keep_ties_and_ids_and_miss_late_changes(spark, warehouse
     docs = [document(key, tied) for key in "cba"] + [document("d", day(3))]
     assert run(docs) == 3
     first_ids = rows_of(warehouse.read(STG_USERS), "id", "object_id")
-    docs += [document("late", tied, day(9)), document("a", day(4)), document("b", day(5)), document("b", day(1), day(9))]
+    docs += [document("late", tied, day(9)), document("a", day(4))]
+    docs += [document("b", day(5)), document("b", day(1), day(9))]
     assert [run(docs), run(docs)] == [2, 0]
     staged = rows_of(warehouse.read(STG_USERS), "id", "object_id", "update_ts", "last_run")
     assert [row[:2] for row in staged[:3]] == first_ids
     assert [row[1:] for row in staged] == [("a", day(4), 2), ("b", tied, 1), ("c", tied, 1), ("d", day(3), 2)]
 
 
-@pytest.mark.parametrize("query, feed", [(queries.stg_orders, "order_docs"), (queries.stg_restaurants, "restaurant_docs")])
+@pytest.mark.parametrize(
+    "query, feed", [(queries.stg_orders, "order_docs"), (queries.stg_restaurants, "restaurant_docs")]
+)
 def test_staged_json_is_the_whole_document_with_sorted_keys(spark, sources_of, query, feed):
     def as_staged(value):
         if isinstance(value, dict):
@@ -119,13 +123,15 @@ def test_exports_are_staged_once_and_unusable_lines_quarantined(spark, warehouse
     assert [stage_exports(warehouse, folders)["users"] for _ in range(2)] == [LoadReport(8, 1, 4), LoadReport(8)]
     table = warehouse.table(STG_USERS)
     text = '{"_id":"u1","extra":{"a":"щи","b":1},"update_ts":"2024-01-02 00:00:00"}'
-    assert rows_of(table.read(), "object_value", "update_ts", "line_count") == [(text, datetime(2024, 1, 2, microsecond=500_000), 3)]
+    assert rows_of(table.read(), "object_value", "line_count") == [(text, 3)]
+    assert rows_of(table.read(), "update_ts") == [(datetime(2024, 1, 2, microsecond=500_000),)]
     assert dict(rows_of(table.rejects())) == unusable
 
 
 def test_equal_export_lines_point_at_the_first_of_their_collection(spark):
-    texts = ['{"_id": {"$oid": "x"}, "n": 1}', '{"n":1.0,"_id":"\\u0078"}', '{"_id": "x", "n": 1, "m": null}', '{"_id": 1}', "["]
-    lines = frame(spark, [(n, "users", text) for n, text in enumerate(texts)] + [(9, "orders", texts[0])], schemas.DOC_EXPORT)
+    texts = ['{"_id": {"$oid": "x"}, "n": 1}', '{"n":1.0,"_id":"\\u0078"}', '{"_id": "x", "n": 1, "m": null}']
+    users = [(n, "users", text) for n, text in enumerate([*texts, '{"_id": 1}', "["])]
+    lines = frame(spark, [*users, (9, "orders", texts[0])], schemas.DOC_EXPORT)
     found = rows_of(canonical_lines(lines), "line_id", "object_id", "first_line_id")
     assert found == [(0, "x", 0), (1, "x", 0), (2, "x", 2), (3, None, 3), (9, "x", 9)]
     with pytest.raises(BadData, match="bad_update_ts"):
@@ -140,6 +146,7 @@ def test_compaction_keeps_every_event_once_in_its_own_day(spark, warehouse):
     assert warehouse.read(EVENTS_BY_DAY).isEmpty()
     compact_events(warehouse, STG_EVENTS)
     warehouse.table(STG_EVENTS).append(frame(spark, events[3:], schemas.OUTBOX))
+    assert rows_of(all_events(warehouse, STG_EVENTS).drop("event_date")) == events
     assert [compact_events(warehouse, STG_EVENTS).rows_written for _ in range(2)] == [1, 0]
     for resent in events[:2]:
         warehouse.table(STG_EVENTS).upsert(frame(spark, [resent], schemas.OUTBOX))
@@ -147,7 +154,11 @@ def test_compaction_keeps_every_event_once_in_its_own_day(spark, warehouse):
 
     archived = warehouse.read(EVENTS_BY_DAY)
     assert rows_of(archived.drop("event_date")) == events
-    assert rows_of(day_manifest(archived)) == [(None, 1, 2, 2, 0), (day(1).date(), 2, 1, 4, 5), (day(2).date(), 1, 3, 3, 2)]
+    assert rows_of(day_manifest(archived)) == [
+        (None, 1, 2, 2, 0),
+        (day(1).date(), 2, 1, 4, 5),
+        (day(2).date(), 1, 3, 3, 2),
+    ]
     assert all("/event_date=" in path for path in archived.inputFiles())
 
 

@@ -75,7 +75,8 @@ def test_payments_wait_for_their_orders(warehouse, deliver, sources_of):
     orders, events = tables.pop("order_docs"), tables.pop("outbox")
     load_dimensions(warehouse, StarFeeds.polled(sources_of(**tables)))
     deliver(loads.start_settlement, order_docs=orders[:1], outbox=events)
-    deliver(loads.start_settlement, SETTLEMENT_REPORT, order_docs=orders[1:], outbox=[payment(7, "o2", item("p1", 999))])
+    resent = payment(7, "o2", item("p1", 999))
+    deliver(loads.start_settlement, SETTLEMENT_REPORT, order_docs=orders[1:], outbox=[resent])
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
 
 
@@ -92,7 +93,8 @@ def test_a_replay_of_all_sources_reaches_the_same_mart(spark, sources_of):
 
 def test_a_late_event_updates_its_own_window(warehouse, deliver):
     deliver(monitors.start_event_windows, outbox=[(1, day(1), None, "{}"), (2, day(30, 0.25), "a", "{}")])
-    deliver(monitors.start_event_windows, monitors.EVENT_WINDOWS, outbox=[(3, day(1, 0.24), None, "[]"), (4, None, "a", "{}")])
+    late, undated = (3, day(1, 0.24), None, "[]"), (4, None, "a", "{}")
+    deliver(monitors.start_event_windows, monitors.EVENT_WINDOWS, outbox=[late, undated])
     assert rows_of(warehouse.read(monitors.EVENT_WINDOWS)) == [(day(1), None, 2, 1, 3), (day(30, 0.25), "a", 1, 0, 2)]
 
 

@@ -22,7 +22,11 @@ PAIRS = TableSpec("pairs", "key string, value int", key=("key",), reject_schema=
 WRITES = "key string, value int, arrival int, at timestamp_ntz"
 
 batches = st.lists(st.lists(st.tuples(st.sampled_from("abc"), st.sampled_from([1, 2, None]))), min_size=2, max_size=3)
-RETURNING_VALUES = [[("b", 1), ("a", 1), ("a", 1), ("a", 2)], [("a", 2), ("c", None), ("a", 1), ("b", None)], [("c", None)]]
+RETURNING_VALUES = [
+    [("b", 1), ("a", 1), ("a", 1), ("a", 2)],
+    [("a", 2), ("c", None), ("a", 1), ("b", None)],
+    [("c", None)],
+]
 
 
 def pairs(spark, *rows):
@@ -60,19 +64,21 @@ def test_a_second_writer_is_refused_and_an_open_reader_keeps_its_rows(spark, war
 
 
 @pytest.mark.parametrize("base_rows", [1, 100])
-def test_patches_are_folded_without_changing_rows_or_changes(spark, warehouse, monkeypatch, base_rows):
-    monkeypatch.setattr("tillhouse.storage.table.MAX_PATCHES", 2)
+def test_folders_are_merged_without_changing_rows_or_changes(spark, warehouse, monkeypatch, base_rows):
+    monkeypatch.setattr("tillhouse.storage.table.MAX_FOLDERS", 4)
     table, untouched = warehouse.table(PAIRS), sorted((f"k{n}", 0) for n in range(base_rows))
     table.append(pairs(spark, (None, 0), *untouched))
     for value in range(1, 5):
         table.upsert(pairs(spark, (None, value), (f"a{value % 2}", value)))
-    changed = [(None, 4), ("a0", 4), ("a1", 3)]
+        table.append(pairs(spark, (f"b{value}", 0)), rejects=pairs(spark, ("bad", value)))
+    changed = [(None, 4), ("a0", 4), ("a1", 3), ("b1", 0), ("b2", 0), ("b3", 0), ("b4", 0)]
     assert table.unused_folders()
     assert rows_of(table.read()) == changed + untouched
     table.compact()
     assert rows_of(table.read()) == changed + untouched
     assert rows_of(table.changes(since=1)) == changed
-    assert table.count() == base_rows + 3
+    assert rows_of(table.rejects(), "value") == [(1,), (2,), (3,), (4,)]
+    assert table.count() == base_rows + 7
 
 
 @given(batches)
@@ -141,6 +147,7 @@ def test_rules_are_counted_and_block_a_write(spark, warehouse):
 
 def test_conforming_casts_fills_defaults_and_fails_on_unfit_values(spark):
     schema = "id bigint, amount decimal(19,5)"
-    assert rows_of(conform(frame(spark, [("7", "x")], "id string, extra string"), schema, {"amount": 0})) == [(7, Decimal(0))]
+    loose = frame(spark, [("7", "x")], "id string, extra string")
+    assert rows_of(conform(loose, schema, {"amount": 0})) == [(7, Decimal(0))]
     with pytest.raises(SparkRuntimeException, match="id can't hold seven"):
         conform(frame(spark, [("seven",)], "id string"), schema, {"amount": 0}).collect()

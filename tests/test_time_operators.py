@@ -74,7 +74,8 @@ def test_changes_are_detected_null_safely(spark):
 def test_the_highest_covering_version_is_found(spark):
     rng = random.Random(2)
     versions, points = random_history(rng), random_points(rng)
-    found = version_as_of(frame(spark, points, POINTS), frame(spark, versions, INTERVALS), ["key"], "at", ["number"], "hit")
+    history = frame(spark, versions, INTERVALS)
+    found = version_as_of(frame(spark, points, POINTS), history, ["key"], "at", ["number"], "hit")
     assert rows_of(found, "number", "hit.version") == [
         (number, max((v for k, v, start, end in versions if k == key and at and start <= at < end), default=None))
         for key, number, at in points
@@ -82,16 +83,18 @@ def test_the_highest_covering_version_is_found(spark):
 
 
 def test_an_entry_counts_from_its_own_time_on(spark):
-    entries = [("k", 1, day(2)), ("k", 2, day(2)), ("k", 3, day(4)), ("k", 4, None), (None, 5, day(1))]
+    offers = [("k", 1, day(2)), ("k", 2, day(2)), ("k", 3, day(4)), ("k", 4, None), (None, 5, day(1))]
+    entries = frame(spark, offers, POINTS)
     points = [("k", 1, day(1)), ("k", 2, day(2)), ("k", 3, day(5)), ("k", 4, None), (None, 5, day(5))]
-    found = as_of_join(frame(spark, points, POINTS), frame(spark, entries, POINTS), ["key"], "at", "at", ["at", "number"], "hit")
+    found = as_of_join(frame(spark, points, POINTS), entries, ["key"], "at", "at", ["at", "number"], "hit")
     assert rows_of(found, "number", "hit.number") == [(1, None), (2, 2), (3, 3), (4, None), (5, None)]
 
 
 def test_each_overlapping_pair_is_joined_once(spark):
     rng = random.Random(3)
     left, right = random_history(rng), random_history(rng)
-    pairs = overlap_join(frame(spark, left, INTERVALS), frame(spark, right, INTERVALS).withColumnRenamed("version", "other"), ["key"])
+    others = frame(spark, right, INTERVALS).withColumnRenamed("version", "other")
+    pairs = overlap_join(frame(spark, left, INTERVALS), others, ["key"])
     assert rows_of(pairs, "key", "version", "other", "valid_from", "valid_to") == sorted(
         (a[0], a[1], b[1], max(a[2], b[2]), min(a[3], b[3]))
         for a in left
@@ -106,10 +109,12 @@ def test_overlaps_are_found_between_any_two_versions(spark):
     def fault(key, version, start, end):
         if start >= end:
             return "empty" if start == end else "inverted"
-        return "overlap" if any(k == key and v != version and max(s, start) < min(e, end) for k, v, s, e in versions) else None
+        others = [row[2:] for row in versions if row[0] == key and row[1] != version]
+        return "overlap" if any(max(begins, start) < min(ends, end) for begins, ends in others) else None
 
     found = interval_faults(frame(spark, versions, INTERVALS), ["key"])
-    assert rows_of(found, "key", "version", "fault") == sorted((*row[:2], fault(*row)) for row in versions if fault(*row))
+    expected = sorted((*row[:2], fault(*row)) for row in versions if fault(*row))
+    assert rows_of(found, "key", "version", "fault") == expected
 
 
 def test_rows_within_reach_are_joined_once(spark):
@@ -118,5 +123,8 @@ def test_rows_within_reach_are_joined_once(spark):
     others = frame(spark, right, POINTS).toDF("key", "other", "other_at")
     pairs = within_join(frame(spark, left, POINTS), others, ["key"], "at", "other_at", 7200)
     assert rows_of(pairs, "number", "other") == sorted(
-        (a[1], b[1]) for a in left for b in right if None not in a + b and a[0] == b[0] and abs(a[2] - b[2]) <= timedelta(hours=2)
+        (a[1], b[1])
+        for a in left
+        for b in right
+        if None not in a + b and a[0] == b[0] and abs(a[2] - b[2]) <= timedelta(hours=2)
     )

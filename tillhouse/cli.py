@@ -11,19 +11,23 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from tillhouse.named_queries import named_queries
+from tillhouse.operators.constraints import BadData
+from tillhouse.plans.audits.warehouse import integrity_violations
 from tillhouse.plans.dimensional.loads import retry_rejected_orders, retry_rejected_sales
 from tillhouse.plans.dimensional.star import StoredStar
+from tillhouse.plans.extraction.live import extract_bonus_system
 from tillhouse.plans.refresh import REFRESHED_TABLES, SourceFeeds, refresh
 from tillhouse.plans.reports.sales import publish_wide_sales
-from tillhouse.plans.settlement.mart import backfill_mart, recompute_mart, update_mart
+from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT, backfill_mart, recompute_mart, update_mart
 from tillhouse.plans.staging.bonus_system import STG_EVENTS, stage_bonus_system
-from tillhouse.plans.staging.documents import stage_exports
+from tillhouse.plans.staging.documents import STG_ORDERS, STG_RESTAURANTS, STG_USERS, stage_exports, stage_late_changes
 from tillhouse.plans.staging.event_archive import compact_events
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
 from tillhouse.sources.exports import export_folders
 from tillhouse.sources.feeds import CursorFeed
 from tillhouse.sources.folder import Sources
+from tillhouse.sources.jdbc import Database
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.loads import start_warehouse
 
@@ -33,6 +37,8 @@ OPTIONS = {
     "--sources": {"required": True, "help": "folder with one <table>.parquet per source table"},
     "--exports": {"required": True, "help": "folder with one folder of JSON-lines files per collection"},
     "--landing": {"required": True, "help": "folder with one folder of arriving Parquet files per source table"},
+    "--jdbc-url": {"required": True, "help": "the database; keep its password in a password file, not in the URL"},
+    "--table": {"required": True, "help": "the database table whose rows are replaced"},
     "--output": {"help": "new folder to write the result to as Parquet; without it a few rows are shown"},
     "--page-size": {"type": int, "help": "read about this many rows per source; by default all"},
     "--strict": {"action": "store_true", "help": "fail on bad rows instead of setting them aside"},
@@ -67,11 +73,23 @@ def _stage_bonus(warehouse: Warehouse, sources: str):
     return stage_bonus_system(warehouse, tables.bonus_ranks, tables.bonus_users, CursorFeed("outbox", tables.outbox))
 
 
+def _extract_bonus(warehouse: Warehouse, jdbc_url: str):
+    """Stage the bonus system straight from its live database."""
+    return extract_bonus_system(warehouse, Database(warehouse.spark, jdbc_url))
+
+
 def _stage_exports(warehouse: Warehouse, exports: str):
     """Bootstrap document staging from export files."""
     return stage_exports(warehouse, export_folders(warehouse.spark, exports))
 
 
+def _catch_up(warehouse: Warehouse, sources: str):
+    """Stage the late document changes that the time cursors missed; the next refresh carries them on."""
+    tables = Sources(warehouse.spark, sources)
+    feeds = {STG_USERS: tables.user_docs, STG_RESTAURANTS: tables.restaurant_docs, STG_ORDERS: tables.order_docs}
+    return {spec.name: stage_late_changes(warehouse, spec, docs) for spec, docs in feeds.items()}
+
+
 def _retry(warehouse: Warehouse):
     """Feed rejected orders and sales in again, and settle what they add."""
     orders, sales = retry_rejected_orders(warehouse), retry_rejected_sales(warehouse)
@@ -93,6 +111,11 @@ def _publish(warehouse: Warehouse):
     return publish_wide_sales(warehouse, StoredStar(warehouse))
 
 
+def _export_mart(warehouse: Warehouse, jdbc_url: str, table: str):
+    """Replace the rows of a database table with the mart, for dashboards that can't read Parquet."""
+    Database(warehouse.spark, jdbc_url).reload(table, warehouse.read(SETTLEMENT_REPORT))
+
+
 def _compact(warehouse: Warehouse):
     """Lay new events out by day, merge each table's folders, and list the folders no longer in use."""
     compact_events(warehouse, STG_EVENTS)
@@ -110,6 +133,13 @@ def _status(warehouse: Warehouse):
     }
 
 
+def _verify(warehouse: Warehouse):
+    """Check the star's keys, references and histories, and fail if any is violated."""
+    broken = integrity_violations(warehouse).where("violations > 0").collect()
+    if broken:
+        raise BadData(warehouse.root, {f"{row.table_name} {row.rule}": row.violations for row in broken})
+
+
 def _query(spark: SparkSession, name: str, sources: str, output: str | None):
     """Run a ready-made query on a source folder."""
     result = named_queries()[name](spark, sources)
@@ -123,13 +153,17 @@ COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "refresh": (_refresh, ["--warehouse", "--sources", "--page-size", "--strict"]),
     "stream": (_stream, ["--warehouse", "--landing", "--interval"]),
     "stage-bonus": (_stage_bonus, ["--warehouse", "--sources"]),
+    "extract-bonus": (_extract_bonus, ["--warehouse", "--jdbc-url"]),
     "stage-exports": (_stage_exports, ["--warehouse", "--exports"]),
+    "catch-up": (_catch_up, ["--warehouse", "--sources"]),
     "retry": (_retry, ["--warehouse"]),
     "recompute": (_recompute, ["--warehouse"]),
     "backfill": (_backfill, ["--warehouse", "--first-day", "--last-day", "--fee-rate"]),
     "publish": (_publish, ["--warehouse"]),
+    "export-mart": (_export_mart, ["--warehouse", "--jdbc-url", "--table"]),
     "compact": (_compact, ["--warehouse"]),
     "status": (_status, ["--warehouse"]),
+    "verify": (_verify, ["--warehouse"]),
     "query": (_query, ["name", "--sources", "--output"]),
 }
 

@@ -17,8 +17,8 @@ def frequent_itemsets(baskets: DataFrame, group: str, min_baskets: int, min_shar
     items that are frequent together with that prefix, so a large basket never has its combinations
     listed. Equal baskets are merged into one weighted row at each step.
     """
-    distinct = baskets.selectExpr(group, "sort_array(array_distinct(array_compact(items))) AS rest").where("size(rest) > 0")
-    projected = materialize(distinct.groupBy(group, "rest").agg(F.expr("count(1) AS weight")))
+    sets = baskets.selectExpr(group, "sort_array(array_distinct(array_compact(items))) AS rest")
+    projected = materialize(sets.where("size(rest) > 0").groupBy(group, "rest").agg(F.expr("count(1) AS weight")))
     totals = projected.groupBy(group).agg(F.sum("weight").alias("all_baskets"))
     projected = projected.withColumn("prefix", F.slice("rest", 1, 0))
     enough = F.col("baskets") >= F.greatest(F.lit(min_baskets), F.col("all_baskets") * F.lit(min_share))
@@ -44,7 +44,8 @@ def _extend_prefixes(projected: DataFrame, frequent: DataFrame, group: str) -> D
         .selectExpr(group, "prefix", "weight", "array_intersect(rest, allowed) AS rest")
         .selectExpr("*", "posexplode(rest) AS (place, item)")
         .where("place + 1 < size(rest)")
-        .selectExpr(group, "array_append(prefix, item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "weight")
+        .withColumn("prefix", F.expr("array_append(prefix, item)"))
+        .withColumn("rest", F.expr("slice(rest, place + 2, size(rest))"))
         .groupBy(group, "prefix", "rest")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 TILE_ROWS = 500
 
 
@@ -27,7 +29,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     side of a key is cut into slices, and each pairing of a left and a right slice is a tile that any
     task can take. Both sides are read twice, so pass them materialized.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
     slices = sides.groupBy(*on).agg(
         F.expr(f"least(ceil(count_if(_left) / {TILE_ROWS}), {partitions}) AS _lefts"),

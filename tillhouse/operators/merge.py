@@ -1,12 +1,12 @@
 """What a batch adds to a table or changes in it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.session import limit
+from tillhouse.session import limit, materialize
 
 # What a broadcast hash table spends on a key besides the key's own bytes.
 KEY_OVERHEAD_BYTES = 48
@@ -36,17 +36,23 @@ def without_conflicts(batch: DataFrame, stored: DataFrame, unique: Sequence[str]
     return batch.where(~complete).unionByName(winners)
 
 
-def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored`, cut down to the keys of `batch` if those are measured to be small enough to broadcast.
+def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, rows of a huge table that can't match `batch` on `key`.
 
-    A join of a small increment with a huge table then shuffles only the rows that can match. For a
-    larger batch the table is returned whole, and the join shuffles both sides as usual.
+    The batch's range of keys lets the scan skip files. If its keys are measured to be small enough,
+    they are also broadcast, so that only matching rows are left for the join that follows.
     """
-    keys = batch.select(*key).distinct()
-    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + KEY_OVERHEAD_BYTES)).first()[0] or 0
-    if size > limit(stored.sparkSession, "broadcastBytes"):
-        return stored
-    return stored.join(F.broadcast(keys), list(key), "left_semi").select(*stored.columns)
+    keys = materialize(batch.select(*key).distinct())
+    leading = keys.schema[0]
+    size, lowest, highest = keys.agg(
+        F.sum(F.octet_length(F.concat_ws("", *key)) + KEY_OVERHEAD_BYTES),
+        F.min(leading.name).cast("string"),
+        F.max(leading.name).cast("string"),
+    ).first()
+    in_range = F.col(leading.name).between(F.lit(lowest).cast(leading.dataType), F.lit(highest).cast(leading.dataType))
+    if (size or 0) > limit(batch.sparkSession, "broadcastBytes"):
+        return lambda stored: stored.where(in_range)
+    return lambda stored: stored.where(in_range).join(F.broadcast(keys), list(key), "left_semi")
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:

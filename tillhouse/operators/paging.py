@@ -25,7 +25,8 @@ BLOCK_ROWS = 500_000
 def next_page(rows: DataFrame, column: str, cursor: Column, size: int | None = None) -> DataFrame:
     """The page above `cursor`, or all rows above it without a `size`, with its highest value as `next_cursor`."""
     pending = rows.where(F.col(column) > cursor)
-    return pending.withColumn("next_cursor", page_edge(pending, column, size).scalar()).where(f"{column} <= next_cursor")
+    edge = page_edge(pending, column, size).scalar()
+    return pending.where(F.col(column) <= edge).withColumn("next_cursor", edge)
 
 
 def page_edge(pending: DataFrame, column: str, size: int | None) -> DataFrame:
@@ -50,7 +51,8 @@ def page_edges(pending: DataFrame, column: str, size: int, block_rows: int = BLO
     fan_in = max(2, block_rows // size)
     on_chain = _trace_chain(groups.drop("edge"), size, fan_in * size, fan_in, row_count)
     last = groups.where(F.col("upto") == row_count)
-    return groups.where(F.col("upto") < row_count).join(on_chain, "before", "left_semi").unionByName(last).select("edge")
+    earlier = groups.where(F.col("upto") < row_count).join(on_chain, "before", "left_semi")
+    return earlier.unionByName(last).select("edge")
 
 
 def _trace_chain(groups: DataFrame, size: int, span: int, fan_in: int, row_count: int) -> DataFrame:

@@ -1,9 +1,9 @@
 """Window functions over the ordered rows of a key that stay parallel when one key is huge.
 
-A plain window sends all rows of a key to one task. `Sequences` measures the largest key first. If
-it is too large, the rows are cut into slices by range of key and order, and each slice is scanned
-alone. What a slice needs from the others, such as the sum so far, comes from one summary row per
-key and slice, and only keys that cross a slice edge have any.
+A plain window sends all rows of a key to one task, which is right for all but a few keys.
+`Sequences` measures the keys first. The rows of those that are too large are cut into slices by
+range of key and order, and each slice is scanned alone. What a slice needs from the others, such as
+the sum so far, comes from one summary row per key and slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import limit, materialize, materialize_counted
 
+# A key counts as hot only above this fraction of all rows, which bounds the list of hot keys.
+MAX_HOT_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Look:
@@ -58,61 +61,72 @@ def _aggregate_before(aggregate: Callable, value: Column | str, combine: Callabl
     )
 
 
-def has_key_above(rows: DataFrame, key: Sequence[str], size: int) -> bool:
-    """Whether any key has more than `size` rows."""
-    return not rows.groupBy(*key).agg(F.expr("count(1) AS _rows")).where(f"_rows > {size}").isEmpty()
+def keys_above(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The keys that have more than `size` rows."""
+    return rows.groupBy(*key).agg(F.expr("count(1) AS _rows")).where(f"_rows > {size}").drop("_rows")
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `key` and ordered by `order`, which must identify a row within its key."""
+    """Rows grouped by `key` and ordered by `order`. Rows of a key that tie in `order` must be interchangeable."""
 
-    _rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Materialize `rows` and slice them if a key is too large for one task."""
-        bound = limit(rows.sparkSession, "rowsPerKey")
+        """Materialize `rows`, and slice those whose key is too large for one task."""
         rows, count = materialize_counted(rows)
-        sliced = count > bound and has_key_above(rows, key, bound)
-        if sliced:
-            rows = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-        return cls(rows, tuple(key), tuple(order), sliced)
+        whole = cls(tuple(key), tuple(order), rows)
+        bound = max(limit(rows.sparkSession, "rowsPerKey"), count // MAX_HOT_KEYS)
+        if count <= bound:
+            return whole
+        hot_keys, found = materialize_counted(keys_above(rows, key, bound).select(F.struct(*key).alias("_hot")))
+        if not found:
+            return whole
+        is_hot = F.struct(*key) == F.col("_hot")
+        hot_rows = rows.join(F.broadcast(hot_keys), is_hot, "left_semi").repartitionByRange(*key, *order)
+        return replace(
+            whole,
+            ordinary=rows.join(F.broadcast(hot_keys), is_hot, "left_anti"),
+            sliced=materialize(hot_rows.withColumn("_slice", F.spark_partition_id())),
+        )
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("_slice"))
 
     def scan(self, **looks: Look) -> "Sequences":
         """Add one column for each look."""
-        scope = (*self.key, "_slice") if self.sliced else self.key
-        window = Window.partitionBy(*scope).orderBy(*self.order)
-        rows = self._rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
-        if self.sliced:
-            # At most two keys of a slice cross its edges, so this side has two rows per task at most.
-            carried = F.broadcast(self._from_other_slices(looks))
-            combined = {name: look.combine(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
-            rows = rows.join(carried, F.struct(*scope) == F.col("_scope"), "left")
-            rows = rows.withColumns(combined).drop("_scope", "_carried")
-        return replace(self, _rows=rows)
+        sliced = None if self.sliced is None else self._scan_slices(looks)
+        return replace(self, ordinary=self._scan_within(self.ordinary, self.key, looks), sliced=sliced)
 
     def where(self, condition: Column | str) -> "Sequences":
         """Drop rows, so that later scans don't see them."""
-        kept = self._rows.where(condition)
-        return replace(self, _rows=materialize(kept) if self.sliced else kept)
+        sliced = None if self.sliced is None else materialize(self.sliced.where(condition))
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
-    def _from_other_slices(self, looks: dict[str, Look]) -> DataFrame:
-        position = F.struct(*self.order)
-        summaries = self._rows.groupBy(*self.key, "_slice").agg(
+    def _scan_within(self, rows: DataFrame, scope: Sequence[str], looks: dict[str, Look]) -> DataFrame:
+        window = Window.partitionBy(*scope).orderBy(*self.order)
+        return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
+
+    def _scan_slices(self, looks: dict[str, Look]) -> DataFrame:
+        scope, position = (*self.key, "_slice"), F.struct(*self.order)
+        summaries = self.sliced.groupBy(*scope).agg(
             *[look.summarize(look.value, position).alias(name) for name, look in looks.items()]
         )
         slices = Window.partitionBy(*self.key).orderBy("_slice")
         carried = summaries.select(
-            F.struct(*self.key, "_slice").alias("_scope"),
+            F.struct(*scope).alias("_scope"),
             F.struct(*[look.over(name, slices).alias(name) for name, look in looks.items()]).alias("_carried"),
-            F.coalesce(F.lag("_slice").over(slices), F.lead("_slice").over(slices)).alias("_neighbour"),
         )
-        return carried.where("_neighbour IS NOT NULL").drop("_neighbour")
+        combined = {name: look.combine(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
+        # Slices are ranges, so there are no more summaries than hot keys and slices together.
+        return (
+            self._scan_within(self.sliced, scope, looks)
+            .join(F.broadcast(carried), F.struct(*scope) == F.col("_scope"), "left")
+            .withColumns(combined)
+            .drop("_scope", "_carried")
+        )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import join_in_tiles, lookup
-from tillhouse.session import materialize
+from tillhouse.operators.sequences import keys_above
+from tillhouse.session import materialize, shuffle_partitions
 
 HASHES_PER_BAND = 5
 
@@ -17,37 +18,52 @@ def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.001) -
     `shared` and `similarity` are exact. Equal sets are always found, and are compared with others
     only once. A pair right at the threshold is missed with probability `miss_rate`, closer ones less often.
     """
-    members = rows.selectExpr("id", "sort_array(array_distinct(array_compact(items))) AS items").where("size(items) > 0")
-    members = materialize(members.withColumn("set_id", F.unhex(F.sha2(F.to_json("items"), 256))))
-    sets = materialize(members.groupBy("set_id").agg(F.first("items").alias("items"), F.expr("count(1) AS copies")))
-
-    candidates = _candidates(sets, threshold, miss_rate)
-    for side in "ab":
-        candidates = lookup(candidates, sets.selectExpr(f"set_id AS set_{side}", f"items AS {side}"), [f"set_{side}"])
-    close = (
-        candidates.selectExpr("set_a", "set_b", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS sizes")
-        .selectExpr("set_a", "set_b", "shared", "shared / (sizes - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
+    members = materialize(
+        rows.selectExpr("id", "sort_array(array_distinct(array_compact(items))) AS items")
+        .where("size(items) > 0")
+        .withColumn("set_id", F.unhex(F.sha2(F.to_json("items"), 256)))
     )
-    equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "size(items) AS shared", "1d AS similarity")
-
-    halves = lookup(members.selectExpr("id AS one", "set_id AS set_a"), close.unionByName(equal), ["set_a"], "inner")
-    pairs = join_in_tiles(materialize(halves), members.selectExpr("id AS other", "set_id AS set_b"), ["set_b"])
-    return pairs.where("set_a <> set_b OR one < other").selectExpr(
-        "least(one, other) AS a", "greatest(one, other) AS b", "shared", "similarity"
+    sets = materialize(members.groupBy("set_id").agg(F.first("items").alias("items"), F.expr("count(1) AS copies")))
+    close = _measured(_candidates(sets, threshold, miss_rate), sets).where(F.col("similarity") >= threshold)
+    equal = sets.where("copies > 1").selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size(items) AS shared", "1d AS similarity"
     )
+    return _of_members(close.unionByName(equal), members)
 
 
 def _candidates(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """Different sets that agree in a whole band of MinHash values and are close enough in size."""
     agreement = min(threshold**HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    min_hashes = f"transform(sequence(1, {HASHES_PER_BAND}), n -> array_min(transform(codes, c -> xxhash64(c, band, n))))"
+    min_hashes = [f"array_min(transform(codes, code -> xxhash64(code, band, {n})))" for n in range(HASHES_PER_BAND)]
     buckets = materialize(
         sets.selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS codes")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(f"xxhash64({min_hashes}) AS bucket", "set_id", "size(codes) AS size")
+        .selectExpr(f"xxhash64({', '.join(min_hashes)}) AS bucket", "set_id", "size(codes) AS size")
+    )
+    shared = materialize(lookup(buckets, keys_above(buckets, ["bucket"], 1), ["bucket"], "left_semi"))
+    left, right = (shared.toDF("bucket", f"set_{side}", f"size_{side}") for side in "ab")
+    return (
+        join_in_tiles(left, right, ["bucket"])
+        .where("set_a < set_b")
+        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    pairs = lookup(pairs, sets.selectExpr("set_id AS set_a", "items AS a"), ["set_a"])
+    pairs = lookup(pairs, sets.selectExpr("set_id AS set_b", "items AS b"), ["set_b"])
+    counted = pairs.withColumn("shared", F.size(F.array_intersect("a", "b")))
+    return counted.selectExpr("set_a", "set_b", "shared", "shared / (size(a) + size(b) - shared) AS similarity")
+
+
+def _of_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of sets into pairs of the ids that have them."""
+    halves = lookup(members.selectExpr("id AS one", "set_id AS set_a"), set_pairs, ["set_a"], "inner")
+    pairs = join_in_tiles(materialize(halves), members.selectExpr("id AS other", "set_id AS set_b"), ["set_b"])
+    return pairs.where("set_a <> set_b OR one < other").selectExpr(
+        "least(one, other) AS a", "greatest(one, other) AS b", "shared", "similarity"
     )
-    left, right = (buckets.toDF("bucket", f"set_{side}", f"size_{side}") for side in "ab")
-    comparable = F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold
-    return join_in_tiles(left, right, ["bucket"]).where("set_a < set_b").where(comparable).select("set_a", "set_b").distinct()

@@ -9,7 +9,7 @@ from tillhouse.functions.times import seconds_between, time_cell, wall_time
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.history import OPEN_END
 from tillhouse.operators.lookups import join_in_tiles, lookup
-from tillhouse.operators.sequences import Sequences, has_key_above, max_before
+from tillhouse.operators.sequences import Sequences, keys_above, max_before
 from tillhouse.session import limit, materialize
 
 # Cell lengths in seconds, from one second to more than the whole calendar.
@@ -64,7 +64,7 @@ def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     """
     left, right = _named_bounds(left, "_left"), _named_bounds(right, "_right")
     start = F.greatest("_left_from", "_right_from")
-    if has_key_above(right, key, limit(right.sparkSession, "intervalsPerKey")):
+    if _has_many_per_key(right, key):
         pairs = _join_in_cells(left, right, key).where(time_cell(start, F.col("_length")) == F.col("_cell"))
     else:
         pairs = lookup(left, right, key, "inner")
@@ -81,7 +81,7 @@ def within_join(
     """Pair rows of a key whose times are at most `seconds` apart; by cells of time if a left key has many."""
     reach = F.expr(f"INTERVAL {seconds} SECONDS")
     earliest, latest = F.col(right_time) - reach, F.col(right_time) + reach
-    if has_key_above(left, key, limit(left.sparkSession, "intervalsPerKey")):
+    if _has_many_per_key(left, key):
         length = max(2 * seconds, 1)
         left = left.withColumn("_cell", time_cell(F.col(left_time), length))
         right = right.withColumn("_cell", F.explode(F.sequence(time_cell(earliest, length), time_cell(latest, length))))
@@ -91,6 +91,10 @@ def within_join(
     return pairs.where(F.col(left_time).between(earliest, latest))
 
 
+def _has_many_per_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    return not keys_above(rows, key, limit(rows.sparkSession, "partnersPerKey")).isEmpty()
+
+
 def _named_bounds(history: DataFrame, side: str) -> DataFrame:
     names = {"active_from": f"{side}_from", "active_to": f"{side}_to"}
     return history.where("active_from < active_to").withColumnsRenamed(names)

@@ -27,7 +27,8 @@ def disagreements(orders: DataFrame, lines: DataFrame) -> DataFrame:
         orders.join(paid, "order_key", "full")
         .withColumn("finding", finding)
         .where("finding IS NOT NULL")
-        .selectExpr("order_key", "finding", "restaurant_id", "order_status AS final_status", "cost AS order_cost", "paid_total")
+        .select("order_key", "finding", "restaurant_id", "order_status", "cost", "paid_total")
+        .withColumnsRenamed({"order_status": "final_status", "cost": "order_cost"})
     )
 
 
@@ -49,7 +50,9 @@ def control_totals(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     )
     outcome = F.coalesce(unsettled, F.lit("settled"))
     return lines.groupBy(F.to_date("event_ts").alias("event_date"), outcome.alias("outcome")).agg(
-        F.expr("count(1) AS line_count"), total("total_sum").alias("total_sum"), total("bonus_payment").alias("bonus_payment")
+        F.expr("count(1) AS line_count"),
+        total("total_sum").alias("total_sum"),
+        total("bonus_payment").alias("bonus_payment"),
     )
 
 
@@ -59,7 +62,9 @@ def further_transactions(lines: DataFrame) -> DataFrame:
     content = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("product_id", *MEASURES)))), 256)
     events = lines.where("order_key IS NOT NULL").groupBy("event_id", "order_key")
     events = materialize(events.agg(F.unhex(content).alias("content"), total("total_sum").alias("total")))
-    firsts = events.groupBy("order_key").agg(F.expr("min(struct(event_id, content, total)) AS first"), F.expr("count(1) AS times"))
+    firsts = events.groupBy("order_key").agg(
+        F.expr("min(struct(event_id, content, total)) AS first"), F.expr("count(1) AS times")
+    )
     return (
         lookup(events, firsts.where("times > 1"), ["order_key"], "inner")
         .where("event_id > first.event_id")
@@ -76,7 +81,8 @@ def further_transactions(lines: DataFrame) -> DataFrame:
 def mispriced_lines(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Lines whose price differs from the last menu price set before they were paid."""
     priced = menu_items.where("product_price IS NOT NULL")
-    prices = keep_last(priced, ["product_id", "update_ts"], ITEM_ORDER).select("product_id", "update_ts", "product_price")
+    moment = ["product_id", "update_ts"]
+    prices = keep_last(priced, moment, ITEM_ORDER).select(*moment, "product_price")
     charged = lines.select("event_id", "position", "event_ts", "order_key", "product_id", "count", "price")
     return (
         as_of_join(charged, prices, ["product_id"], "event_ts", "update_ts", ["update_ts"], "menu")

@@ -13,10 +13,13 @@ from tillhouse.plans.audits.payments import (
     further_transactions,
     mispriced_lines,
 )
+from tillhouse.plans.audits.warehouse import integrity_violations, mart_drift, repeated_sales
 from tillhouse.plans.catalogue.products import identified_items
 from tillhouse.plans.dimensional.payments import payment_lines
-from tillhouse.plans.dimensional.star import DerivedStar
+from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
 from tillhouse.plans.orders.current import current_orders
+from tillhouse.plans.refresh import replayed_warehouse
+from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT, daily_settlement
 from tillhouse.session import materialize, together
 from tillhouse.sources.folder import Sources
 
@@ -68,3 +71,23 @@ def stale_order_dimension(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     star = DerivedStar(sources)
     return flipped_orders(star.sales, star.orders, sources.order_docs)
+
+
+def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of keys, references and histories in a warehouse refreshed twice; all should be 0."""
+    return integrity_violations(replayed_warehouse(Sources(spark, folder)))
+
+
+def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that two refreshes settle twice, and how much too much that pays."""
+    return repeated_sales(StoredStar(replayed_warehouse(Sources(spark, folder))).sales)
+
+
+def refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two refreshes pay a restaurant otherwise than settling everything the sources ever showed would."""
+    sources = Sources(spark, folder)
+    star = DerivedStar(sources)
+    warehouse, complete = together(
+        spark, lambda: replayed_warehouse(sources), lambda: daily_settlement(star.sales, star.restaurants)
+    )
+    return mart_drift(warehouse.read(SETTLEMENT_REPORT), complete)

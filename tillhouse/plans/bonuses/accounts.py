@@ -38,8 +38,7 @@ def account_coverage(accounts: DataFrame, user_docs: DataFrame) -> DataFrame:
     users = user_docs.selectExpr("_id AS user_id", "bigint(NULL) AS id", "true AS known")
     status = """CASE WHEN NOT bool_or(known) THEN 'no_user' WHEN count(id) = 0 THEN 'no_account'
                      WHEN count(id) = 1 THEN 'linked' ELSE 'several_accounts' END"""
-    return (
-        claims.unionByName(users)
-        .groupBy("user_id")
-        .agg(F.count("id").alias("accounts"), F.min("id").alias("first_account_id"), F.expr(status).alias("link_status"))
+    both = claims.unionByName(users).groupBy("user_id")
+    return both.agg(
+        F.count("id").alias("accounts"), F.min("id").alias("first_account_id"), F.expr(status).alias("link_status")
     )

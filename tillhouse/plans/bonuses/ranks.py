@@ -30,9 +30,13 @@ def ranks_by_spending(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -
         lookup(accounts, spending.agg(total(F.expr(PAID_IN_MONEY)).alias("paid_sum")), ["order_user_id"])
         .fillna({"paid_sum": 0})
         .withColumn("ladder", ladder)
-        .withColumns({"earned": earned, "to_next_rank": (ahead["threshold"] - paid).cast(TOTAL)})
-        .selectExpr(
-            "id AS bonus_user_id", "order_user_id", "paid_sum", "earned.id AS rank_id", "earned.name AS rank_name", "to_next_rank"
+        .select(
+            F.col("id").alias("bonus_user_id"),
+            "order_user_id",
+            "paid_sum",
+            earned["id"].alias("rank_id"),
+            earned["name"].alias("rank_name"),
+            (ahead["threshold"] - paid).cast(TOTAL).alias("to_next_rank"),
         )
     )
 
@@ -62,7 +66,8 @@ def grants_by_rank(counted_lines: DataFrame, awards: DataFrame, ranks: DataFrame
         total("paid").alias("paid_sum"),
         total("bonus_grant").alias("granted_sum"),
     )
-    return months.join(ranks.selectExpr("id AS rank_id", "name AS rank_name", "bonus_percent"), "rank_id", "left").select(
+    terms = ranks.selectExpr("id AS rank_id", "name AS rank_name", "bonus_percent")
+    return months.join(terms, "rank_id", "left").select(
         "month",
         "rank_id",
         "rank_name",

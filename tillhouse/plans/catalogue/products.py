@@ -39,17 +39,10 @@ def listing_periods(docs: DataFrame) -> DataFrame:
     Comparing each menu with the one before leaves only the moments at which a product comes or
     goes, and those alternate, so a period ends at the product's next such moment.
     """
-    listed = menus(docs).where("menu IS NOT NULL").selectExpr("restaurant_id", "polled_ts", "array_compact(menu._id) AS ids")
+    listed = docs.where("menu IS NOT NULL").selectExpr("_id AS restaurant_id", "polled_ts", "menu._id AS ids")
     states = Sequences.of(listed.distinct(), ["restaurant_id"], ["polled_ts"])
-    numbered = states.scan(ids_before=previous("ids"), state=sum_before(F.lit(1))).rows.fillna({"state": 0})
-    moves = (
-        numbered.withColumn("ids_before", F.coalesce("ids_before", F.array()))
-        .withColumns({"added": F.array_except("ids", "ids_before"), "dropped": F.array_except("ids_before", "ids")})
-        .selectExpr("restaurant_id", "polled_ts", "state", "size(added) AS additions", "concat(added, dropped) AS moved")
-        .selectExpr("*", "posexplode(moved) AS (place, product_id)")
-        .selectExpr("restaurant_id", "product_id", "polled_ts", "state", "place < additions AS comes")
-    )
-    paired = Sequences.of(moves, ["restaurant_id", "product_id"], ["state"]).scan(goes=following(F.struct("polled_ts", "state")))
+    moves = Sequences.of(_comings_and_goings(states), ["restaurant_id", "product_id"], ["state"])
+    paired = moves.scan(goes=following(F.struct("polled_ts", "state")))
     all_states = states.rows.groupBy("restaurant_id").agg(F.expr("count(1) AS all_states"))
     return lookup(paired.rows.where("comes"), all_states, ["restaurant_id"], "inner").selectExpr(
         "restaurant_id",
@@ -60,6 +53,24 @@ def listing_periods(docs: DataFrame) -> DataFrame:
     )
 
 
+def _comings_and_goings(states: Sequences) -> DataFrame:
+    """Each product that `comes` onto a menu or leaves it, with the number of that `state` of the menu."""
+    return (
+        states.scan(ids_before=previous("ids"), state=sum_before(F.lit(1)))
+        .rows.fillna({"state": 0})
+        .withColumn("ids_before", F.coalesce("ids_before", F.array()))
+        .selectExpr(
+            "restaurant_id",
+            "polled_ts",
+            "state",
+            "stack(2, true, array_except(ids, ids_before), false, array_except(ids_before, ids)) AS (comes, moved)",
+        )
+        .withColumn("product_id", F.explode("moved"))
+        .where("product_id IS NOT NULL")
+        .drop("moved")
+    )
+
+
 def price_timeline(products: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Which product version applied under which version of its restaurant, and when."""
     interval = ["restaurant_id", "active_from", "active_to"]

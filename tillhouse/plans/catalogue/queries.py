@@ -28,7 +28,8 @@ PRICE_LIST = TableSpec(
 )
 PRODUCTS_BY_CHANGE_TIME = TableSpec(
     "dds/products_by_change_time",
-    "product_id string, active_from timestamp_ntz, active_to timestamp_ntz, product_name string, product_price decimal(19,5)",
+    """product_id string, active_from timestamp_ntz, active_to timestamp_ntz,
+       product_name string, product_price decimal(19,5)""",
     key=("product_id", "active_from"),
 )
 
@@ -51,7 +52,8 @@ def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The products that the second batch of menus would add, rename or reprice."""
     items = identified_items(Sources(spark, folder).restaurant_docs)
     items = items.withColumnsRenamed({"product_name": "name", "product_price": "price"})
-    stored, incoming = (keep_last(batch, ["product_id"], ITEM_ORDER) for batch in split_at_poll(items, SECOND_INCREMENT))
+    batches = split_at_poll(items, SECOND_INCREMENT)
+    stored, incoming = (keep_last(batch, ["product_id"], ITEM_ORDER) for batch in batches)
     return history.detect_changes(stored, incoming, ["product_id"], ["name", "price"])
 
 
@@ -65,11 +67,11 @@ def scd2_rebuild_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_interval_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant and product versions whose intervals late changes left inverted, empty or overlapping."""
     star = DerivedStar(Sources(spark, folder))
-    interval = ["active_from", "active_to"]
-    restaurants = star.restaurants.selectExpr("'restaurant' AS dimension", "restaurant_id AS business_key", "version", *interval)
-    products = star.products.selectExpr("'product' AS dimension", "product_id AS business_key", "version", *interval)
+    interval = ["version", "active_from", "active_to"]
+    restaurants = star.restaurants.selectExpr("'restaurant' AS dimension", "restaurant_id AS business_key", *interval)
+    products = star.products.selectExpr("'product' AS dimension", "product_id AS business_key", *interval)
     faulty = history.interval_faults(restaurants.unionByName(products), ["dimension", "business_key"])
-    return faulty.select("dimension", "business_key", "version", "fault", *interval)
+    return faulty.select("dimension", "business_key", "version", "fault", "active_from", "active_to")
 
 
 def menu_listing_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ def same_person_groups(docs: DataFrame) -> DataFrame:
     contacts = (
         docs.selectExpr("_id AS user_id", "stack(2, 'login', login, 'phone', phone) AS (kind, value)")
         .withColumn("value", F.lower(F.trim("value")))
-        .where(~F.col("value").isin("", FILLER_PHONE))
+        .where(f"value <> '' AND NOT (kind = 'phone' AND value = '{FILLER_PHONE}')")
     )
     # Linking everyone to the least holder of a contact connects them all without pairing them.
     holders = contacts.groupBy(*contact).agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
@@ -44,6 +44,5 @@ def weekly_retention(orders: DataFrame) -> DataFrame:
     )
     # Every user of a cohort is active in its first week, and no later week can have more.
     sized = cohorts.withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week")))
-    return sized.selectExpr(
-        "cohort_week", "weeks_since", "cohort_users", "active_users", "active_users / cohort_users AS retention", "revenue"
-    )
+    retention = F.expr("active_users / cohort_users AS retention")
+    return sized.select("cohort_week", "weeks_since", "cohort_users", "active_users", retention, "revenue")

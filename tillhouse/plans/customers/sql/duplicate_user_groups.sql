@@ -4,7 +4,7 @@ WITH RECURSIVE contacts AS (
 ),
 links AS (
     SELECT a._id AS one, b._id AS other FROM contacts AS a JOIN contacts AS b USING (kind, value)
-    WHERE value NOT IN ('', '+999000000000')
+    WHERE value <> '' AND (kind, value) <> ('phone', '+999000000000')
 ),
 reachable AS (
     SELECT DISTINCT _id AS user_id, _id AS reached FROM user_docs

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import computed_once, json_amount, json_integer, json_quantity, with_json_object
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.session import spread
+from tillhouse.sources.cursors import FIRST_ID
 
 TRANSACTION = "bonus_transaction"
 
@@ -24,7 +25,8 @@ LINE_ORDER = ["event_id", "position"]
 
 def transactions(events: DataFrame) -> DataFrame:
     """The transaction events that staging accepts."""
-    return events.where(f"event_type = '{TRANSACTION}' AND id >= 0 AND event_ts IS NOT NULL AND event_value IS NOT NULL")
+    stageable = events.where(f"id > {FIRST_ID} AND event_ts IS NOT NULL AND event_value IS NOT NULL")
+    return stageable.where(F.col("event_type") == TRANSACTION)
 
 
 def payment_items(events: DataFrame) -> DataFrame:

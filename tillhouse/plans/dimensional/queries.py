@@ -1,16 +1,12 @@
 """The dimension and fact loads, run from a source folder into a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
 from tillhouse.operators.constraints import split_rejects
-from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.merge import new_keys
 from tillhouse.plans.dimensional import loads, rules
 from tillhouse.plans.dimensional.loads import StarFeeds
 from tillhouse.plans.dimensional.payments import payment_items, payment_lines, transactions
-from tillhouse.plans.dimensional.recovery import stop_before_commit
+from tillhouse.plans.dimensional.recovery import retry_outcomes, stop_before_commit
 from tillhouse.plans.dimensional.star import DerivedStar
 from tillhouse.plans.dimensional.tables import (
     DM_ORDERS,
@@ -21,7 +17,7 @@ from tillhouse.plans.dimensional.tables import (
     FCT_PRODUCT_SALES,
     STAR_TABLES,
 )
-from tillhouse.session import summary_frame, together
+from tillhouse.session import empty_frame, summary_frame, together
 from tillhouse.sources.feeds import poll_feed
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.table import TableSpec
@@ -122,7 +118,8 @@ def split_unresolved_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The events and payment items that the fact load skips, with a reason."""
     sources = Sources(spark, folder)
     events = transactions(sources.outbox)
-    _, rejected = split_rejects(rules.judge_payments(payment_items(events), *DerivedStar(sources).orders_and_products()))
+    orders, products = DerivedStar(sources).orders_and_products()
+    _, rejected = split_rejects(rules.judge_payments(payment_items(events), orders, products))
     return _stored_rejects(rules.payment_rejects(rejected, events), FCT_PRODUCT_SALES).drop("event_ts", "event_value")
 
 
@@ -135,25 +132,17 @@ def retry_rejects(spark: SparkSession, folder: str) -> DataFrame:
     first_run = warehouse.table(DM_ORDERS)
 
     loads.load_base_dimensions(warehouse, feeds)
-    together(spark, lambda: loads.load_products(warehouse, feeds.restaurants), lambda: loads.retry_rejected_orders(warehouse))
-    loads.load_sales(warehouse, feeds.transactions)
-
-    missed = new_keys(keep_first(first_run.rejects(), ["order_key"], ["polled_ts"]), first_run.read(), ["order_key"])
-    recovered = warehouse.table(DM_ORDERS).changes(first_run.version).select("order_key", "order_status")
-    facts = warehouse.read(FCT_PRODUCT_SALES).groupBy("order_key")
-    return (
-        missed.selectExpr("order_key", "reason AS first_reason")
-        .join(recovered, "order_key", "left")
-        .join(facts.agg(F.expr("count(1) AS fact_count"), total("total_sum").alias("total_sum")), "order_key", "left")
-        .fillna({"fact_count": 0, "total_sum": 0})
-        .selectExpr(
-            "order_key", "first_reason", "order_status IS NOT NULL AS recovered", "order_status", "fact_count", "total_sum"
-        )
+    together(
+        spark,
+        lambda: loads.load_products(warehouse, feeds.restaurants),
+        lambda: loads.retry_rejected_orders(warehouse),
     )
+    loads.load_sales(warehouse, feeds.transactions)
+    return retry_outcomes(warehouse, first_run)
 
 
 def _stored_rejects(rejects: DataFrame, spec: TableSpec) -> DataFrame:
-    """Write rejects in the shape in which the table's retry reads them."""
-    table = Warehouse.scratch(rejects.sparkSession).table(TableSpec(f"{spec.name}_rejects", spec.reject_schema))
-    table.overwrite(rejects)
-    return table.read()
+    """Store rejects with their table, where its retry finds them."""
+    table = Warehouse.scratch(rejects.sparkSession).table(spec)
+    table.append(empty_frame(table.spark, spec.schema), rejects=rejects)
+    return table.rejects()

@@ -1,8 +1,16 @@
-"""A drill that stops a load at the worst moment, to prove that a warehouse's storage recovers from it."""
+"""Checking that a warehouse recovers: from a load stopped at the worst moment, and from late dimension rows."""
 
 from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import total
+from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.merge import new_keys
+from tillhouse.plans.dimensional.tables import DM_ORDERS, FCT_PRODUCT_SALES
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -21,3 +29,26 @@ def stop_before_commit(warehouse: Warehouse, load: Callable[[Warehouse], object]
     except _Stopped:
         return True
     return False
+
+
+def retry_outcomes(warehouse: Warehouse, orders_before: Table) -> DataFrame:
+    """Each order that was missing and rejected in `orders_before`, and what the warehouse has of it now."""
+    key = ["order_key"]
+    rejects = keep_first(orders_before.rejects(), key, ["polled_ts"])
+    missed = new_keys(rejects, orders_before.read_for(rejects, key), key)
+    recovered = warehouse.table(DM_ORDERS).changes(orders_before.version).select("order_key", "order_status")
+    facts = warehouse.table(FCT_PRODUCT_SALES).read_for(recovered, key)
+    sales = facts.groupBy(key).agg(F.expr("count(1) AS fact_count"), total("total_sum").alias("total_sum"))
+    return (
+        missed.select("order_key", "reason")
+        .join(recovered, key, "left")
+        .join(sales, key, "left")
+        .selectExpr(
+            "order_key",
+            "reason AS first_reason",
+            "order_status IS NOT NULL AS recovered",
+            "order_status",
+            "coalesce(fact_count, 0) AS fact_count",
+            "coalesce(total_sum, 0) AS total_sum",
+        )
+    )

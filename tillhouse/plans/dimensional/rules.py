@@ -91,7 +91,8 @@ def judge_menus(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Tie each menu to the restaurant version that was valid when the menu was written."""
     row_key = ["restaurant_id", "polled_ts"]
     versions = restaurants.select("restaurant_id", "id", "version", "active_from", "active_to")
-    tied = version_as_of(menus(docs).dropDuplicates(row_key), versions, ["restaurant_id"], "update_ts", row_key, "owner")
+    states = menus(docs).dropDuplicates(row_key)
+    tied = version_as_of(states, versions, ["restaurant_id"], "update_ts", row_key, "owner")
     return tied.withColumns(
         {
             "restaurant_sk": F.col("owner.id"),
@@ -101,15 +102,16 @@ def judge_menus(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     ).drop("owner")
 
 
-def judge_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame, timestamps: DataFrame | None) -> DataFrame:
+def judge_orders(
+    orders: DataFrame, restaurants: DataFrame, users: DataFrame, timestamps: DataFrame | None = None
+) -> DataFrame:
     """Look up each finished order's latest restaurant version, user and time; the first miss is the reason.
 
     Without `timestamps`, any readable order time counts as known.
     """
     latest = latest_versions(restaurants, ["restaurant_id"])
-    orders = lookup(
-        orders, latest.selectExpr("restaurant_id", "id AS restaurant_sk", "version AS restaurant_version"), ["restaurant_id"]
-    )
+    pointers = latest.selectExpr("restaurant_id", "id AS restaurant_sk", "version AS restaurant_version")
+    orders = lookup(orders, pointers, ["restaurant_id"])
     orders = lookup(orders, users.selectExpr("user_id", "id AS user_sk", "true AS _known_user"), ["user_id"])
     if timestamps is not None:
         orders = lookup(orders, timestamps.selectExpr("ts AS order_ts", "id AS timestamp_sk"), ["order_ts"])
@@ -124,7 +126,8 @@ def judge_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame, ti
 def with_latest_product(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Point each line at its product's latest version, whenever the sale took place."""
     latest = latest_versions(products, ["product_id"])
-    return lookup(lines, latest.selectExpr("product_id", "id AS product_sk", "version AS product_version"), ["product_id"], how)
+    pointers = latest.selectExpr("product_id", "id AS product_sk", "version AS product_version")
+    return lookup(lines, pointers, ["product_id"], how)
 
 
 def judge_payments(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

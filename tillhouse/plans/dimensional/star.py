@@ -13,7 +13,7 @@ from tillhouse.operators.constraints import split_rejects
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.history import build_history
 from tillhouse.plans.dimensional import rules
-from tillhouse.plans.dimensional.payments import first_lines, payment_lines
+from tillhouse.plans.dimensional.payments import MEASURES, first_lines, payment_lines
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_USERS, FCT_PRODUCT_SALES
 from tillhouse.session import materialize, together
 from tillhouse.sources.folder import Sources
@@ -61,7 +61,7 @@ class DerivedStar:
     def judged_orders(self) -> DataFrame:
         """Every finished order state, with the `reason` why it can't be loaded, if any."""
         finished = rules.finished_orders(loadable_changes(self._sources.order_docs))
-        return rules.judge_orders(finished, self.restaurants, self.users, timestamps=None)
+        return rules.judge_orders(finished, self.restaurants, self.users)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -70,7 +70,7 @@ class DerivedStar:
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = first_lines(payment_lines(self._sources.outbox)).drop("event_id", "position", "event_ts", "bonus_user_id")
+        lines = first_lines(payment_lines(self._sources.outbox)).select("order_key", "product_id", *MEASURES)
         lines, (orders, products) = together(self._sources.spark, lambda: materialize(lines), self.orders_and_products)
         return rules.with_orders(rules.with_latest_product(lines, products, "inner"), orders)
 

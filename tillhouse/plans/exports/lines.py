@@ -48,17 +48,18 @@ def conform_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     if strict:
         refuse_any(judged.where("problem IS NOT NULL"), "exported orders", "problem")
-    return judged.selectExpr("line_id", "problem", *[f"if(problem IS NULL, {name}, NULL) AS {name}" for name in columns])
+    if_sound = [f"if(problem IS NULL, {name}, NULL) AS {name}" for name in columns]
+    return judged.selectExpr("line_id", "problem", *if_sound)
 
 
 def canonical_lines(lines: DataFrame) -> DataFrame:
     """Each line that is a JSON object in canonical form, with the first line of its collection that is equal."""
     rewritten = spread(lines).select("line_id", "collection_name", canonical_document("json_text").alias("doc"))
-    documents = rewritten.selectExpr("line_id", "collection_name", "doc.*", "unhex(sha2(doc.canonical_json, 256)) AS digest")
-    documents = materialize(documents).where("digest IS NOT NULL")
-    firsts = documents.groupBy("collection_name", "digest").agg(F.min("line_id").alias("first"), F.expr("count(1) AS copies"))
-    # Only repeated documents need the join, and they are few enough that the texts often stay in place.
-    return lookup(documents, firsts.where("copies > 1"), ["collection_name", "digest"]).selectExpr(
+    digest = F.unhex(F.sha2("doc.canonical_json", 256)).alias("digest")
+    documents = materialize(rewritten.select("line_id", "collection_name", "doc.*", digest)).where("digest IS NOT NULL")
+    content = ["collection_name", "digest"]
+    firsts = documents.groupBy(content).agg(F.min("line_id").alias("first"), F.expr("count(1) AS copies"))
+    return lookup(documents, firsts.where("copies > 1"), content).selectExpr(
         "line_id", "collection_name", "object_id", "canonical_json", "coalesce(first, line_id) AS first_line_id"
     )
 
@@ -77,8 +78,8 @@ def snapshot_differences(lines: DataFrame, feeds: Mapping[str, DataFrame]) -> Da
     exported = keep_last(parsed.where("object_id IS NOT NULL"), key, ["line_id"])
     polled = [
         current_states(docs)
+        .selectExpr("_id AS object_id", "polled_ts", "name AS feed_name", "update_ts AS feed_update_ts")
         .withColumn("collection_name", F.lit(collection))
-        .selectExpr("collection_name", "_id AS object_id", "polled_ts", "name AS feed_name", "update_ts AS feed_update_ts")
         for collection, docs in feeds.items()
     ]
     difference = first_problem(

@@ -26,4 +26,5 @@ def json_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
 def source_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Deletions and edits of restaurants and users that the export shows and polling never saw."""
     sources = Sources(spark, folder)
-    return snapshot_differences(sources.doc_export, {"restaurants": sources.restaurant_docs, "users": sources.user_docs})
+    feeds = {"restaurants": sources.restaurant_docs, "users": sources.user_docs}
+    return snapshot_differences(sources.doc_export, feeds)

@@ -33,16 +33,17 @@ def drain_backlog(
     pages = _summarize_pages(backlog, page_edges(backlog, "update_ts", page_size))
     if max_pages is not None:
         pages = pages.where(F.col("page") <= max_pages)
-    pages = materialize(pages.withColumns({"page": F.col("page") + log.count(), "cursor_before": F.coalesce("cursor_before", start)}))
+    continued = {"page": F.col("page") + log.count(), "cursor_before": F.coalesce("cursor_before", start)}
+    pages = materialize(pages.withColumns(continued))
     reached = pages.agg(BY_UPDATE.position(F.max("cursor_after"))).first()[0]
     return log.append(pages, {workflow_key: {BY_UPDATE.setting: reached}}) if reached else Written()
 
 
 def _summarize_pages(backlog: DataFrame, edges: DataFrame) -> DataFrame:
     """Sort a marker in behind the last row of each page; a row's page follows from the markers before it."""
-    markers = edges.withColumn("update_ts", F.col("edge"))
-    merged = backlog.unionByName(markers, allowMissingColumns=True).selectExpr("*", "0 AS all", "int(edge IS NOT NULL) AS marks")
-    counted = Sequences.of(merged, ["all"], ["update_ts", "marks", "_id", "polled_ts"]).scan(
+    merged = backlog.unionByName(edges.withColumn("update_ts", F.col("edge")), allowMissingColumns=True)
+    marked = merged.selectExpr("*", "0 AS _all", "int(edge IS NOT NULL) AS marks")
+    counted = Sequences.of(marked, ["_all"], ["update_ts", "marks", "_id", "polled_ts"]).scan(
         pages_before=sum_before("marks"), cursor_before=max_before("edge")
     )
     return (

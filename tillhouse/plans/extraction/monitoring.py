@@ -27,7 +27,8 @@ def cursor_status(spark: SparkSession, feeds: Sequence[CursorFeed], cursors: Cur
             return feed.workflow_key, None, position, pending.count, None, moved
         return feed.workflow_key, position, None, pending.count, moved, None
 
-    schema = "workflow_key string, cursor_id bigint, cursor_ts string, pending_rows bigint, next_id bigint, next_ts string"
+    schema = """workflow_key string, cursor_id bigint, cursor_ts string,
+                pending_rows bigint, next_id bigint, next_ts string"""
     statuses = summary_frame(spark, together(spark, *[partial(status, feed) for feed in feeds]), schema)
     return statuses.withColumns({name: F.col(name).cast("timestamp_ntz") for name in ("cursor_ts", "next_ts")})
 
@@ -42,10 +43,11 @@ def missed_changes(feeds: Mapping[str, DataFrame]) -> DataFrame:
     cursors = Sequences.of(polls, ["feed"], ["polled_ts"]).scan(reached=max_before("newest")).rows
     cursors = cursors.select("feed", "polled_ts", F.greatest("reached", wall_time(FIRST_TIME)).alias("cursor_ts"))
     judged = lookup(states, materialize(cursors), ["feed", "polled_ts"], "inner")
-    last_read = judged.where("update_ts > cursor_ts").groupBy("feed", "object_id").agg(F.max("polled_ts").alias("last_read"))
+    document = ["feed", "object_id"]
+    last_read = judged.where("update_ts > cursor_ts").groupBy(document).agg(F.max("polled_ts").alias("last_read"))
     missed = judged.where("update_ts IS NULL OR update_ts <= cursor_ts").distinct()
-    return lookup(missed, last_read, ["feed", "object_id"]).selectExpr(
-        "feed", "object_id", "polled_ts", "update_ts", "cursor_ts", "coalesce(last_read > polled_ts, false) AS superseded"
+    return lookup(missed, last_read, document).selectExpr(
+        *document, "polled_ts", "update_ts", "cursor_ts", "coalesce(last_read > polled_ts, false) AS superseded"
     )
 
 
@@ -53,8 +55,13 @@ def freshness(feeds: Mapping[str, DataFrame], late_after_seconds: int = POLL_SEC
     """Per feed and day, how long changes took to be polled. The percentiles are exact, read off a histogram."""
     day = ["feed", "poll_date"]
     lag = seconds_between(F.col("update_ts"), F.col("polled_ts"))
-    histogram = _polled_states(feeds).distinct().groupBy("feed", F.to_date("polled_ts").alias("poll_date"), lag.alias("lag"))
-    histogram = Sequences.of(histogram.agg(F.expr("count(1) AS states"), F.count("update_ts").alias("lags")), day, ["lag"])
+    counts = (
+        _polled_states(feeds)
+        .distinct()
+        .groupBy("feed", F.to_date("polled_ts").alias("poll_date"), lag.alias("lag"))
+        .agg(F.expr("count(1) AS states"), F.count("update_ts").alias("lags"))
+    )
+    histogram = Sequences.of(counts, day, ["lag"])
     totals = histogram.rows.groupBy(*day).agg(F.sum("lags").alias("all_lags"))
     ranked = lookup(histogram.scan(smaller=sum_before("lags")).rows, totals, day, "inner")
 

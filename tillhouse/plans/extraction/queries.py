@@ -10,7 +10,7 @@ from tillhouse.plans.dimensional.payments import TRANSACTION
 from tillhouse.plans.extraction.backlog import drain_backlog, page_log
 from tillhouse.plans.extraction.monitoring import cursor_status, freshness, missed_changes
 from tillhouse.session import materialize, together
-from tillhouse.sources.cursors import BY_ID, BY_UPDATE, saved_position
+from tillhouse.sources.cursors import BY_ID, BY_UPDATE
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.polls import current_states_after
@@ -29,7 +29,7 @@ def scan_events_of_type(
     """The next page of events of one type, by default where the sales load stopped."""
     sources = Sources(spark, folder)
     if cursor is None:
-        cursor = saved_position(sources.wf_settings, "product_sales", BY_ID)
+        cursor = sources.saved_position("product_sales", BY_ID)
     events = sources.outbox if event_type is None else sources.outbox.where(F.col("event_type") == event_type)
     return next_page(events, "id", BY_ID.literal(cursor), page_size)
 
@@ -39,7 +39,7 @@ def scan_documents_since(
 ) -> DataFrame:
     """The next page of changed orders, with all that are tied at its edge."""
     sources = Sources(spark, folder)
-    low = BY_UPDATE.literal(cursor or saved_position(sources.wf_settings, "order_docs", BY_UPDATE))
+    low = BY_UPDATE.literal(cursor or sources.saved_position("order_docs", BY_UPDATE))
     changed = current_states_after(sources.order_docs, low).selectExpr("_id AS object_id", "update_ts", "final_status")
     return next_page(materialize(changed), "update_ts", low, page_size)
 
@@ -53,7 +53,7 @@ def resume_from_cursor(spark: SparkSession, folder: str) -> DataFrame:
         CursorFeed("product_sales", sources.outbox.where(F.col("event_type") == TRANSACTION)),
         *[CollectionFeed(name, docs) for name, docs in sources.document_feeds.items()],
     ]
-    saved = together(spark, *[partial(saved_position, sources.wf_settings, feed.workflow_key, feed.cursor) for feed in feeds])
+    saved = together(spark, *[partial(sources.saved_position, feed.workflow_key, feed.cursor) for feed in feeds])
     return cursor_status(spark, feeds, {feed.workflow_key: {feed.cursor.setting: at} for feed, at in zip(feeds, saved)})
 
 

@@ -13,7 +13,7 @@ from tillhouse.plans.extraction.queries import PAGE_SIZE
 from tillhouse.plans.refresh import SourceFeeds, stage_sources
 from tillhouse.plans.staging import documents
 from tillhouse.session import summary_frame
-from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE, saved_position
+from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed
 from tillhouse.sources.folder import SECOND_INCREMENT, Sources
 from tillhouse.sources.polls import current_states, current_states_after, split_at_poll
@@ -25,7 +25,8 @@ from tillhouse.streaming.loads import start_document_staging
 
 FIRST_LISTINGS = TableSpec(
     "dds/first_listings",
-    "product_id string, restaurant_id string, product_name string, product_price decimal(19,5), polled_ts timestamp_ntz",
+    """product_id string, restaurant_id string, product_name string, product_price decimal(19,5),
+       polled_ts timestamp_ntz""",
     key=("product_id",),
 )
 UNFINISHED_ORDERS = TableSpec(
@@ -41,19 +42,19 @@ def scan_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def scan_after_id(spark: SparkSession, folder: str) -> DataFrame:
     """All events that the next event load would read."""
     sources = Sources(spark, folder)
-    return CursorFeed("outbox", sources.outbox, start=saved_position(sources.wf_settings, "outbox", BY_ID)).after({}).rows
+    return CursorFeed("outbox", sources.outbox, start=sources.saved_position("outbox", BY_ID)).after({}).rows
 
 
 def scan_id_page(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The events that the next event load would read if it were limited to one page."""
     sources = Sources(spark, folder)
-    return next_page(sources.outbox, "id", BY_ID.literal(saved_position(sources.wf_settings, "outbox", BY_ID)), page_size)
+    return next_page(sources.outbox, "id", BY_ID.literal(sources.saved_position("outbox", BY_ID)), page_size)
 
 
 def ordered_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurants that the next restaurant load would read, in the order it applies them."""
     sources = Sources(spark, folder)
-    cursor = BY_UPDATE.literal(saved_position(sources.wf_settings, "restaurant_docs", BY_UPDATE))
+    cursor = BY_UPDATE.literal(sources.saved_position("restaurant_docs", BY_UPDATE))
     changed = current_states_after(sources.restaurant_docs, cursor)
     return changed.selectExpr("update_ts", "_id AS object_id", "name").orderBy("update_ts", "object_id")
 
@@ -80,7 +81,7 @@ def dedupe_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 def stage_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurants staged by a load that takes over from the saved cursor."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    start = saved_position(sources.wf_settings, "restaurant_docs", BY_UPDATE)
+    start = sources.saved_position("restaurant_docs", BY_UPDATE)
     feed = CollectionFeed("restaurant_docs", sources.restaurant_docs, start=start)
     documents.stage_documents(warehouse, documents.STG_RESTAURANTS, feed)
     return warehouse.read(documents.STG_RESTAURANTS).select("id", "object_id", "object_value", "update_ts")
@@ -89,7 +90,8 @@ def stage_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The user states that staging holds when fed by a stream, which unlike a cursor misses no late change."""
     warehouse = Warehouse.scratch(spark)
-    replay([(Sources(spark, folder).user_docs, BY_POLL)], partial(start_document_staging, warehouse, documents.STG_USERS))
+    start = partial(start_document_staging, warehouse, documents.STG_USERS)
+    replay([(Sources(spark, folder).user_docs, BY_POLL)], start)
     return warehouse.read(documents.STG_USERS).select("object_id", "update_ts", "polled_ts")
 
 

@@ -59,8 +59,8 @@ def train(orders: DataFrame) -> DataFrame:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
         fitted = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(vectors)
         coefficients = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
-    rows = [("coefficient", name, weight) for name, weight in coefficients.items()]
-    return reduce(DataFrame.unionByName, parts, summary_frame(orders.sparkSession, rows, CANCELLATION_MODEL.schema))
+    weights = [("coefficient", name, weight) for name, weight in coefficients.items()]
+    return reduce(DataFrame.unionByName, parts, summary_frame(orders.sparkSession, weights, CANCELLATION_MODEL.schema))
 
 
 def score(model: DataFrame, orders: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def score(model: DataFrame, orders: DataFrame) -> DataFrame:
     coefficients = dict(model.where("part = 'coefficient'").select("name", "weight").collect())
     rows = orders.withColumns(_order_features())
     for feature, key in HISTORY_FEATURES.items():
-        rows = lookup(rows, model.where(F.col("part") == feature).selectExpr(f"name AS {key}", f"weight AS {feature}"), [key])
+        risks = model.where(F.col("part") == feature).selectExpr(f"name AS {key}", f"weight AS {feature}")
+        rows = lookup(rows, risks, [key])
     intercept = coefficients.pop("intercept")
     log_odds = sum((F.col(name) * weight for name, weight in sorted(coefficients.items())), F.lit(intercept))
     return rows.fillna(0, FEATURES).select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))

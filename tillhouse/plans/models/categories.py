@@ -20,23 +20,26 @@ def propose_categories(items: DataFrame) -> DataFrame:
     """
     dishes = materialize(items.withColumns({"role": F.expr(ROLE), "dish": F.lower(F.trim("product_name"))}))
     train = dishes.where("role = 'train'")
-    uses = materialize(train.withColumn("word", F.expr(WORDS)).groupBy("word", "category").agg(F.expr("count(1) AS uses")))
     sizes = materialize(train.groupBy("category").agg(F.expr("count(1) AS items")))
-    categories = uses.groupBy("category").agg(F.sum("uses").alias("words")).join(sizes, "category")
-    vocabulary = uses.select("word").distinct().count()
     commonest = sizes.orderBy(F.desc("items"), "category").select("category").limit(1).scalar()
+    proposed = lookup(dishes, _likeliest(dishes.select("dish").distinct(), train, sizes), ["dish"])
+    return proposed.select(*items.columns, "role", F.coalesce("likeliest", commonest).alias("predicted_category"))
 
-    words = dishes.select("dish").distinct().withColumn("word", F.expr(WORDS))
-    known = lookup(words, uses.select("word").distinct(), ["word"], "inner").groupBy("dish").agg(F.expr("count(1) AS known"))
+
+def _likeliest(names: DataFrame, train: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each name, the most probable of the categories in which any of its words was seen."""
+    uses = materialize(train.withColumn("word", F.expr(WORDS)).groupBy("word", "category").count())
+    vocabulary = uses.select("word").distinct()
+    categories = uses.groupBy("category").agg(F.sum("count").alias("words")).join(sizes, "category")
+
+    words = names.withColumn("word", F.expr(WORDS))
+    known = lookup(words, vocabulary, ["word"], "inner").groupBy("dish").agg(F.expr("count(1) AS known"))
     # Summing decimals makes ties come out the same on every run.
-    evidence = lookup(words, uses, ["word"], "inner").groupBy("dish", "category").agg(
-        F.expr("sum(CAST(ln(uses + 1) AS decimal(12,8))) AS evidence")
-    )
-    scores = lookup(evidence.join(known, "dish"), categories, ["category"], "inner").withColumn(
-        "score", F.expr(f"ln(items) + evidence - known * ln(words + {vocabulary})")
-    )
-    best = keep_first(scores, ["dish"], [F.desc("score"), "category"]).selectExpr("dish", "category AS best")
-    return lookup(dishes, best, ["dish"]).select(*items.columns, "role", F.coalesce("best", commonest).alias("predicted_category"))
+    evidence = F.expr("sum(CAST(ln(count + 1) AS decimal(12,8))) AS evidence")
+    options = lookup(words, uses, ["word"], "inner").groupBy("dish", "category").agg(evidence).join(known, "dish")
+    score = F.expr(f"ln(items) + evidence - known * ln(words + {vocabulary.count()})")
+    scored = lookup(options, categories, ["category"], "inner").withColumn("score", score)
+    return keep_first(scored, ["dish"], [F.desc("score"), "category"]).selectExpr("dish", "category AS likeliest")
 
 
 def accuracy(proposals: DataFrame) -> float | None:

@@ -28,16 +28,18 @@ def forecast_revenue(daily: DataFrame, first_day: date, days: int = 14) -> DataF
     # Decimal weights keep the sums independent of the order in which tasks finish.
     weighted = f"revenue * CAST(power({WEEKLY_DECAY}, week) AS decimal(7,6))"
     weekday_sums = [f"sum(if(ahead < 0 AND pmod(ahead, 7) = {weekday}, {weighted}, 0))" for weekday in range(7)]
+    by_weekday = F.array(*map(F.expr, weekday_sums))
+    days_to_show = f"collect_list((ahead, revenue)) FILTER (WHERE ahead BETWEEN -7 AND {days})"
     profiles = (
         dated.groupBy("restaurant_id")
         .agg(
-            F.expr(f"array({', '.join(weekday_sums)}) AS own"),
+            by_weekday.alias("own"),
             F.expr("max(week + 1) FILTER (WHERE ahead < 0) AS weeks"),
             F.expr("sum(orders_count) FILTER (WHERE ahead < 0) AS orders"),
-            F.expr(f"map_from_entries(collect_list((ahead, revenue)) FILTER (WHERE ahead BETWEEN -7 AND {days})) AS seen"),
+            F.expr(f"map_from_entries({days_to_show}) AS seen"),
         )
         .where("orders > 0")
-        .withColumn("pooled", dated.agg(F.expr(f"array({', '.join(weekday_sums)})")).scalar())
+        .withColumn("pooled", dated.agg(by_weekday).scalar())
     )
     own_week, pooled_week = (F.expr(f"aggregate({name}, 0d, (sum, day) -> sum + day)") for name in ("own", "pooled"))
     pooled_share = F.coalesce(F.try_divide(F.expr("double(pooled[ahead % 7])"), pooled_week), F.lit(1 / 7))
@@ -55,6 +57,6 @@ def forecast_revenue(daily: DataFrame, first_day: date, days: int = 14) -> DataF
 
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of the forecast, of the baseline and of always forecasting 0."""
-    guesses = {"forecast": "forecast", "baseline": "baseline", "zero": "0"}
-    errors = [F.expr(f"sqrt(avg(power(double(actual) - {guess}, 2))) AS {name}_rmse") for name, guess in guesses.items()]
+    guesses = {"forecast_rmse": "forecast", "baseline_rmse": "baseline", "zero_rmse": "0"}
+    errors = [F.expr(f"sqrt(avg(power(double(actual) - {guess}, 2))) AS {name}") for name, guess in guesses.items()]
     return forecasts.agg(*errors).first().asDict()

@@ -63,7 +63,8 @@ def recommend_restaurants(spark: SparkSession, folder: str, train_before: str =
 def fill_menu_categories(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed category for every named item on a current menu."""
     items = current_items(Sources(spark, folder).restaurant_docs).where("product_name IS NOT NULL")
-    proposals = materialize(categories.propose_categories(items.select("restaurant_id", "position", "product_name", "category")))
+    items = items.select("restaurant_id", "position", "product_name", "category")
+    proposals = materialize(categories.propose_categories(items))
     _report("Menu categories", {"accuracy": categories.accuracy(proposals)})
     return proposals
 

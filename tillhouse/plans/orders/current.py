@@ -38,14 +38,14 @@ def milestones(docs: DataFrame) -> DataFrame:
         for column, status in MILESTONES.items()
     ]
     duration = seconds_between(F.col("opened_ts"), F.least("closed_ts", "cancelled_ts"))
-    return current_orders(docs, *reached).select(
-        "order_key", "restaurant_id", F.expr("order_status AS final_status"), *MILESTONES, duration.alias("seconds_to_finish")
-    )
+    orders = current_orders(docs, *reached).withColumnRenamed("order_status", "final_status")
+    return orders.select("order_key", "restaurant_id", "final_status", *MILESTONES, duration.alias("seconds_to_finish"))
 
 
 def daily_revenue(docs: DataFrame) -> DataFrame:
     """The count and cost of closed orders per restaurant and day that has any."""
-    days = closed_orders(docs, "restaurant_id", "order_ts").groupBy("restaurant_id", F.to_date("order_ts").alias("order_date"))
+    orders = closed_orders(docs, "restaurant_id", "order_ts")
+    days = orders.groupBy("restaurant_id", F.to_date("order_ts").alias("order_date"))
     return days.agg(F.expr("count(1) AS orders_count"), total("cost").alias("revenue"))
 
 

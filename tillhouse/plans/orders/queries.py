@@ -46,7 +46,8 @@ def lookup_version_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the restaurant version that was valid when it was placed."""
     sources = Sources(spark, folder)
     orders = current_orders(sources.order_docs).select("order_key", "restaurant_id", "order_ts")
-    versions = DerivedStar(sources).restaurants.select("restaurant_id", "version", "restaurant_name", "active_from", "active_to")
+    restaurants = DerivedStar(sources).restaurants
+    versions = restaurants.select("restaurant_id", "version", "restaurant_name", "active_from", "active_to")
     return version_as_of(orders, versions, ["restaurant_id"], "order_ts", ["order_key"], "valid").selectExpr(
         *orders.columns, "valid.version AS restaurant_version", "valid.restaurant_name"
     )

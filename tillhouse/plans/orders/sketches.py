@@ -51,12 +51,12 @@ def cost_quantiles(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
     # The sketch works on doubles, so a huge estimate is traced back to the cost it stands for.
     huge = lookup(costs.where(F.abs("cost") >= EXACT_AS_DOUBLE), estimates, ["restaurant_id"], "inner")
     near = {name: F.col("near")[place] for place, name in enumerate(QUANTILES)}
+    cost = F.col("cost")
     traced = huge.groupBy("restaurant_id").agg(
-        *[F.min(F.when(F.col("cost").cast("double") == value, F.col("cost"))).alias(name) for name, value in near.items()]
-    )
-    return estimates.join(traced, "restaurant_id", "left").select(
-        "restaurant_id", "orders_count", *[F.coalesce(name, value.try_cast(AMOUNT)).alias(name) for name, value in near.items()]
+        *[F.min(F.when(cost.cast("double") == value, cost)).alias(name) for name, value in near.items()]
     )
+    quantiles = [F.coalesce(name, value.try_cast(AMOUNT)).alias(name) for name, value in near.items()]
+    return estimates.join(traced, "restaurant_id", "left").select("restaurant_id", "orders_count", *quantiles)
 
 
 def hot_keys(rows: DataFrame, kinds: Mapping[str, str], share: float = 0.005) -> DataFrame:
@@ -65,13 +65,15 @@ def hot_keys(rows: DataFrame, kinds: Mapping[str, str], share: float = 0.005) ->
     A frequent-items sketch names a bounded list of candidates that is sure to hold them all. A second
     scan counts only those, so the long tail of keys is never shuffled.
     """
-    scans = [partial(_heavy_values, rows.selectExpr(f"{key} AS value").dropna(), kind, share) for kind, key in kinds.items()]
+    scans = [partial(_heavy_values, rows, kind, key, share) for kind, key in kinds.items()]
     return reduce(DataFrame.unionByName, together(rows.sparkSession, *scans))
 
 
-def _heavy_values(values: DataFrame, kind: str, share: float) -> DataFrame:
+def _heavy_values(rows: DataFrame, kind: str, key: str, share: float) -> DataFrame:
+    values = rows.selectExpr(f"{key} AS value").dropna()
     candidates = values.freqItems(["value"], share / 2).first()[0]
-    counts = materialize(values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("key_value")).count())
+    if_candidate = F.when(F.col("value").isin(candidates), F.col("value"))
+    counts = materialize(values.groupBy(if_candidate.alias("key_value")).count())
     return counts.select(
         F.lit(kind).alias("kind"),
         "key_value",

@@ -60,24 +60,38 @@ def stage_sources(warehouse: Warehouse, feeds: SourceFeeds, strict: bool = False
     return {"stg_users": users, "stg_restaurants": restaurants, "stg_orders": orders, "stg_bonus_events": events}
 
 
-def staged_feeds(warehouse: Warehouse, strict: bool = False) -> StarFeeds:
-    """What staging has gained, edits to known documents included."""
+def staged_feeds(warehouse: Warehouse, strict: bool = False, follow_edits: bool = True) -> StarFeeds:
+    """What staging has gained since each dimension last read it."""
     return StarFeeds(
-        staged_feed(warehouse, STG_USERS, USER_FIELDS, strict),
-        staged_feed(warehouse, STG_RESTAURANTS, RESTAURANT_FIELDS, strict),
-        staged_feed(warehouse, STG_ORDERS, ORDER_FIELDS, strict),
-        TableFeed(warehouse.table(STG_EVENTS), transactions),
+        staged_feed(warehouse.table(STG_USERS), USER_FIELDS, strict, follow_edits),
+        staged_feed(warehouse.table(STG_RESTAURANTS), RESTAURANT_FIELDS, strict, follow_edits),
+        staged_feed(warehouse.table(STG_ORDERS), ORDER_FIELDS, strict, follow_edits),
+        TableFeed(warehouse.table(STG_EVENTS), only=transactions),
     )
 
 
 def refresh(
-    warehouse: Warehouse, feeds: SourceFeeds, strict: bool = False, unique: Sequence[str] = PER_PRODUCT_VERSION
+    warehouse: Warehouse,
+    feeds: SourceFeeds,
+    strict: bool = False,
+    follow_edits: bool = True,
+    unique: Sequence[str] = PER_PRODUCT_VERSION,
 ) -> dict[str, LoadReport]:
     """Carry whatever is new through all layers and report on each load.
 
     Every table saves its own cursor with its rows, so a refresh that stopped anywhere can be repeated.
+    `strict` fails on bad rows instead of setting them aside. Without `follow_edits`, a document that
+    changes after the dimensions have read it stays in staging. `unique` says which sales are the same.
     """
     warehouse.create(*REFRESHED_TABLES)
     reports = stage_sources(warehouse, feeds, strict)
-    reports |= load_star(warehouse, staged_feeds(warehouse, strict), strict, unique)
+    reports |= load_star(warehouse, staged_feeds(warehouse, strict, follow_edits), strict, unique)
     return reports | {"settlement_report": update_mart(warehouse)}
+
+
+def replayed_warehouse(sources: Sources) -> Warehouse:
+    """A scratch warehouse that was refreshed twice as the sources grew."""
+    warehouse = Warehouse.scratch(sources.spark)
+    for visible in sources.as_they_grew():
+        refresh(warehouse, SourceFeeds.by_cursor(visible))
+    return warehouse

@@ -35,10 +35,13 @@ def publish_wide_sales(warehouse: Warehouse, star: Star) -> Written:
 
 def best_sellers(star: Star, places: int = 5) -> DataFrame:
     """Each restaurant's products with the most settled revenue per month, and their share of it."""
-    products = only_closed(star.sales).groupBy("restaurant_id", month_of("order_ts").alias("month"), "product_id")
     sold = materialize(
-        products.agg(
-            F.max("product_version").alias("product_version"), F.sum("count").alias("units"), total("total_sum").alias("revenue")
+        only_closed(star.sales)
+        .groupBy("restaurant_id", month_of("order_ts").alias("month"), "product_id")
+        .agg(
+            F.max("product_version").alias("product_version"),
+            F.sum("count").alias("units"),
+            total("total_sum").alias("revenue"),
         )
     )
     months = sold.groupBy(*RESTAURANT_MONTH).agg(total("revenue").alias("month_revenue"))

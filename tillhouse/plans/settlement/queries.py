@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions, load_sales
 from tillhouse.plans.dimensional.star import DerivedStar
-from tillhouse.plans.refresh import SourceFeeds, refresh
+from tillhouse.plans.refresh import replayed_warehouse
 from tillhouse.plans.settlement.finance import monthly_statements, outlier_days, payouts
 from tillhouse.plans.settlement.mart import (
     RESTATEMENTS,
@@ -30,10 +30,7 @@ def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after two increments went through staging, dimensions and facts."""
-    warehouse = Warehouse.scratch(spark)
-    for sources in Sources(spark, folder).as_they_grew():
-        refresh(warehouse, SourceFeeds.by_cursor(sources))
-    return warehouse.read(SETTLEMENT_REPORT)
+    return replayed_warehouse(Sources(spark, folder)).read(SETTLEMENT_REPORT)
 
 
 def settlement_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,9 @@ STG_BONUS_USERS = TableSpec(
     key=("order_user_id",),
     reject_schema=f"{schemas.BONUS_USERS}, reason string",
 )
-STG_EVENTS = TableSpec("stg/bonus_events", schemas.OUTBOX, key=("id",), reject_schema=f"{schemas.OUTBOX}, reason string")
+STG_EVENTS = TableSpec(
+    "stg/bonus_events", schemas.OUTBOX, key=("id",), reject_schema=f"{schemas.OUTBOX}, reason string"
+)
 
 RANK_RULES = (
     *unique("id"),
@@ -80,7 +82,9 @@ def stage_events(warehouse: Warehouse, feed: Feed, strict: bool = False) -> Load
     return batch.report(table.upsert(complete, batch.cursors, new_keys(incomplete, table.rejects(), ["id"])))
 
 
-def stage_bonus_system(warehouse: Warehouse, ranks: DataFrame, accounts: DataFrame, events: Feed) -> dict[str, LoadReport]:
+def stage_bonus_system(
+    warehouse: Warehouse, ranks: DataFrame, accounts: DataFrame, events: Feed
+) -> dict[str, LoadReport]:
     """Stage ranks and accounts, and only then the events that refer to them."""
     rank_report, user_report = together(
         warehouse.spark, lambda: stage_ranks(warehouse, ranks), lambda: stage_bonus_users(warehouse, accounts)

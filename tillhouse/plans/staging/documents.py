@@ -14,9 +14,9 @@ from tillhouse.functions.json_text import document_json, parse_document, with_js
 from tillhouse.functions.open_json import canonical_document
 from tillhouse.operators.constraints import first_problem, split_rejects
 from tillhouse.operators.merge import assign_ids
-from tillhouse.session import materialize, materialize_counted, spread, together
+from tillhouse.session import materialize_counted, spread, together
 from tillhouse.sources.exports import WRAPPED_ID, WRAPPED_TIME, read_lines, unwrap_id, unwrap_time
-from tillhouse.sources.feeds import Feed, LoadReport, TableFeed
+from tillhouse.sources.feeds import CursorFeed, Feed, LastPollFeed, LoadReport, TableFeed
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import Table, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -59,6 +59,11 @@ def stage_documents(warehouse: Warehouse, spec: TableSpec, feed: Feed, newer_by:
     return batch.report(table.upsert(_rows_to_write(table, envelopes(batch.rows), newer_by), batch.cursors))
 
 
+def stage_late_changes(warehouse: Warehouse, spec: TableSpec, docs: DataFrame) -> LoadReport:
+    """Catch up on what a time cursor missed: documents polled since the last call in a newer state than is staged."""
+    return stage_documents(warehouse, spec, LastPollFeed("late_changes", docs), newer_by="polled_ts")
+
+
 def stage_exports(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str, LoadReport]:
     """Bootstrap staging from one folder of JSON-lines files per collection.
 
@@ -69,18 +74,18 @@ def stage_exports(warehouse: Warehouse, folders: Mapping[str, str]) -> dict[str,
     return dict(zip(folders, together(warehouse.spark, *loads)))
 
 
-def staged_feed(warehouse: Warehouse, spec: TableSpec, fields: str, strict: bool = False) -> TableFeed:
+def staged_feed(table: Table, fields: str, strict: bool = False, follow_edits: bool = True) -> Feed:
     """The documents staged or edited since the last run, in the shape of a polled feed.
 
     Only the declared `fields` are read from the JSON. Documents arrive in the order of `update_ts`.
+    Without `follow_edits` the cursor is the staging id, so each document is read once and never again.
     """
 
     def as_polled(staged: DataFrame) -> DataFrame:
-        document = F.inline(F.array(parse_document("object_value", fields, strict)))
-        arrival = [F.expr("object_id AS _id"), "update_ts", F.expr("update_ts AS polled_ts")]
-        return staged.select(*arrival, document)
+        envelope = ["id", F.expr("object_id AS _id"), "update_ts", F.expr("update_ts AS polled_ts")]
+        return staged.select(*envelope, F.inline(F.array(parse_document("object_value", fields, strict))))
 
-    return TableFeed(warehouse.table(spec), as_polled)
+    return TableFeed(table, view=as_polled) if follow_edits else CursorFeed(table.spec.name, as_polled(table.read()))
 
 
 def _stage_export(warehouse: Warehouse, collection: str, folder: str) -> LoadReport:
@@ -109,9 +114,11 @@ def _stage_export(warehouse: Warehouse, collection: str, folder: str) -> LoadRep
 
 
 def _rows_to_write(table: Table, documents: DataFrame, newer_by: str | None) -> DataFrame:
-    documents = materialize(documents)
-    stored = table.read_for(documents, ["object_id"])
-    rows = documents.join(stored.select("object_id", "id", F.col(newer_by or "id").alias("_stored")), "object_id", "left")
+    """Ids are worked out on keys and times alone, so that the JSON is neither sorted nor built twice."""
+    keys = documents.drop("object_value")
+    stored = table.read_for(keys, ["object_id"]).selectExpr("object_id", "id", "struct(update_ts, polled_ts) AS stored")
+    keys = keys.join(stored, "object_id", "left")
     if newer_by:
-        rows = rows.where(f"_stored IS NULL OR {newer_by} > _stored")
-    return assign_ids(rows, ["update_ts", "object_id"], table.last_id).withColumn("last_run", F.lit(table.version + 1))
+        keys = keys.where(f"stored.{newer_by} IS NULL OR {newer_by} > stored.{newer_by}")
+    ids = assign_ids(keys, ["update_ts", "object_id"], table.last_id).select("object_id", "id")
+    return documents.join(ids, "object_id").withColumn("last_run", F.lit(table.version + 1))

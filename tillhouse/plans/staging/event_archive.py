@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.merge import upsert
 from tillhouse.sources import schemas
 from tillhouse.sources.feeds import LoadReport, TableFeed
 from tillhouse.storage.table import TableSpec
@@ -20,13 +21,20 @@ def compact_events(warehouse: Warehouse, batches: TableSpec) -> LoadReport:
     day one file and splits a busy one over many tasks.
     """
     archive = warehouse.table(EVENTS_BY_DAY)
-    batch = TableFeed(warehouse.table(batches)).after(archive.cursors)
+    batch = TableFeed(warehouse.table(batches), view=_with_day).after(archive.cursors)
     if not batch.count:
         return LoadReport()
-    by_day = batch.rows.withColumn("event_date", F.to_date("event_ts")).hint("rebalance", "event_date")
+    by_day = batch.rows.hint("rebalance", "event_date")
     return batch.report(archive.upsert(by_day.sortWithinPartitions("event_date", "id"), batch.cursors))
 
 
+def all_events(warehouse: Warehouse, batches: TableSpec) -> DataFrame:
+    """Every stored event once: from the compacted table if it has got there, else from its batch."""
+    archive = warehouse.table(EVENTS_BY_DAY)
+    waiting = TableFeed(warehouse.table(batches), view=_with_day).after(archive.cursors)
+    return upsert(archive.read(), waiting.rows, ["id"])
+
+
 def day_manifest(archived: DataFrame) -> DataFrame:
     """What each day of the compacted table holds, for checking it against the source."""
     return archived.groupBy("event_date").agg(
@@ -35,3 +43,7 @@ def day_manifest(archived: DataFrame) -> DataFrame:
         F.max("id").alias("max_id"),
         F.expr("coalesce(sum(octet_length(event_value)), 0) AS payload_bytes"),
     )
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_ts"))

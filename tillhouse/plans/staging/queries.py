@@ -14,9 +14,15 @@ from tillhouse.plans.staging.bonus_system import (
     stage_rank_pages,
     stage_ranks,
 )
-from tillhouse.plans.staging.documents import STG_ORDERS, STG_RESTAURANTS, STG_USERS, stage_documents
+from tillhouse.plans.staging.documents import (
+    STG_ORDERS,
+    STG_RESTAURANTS,
+    STG_USERS,
+    stage_documents,
+    stage_late_changes,
+)
 from tillhouse.session import summary_frame
-from tillhouse.sources.cursors import BY_ID, saved_position
+from tillhouse.sources.cursors import BY_ID
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.table import TableSpec
@@ -24,6 +30,8 @@ from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ENVELOPE = ["id", "object_id", "object_value", "update_ts", "last_run"]
+
 
 def stg_ranks_full(spark: SparkSession, folder: str) -> DataFrame:
     """The previously staged ranks after a full upsert from the source."""
@@ -37,7 +45,7 @@ def stg_ranks_incremental(spark: SparkSession, folder: str, page_size: int = 1)
     """The previously staged ranks after paging through those above the saved cursor."""
     sources = Sources(spark, folder)
     warehouse = _with_staged_ranks(sources)
-    stage_rank_pages(warehouse, sources.bonus_ranks, page_size, saved_position(sources.wf_settings, "bonus_ranks", BY_ID))
+    stage_rank_pages(warehouse, sources.bonus_ranks, page_size, sources.saved_position("bonus_ranks", BY_ID))
     return warehouse.read(STG_RANKS)
 
 
@@ -60,7 +68,7 @@ def stg_bonus_system(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the whole bonus system from its saved state, and report what each load did."""
     sources = Sources(spark, folder)
     warehouse = _with_staged_ranks(sources)
-    events = CursorFeed("outbox", sources.outbox, start=saved_position(sources.wf_settings, "outbox", BY_ID))
+    events = CursorFeed("outbox", sources.outbox, start=sources.saved_position("outbox", BY_ID))
     reports = stage_bonus_system(warehouse, sources.bonus_ranks, sources.bonus_users, events)
     rows = []
     for name, spec in {"ranks": STG_RANKS, "users": STG_BONUS_USERS, "events": STG_EVENTS}.items():
@@ -73,17 +81,29 @@ def stg_bonus_system(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant documents, staged in two runs from a time cursor."""
-    return _staged_in_two_runs(Sources(spark, folder), "restaurant_docs", STG_RESTAURANTS)
+    warehouse = _staged_in_two_runs(Sources(spark, folder), "restaurant_docs", STG_RESTAURANTS)
+    return warehouse.read(STG_RESTAURANTS).select(ENVELOPE)
 
 
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     """User documents, staged in two runs from a time cursor."""
-    return _staged_in_two_runs(Sources(spark, folder), "user_docs", STG_USERS)
+    warehouse = _staged_in_two_runs(Sources(spark, folder), "user_docs", STG_USERS)
+    return warehouse.read(STG_USERS).select(ENVELOPE)
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order documents of every status, staged in two runs from a time cursor."""
-    return _staged_in_two_runs(Sources(spark, folder), "order_docs", STG_ORDERS)
+    warehouse = _staged_in_two_runs(Sources(spark, folder), "order_docs", STG_ORDERS)
+    return warehouse.read(STG_ORDERS).select(ENVELOPE)
+
+
+def stg_late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that a catch-up has to stage because two runs from a time cursor missed their last state."""
+    sources = Sources(spark, folder)
+    warehouse = _staged_in_two_runs(sources, "order_docs", STG_ORDERS)
+    before = warehouse.table(STG_ORDERS).version
+    stage_late_changes(warehouse, STG_ORDERS, sources.order_docs)
+    return warehouse.table(STG_ORDERS).changes(before).select("object_id", "update_ts", "polled_ts")
 
 
 def _with_staged_ranks(sources: Sources) -> Warehouse:
@@ -92,9 +112,9 @@ def _with_staged_ranks(sources: Sources) -> Warehouse:
     return warehouse
 
 
-def _staged_in_two_runs(sources: Sources, feed_name: str, spec: TableSpec) -> DataFrame:
+def _staged_in_two_runs(sources: Sources, feed_name: str, spec: TableSpec) -> Warehouse:
     warehouse = Warehouse.scratch(sources.spark)
     for visible in sources.as_they_grew():
         report = stage_documents(warehouse, spec, CollectionFeed(feed_name, visible.document_feeds[feed_name]))
         log.info("%s: read %d documents", spec.name, report.rows_read)
-    return warehouse.read(spec).select("id", "object_id", "object_value", "update_ts", "last_run")
+    return warehouse

@@ -28,9 +28,13 @@ SESSION_DEFAULTS = {
 
 # Sizes at which an operator changes its method. Override one as "spark.tillhouse.<name>".
 LIMITS = {
+    # Above this, a key's rows are scanned in slices instead of by one window task.
     "rowsPerKey": 200_000,
-    "intervalsPerKey": 256,
+    # Above this, a time join meets a key's rows in cells of time instead of on the key alone.
+    "partnersPerKey": 256,
+    # Above this, a stored table is narrowed to an increment's keys before it is joined.
     "rowsToShuffle": 5_000_000,
+    # Above this, an increment's keys are not broadcast, and the table is joined whole.
     "broadcastBytes": 64 << 20,
 }
 
@@ -48,6 +52,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.tillhouse.{name}", str(LIMITS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """A number of tasks to ask for outright where a step's work is far greater than its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

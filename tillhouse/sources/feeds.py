@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.paging import page_edge
 from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE, Cursor, Position
-from tillhouse.sources.polls import current_states_after, loadable_changes
+from tillhouse.sources.polls import current_states, current_states_after, loadable_changes
 from tillhouse.storage.table import Cursors, Table, Written
 
 
@@ -91,6 +91,16 @@ class CollectionFeed(CursorFeed):
         return current_states_after(self.rows, low)
 
 
+@dataclass(frozen=True)
+class LastPollFeed(CursorFeed):
+    """The last loadable state of each document that was polled since the last run, however late."""
+
+    cursor: Cursor = BY_POLL
+
+    def _above(self, low: Column) -> DataFrame:
+        return current_states(loadable_changes(super()._above(low)))
+
+
 def poll_feed(workflow_key: str, docs: DataFrame, count_copies_once: bool = False) -> CursorFeed:
     """Every state polled since the last run, late ones included. Not counting copies as read costs a shuffle."""
     identity = ("_id", "polled_ts") if count_copies_once else ()
@@ -99,18 +109,22 @@ def poll_feed(workflow_key: str, docs: DataFrame, count_copies_once: bool = Fals
 
 @dataclass(frozen=True)
 class TableFeed:
-    """The rows written to another warehouse table since the last run, passed through `view`."""
+    """The rows written to another warehouse table since the last run.
+
+    `only` filters them. `view` reshapes them row by row, and so needn't be computed to count them.
+    """
 
     table: Table
+    only: Callable[[DataFrame], DataFrame] | None = None
     view: Callable[[DataFrame], DataFrame] | None = None
 
     def after(self, cursors: Cursors) -> Increment:
         name = self.table.spec.name
         since = cursors.get(name, {}).get("last_version", 0)
         rows = self.table.changes(since)
-        rows = self.view(rows) if self.view else rows
+        rows = self.only(rows) if self.only else rows
         count = rows.count() if since < self.table.version else 0
-        return Increment(rows, count, {name: {"last_version": self.table.version}})
+        return Increment(self.view(rows) if self.view else rows, count, {name: {"last_version": self.table.version}})
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.constraints import conform
 from tillhouse.sources import schemas
+from tillhouse.sources.cursors import Cursor, Position, saved_position
 
 # Where a job that replays a folder's history in two increments cuts it.
 SECOND_INCREMENT = "2024-03-01 00:00:00"
@@ -79,6 +80,10 @@ class Sources:
         """The cursors that an earlier warehouse had saved."""
         return self._read("wf_settings", schemas.WF_SETTINGS)
 
+    def saved_position(self, workflow_key: str, cursor: Cursor) -> Position:
+        """Where the earlier warehouse's load of that name stopped."""
+        return saved_position(self.wf_settings, workflow_key, cursor)
+
     def _polled(self, table: str, schema: str) -> DataFrame:
         docs = self._read(table, schema)
         return docs if self.moment is None else docs.where(F.col("polled_ts") < wall_time(self.moment))

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import Rule, enforce
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.operators.merge import narrow_to_keys, upsert
+from tillhouse.operators.merge import key_filter, upsert
 from tillhouse.session import empty_frame, limit, together
 from tillhouse.storage import files
 
-MAX_PATCHES = 16
+# A table with this many folders is compacted before the next load adds to it.
+MAX_FOLDERS = 32
 
 Cursors = Mapping[str, Mapping]
 
@@ -107,17 +108,17 @@ class Table:
         return self._head.last_id
 
     def read(self) -> DataFrame:
-        base = self._scan(self._head.base, self.spec.schema)
-        if not self._head.patches:
-            return base
-        return upsert(base, self._latest(self._head.patches), self.spec.key)
+        return self._patched(self._scan(self._head.base, self.spec.schema), self._latest(self._head.patches))
 
     def read_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the rows whose `on` columns occur in `batch`; spares a large table the shuffle."""
-        stored_rows = sum(self._head.base.values()) + sum(self._head.patches.values())
-        if stored_rows <= limit(self.spark, "rowsToShuffle"):
+        head = self._head
+        if _rows_in(head.base | head.patches) <= limit(self.spark, "rowsToShuffle"):
             return self.read()
-        return narrow_to_keys(self.read(), batch, on)
+        narrow, patches = key_filter(batch, on), self._latest(head.patches)
+        # A patch may have changed a column outside the key, and must then still hide the old row.
+        patches = narrow(patches) if set(on) <= set(self.spec.key) else patches
+        return self._patched(narrow(self._scan(head.base, self.spec.schema)), patches)
 
     def changes(self, since: int) -> DataFrame:
         """The latest state of each row written after version `since`, without touching older files."""
@@ -128,7 +129,7 @@ class Table:
         return self._scan(self._head.rejects, self.spec.reject_schema)
 
     def count(self) -> int:
-        return self.read().count() if self._head.patches else sum(self._head.base.values())
+        return self.read().count() if self._head.patches else _rows_in(self._head.base)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -147,14 +148,14 @@ class Table:
         forget_rejects: bool = False,
     ) -> Written:
         """Add rows whose keys are new. With `forget_rejects`, `rejects` supersede the stored ones."""
+        self._compact_if_fragmented()
         data, refused = self._write(rows, rejects)
         head = replace(self._head, rejects={}) if forget_rejects else self._head
         return self._commit(replace(head, base=head.base | data.folders), data, refused, cursors)
 
     def upsert(self, rows: DataFrame, cursors: Cursors | None = None, rejects: DataFrame | None = None) -> Written:
         """Insert or overwrite rows by the table's key, which `rows` must hold once each."""
-        if len(self._head.patches) >= MAX_PATCHES:
-            self._fold_patches()
+        self._compact_if_fragmented()
         data, refused = self._write(rows, rejects)
         head = self._head
         overwrites_nothing = not (head.base or head.patches) or data.first_id > head.last_id
@@ -168,10 +169,22 @@ class Table:
         return self._commit(replace(self._head, base=data.folders, patches={}, rejects={}), data, refused, cursors)
 
     def compact(self) -> None:
-        """Rewrite the folders that many loads left as one, sorted by key, without changing any row."""
-        if len(self._head.base) + len(self._head.patches) > 1:
-            data = self._write_folder(self.read().orderBy(*self.spec.partition_by, *self.spec.key))
-            self._publish(replace(self._head, base=data.folders, patches={}, added={}))
+        """Merge the folders that many loads left, without changing any row.
+
+        The oldest folder holds the bulk, and is rewritten only once the others amount to a quarter of it.
+        """
+        head, schema = self._head, self.spec.schema
+        bulk, recent = dict(list(head.base.items())[:1]), dict(list(head.base.items())[1:])
+        if 4 * _rows_in(recent | head.patches) >= _rows_in(bulk):
+            base, patches = self._merged(head.base | head.patches, self.read()), {}
+        else:
+            base = bulk | self._merged(recent, self._scan(recent, schema))
+            patches = self._merged(head.patches, self._latest(head.patches))
+        rejects = head.rejects
+        if len(rejects) > 1:
+            rejects = self._write_folder(self.rejects().hint("rebalance"), self.spec.reject_schema).folders
+        if (base, patches, rejects) != (head.base, head.patches, head.rejects):
+            self._publish(replace(head, base=base, patches=patches, rejects=rejects, added={}))
 
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: stopped attempts and superseded data.
@@ -197,17 +210,22 @@ class Table:
         version = F.regexp_extract("_metadata.file_path", r".*/data/(\d+)-", 1).cast("int").alias("_version")
         return keep_last(self._scan(folders, self.spec.schema, version), self.spec.key, ["_version"]).drop("_version")
 
-    def _fold_patches(self) -> None:
-        """Merge the patches into one, and into the base only once they are a fair share of it."""
-        if 4 * sum(self._head.patches.values()) >= sum(self._head.base.values()):
+    def _patched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
+        return upsert(base, patches, self.spec.key) if self._head.patches else base
+
+    def _compact_if_fragmented(self) -> None:
+        if len(self._head.base | self._head.patches | self._head.rejects) >= MAX_FOLDERS:
             self.compact()
-        else:
-            data = self._write_folder(self._latest(self._head.patches))
-            self._publish(replace(self._head, patches=data.folders, added={}))
+
+    def _merged(self, folders: dict[str, int], rows: DataFrame) -> dict[str, int]:
+        """One folder in place of `folders`, sorted by key so that scans for a range of keys skip files."""
+        if len(folders) <= 1:
+            return folders
+        return self._write_folder(rows.orderBy(*self.spec.partition_by, *self.spec.key), self.spec.schema).folders
 
     def _write(self, rows: DataFrame, rejects: DataFrame | None) -> list[_Output]:
         def write_rows() -> _Output:
-            data = self._write_folder(rows)
+            data = self._write_folder(rows, self.spec.schema)
             if data.folders and self.spec.rules:
                 enforce(self._scan(data.folders, self.spec.schema), self.spec.rules, self.spec.name)
             return data
@@ -216,8 +234,8 @@ class Table:
             return [write_rows(), _Output()]
         return together(self.spark, write_rows, lambda: self._write_folder(rejects, self.spec.reject_schema))
 
-    def _write_folder(self, rows: DataFrame, schema: str | None = None) -> _Output:
-        declared = empty_frame(self.spark, schema or self.spec.schema).schema
+    def _write_folder(self, rows: DataFrame, schema: str) -> _Output:
+        declared = empty_frame(self.spark, schema).schema
         measures = ["count(1) AS rows"]
         if "id" in declared.names:
             measures += ["min(id) AS first_id", "max(id) AS last_id"]
@@ -243,7 +261,7 @@ class Table:
                 last_id=max(layout.last_id, data.last_id),
             )
         )
-        return Written(sum(data.folders.values()), sum(refused.folders.values()))
+        return Written(_rows_in(data.folders), _rows_in(refused.folders))
 
     def _publish(self, commit: Commit) -> None:
         commit = replace(commit, version=self._head.version + 1)
@@ -259,3 +277,7 @@ class Table:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
+
+
+def _rows_in(folders: Mapping[str, int]) -> int:
+    return sum(folders.values())

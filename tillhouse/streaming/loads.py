@@ -1,5 +1,7 @@
 """The warehouse loads, fed by streams. They are the batch loads, given micro-batches instead of cursors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +15,7 @@ from tillhouse.plans.dimensional.loads import (
     load_timestamps,
 )
 from tillhouse.plans.dimensional.payments import transactions
+from tillhouse.plans.dimensional.rules import only_finished
 from tillhouse.plans.refresh import staged_feeds
 from tillhouse.plans.settlement.mart import update_mart
 from tillhouse.plans.staging.bonus_system import stage_events
@@ -22,38 +25,32 @@ from tillhouse.sources.feeds import Feed, MicroBatch
 from tillhouse.sources.polls import current_states, loadable_changes
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import merge_streams, part_of, start_stream
+from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
 from tillhouse.streaming.waiting import with_released_orders, with_released_payments
 
 
 def start_event_staging(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Stage each event once, in whatever order and however often it is delivered."""
-    return start_stream(warehouse, "event_staging", events, lambda batch: _stage_events(warehouse, batch), interval)
+    return start_stream(warehouse, "event_staging", events, partial(_stage_events, warehouse), interval)
 
 
 def start_document_staging(
     warehouse: Warehouse, spec: TableSpec, docs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the last polled state of each document staged, in whatever order its states are delivered."""
-    return start_stream(warehouse, spec.name, docs, lambda batch: _stage_documents(warehouse, spec, batch), interval)
+    return start_stream(warehouse, spec.name, docs, partial(_stage_documents, warehouse, spec), interval)
 
 
 def start_restaurant_versions(warehouse: Warehouse, docs: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Maintain the restaurant dimension from documents that come in the order they were polled."""
-
-    def load(batch: MicroBatch) -> None:
-        load_restaurants(warehouse, batch.view(loadable_changes))
-
-    return start_stream(warehouse, "restaurant_versions", docs, load, interval)
+    changes = loadable_changes(docs).drop("menu")
+    return start_stream(warehouse, "restaurant_versions", changes, partial(load_restaurants, warehouse), interval)
 
 
 def start_sales(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append facts from events that come in id order, dropping a line however much later it is sent again."""
-
-    def load(batch: MicroBatch) -> None:
-        load_sales(warehouse, batch.view(transactions), unique=PER_PRODUCT)
-
-    return start_stream(warehouse, "sales", events, load, interval)
+    load = partial(load_sales, warehouse, unique=PER_PRODUCT)
+    return start_stream(warehouse, "sales", transactions(events), load, interval)
 
 
 def start_settlement(
@@ -62,12 +59,15 @@ def start_settlement(
     """Keep orders, facts and the mart current. A payment that comes before its order waits for it."""
 
     def load(batch: MicroBatch) -> None:
-        orders = part_of(batch, "orders").view(loadable_changes)
-        load_timestamps(warehouse, orders)
-        load_orders(warehouse, orders)
-        _settle(warehouse, part_of(batch, "events").view(transactions))
+        new_orders, new_transactions = parts_of(batch)
+        load_timestamps(warehouse, new_orders)
+        load_orders(warehouse, new_orders)
+        _settle(warehouse, new_transactions)
 
-    return start_stream(warehouse, "settlement", merge_streams(orders=order_docs, events=events), load, interval)
+    finished = only_finished(loadable_changes(order_docs))
+    orders = finished.select("_id", "polled_ts", "final_status", "restaurant", "user", "date")
+    merged = merge_streams(orders=orders, events=transactions(events))
+    return start_stream(warehouse, "settlement", merged, load, interval)
 
 
 def start_warehouse(
@@ -84,12 +84,13 @@ def start_warehouse(
     """
 
     def load(batch: MicroBatch) -> None:
+        new_restaurants, new_users, new_orders, new_events = parts_of(batch)
         together(
             warehouse.spark,
-            lambda: _stage_documents(warehouse, STG_RESTAURANTS, part_of(batch, "restaurants")),
-            lambda: _stage_documents(warehouse, STG_USERS, part_of(batch, "users")),
-            lambda: _stage_documents(warehouse, STG_ORDERS, part_of(batch, "orders")),
-            lambda: _stage_events(warehouse, part_of(batch, "events")),
+            lambda: _stage_documents(warehouse, STG_RESTAURANTS, new_restaurants),
+            lambda: _stage_documents(warehouse, STG_USERS, new_users),
+            lambda: _stage_documents(warehouse, STG_ORDERS, new_orders),
+            lambda: _stage_events(warehouse, new_events),
         )
         staged = staged_feeds(warehouse)
         load_base_dimensions(warehouse, staged)
@@ -112,6 +113,6 @@ def _stage_documents(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -
     stage_documents(warehouse, spec, batch.view(loadable_changes).view(current_states), newer_by="polled_ts")
 
 
-def _settle(warehouse: Warehouse, transactions: Feed) -> None:
-    load_sales(warehouse, with_released_payments(warehouse, transactions), unique=PER_PRODUCT)
+def _settle(warehouse: Warehouse, feed: Feed) -> None:
+    load_sales(warehouse, with_released_payments(warehouse, feed), unique=PER_PRODUCT)
     update_mart(warehouse)

@@ -17,7 +17,7 @@ from tillhouse.session import materialize, together
 from tillhouse.sources.feeds import MicroBatch
 from tillhouse.storage.table import Table, TableSpec
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import merge_streams, part_of, start_stream
+from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
 
 EVENT_WINDOWS = TableSpec(
     "live/event_windows",
@@ -73,54 +73,65 @@ def start_overdue_alerts(
     The clock is the greatest `update_ts` seen so far, saved with the table.
     """
     deadline = F.col("first_ts") + F.expr(f"INTERVAL {seconds} SECONDS")
+    states = order_docs.where("update_ts IS NOT NULL").selectExpr(
+        "_id AS order_key", "update_ts AS first_ts", f"if({IS_FINISHED}, update_ts, NULL) AS finished_ts"
+    )
 
     def load(batch: MicroBatch) -> None:
         table = warehouse.table(ORDER_PROGRESS)
         if batch.is_in(table):
             return
-        states = batch.rows.where("update_ts IS NOT NULL").selectExpr(
-            "_id AS order_key", "update_ts AS first_ts", f"if({IS_FINISHED}, update_ts, NULL) AS finished_ts"
-        )
-        states = materialize(states)
         clock_before = wall_time(table.cursors.get("clock", {}).get("update_ts"))
-        clock = states.agg(F.greatest(F.max("first_ts"), clock_before).cast("string")).first()[0]
+        clock = batch.rows.agg(F.greatest(F.max("first_ts"), clock_before).cast("string")).first()[0]
         unfinished = F.isnull("finished_ts") & (wall_time(clock) > deadline)
         expired = table.read().where(F.isnull("alert") & unfinished)
         progress = (
-            states.unionByName(_stored_for(table, states).unionByName(expired).drop("alert"))
+            batch.rows.unionByName(_stored_for(table, batch.rows).unionByName(expired).drop("alert"))
             .groupBy("order_key")
             .agg(F.min("first_ts").alias("first_ts"), F.min("finished_ts").alias("finished_ts"))
             .withColumn("alert", first_problem(finished_late=F.col("finished_ts") > deadline, unfinished=unfinished))
         )
         table.upsert(progress, {**batch.cursors, "clock": {"update_ts": clock}})
 
-    return start_stream(warehouse, "overdue_alerts", order_docs.select("_id", "update_ts", "final_status"), load, interval)
+    return start_stream(warehouse, "overdue_alerts", states, load, interval)
 
 
 def start_payment_matching(
-    warehouse: Warehouse, order_docs: DataFrame, events: DataFrame, seconds: int = TWO_HOURS, interval: str | None = None
+    warehouse: Warehouse,
+    order_docs: DataFrame,
+    events: DataFrame,
+    seconds: int = TWO_HOURS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of an order's closing and a payment for it within `seconds`, whichever came first."""
     closings = order_docs.where("final_status = 'CLOSED'").selectExpr("_id AS order_key", "update_ts AS closed_ts")
-    payments = with_json_object(events.where(F.col("event_type") == TRANSACTION), "payload", "event_value", "order_id string")
-    payments = payments.selectExpr("id AS event_id", "payload.order_id AS order_key", "event_ts")
+    payments = (
+        events.where(F.col("event_type") == TRANSACTION)
+        .transform(with_json_object, "payload", "event_value", "order_id string")
+        .selectExpr("id AS event_id", "payload.order_id AS order_key", "event_ts")
+    )
 
     def match(closed: DataFrame, paid: DataFrame) -> DataFrame:
         return within_join(closed, paid, ["order_key"], "closed_ts", "event_ts", seconds)
 
     def load(batch: MicroBatch) -> None:
         matches, closed, paid = map(warehouse.table, (PAYMENT_MATCHES, CLOSINGS, PAYMENTS))
+        closing_batch, payment_batch = parts_of(batch)
         new_closings, new_payments = together(
             warehouse.spark,
-            lambda: _unseen(closed, part_of(batch, "closing").rows.distinct()),
-            lambda: _unseen(paid, part_of(batch, "payment").rows.distinct()),
+            lambda: _unseen(closed, closing_batch.rows.distinct()),
+            lambda: _unseen(paid, payment_batch.rows.distinct()),
         )
         # Matches are committed first: until then, a restart still finds this batch's rows unseen.
         if not batch.is_in(matches):
-            all_payments = paid.read_for(new_closings, ["order_key"]).unionByName(new_payments)
-            old_closings = closed.read_for(new_payments, ["order_key"])
-            matches.append(match(new_closings, all_payments).unionByName(match(old_closings, new_payments)), batch.cursors)
-        together(warehouse.spark, lambda: _remember(closed, new_closings, batch), lambda: _remember(paid, new_payments, batch))
+            of_new_closings = match(new_closings, paid.read_for(new_closings, ["order_key"]).unionByName(new_payments))
+            of_old_closings = match(closed.read_for(new_payments, ["order_key"]), new_payments)
+            matches.append(of_new_closings.unionByName(of_old_closings), batch.cursors)
+        together(
+            warehouse.spark,
+            lambda: _remember(closed, new_closings, batch),
+            lambda: _remember(paid, new_payments, batch),
+        )
 
     merged = merge_streams(closing=closings.dropna(), payment=payments.dropna())
     return start_stream(warehouse, "payment_matching", merged, load, interval)
@@ -134,11 +145,16 @@ def start_bonus_balances(warehouse: Warehouse, events: DataFrame, interval: str
         lines = _unseen(counted, first_lines(payment_lines(batch.rows)))
         # Balances are committed first: until then, a restart still finds this batch's lines unseen.
         if not batch.is_in(balances):
-            entries = ledger_entries(lines, batch.rows)
-            moves = materialize(entries.selectExpr("bonus_user_id", "1L AS entries", "delta AS balance", "event_ts AS last_event_ts"))
+            moves = ledger_entries(lines, batch.rows).selectExpr(
+                "bonus_user_id", "1L AS entries", "delta AS balance", "event_ts AS last_event_ts"
+            )
             accounts = moves.unionByName(_stored_for(balances, moves)).groupBy("bonus_user_id")
-            sums = F.sum("entries").alias("entries"), total("balance").alias("balance")
-            balances.upsert(accounts.agg(*sums, F.max("last_event_ts").alias("last_event_ts")), batch.cursors)
+            updated = accounts.agg(
+                F.sum("entries").alias("entries"),
+                total("balance").alias("balance"),
+                F.max("last_event_ts").alias("last_event_ts"),
+            )
+            balances.upsert(updated, batch.cursors)
         _remember(counted, lines, batch)
 
     return start_stream(warehouse, "bonus_balances", events, load, interval)

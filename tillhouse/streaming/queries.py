@@ -69,7 +69,8 @@ def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Order closings matched to the payments within two hours of them."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    replay([(sources.order_docs, BY_POLL), (sources.outbox, BY_ID)], partial(monitors.start_payment_matching, warehouse))
+    tables = [(sources.order_docs, BY_POLL), (sources.outbox, BY_ID)]
+    replay(tables, partial(monitors.start_payment_matching, warehouse))
     return warehouse.read(monitors.PAYMENT_MATCHES)
 
 

@@ -6,12 +6,14 @@ the micro-batch with its rows and skips one it has seen, which makes a restart e
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import MicroBatch
 from tillhouse.storage.warehouse import Warehouse
 
@@ -44,6 +46,7 @@ def merge_streams(**streams: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def part_of(batch: MicroBatch, name: str) -> MicroBatch:
-    """The rows that one of the merged streams contributed."""
-    return batch.view(lambda rows: rows.where(F.isnotnull(name)).select(f"{name}.*"))
+def parts_of(batch: MicroBatch) -> list[MicroBatch]:
+    """A micro-batch of merged streams, read once and taken apart again, in the order they were merged."""
+    rows = materialize(batch.rows)
+    return [replace(batch, rows=rows.where(F.isnotnull(name)).select(f"{name}.*")) for name in rows.columns]
