@@ -73,6 +73,12 @@ def test_an_event_with_a_null_moves_the_cursor_unless_strict(spark, warehouse):
     assert rows_of(warehouse.table(STG_EVENTS).rejects(), "id", "reason") == [(5, "event_ts not_null")]
 
 
+def test_the_bonus_system_takes_over_a_saved_cursor_and_then_keeps_its_own(spark, warehouse, sources_of):
+    folder = sources_of(**worked_example(), wf_settings=[(1, "outbox", '{"last_loaded_id": 4}')]).folder
+    reports = [queries.stg_bonus_system(spark, folder, warehouse.root).where("load_name = 'events'") for _ in range(2)]
+    assert [rows_of(report) for report in reports] == [[("events", 2, 0, 2, 6)], [("events", 0, 0, 2, 6)]]
+
+
 def test_document_pages_keep_ties_and_ids_and_miss_late_changes(spark, warehouse):
     def run(docs):
         feed = CollectionFeed("users", frame(spark, docs, schemas.USER_DOCS), page_size=2)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import empty_frame
+from tillhouse.session import struct_type
 
 # When a single row breaks a rule. The only other kind of rule, "unique", is broken by several.
 _BROKEN_IF = {"not_null": "{0} IS NULL", "non_negative": "{0} < 0"}
@@ -85,7 +85,7 @@ def conform(rows: DataFrame, schema: str, defaults: Mapping[str, object] | None
     omitted = {name: F.lit(value) for name, value in (defaults or {}).items() if name not in rows.columns}
     rows = rows.withColumns(omitted)
     columns = []
-    for field in empty_frame(rows.sparkSession, schema).schema:
+    for field in struct_type(schema):
         value = rows[field.name]
         if rows.select(value).schema[0].dataType != field.dataType:
             unfit = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), value.cast("string")))

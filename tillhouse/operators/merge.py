@@ -11,6 +11,9 @@ from tillhouse.session import limit, materialize
 # What a broadcast hash table spends on a key besides the key's own bytes.
 KEY_OVERHEAD_BYTES = 48
 
+# A task's range of ids is 2**33 wide, so a table reaches this after half a billion tasks.
+HIGHEST_START = 2**62
+
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with the rows of `batch` inserted or overwritten by key; null is a key value too."""
@@ -62,5 +65,7 @@ def assign_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame
     sees more than its share. `order` must identify a row, which makes a retried task repeat its
     ids. The ranges are sampled anew for each action: write the result once and read it back.
     """
+    if last_id > HIGHEST_START:
+        raise OverflowError("The surrogate ids are used up; rebuild the table to number it afresh.")
     fresh = F.monotonically_increasing_id() + (last_id + 1)
     return rows.orderBy(*order).withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)

@@ -32,7 +32,10 @@ def next_page(rows: DataFrame, column: str, cursor: Column, size: int | None = N
 def page_edge(pending: DataFrame, column: str, size: int | None) -> DataFrame:
     """One row with the `edge` of the first page of `pending`. Only the cursor column is sorted."""
     values = pending.select(column)
-    return (values if size is None else values.orderBy(column).limit(size)).agg(F.max(column).alias("edge"))
+    if size is not None:
+        # Each task hands on its lowest `size` values, so there is one task per core rather than per file.
+        values = values.coalesce(pending.sparkSession.sparkContext.defaultParallelism).orderBy(column).limit(size)
+    return values.agg(F.max(column).alias("edge"))
 
 
 def page_edges(pending: DataFrame, column: str, size: int, block_rows: int = BLOCK_ROWS) -> DataFrame:

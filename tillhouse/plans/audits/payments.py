@@ -32,7 +32,7 @@ def disagreements(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame, orders: DataFrame, product_ids: DataFrame) -> DataFrame:
     """All money in the payment lines per event day and `outcome`: settled, or why not.
 
     `lines` is read twice, so pass it materialized.
@@ -41,10 +41,10 @@ def control_totals(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     sent = lines.groupBy(*sale).agg(F.expr("min(struct(event_id, position)) AS first"), F.expr("count(1) AS times"))
     lines = lookup(lines, sent.where("times > 1"), sale)
     lines = lookup(lines, orders.select("order_key", "order_status"), ["order_key"])
-    lines = lookup(lines, products.where("version = 1").select("product_id", "version"), ["product_id"])
+    lines = lookup(lines, product_ids.selectExpr("product_id", "true AS known"), ["product_id"])
     unsettled = first_problem(
         unknown_order="order_status IS NULL",
-        unknown_product="version IS NULL",
+        unknown_product="known IS NULL",
         repeat="first < struct(event_id, position)",
         cancelled="order_status = 'CANCELLED'",
     )

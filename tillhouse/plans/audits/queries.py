@@ -51,8 +51,9 @@ def settlement_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how much of the money in the payment lines was settled and why the rest was not."""
     sources = Sources(spark, folder)
     lines = payment_lines(sources.outbox).drop("bonus_user_id", "count", "price", "bonus_grant")
-    lines, dimensions = together(spark, lambda: materialize(lines), DerivedStar(sources).orders_and_products)
-    return control_totals(lines, *dimensions)
+    star = DerivedStar(sources)
+    parts = star.side_by_side(lambda: materialize(lines), lambda: star.orders, lambda: star.product_ids)
+    return control_totals(*parts)
 
 
 def resent_payment_events(spark: SparkSession, folder: str) -> DataFrame:

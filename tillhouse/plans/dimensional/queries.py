@@ -75,9 +75,10 @@ def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk")
 
 
-def load_dimensional_layer(spark: SparkSession, folder: str) -> DataFrame:
+def load_dimensional_layer(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Load the whole star twice and report the counts; the second run must find nothing to do."""
-    feeds, warehouse = StarFeeds.polled(Sources(spark, folder), count_copies_once=True), Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, warehouse_root)
+    feeds = StarFeeds.polled(Sources(spark, folder), count_copies_once=True)
     rows = []
     for run in (1, 2):
         for name, report in loads.load_star(warehouse, feeds).items():
@@ -118,7 +119,8 @@ def split_unresolved_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The events and payment items that the fact load skips, with a reason."""
     sources = Sources(spark, folder)
     events = transactions(sources.outbox)
-    orders, products = DerivedStar(sources).orders_and_products()
+    star = DerivedStar(sources)
+    orders, products = star.side_by_side(lambda: star.orders, lambda: star.products)
     _, rejected = split_rejects(rules.judge_payments(payment_items(events), orders, products))
     return _stored_rejects(rules.payment_rejects(rejected, events), FCT_PRODUCT_SALES).drop("event_ts", "event_value")
 

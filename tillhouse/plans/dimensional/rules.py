@@ -53,7 +53,9 @@ def menu_items(menus: DataFrame) -> DataFrame:
 
 
 def product_changes(menus: DataFrame) -> DataFrame:
-    return menu_items(menus).fillna(ITEM_DEFAULTS).drop("category")
+    """The items of menus, with `ITEM_DEFAULTS` for the nulls in whichever fields they have."""
+    items = menu_items(menus).drop("category")
+    return items.fillna({name: value for name, value in ITEM_DEFAULTS.items() if name in items.columns})
 
 
 def order_states(docs: DataFrame, *extra: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The star as DataFrames for reports: read from a warehouse, or derived straight from the sources.
 
-Both offer `users`, `restaurants`, `products`, `orders` and `sales`, the last being the facts with the
-attributes of their orders.
+Both offer the dimensions `users`, `restaurants`, `products` and `orders`. `sales` are the facts with
+the attributes of their orders, and `versioned_sales` are sure to have their `product_version` too.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import split_rejects
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.history import build_history
+from tillhouse.operators.history import build_history, latest_versions
+from tillhouse.operators.lookups import lookup
 from tillhouse.plans.dimensional import rules
 from tillhouse.plans.dimensional.payments import MEASURES, first_lines, payment_lines
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_USERS, FCT_PRODUCT_SALES
@@ -30,7 +32,7 @@ class StoredStar:
         self.products = warehouse.read(DM_PRODUCTS)
         self.restaurants = warehouse.read(DM_RESTAURANTS)
         self.users = warehouse.read(DM_USERS)
-        self.sales = rules.with_orders(facts, self.orders)
+        self.sales = self.versioned_sales = rules.with_orders(facts, self.orders)
 
 
 class DerivedStar:
@@ -54,8 +56,15 @@ class DerivedStar:
 
     @cached_property
     def products(self) -> DataFrame:
-        tied, _ = split_rejects(rules.judge_menus(loadable_changes(self._sources.restaurant_docs), self.restaurants))
-        return _without_ids(build_history(rules.product_changes(tied), rules.PRODUCT_HISTORY))
+        changes = self._product_changes(self._sources.restaurant_docs)
+        return _without_ids(build_history(changes, rules.PRODUCT_HISTORY))
+
+    @cached_property
+    def product_ids(self) -> DataFrame:
+        """The products that have a version, found without building their history."""
+        ids_only = F.expr("transform(menu, item -> if(item IS NULL, NULL, struct(item._id AS _id)))")
+        changes = self._product_changes(self._sources.restaurant_docs.withColumn("menu", ids_only))
+        return materialize(changes.select("product_id").distinct())
 
     @cached_property
     def judged_orders(self) -> DataFrame:
@@ -70,13 +79,25 @@ class DerivedStar:
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = first_lines(payment_lines(self._sources.outbox)).select("order_key", "product_id", *MEASURES)
-        lines, (orders, products) = together(self._sources.spark, lambda: materialize(lines), self.orders_and_products)
-        return rules.with_orders(rules.with_latest_product(lines, products, "inner"), orders)
+        return self._sales_of(lambda: self.product_ids)
 
-    def orders_and_products(self) -> list[DataFrame]:
-        """The two dimensions that payments refer to, computed side by side."""
-        return together(self.restaurants.sparkSession, lambda: self.orders, lambda: self.products)
+    @cached_property
+    def versioned_sales(self) -> DataFrame:
+        pointer = ["product_id", "version AS product_version"]
+        return self._sales_of(lambda: latest_versions(self.products, ["product_id"]).selectExpr(*pointer))
+
+    def side_by_side(self, *parts: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Compute parts at once. The restaurants come first, because orders and products both need them."""
+        return together(self.restaurants.sparkSession, *parts)
+
+    def _product_changes(self, docs: DataFrame) -> DataFrame:
+        tied, _ = split_rejects(rules.judge_menus(loadable_changes(docs), self.restaurants))
+        return rules.product_changes(tied)
+
+    def _sales_of(self, products: Callable[[], DataFrame]) -> DataFrame:
+        counted = first_lines(payment_lines(self._sources.outbox)).select("order_key", "product_id", *MEASURES)
+        lines, orders, known = self.side_by_side(lambda: materialize(counted), lambda: self.orders, products)
+        return rules.with_orders(lookup(lines, known, ["product_id"], "inner"), orders)
 
 
 Star = StoredStar | DerivedStar

@@ -30,10 +30,10 @@ SETTLEMENT_REPORT = TableSpec(
 )
 RESTATEMENTS = TableSpec(
     "cdm/settlement_restatements",
-    """mart_version int, restaurant_id string, settlement_date date, change string,
+    """published_facts_version int, restaurant_id string, settlement_date date, change string,
        old_orders_count bigint, new_orders_count bigint,
        old_reward decimal(33,7), new_reward decimal(33,7), reward_delta decimal(33,7)""",
-    key=("mart_version", *DAY_KEY),
+    key=("published_facts_version", *DAY_KEY),
 )
 
 
@@ -95,10 +95,11 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
     """Settle again only the restaurant-days that gained facts since the last update, and log how they changed.
 
     A touched day is recomputed from all its facts, so an order paid in two increments counts once.
-    The log is keyed by the mart version it restates, so repeating a stopped update doesn't double it.
+    The log is keyed by how far the mart had read the facts, so repeating a stopped update doesn't double it.
     """
     mart, facts = warehouse.table(SETTLEMENT_REPORT), warehouse.table(FCT_PRODUCT_SALES)
-    batch = TableFeed(facts).after(mart.cursors)
+    feed = TableFeed(facts)
+    batch = feed.after(mart.cursors)
     if not batch.count:
         return LoadReport()
     if batch.count == facts.count():
@@ -108,7 +109,8 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
         sales = with_orders(facts.read_for(orders, ["order_key"]), orders)
     settled = materialize(daily_settlement(sales, warehouse.read(DM_RESTAURANTS), FeeSchedule.saved_in(mart.cursors)))
     restated = restatements(mart.read_for(settled, DAY_KEY), settled)
-    warehouse.table(RESTATEMENTS).upsert(restated.withColumn("mart_version", F.lit(mart.version)))
+    restated = restated.withColumn("published_facts_version", F.lit(feed.position(mart.cursors)))
+    warehouse.table(RESTATEMENTS).upsert(restated)
     return batch.report(mart.upsert(settled, batch.cursors))
 
 

@@ -43,7 +43,7 @@ def settlement_incremental(spark: SparkSession, folder: str) -> DataFrame:
     published = warehouse.table(RESTATEMENTS).version
     load_sales(warehouse, feeds.transactions)
     update_mart(warehouse)
-    return warehouse.table(RESTATEMENTS).changes(published).drop("mart_version")
+    return warehouse.table(RESTATEMENTS).changes(published).drop("published_facts_version")
 
 
 def settlement_backfill(

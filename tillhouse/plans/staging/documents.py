@@ -16,7 +16,7 @@ from tillhouse.operators.constraints import first_problem, split_rejects
 from tillhouse.operators.merge import assign_ids
 from tillhouse.session import materialize_counted, spread, together
 from tillhouse.sources.exports import WRAPPED_ID, WRAPPED_TIME, read_lines, unwrap_id, unwrap_time
-from tillhouse.sources.feeds import CursorFeed, Feed, LastPollFeed, LoadReport, TableFeed
+from tillhouse.sources.feeds import CursorFeed, Feed, LastPollFeed, LoadReport, ParsedFeed, TableFeed
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import Table, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -82,10 +82,10 @@ def staged_feed(table: Table, fields: str, strict: bool = False, follow_edits: b
     """
 
     def as_polled(staged: DataFrame) -> DataFrame:
-        envelope = ["id", F.expr("object_id AS _id"), "update_ts", F.expr("update_ts AS polled_ts")]
+        envelope = [F.expr("object_id AS _id"), "update_ts", F.expr("update_ts AS polled_ts")]
         return staged.select(*envelope, F.inline(F.array(parse_document("object_value", fields, strict))))
 
-    return TableFeed(table, view=as_polled) if follow_edits else CursorFeed(table.spec.name, as_polled(table.read()))
+    return ParsedFeed(TableFeed(table) if follow_edits else CursorFeed(table.spec.name, table.read()), as_polled)
 
 
 def _stage_export(warehouse: Warehouse, collection: str, folder: str) -> LoadReport:

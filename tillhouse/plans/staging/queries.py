@@ -64,10 +64,10 @@ def stg_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(STG_EVENTS)
 
 
-def stg_bonus_system(spark: SparkSession, folder: str) -> DataFrame:
+def stg_bonus_system(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Stage the whole bonus system from its saved state, and report what each load did."""
     sources = Sources(spark, folder)
-    warehouse = _with_staged_ranks(sources)
+    warehouse = _with_staged_ranks(sources, warehouse_root)
     events = CursorFeed("outbox", sources.outbox, start=sources.saved_position("outbox", BY_ID))
     reports = stage_bonus_system(warehouse, sources.bonus_ranks, sources.bonus_users, events)
     rows = []
@@ -106,9 +106,12 @@ def stg_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(STG_ORDERS).changes(before).select("object_id", "update_ts", "polled_ts")
 
 
-def _with_staged_ranks(sources: Sources) -> Warehouse:
-    warehouse = Warehouse.scratch(sources.spark)
-    warehouse.table(STG_RANKS).overwrite(sources.staged_ranks)
+def _with_staged_ranks(sources: Sources, root: str | None = None) -> Warehouse:
+    """A warehouse that starts from the ranks an earlier one had staged, unless it has its own by now."""
+    warehouse = Warehouse.at(sources.spark, root)
+    ranks = warehouse.table(STG_RANKS)
+    if not ranks.version:
+        ranks.overwrite(sources.staged_ranks)
     return warehouse
 
 

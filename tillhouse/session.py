@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.storage import files
 
@@ -106,6 +108,12 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [step.result() for step in running]
 
 
+@cache
+def struct_type(schema: str) -> StructType:
+    """A schema given as text, parsed once."""
+    return StructType.fromDDL(schema)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.read.schema(schema).parquet().limit(0)
@@ -113,7 +121,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few figures that the application already holds, such as load counts, as a frame."""
-    empty = empty_frame(spark, schema)
     if not rows:
-        return empty
-    return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=empty.columns), empty.schema)
+        return empty_frame(spark, schema)
+    declared = struct_type(schema)
+    return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=declared.names), declared)

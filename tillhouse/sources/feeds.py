@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.paging import page_edge
+from tillhouse.session import materialize
 from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE, Cursor, Position
 from tillhouse.sources.polls import current_states, current_states_after, loadable_changes
 from tillhouse.storage.table import Cursors, Table, Written
@@ -109,22 +110,42 @@ def poll_feed(workflow_key: str, docs: DataFrame, count_copies_once: bool = Fals
 
 @dataclass(frozen=True)
 class TableFeed:
-    """The rows written to another warehouse table since the last run.
-
-    `only` filters them. `view` reshapes them row by row, and so needn't be computed to count them.
-    """
+    """The rows written to another warehouse table since the last run, passed through `view`."""
 
     table: Table
-    only: Callable[[DataFrame], DataFrame] | None = None
     view: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def workflow_key(self) -> str:
+        return self.table.spec.name
+
+    def position(self, cursors: Cursors) -> int:
+        """The version of the table that was last read."""
+        return cursors.get(self.workflow_key, {}).get("last_version", 0)
+
     def after(self, cursors: Cursors) -> Increment:
-        name = self.table.spec.name
-        since = cursors.get(name, {}).get("last_version", 0)
+        since = self.position(cursors)
         rows = self.table.changes(since)
-        rows = self.only(rows) if self.only else rows
+        rows = self.view(rows) if self.view else rows
         count = rows.count() if since < self.table.version else 0
-        return Increment(self.view(rows) if self.view else rows, count, {name: {"last_version": self.table.version}})
+        return Increment(rows, count, {self.workflow_key: {"last_version": self.table.version}})
+
+
+@dataclass(frozen=True)
+class ParsedFeed:
+    """A feed whose rows are costly to `parse`, which is done once for all loads that stand at the same position."""
+
+    feed: CursorFeed | TableFeed
+    parse: Callable[[DataFrame], DataFrame]
+    _parsed: dict[Position, Increment] = field(default_factory=dict, init=False, repr=False)
+
+    def after(self, cursors: Cursors) -> Increment:
+        position = self.feed.position(cursors)
+        if position not in self._parsed:
+            raw = self.feed.after(cursors)
+            rows = self.parse(raw.rows)
+            self._parsed[position] = replace(raw, rows=materialize(rows) if raw.count else rows)
+        return self._parsed[position]
 
 
 @dataclass(frozen=True)

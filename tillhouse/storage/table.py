@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import Rule, enforce
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.merge import key_filter, upsert
-from tillhouse.session import empty_frame, limit, together
+from tillhouse.session import empty_frame, limit, struct_type, together
 from tillhouse.storage import files
 
 # A table with this many folders is compacted before the next load adds to it.
@@ -95,7 +95,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return empty_frame(self.spark, self.spec.schema).columns
+        return struct_type(self.spec.schema).fieldNames()
 
     @property
     def cursors(self) -> Cursors:
@@ -108,7 +108,8 @@ class Table:
         return self._head.last_id
 
     def read(self) -> DataFrame:
-        return self._patched(self._scan(self._head.base, self.spec.schema), self._latest(self._head.patches))
+        base = self._scan(self._head.base, self.spec.schema)
+        return upsert(base, self._latest(self._head.patches), self.spec.key) if self._head.patches else base
 
     def read_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the rows whose `on` columns occur in `batch`; spares a large table the shuffle."""
@@ -118,7 +119,7 @@ class Table:
         narrow, patches = key_filter(batch, on), self._latest(head.patches)
         # A patch may have changed a column outside the key, and must then still hide the old row.
         patches = narrow(patches) if set(on) <= set(self.spec.key) else patches
-        return self._patched(narrow(self._scan(head.base, self.spec.schema)), patches)
+        return upsert(narrow(self._scan(head.base, self.spec.schema)), patches, self.spec.key)
 
     def changes(self, since: int) -> DataFrame:
         """The latest state of each row written after version `since`, without touching older files."""
@@ -210,9 +211,6 @@ class Table:
         version = F.regexp_extract("_metadata.file_path", r".*/data/(\d+)-", 1).cast("int").alias("_version")
         return keep_last(self._scan(folders, self.spec.schema, version), self.spec.key, ["_version"]).drop("_version")
 
-    def _patched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
-        return upsert(base, patches, self.spec.key) if self._head.patches else base
-
     def _compact_if_fragmented(self) -> None:
         if len(self._head.base | self._head.patches | self._head.rejects) >= MAX_FOLDERS:
             self.compact()
@@ -235,7 +233,7 @@ class Table:
         return together(self.spark, write_rows, lambda: self._write_folder(rejects, self.spec.reject_schema))
 
     def _write_folder(self, rows: DataFrame, schema: str) -> _Output:
-        declared = empty_frame(self.spark, schema).schema
+        declared = struct_type(schema)
         measures = ["count(1) AS rows"]
         if "id" in declared.names:
             measures += ["min(id) AS first_id", "max(id) AS last_id"]

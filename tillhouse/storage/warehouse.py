@@ -20,6 +20,11 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, for a job that starts from nothing."""
         return cls(spark, scratch_folder(spark))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse at `root`, or a scratch one if there is none."""
+        return cls.scratch(spark) if root is None else cls(spark, root)
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its last commit. One that was never written reads as empty."""
         return Table(self.spark, self.root, spec, self.before_commit)

@@ -11,7 +11,7 @@ from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.bonus_system import STG_EVENTS
 from tillhouse.plans.staging.documents import STG_ORDERS
 from tillhouse.session import together
-from tillhouse.sources.cursors import BY_ID, BY_POLL
+from tillhouse.sources.cursors import BY_ID, BY_POLL, Cursor
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.replay import replay
 from tillhouse.storage.warehouse import Warehouse
@@ -36,7 +36,8 @@ def stream_stage_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_restaurant_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurant dimension, maintained from a stream."""
     warehouse = Warehouse.scratch(spark)
-    replay([(Sources(spark, folder).restaurant_docs, BY_POLL)], partial(loads.start_restaurant_versions, warehouse))
+    names = Sources(spark, folder).restaurant_docs.drop("menu")
+    replay([(names, BY_POLL)], partial(loads.start_restaurant_versions, warehouse))
     return warehouse.read(DM_RESTAURANTS).drop("id", "is_current")
 
 
@@ -54,7 +55,7 @@ def stream_settlement(spark: SparkSession, folder: str) -> DataFrame:
     feeds = StarFeeds.polled(sources)
     together(spark, lambda: load_users(warehouse, feeds.users), lambda: load_restaurants(warehouse, feeds.restaurants))
     load_products(warehouse, feeds.restaurants)
-    replay([(sources.order_docs, BY_POLL), (sources.outbox, BY_ID)], partial(loads.start_settlement, warehouse))
+    replay([_order_headers(sources), (sources.outbox, BY_ID)], partial(loads.start_settlement, warehouse))
     return warehouse.read(SETTLEMENT_REPORT)
 
 
@@ -69,8 +70,7 @@ def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Order closings matched to the payments within two hours of them."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    tables = [(sources.order_docs, BY_POLL), (sources.outbox, BY_ID)]
-    replay(tables, partial(monitors.start_payment_matching, warehouse))
+    replay([_order_headers(sources), (sources.outbox, BY_ID)], partial(monitors.start_payment_matching, warehouse))
     return warehouse.read(monitors.PAYMENT_MATCHES)
 
 
@@ -84,7 +84,7 @@ def stream_event_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that reached no final status within two hours."""
     warehouse = Warehouse.scratch(spark)
-    replay([(Sources(spark, folder).order_docs, BY_POLL)], partial(monitors.start_overdue_alerts, warehouse))
+    replay([_order_headers(Sources(spark, folder))], partial(monitors.start_overdue_alerts, warehouse))
     return warehouse.read(monitors.ORDER_PROGRESS).where("alert IS NOT NULL")
 
 
@@ -93,3 +93,8 @@ def stream_bonus_balances(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay([(Sources(spark, folder).outbox, BY_ID)], partial(monitors.start_bonus_balances, warehouse))
     return warehouse.read(monitors.BONUS_BALANCES)
+
+
+def _order_headers(sources: Sources) -> tuple[DataFrame, Cursor]:
+    """The order feed without the bulky fields that only staging needs."""
+    return sources.order_docs.drop("order_items", "statuses", "note"), BY_POLL
