@@ -26,7 +26,7 @@ RESTAURANT_MONTH = ["restaurant_id", "month"]
 
 def publish_wide_sales(warehouse: Warehouse, star: Star) -> Written:
     """Replace the dashboard table, in which every fact has the names from all its dimensions."""
-    sales = _with_product_names(star.sales, star)
+    sales = _with_product_names(star.versioned_sales, star)
     restaurants = star.restaurants.selectExpr("restaurant_id", "version AS restaurant_version", "restaurant_name")
     sales = lookup(sales, restaurants, ["restaurant_id", "restaurant_version"], "inner")
     sales = lookup(sales, star.users.select("user_id", "user_login"), ["user_id"], "inner")
@@ -36,7 +36,7 @@ def publish_wide_sales(warehouse: Warehouse, star: Star) -> Written:
 def best_sellers(star: Star, places: int = 5) -> DataFrame:
     """Each restaurant's products with the most settled revenue per month, and their share of it."""
     sold = materialize(
-        only_closed(star.sales)
+        only_closed(star.versioned_sales)
         .groupBy("restaurant_id", month_of("order_ts").alias("month"), "product_id")
         .agg(
             F.max("product_version").alias("product_version"),
