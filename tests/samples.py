@@ -60,8 +60,8 @@ def restaurant(key, at, name, polled=None, **prices):
 
 
 def order(key, at, restaurant_id, user_id, date, status="CLOSED", polled=None, **fields):
-    references = {"restaurant": {"id": restaurant_id}, "user": {"id": user_id}}
-    return document(key, at, polled, date=date, final_status=status, **references, **fields)
+    parties = {"restaurant": {"id": restaurant_id}, "user": {"id": user_id}}
+    return document(key, at, polled, date=date, final_status=status, **parties, **fields)
 
 
 def item(product, cost, paid=0, granted=0):

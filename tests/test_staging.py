@@ -8,11 +8,10 @@ import pytest
 
 from tests.odd_rows import odd_tables
 from tests.samples import day, document, frame, worked_example
-from tests.support import plan_of, rows_of
+from tests.support import rows_of
 from tillhouse.operators.constraints import BadData
 from tillhouse.plans.dimensional.recovery import stop_before_commit
 from tillhouse.plans.exports.lines import canonical_lines, conform_orders
-from tillhouse.plans.extraction.live import extract_all
 from tillhouse.plans.staging import queries
 from tillhouse.plans.staging.bonus_system import (
     STG_BONUS_USERS,
@@ -26,10 +25,9 @@ from tillhouse.plans.staging.bonus_system import (
 from tillhouse.plans.staging.documents import STG_USERS, stage_documents, stage_exports
 from tillhouse.plans.staging.event_archive import EVENTS_BY_DAY, all_events, compact_events, day_manifest
 from tillhouse.sources import schemas
-from tillhouse.sources.cursors import BY_UPDATE
 from tillhouse.sources.exports import export_folders
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed, LoadReport
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.folder import Sources
 
 
 def ranks(spark, **percents):
@@ -168,25 +166,11 @@ def test_compaction_keeps_every_event_once_in_its_own_day(spark, warehouse):
     assert all("/event_date=" in path for path in archived.inputFiles())
 
 
-def test_a_database_is_read_in_parallel_and_filtered_at_the_source(spark, warehouse, sources_of, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    # Embedded Derby runs inside Spark's own process, without a server.
-    database = Database(spark, "jdbc:derby:memory:bonus;create=true", connections=3)
-    sources = sources_of(**worked_example(), bonus_users=[(1, "u1")])
-
-    def insert(table, rows):
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, table, "append")
-
-    insert("ranks", ranks(spark, a=1).drop("min_payment_threshold"))
-    insert("users", sources.bonus_users)
-    collections = {"users": CursorFeed("users", sources.user_docs.drop("polled_ts"), BY_UPDATE)}
-    read = []
-    for written in ("id <= 2", "id > 2"):
-        insert("outbox", sources.outbox.where(written))
-        read.append([report.rows_read for report in extract_all(warehouse, database, collections).values()])
-
-    assert read == [[1, 1, 2, 2], [1, 1, 4, 0]]
-    assert rows_of(warehouse.read(STG_EVENTS)) == rows_of(sources.outbox)
-    assert rows_of(warehouse.read(STG_RANKS)) == [(97, "a", 1, 0)]
-    plan = plan_of(database.table("outbox", schemas.OUTBOX, after_id=2))
-    assert "numPartitions=3" in plan and "GreaterThan(ID,2)" in plan
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_sources_can_be_in_other_file_formats(spark, sources_of, tmp_path, file_format):
+    parquet, other = sources_of(**odd_tables(seed=2)), Sources(spark, str(tmp_path), file_format=file_format)
+    for table in ("order_docs", "outbox", "bonus_ranks"):
+        rows = getattr(parquet, table)
+        writer = rows.write.format(file_format).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        writer.save(f"{tmp_path}/{table}.{file_format}")
+        assert getattr(other, table).toArrow().to_pylist() == rows.toArrow().to_pylist()

@@ -15,8 +15,8 @@ from tillhouse.operators.constraints import BadData
 from tillhouse.plans.audits.warehouse import integrity_violations
 from tillhouse.plans.dimensional.loads import retry_rejected_orders, retry_rejected_sales
 from tillhouse.plans.dimensional.star import StoredStar
-from tillhouse.plans.extraction.live import extract_bonus_system
-from tillhouse.plans.refresh import REFRESHED_TABLES, SourceFeeds, refresh
+from tillhouse.plans.extraction.live import extract_all
+from tillhouse.plans.refresh import REFRESHED_TABLES, SourceFeeds, load_from_staging, refresh
 from tillhouse.plans.reports.sales import publish_wide_sales
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT, backfill_mart, recompute_mart, update_mart
 from tillhouse.plans.staging.bonus_system import STG_EVENTS, stage_bonus_system
@@ -28,6 +28,7 @@ from tillhouse.sources.exports import export_folders
 from tillhouse.sources.feeds import CursorFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.jdbc import Database
+from tillhouse.sources.mongodb import DocumentDatabase
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.loads import start_warehouse
 
@@ -38,6 +39,8 @@ OPTIONS = {
     "--exports": {"required": True, "help": "folder with one folder of JSON-lines files per collection"},
     "--landing": {"required": True, "help": "folder with one folder of arriving Parquet files per source table"},
     "--jdbc-url": {"required": True, "help": "the database; keep its password in a password file, not in the URL"},
+    "--mongodb-uri": {"required": True, "help": "the connection string of the document database"},
+    "--mongodb-name": {"required": True, "help": "the database that holds the collections"},
     "--table": {"required": True, "help": "the database table whose rows are replaced"},
     "--output": {"help": "new folder to write the result to as Parquet; without it a few rows are shown"},
     "--page-size": {"type": int, "help": "read about this many rows per source; by default all"},
@@ -54,6 +57,13 @@ def _refresh(warehouse: Warehouse, sources: str, page_size: int | None, strict:
     return refresh(warehouse, SourceFeeds.by_cursor(Sources(warehouse.spark, sources), page_size), strict)
 
 
+def _refresh_live(warehouse: Warehouse, jdbc_url: str, mongodb_uri: str, mongodb_name: str):
+    """Refresh straight from the bonus database and the document database."""
+    documents = DocumentDatabase(warehouse.spark, mongodb_uri, mongodb_name)
+    staged = extract_all(warehouse, Database(warehouse.spark, jdbc_url), documents.changed_after)
+    return staged | load_from_staging(warehouse)
+
+
 def _stream(warehouse: Warehouse, landing: str, interval: str | None):
     """Keep the whole warehouse current from arriving files."""
     tables = {
@@ -73,11 +83,6 @@ def _stage_bonus(warehouse: Warehouse, sources: str):
     return stage_bonus_system(warehouse, tables.bonus_ranks, tables.bonus_users, CursorFeed("outbox", tables.outbox))
 
 
-def _extract_bonus(warehouse: Warehouse, jdbc_url: str):
-    """Stage the bonus system straight from its live database."""
-    return extract_bonus_system(warehouse, Database(warehouse.spark, jdbc_url))
-
-
 def _stage_exports(warehouse: Warehouse, exports: str):
     """Bootstrap document staging from export files."""
     return stage_exports(warehouse, export_folders(warehouse.spark, exports))
@@ -134,7 +139,7 @@ def _status(warehouse: Warehouse):
 
 
 def _verify(warehouse: Warehouse):
-    """Check the star's keys, references and histories, and fail if any is violated."""
+    """Check the star's keys, foreign keys and histories, and fail if any is violated."""
     broken = integrity_violations(warehouse).where("violations > 0").collect()
     if broken:
         raise BadData(warehouse.root, {f"{row.table_name} {row.rule}": row.violations for row in broken})
@@ -151,9 +156,9 @@ def _query(spark: SparkSession, name: str, sources: str, output: str | None):
 
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "refresh": (_refresh, ["--warehouse", "--sources", "--page-size", "--strict"]),
+    "refresh-live": (_refresh_live, ["--warehouse", "--jdbc-url", "--mongodb-uri", "--mongodb-name"]),
     "stream": (_stream, ["--warehouse", "--landing", "--interval"]),
     "stage-bonus": (_stage_bonus, ["--warehouse", "--sources"]),
-    "extract-bonus": (_extract_bonus, ["--warehouse", "--jdbc-url"]),
     "stage-exports": (_stage_exports, ["--warehouse", "--exports"]),
     "catch-up": (_catch_up, ["--warehouse", "--sources"]),
     "retry": (_retry, ["--warehouse"]),

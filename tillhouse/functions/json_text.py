@@ -69,7 +69,7 @@ def document_json(schema: StructType) -> Column:
 
 def parse_document(text: Column | str, schema: str, strict: bool = False) -> Column:
     """Read a staged document. A value that doesn't fit its field reads as missing, or fails the job if `strict`."""
-    return F.from_json(text, schema, {**DOCUMENT_FORMAT, "mode": "FAILFAST" if strict else "PERMISSIVE"})
+    return F.from_json(text, schema, {"mode": "FAILFAST" if strict else "PERMISSIVE"})
 
 
 def _number_text(value: Column) -> Column:

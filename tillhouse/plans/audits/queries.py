@@ -75,7 +75,7 @@ def stale_order_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of keys, references and histories in a warehouse refreshed twice; all should be 0."""
+    """Violations of keys, foreign keys and histories in a warehouse refreshed twice; all should be 0."""
     return integrity_violations(replayed_warehouse(Sources(spark, folder)))
 
 

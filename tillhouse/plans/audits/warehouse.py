@@ -12,9 +12,10 @@ from tillhouse.plans.dimensional.tables import STAR_TABLES
 from tillhouse.plans.settlement.mart import DAY_KEY
 from tillhouse.storage.warehouse import Warehouse
 
-# Each table's references: the dimension, and which of its columns each referring column must equal.
 RESTAURANT_VERSION = {"restaurant_sk": "id", "restaurant_id": "restaurant_id", "restaurant_version": "version"}
-REFERENCES = {
+
+# For each table, the dimensions it refers to, and which column there each of its own columns must equal.
+FOREIGN_KEYS = {
     "dm_products": {"dm_restaurants": RESTAURANT_VERSION},
     "dm_orders": {
         "dm_restaurants": RESTAURANT_VERSION,
@@ -30,7 +31,7 @@ REFERENCES = {
 
 def integrity_violations(warehouse: Warehouse) -> DataFrame:
     """What a database would enforce on the star, as a count of `violations` per table and check."""
-    # Referring tables are opened first, so a load that runs meanwhile can't make a reference look broken.
+    # Referring tables are opened first, so a load that runs meanwhile can't make a foreign key look broken.
     tables = {name: warehouse.read(spec) for name, spec in reversed(STAR_TABLES.items())}
     offenders = {}
     for name, rows in tables.items():
@@ -40,7 +41,7 @@ def integrity_violations(warehouse: Warehouse) -> DataFrame:
         if "is_current" in rows.columns:
             histories = rows.groupBy(STAR_TABLES[name].key[0]).agg(F.count_if("is_current").alias("open"))
             offenders[name, "one open version"] = histories.where("open <> 1")
-        for dimension, columns in REFERENCES.get(name, {}).items():
+        for dimension, columns in FOREIGN_KEYS.get(name, {}).items():
             known = tables[dimension].select(*columns.values()).toDF(*columns)
             offenders[name, f"refers to {dimension}"] = lookup(rows, known, list(columns), "left_anti")
     counts = [

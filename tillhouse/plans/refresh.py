@@ -83,9 +83,15 @@ def refresh(
     `strict` fails on bad rows instead of setting them aside. Without `follow_edits`, a document that
     changes after the dimensions have read it stays in staging. `unique` says which sales are the same.
     """
+    return stage_sources(warehouse, feeds, strict) | load_from_staging(warehouse, strict, follow_edits, unique)
+
+
+def load_from_staging(
+    warehouse: Warehouse, strict: bool = False, follow_edits: bool = True, unique: Sequence[str] = PER_PRODUCT_VERSION
+) -> dict[str, LoadReport]:
+    """The second half of a `refresh`, for whatever was staged by any means."""
     warehouse.create(*REFRESHED_TABLES)
-    reports = stage_sources(warehouse, feeds, strict)
-    reports |= load_star(warehouse, staged_feeds(warehouse, strict, follow_edits), strict, unique)
+    reports = load_star(warehouse, staged_feeds(warehouse, strict, follow_edits), strict, unique)
     return reports | {"settlement_report": update_mart(warehouse)}
 
 

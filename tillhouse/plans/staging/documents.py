@@ -121,4 +121,5 @@ def _rows_to_write(table: Table, documents: DataFrame, newer_by: str | None) ->
     if newer_by:
         keys = keys.where(f"stored.{newer_by} IS NULL OR {newer_by} > stored.{newer_by}")
     ids = assign_ids(keys, ["update_ts", "object_id"], table.last_id).select("object_id", "id")
-    return documents.join(ids, "object_id").withColumn("last_run", F.lit(table.version + 1))
+    unknown = {name: F.lit(None) for name in ("polled_ts", "line_count") if name not in documents.columns}
+    return documents.join(ids, "object_id").withColumns({"last_run": F.lit(table.version + 1), **unknown})

@@ -1,4 +1,4 @@
-"""The source tables as Parquet files in one folder."""
+"""The source tables as files in one folder."""
 
 from dataclasses import dataclass, replace
 
@@ -16,13 +16,14 @@ SECOND_INCREMENT = "2024-03-01 00:00:00"
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder with one `<table>.parquet` per source table, each read with its declared schema.
+    """A folder with one `<table>.<file_format>` per source table, each read with its declared schema.
 
     With `moment`, the document feeds and the outbox are shown as they stood just before that time.
     """
 
     spark: SparkSession
     folder: str
+    file_format: str = "parquet"
     moment: str | None = None
 
     def before(self, moment: str = SECOND_INCREMENT) -> "Sources":
@@ -67,7 +68,8 @@ class Sources:
 
     @property
     def bonus_ranks(self) -> DataFrame:
-        ranks = self.spark.read.parquet(f"{self.folder}/bonus_ranks.parquet")
+        """Read as they are and then conformed, because an omitted column must be told from a null one."""
+        ranks = self.spark.read.load(self._path("bonus_ranks"), self.file_format, primitivesAsString=True)
         return conform(ranks, schemas.BONUS_RANKS, schemas.RANK_DEFAULTS)
 
     @property
@@ -89,4 +91,7 @@ class Sources:
         return docs if self.moment is None else docs.where(F.col("polled_ts") < wall_time(self.moment))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.load(self._path(table), self.file_format, schema)
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.{self.file_format}"

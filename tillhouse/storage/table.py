@@ -159,6 +159,7 @@ class Table:
         self._compact_if_fragmented()
         data, refused = self._write(rows, rejects)
         head = self._head
+        # A key keeps its id for life, so rows that all have higher ids than any stored are all new.
         overwrites_nothing = not (head.base or head.patches) or data.first_id > head.last_id
         if overwrites_nothing:
             return self._commit(replace(head, base=head.base | data.folders), data, refused, cursors)
@@ -239,7 +240,7 @@ class Table:
             measures += ["min(id) AS first_id", "max(id) AS last_id"]
         seen = Observation()
         folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.to(declared).observe(seen, *map(F.expr, measures)).write
+        writer = rows.select(declared.names).to(declared).observe(seen, *map(F.expr, measures)).write
         writer.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/data/{folder}")
         found = seen.get
         if not found["rows"]:
