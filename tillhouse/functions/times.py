@@ -15,7 +15,7 @@ ISO_TIME = (
 )
 
 
-def wall_time(text: str) -> Column:
+def wall_time(text: str | None) -> Column:
     """A time literal that no time zone touches."""
     return F.lit(text).cast("timestamp_ntz")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import PAYOUT, processing_fee, reward, total
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.merge import key_filter
 from tillhouse.plans.dimensional.rules import only_closed, with_orders
 from tillhouse.plans.dimensional.star import Star
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_RESTAURANTS, FCT_PRODUCT_SALES
@@ -103,11 +104,12 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
     if not batch.count:
         return LoadReport()
     if batch.count == facts.count():
-        sales = with_orders(facts.read(), warehouse.read(DM_ORDERS))
+        sales, restaurants = with_orders(facts.read(), warehouse.read(DM_ORDERS)), warehouse.read(DM_RESTAURANTS)
     else:
         orders = materialize(_orders_of_touched_days(warehouse, batch.rows))
         sales = with_orders(facts.read_for(orders, ["order_key"]), orders)
-    settled = materialize(daily_settlement(sales, warehouse.read(DM_RESTAURANTS), FeeSchedule.saved_in(mart.cursors)))
+        restaurants = warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"])
+    settled = materialize(daily_settlement(sales, restaurants, FeeSchedule.saved_in(mart.cursors)))
     restated = restatements(mart.read_for(settled, DAY_KEY), settled)
     restated = restated.withColumn("published_facts_version", F.lit(feed.position(mart.cursors)))
     warehouse.table(RESTATEMENTS).upsert(restated)
@@ -132,11 +134,9 @@ def _orders_of_touched_days(warehouse: Warehouse, new_facts: DataFrame) -> DataF
     table = warehouse.table(DM_ORDERS)
     day = F.to_date("order_ts")
     paid = only_closed(with_orders(new_facts.select("order_key"), table.read_for(new_facts, ["order_key"])))
-    touched = materialize(paid.select("restaurant_id", day.alias("settlement_date")).distinct())
-    # Orders are stored in order of arrival, so this bound lets the scan skip the files of earlier days.
-    first_day = touched.agg(F.min("settlement_date").cast("string")).first()[0]
-    orders = only_closed(table.read()).where(F.col("order_ts") >= wall_time(first_day))
-    return lookup(orders.withColumn("settlement_date", day), touched, DAY_KEY, "left_semi")
+    touched = materialize(paid.select(day.alias("settlement_date"), "restaurant_id").distinct())
+    orders = only_closed(table.read()).withColumn("settlement_date", day)
+    return lookup(orders.transform(key_filter(touched, touched.columns)), touched, DAY_KEY, "left_semi")
 
 
 def _settle_again(mart: Table, sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule) -> Written:

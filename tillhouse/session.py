@@ -116,7 +116,7 @@ def struct_type(schema: str) -> StructType:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

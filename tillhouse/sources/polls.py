@@ -18,15 +18,14 @@ def current_states(docs: DataFrame) -> DataFrame:
 
 
 def current_states_after(docs: DataFrame, cursor: Column) -> DataFrame:
-    """The `current_states` with `update_ts` above `cursor`. Of the older rows, only keys are shuffled."""
-    changed = F.col("update_ts") > cursor
-    others = docs.where(~changed | F.isnull("update_ts")).groupBy("_id").agg(F.max("polled_ts").alias("_other_poll"))
-    return (
-        current_states(docs.where(changed))
-        .join(others, "_id", "left")
-        .where("_other_poll IS NULL OR _other_poll < polled_ts")
-        .drop("_other_poll")
-    )
+    """The `current_states` with `update_ts` above `cursor`, without shuffling the feed's whole history.
+
+    An old state can return and displace a changed one, so the cursor can't be applied first. But no
+    row polled before the first changed one matters, and the scan can skip those.
+    """
+    is_changed = F.col("update_ts") > cursor
+    first_poll = docs.where(is_changed).agg(F.min("polled_ts").cast("string")).first()[0]
+    return current_states(docs.where(F.col("polled_ts") >= wall_time(first_poll))).where(is_changed)
 
 
 def loadable_changes(docs: DataFrame) -> DataFrame:
