@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import TABLES, WORKED_MART, arrow_table, day, item, order, payment, restaurant, worked_example
 from tests.support import rows_of
 from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions
-from tillhouse.plans.dimensional.tables import DM_RESTAURANTS
+from tillhouse.plans.dimensional.tables import DM_PRODUCTS, DM_RESTAURANTS
+from tillhouse.plans.refresh import load_from_staging
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.bonus_system import STG_EVENTS
 from tillhouse.plans.staging.documents import STG_ORDERS
-from tillhouse.streaming import loads, monitors, queries
+from tillhouse.streaming import loads, monitors
+from tillhouse.streaming.warehouse import start_warehouse
 
 
 @pytest.fixture
@@ -83,12 +85,17 @@ def test_payments_wait_for_their_orders(warehouse, deliver, sources_of):
 def test_the_warehouse_copes_with_every_source_arriving_before_what_it_refers_to(warehouse, deliver):
     tables = worked_example()
     for arriving in (["outbox", "order_docs"], ["restaurant_docs"], ["user_docs"]):
-        deliver(loads.start_warehouse, **{name: rows if name in arriving else [] for name, rows in tables.items()})
+        deliver(start_warehouse, **{name: rows if name in arriving else [] for name, rows in tables.items()})
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
 
 
-def test_a_replay_of_all_sources_reaches_the_same_mart(spark, sources_of):
-    assert rows_of(queries.stream_warehouse(spark, sources_of(**worked_example()).folder)) == WORKED_MART
+def test_a_briefly_listed_product_is_sold_and_a_batch_refresh_can_take_over(warehouse, deliver):
+    tables = worked_example()
+    tables["restaurant_docs"].append(restaurant("r1", day(2), "Борщ", p1="110"))
+    deliver(start_warehouse, DM_PRODUCTS, **tables)
+    assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
+    assert rows_of(warehouse.read(DM_PRODUCTS), "product_id", "version") == [("p1", 1), ("p1", 2), ("p2", 1), ("p3", 1)]
+    assert not any(report.rows_read for report in load_from_staging(warehouse).values())
 
 
 def test_a_late_event_updates_its_own_window(warehouse, deliver):

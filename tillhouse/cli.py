@@ -30,7 +30,7 @@ from tillhouse.sources.folder import Sources
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.mongodb import DocumentDatabase
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.loads import start_warehouse
+from tillhouse.streaming.warehouse import start_warehouse
 
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},

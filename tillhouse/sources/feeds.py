@@ -116,19 +116,20 @@ class TableFeed:
     view: Callable[[DataFrame], DataFrame] | None = None
 
     @property
-    def workflow_key(self) -> str:
-        return self.table.spec.name
+    def caught_up(self) -> Cursors:
+        """What a table commits once it has taken in everything up to the present version."""
+        return {self.table.spec.name: {"last_version": self.table.version}}
 
     def position(self, cursors: Cursors) -> int:
         """The version of the table that was last read."""
-        return cursors.get(self.workflow_key, {}).get("last_version", 0)
+        return cursors.get(self.table.spec.name, {}).get("last_version", 0)
 
     def after(self, cursors: Cursors) -> Increment:
         since = self.position(cursors)
         rows = self.table.changes(since)
         rows = self.view(rows) if self.view else rows
         count = rows.count() if since < self.table.version else 0
-        return Increment(rows, count, {self.workflow_key: {"last_version": self.table.version}})
+        return Increment(rows, count, self.caught_up)
 
 
 @dataclass(frozen=True)

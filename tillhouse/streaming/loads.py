@@ -5,40 +5,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.dimensional.loads import (
-    PER_PRODUCT,
-    load_base_dimensions,
-    load_orders,
-    load_products,
-    load_restaurants,
-    load_sales,
-    load_timestamps,
-)
+from tillhouse.plans.dimensional.loads import PER_PRODUCT, load_orders, load_restaurants, load_sales, load_timestamps
 from tillhouse.plans.dimensional.payments import transactions
 from tillhouse.plans.dimensional.rules import only_finished
-from tillhouse.plans.refresh import staged_feeds
 from tillhouse.plans.settlement.mart import update_mart
 from tillhouse.plans.staging.bonus_system import stage_events
-from tillhouse.plans.staging.documents import STG_ORDERS, STG_RESTAURANTS, STG_USERS, stage_documents
-from tillhouse.session import together
+from tillhouse.plans.staging.documents import stage_documents
 from tillhouse.sources.feeds import Feed, MicroBatch
 from tillhouse.sources.polls import current_states, loadable_changes
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
-from tillhouse.streaming.waiting import with_released_orders, with_released_payments
+from tillhouse.streaming.waiting import with_released_payments
 
 
 def start_event_staging(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Stage each event once, in whatever order and however often it is delivered."""
-    return start_stream(warehouse, "event_staging", events, partial(_stage_events, warehouse), interval)
+    return start_stream(warehouse, "event_staging", events, partial(stage_event_batch, warehouse), interval)
 
 
 def start_document_staging(
     warehouse: Warehouse, spec: TableSpec, docs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the last polled state of each document staged, in whatever order its states are delivered."""
-    return start_stream(warehouse, spec.name, docs, partial(_stage_documents, warehouse, spec), interval)
+    return start_stream(warehouse, spec.name, docs, partial(stage_document_batch, warehouse, spec), interval)
 
 
 def start_restaurant_versions(warehouse: Warehouse, docs: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +52,7 @@ def start_settlement(
         new_orders, new_transactions = parts_of(batch)
         load_timestamps(warehouse, new_orders)
         load_orders(warehouse, new_orders)
-        _settle(warehouse, new_transactions)
+        settle(warehouse, new_transactions)
 
     finished = only_finished(loadable_changes(order_docs))
     orders = finished.select("_id", "polled_ts", "final_status", "restaurant", "user", "date")
@@ -70,49 +60,15 @@ def start_settlement(
     return start_stream(warehouse, "settlement", merged, load, interval)
 
 
-def start_warehouse(
-    warehouse: Warehouse,
-    restaurant_docs: DataFrame,
-    user_docs: DataFrame,
-    order_docs: DataFrame,
-    events: DataFrame,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Carry every micro-batch through staging, all dimensions and the facts to the mart.
-
-    Lookups see the dimensions as they then stand, and orders and payments wait for what they lack.
-    """
-
-    def load(batch: MicroBatch) -> None:
-        new_restaurants, new_users, new_orders, new_events = parts_of(batch)
-        together(
-            warehouse.spark,
-            lambda: _stage_documents(warehouse, STG_RESTAURANTS, new_restaurants),
-            lambda: _stage_documents(warehouse, STG_USERS, new_users),
-            lambda: _stage_documents(warehouse, STG_ORDERS, new_orders),
-            lambda: _stage_events(warehouse, new_events),
-        )
-        staged = staged_feeds(warehouse)
-        load_base_dimensions(warehouse, staged)
-        together(
-            warehouse.spark,
-            lambda: load_products(warehouse, staged.restaurants),
-            lambda: load_orders(warehouse, with_released_orders(warehouse, staged.orders)),
-        )
-        _settle(warehouse, staged.transactions)
-
-    merged = merge_streams(restaurants=restaurant_docs, users=user_docs, orders=order_docs, events=events)
-    return start_stream(warehouse, "warehouse", merged, load, interval)
-
-
-def _stage_events(warehouse: Warehouse, batch: MicroBatch) -> None:
+def stage_event_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
     stage_events(warehouse, batch.view(lambda events: events.dropDuplicates(["id"])))
 
 
-def _stage_documents(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
+def stage_document_batch(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
     stage_documents(warehouse, spec, batch.view(loadable_changes).view(current_states), newer_by="polled_ts")
 
 
-def _settle(warehouse: Warehouse, feed: Feed) -> None:
+def settle(warehouse: Warehouse, feed: Feed) -> None:
+    """Load new transactions and those that need wait no longer, and update the days they touch."""
     load_sales(warehouse, with_released_payments(warehouse, feed), unique=PER_PRODUCT)
     update_mart(warehouse)

@@ -16,6 +16,7 @@ from tillhouse.sources.folder import Sources
 from tillhouse.sources.replay import replay
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads, monitors
+from tillhouse.streaming.warehouse import start_warehouse
 
 
 def stream_stage_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,7 @@ def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The mart of a warehouse that is fed by all four sources as streams."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
     documents = [(docs, BY_POLL) for docs in (sources.restaurant_docs, sources.user_docs, sources.order_docs)]
-    replay([*documents, (sources.outbox, BY_ID)], partial(loads.start_warehouse, warehouse))
+    replay([*documents, (sources.outbox, BY_ID)], partial(start_warehouse, warehouse))
     return warehouse.read(SETTLEMENT_REPORT)
 
 
