@@ -39,7 +39,8 @@ def test_a_day_of_operating_the_warehouse(warehouse, sources_of, run):
     url = "jdbc:derby:memory:dashboards;create=true"
     for _ in range(2):
         run("export-mart", "--jdbc-url", url, "--table", "mart")
-    assert rows_of(warehouse.spark.read.jdbc(url, "mart")) == WORKED_MART
+    backfilled = (*WORKED_MART[0][:-2], Decimal("64.1"), Decimal("246.4"))
+    assert rows_of(warehouse.spark.read.jdbc(url, "mart")) == [backfilled, WORKED_MART[1]]
 
     run("verify")
     products = warehouse.table(DM_PRODUCTS)

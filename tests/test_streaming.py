@@ -12,7 +12,7 @@ from tests.samples import TABLES, WORKED_MART, arrow_table, day, item, order, pa
 from tests.support import rows_of
 from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions
 from tillhouse.plans.dimensional.tables import DM_PRODUCTS, DM_RESTAURANTS
-from tillhouse.plans.refresh import load_from_staging
+from tillhouse.plans.refresh import SourceFeeds, load_from_staging, refresh
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.bonus_system import STG_EVENTS
 from tillhouse.plans.staging.documents import STG_ORDERS
@@ -89,7 +89,7 @@ def test_the_warehouse_copes_with_every_source_arriving_before_what_it_refers_to
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
 
 
-def test_a_briefly_listed_product_is_sold_and_a_batch_refresh_can_take_over(warehouse, deliver):
+def test_a_briefly_listed_product_is_sold_and_a_batch_refresh_can_take_over(warehouse, deliver, sources_of):
     tables = worked_example()
     tables["restaurant_docs"].append(restaurant("r1", day(2), "Борщ", p1="110"))
     deliver(start_warehouse, DM_PRODUCTS, **tables)
@@ -97,6 +97,10 @@ def test_a_briefly_listed_product_is_sold_and_a_batch_refresh_can_take_over(ware
     assert rows_of(warehouse.read(DM_PRODUCTS), "product_id", "version") == [("p1", 1), ("p1", 2), ("p2", 1), ("p3", 1)]
     assert not any(report.rows_read for report in load_from_staging(warehouse).values())
 
+    tables["restaurant_docs"].append(restaurant("r1", day(5), "Борщ", p1="120"))
+    refresh(warehouse, SourceFeeds.by_cursor(sources_of(**tables)))
+    assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
+
 
 def test_a_late_event_updates_its_own_window(warehouse, deliver):
     deliver(monitors.start_event_windows, outbox=[(1, day(1), None, "{}"), (2, day(30, 0.25), "a", "{}")])

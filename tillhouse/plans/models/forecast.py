@@ -23,29 +23,13 @@ def forecast_revenue(daily: DataFrame, first_day: date, days: int = 14) -> DataF
     the last week learned from.
     """
     start = F.lit(first_day)
-    # Week 0 is the last one learned from, and weekday 0 is that of the first day to forecast.
-    dated = daily.withColumn("ahead", F.datediff("order_date", start)).withColumn("week", F.expr("(-1 - ahead) DIV 7"))
-    # Decimal weights keep the sums independent of the order in which tasks finish.
-    weighted = f"revenue * CAST(power({WEEKLY_DECAY}, week) AS decimal(7,6))"
-    weekday_sums = [f"sum(if(ahead < 0 AND pmod(ahead, 7) = {weekday}, {weighted}, 0))" for weekday in range(7)]
-    by_weekday = F.array(*map(F.expr, weekday_sums))
-    days_to_show = f"collect_list((ahead, revenue)) FILTER (WHERE ahead BETWEEN -7 AND {days})"
-    profiles = (
-        dated.groupBy("restaurant_id")
-        .agg(
-            by_weekday.alias("own"),
-            F.expr("max(week + 1) FILTER (WHERE ahead < 0) AS weeks"),
-            F.expr("sum(orders_count) FILTER (WHERE ahead < 0) AS orders"),
-            F.expr(f"map_from_entries({days_to_show}) AS seen"),
-        )
-        .where("orders > 0")
-        .withColumn("pooled", dated.agg(by_weekday).scalar())
-    )
+    profiles = _weekday_profiles(daily.withColumn("ahead", F.datediff("order_date", start)), days)
+    own_day, pooled_day = (F.expr(f"double({name}[ahead % 7])") for name in ("own", "pooled"))
     own_week, pooled_week = (F.expr(f"aggregate({name}, 0d, (sum, day) -> sum + day)") for name in ("own", "pooled"))
-    pooled_share = F.coalesce(F.try_divide(F.expr("double(pooled[ahead % 7])"), pooled_week), F.lit(1 / 7))
+    by_pooled_pattern = own_week * F.coalesce(F.try_divide(pooled_day, pooled_week), F.lit(1 / 7))
     trust = F.expr(f"orders / (orders + {HALF_TRUST_ORDERS})")
-    weights = (1 - F.pow(WEEKLY_DECAY, "weeks")) / (1 - WEEKLY_DECAY)
-    forecast = (trust * F.expr("double(own[ahead % 7])") + (1 - trust) * own_week * pooled_share) / weights
+    sum_of_weights = (1 - F.pow(WEEKLY_DECAY, "weeks")) / (1 - WEEKLY_DECAY)
+    forecast = (trust * own_day + (1 - trust) * by_pooled_pattern) / sum_of_weights
     return profiles.withColumn("ahead", F.explode(F.expr(f"sequence(0, {days - 1})"))).select(
         "restaurant_id",
         F.date_add(start, "ahead").alias("forecast_date"),
@@ -55,6 +39,26 @@ def forecast_revenue(daily: DataFrame, first_day: date, days: int = 14) -> DataF
     )
 
 
+def _weekday_profiles(daily: DataFrame, days: int) -> DataFrame:
+    """Per restaurant, the weighted past revenue of each weekday: its `own`, and `pooled` over all restaurants.
+
+    Days are counted `ahead` of the first one to forecast, whose weekday is number 0. `seen` maps the
+    days from a week before it to the end of the forecast to their revenue.
+    """
+    week = F.expr("if(ahead < 0, (-1 - ahead) DIV 7, NULL)")
+    # Decimal weights keep the sums independent of the order in which tasks finish.
+    weighted = daily.withColumn("weighted", F.col("revenue") * F.pow(WEEKLY_DECAY, week).cast("decimal(7,6)"))
+    by_weekday = F.array(*[F.expr(f"sum(if(ahead < 0 AND pmod(ahead, 7) = {day}, weighted, 0))") for day in range(7)])
+    days_to_show = f"collect_list((ahead, revenue)) FILTER (WHERE ahead BETWEEN -7 AND {days})"
+    profiles = weighted.groupBy("restaurant_id").agg(
+        by_weekday.alias("own"),
+        F.max(week + 1).alias("weeks"),
+        F.expr("sum(orders_count) FILTER (WHERE ahead < 0) AS orders"),
+        F.expr(f"map_from_entries({days_to_show}) AS seen"),
+    )
+    return profiles.where("orders > 0").withColumn("pooled", weighted.agg(by_weekday).scalar())
+
+
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of the forecast, of the baseline and of always forecasting 0."""
     guesses = {"forecast_rmse": "forecast", "baseline_rmse": "baseline", "zero_rmse": "0"}

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import BadData, enforce, non_negative, not_null, quarantine, refuse_any, unique
 from tillhouse.operators.merge import new_keys
@@ -79,7 +80,17 @@ def stage_events(warehouse: Warehouse, feed: Feed, strict: bool = False) -> Load
     complete, incomplete = quarantine(batch.rows, EVENT_RULES)
     if strict:
         refuse_any(incomplete, STG_EVENTS.name)
-    return batch.report(table.upsert(complete, batch.cursors, new_keys(incomplete, table.rejects(), ["id"])))
+    not_quarantined_yet = new_keys(incomplete, table.rejects(), ["id"])
+    return batch.report(table.upsert(_without_staged_copies(table, complete), batch.cursors, not_quarantined_yet))
+
+
+def _without_staged_copies(table: Table, events: DataFrame) -> DataFrame:
+    """Writing an event again unchanged would offer it to the fact load again, perhaps after a price change."""
+    maybe_staged = events.where(F.col("id") <= table.last_id)
+    if not table.version or maybe_staged.isEmpty():
+        return events
+    differing = maybe_staged.join(table.read_for(maybe_staged, ["id"]), events.columns, "left_anti")
+    return events.where(F.col("id") > table.last_id).unionByName(differing)
 
 
 def stage_bonus_system(
