@@ -22,6 +22,7 @@ from tillhouse.plans.dimensional.tables import (
     STAR_TABLES,
 )
 from tillhouse.plans.refresh import REFRESHED_TABLES, SourceFeeds, refresh
+from tillhouse.plans.reports.sales import best_sellers, cancellations
 from tillhouse.plans.settlement.mart import RESTATEMENTS, SETTLEMENT_REPORT, backfill_mart, recompute_mart, update_mart
 
 
@@ -56,6 +57,8 @@ def test_the_worked_example(warehouse, refresh_with, sources_of):
     assert not any(report.rows_read for report in refresh_with().values())
     for star in (StoredStar(warehouse), DerivedStar(sources_of(**worked_example()))):
         assert recompute_mart(warehouse, star).rows == 0
+        assert rows_of(best_sellers(star, places=1), "product_name", "revenue") == [("Dish p1", 300), ("Dish p3", 300)]
+        assert rows_of(cancellations(star), "orders_count", "cancelled_total_sum") == [(2, 0), (3, 300)]
 
 
 def test_edits_reach_the_dimensions_and_restate_only_touched_days(warehouse, refresh_with):
