@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -88,6 +89,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for bulky rows: as compressed Parquet, which later reads can prune."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with shuffles_released(spark):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the enclosed writes as they end, not at some later garbage collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small file scan out to all cores before costly parsing; a large one is left alone."""
     spark = rows.sparkSession

@@ -39,15 +39,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, data: bytes, path: str) -> None:
+    """Write a new file; an existing one is never overwritten."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
     """Write `text` to `draft` and rename it to `path`, so that no reader sees half a file."""
     system, draft_location = _locate(spark, draft)
     _, location = _locate(spark, path)
-    stream = system.create(draft_location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, text.encode(), draft)
     system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(draft_location, location):
         raise FileExistsError(path)
