@@ -1,9 +1,10 @@
 """Score toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
 Abuse is a few words in an otherwise ordinary text, so over all words a text's neighbours would merely
-share its language and topic. The vectors therefore range over the words and word stems that the
-examples show to be far more frequent in toxic texts. In that space the neighbours are exact (see
-`block_max`). Their labels are weighted by closeness, and Platt scaling makes the vote a probability.
+share its language and topic. Texts therefore match only on the words and word stems that the examples
+show to be far more frequent in toxic texts; the other words just lengthen a text's vector. In that
+space the neighbours are exact (see `block_max`). Their labels are weighted by closeness, and Platt
+scaling makes the vote a probability.
 """
 
 from collections.abc import Iterator
@@ -15,28 +16,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bytes_of, mix, offsets_of, strings
+from tillhouse.llm.arrays import bytes_of, offsets_of, strings
 from tillhouse.llm.batches import map_slices, whole_text, with_computed
 from tillhouse.llm.block_max import BlockMaxIndex, SparseRows
 from tillhouse.llm.examples import labelled_sample
-from tillhouse.llm.set_sketch import shingle_sets
+from tillhouse.llm.set_sketch import shingle_sets, sketch
 from tillhouse.llm.words import Words, split_words
 from tillhouse.session import materialize
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 # A term counts if this many toxic examples have it, at this many times its rate in the others, and the
-# likelihood-ratio statistic is this high, which chance reaches for about one term in a million.
-MIN_TOXIC_TEXTS, MIN_LIFT, MIN_SIGNIFICANCE = 2, 20, 24
+# likelihood-ratio statistic is this high, which chance reaches for about one term in 100,000.
+MIN_TOXIC_TEXTS, MIN_LIFT, MIN_SIGNIFICANCE = 3, 20, 18
 
 # Longer words are only seen through their stems, which bounds the size of the vocabulary in bytes.
 LONGEST_WORD = 64
 
 # The weight of an imagined harmless neighbour, so that a faint resemblance is a faint vote.
-DOUBT = 0.1
+DOUBT = 1.0
 
-# Two examples are taken for copies if any of this many least shingle hashes agree.
-COPY_SIGNATURES = 4
+# Each word also has this weight in a dimension that no other text shares, so that a stray term in a long text is faint.
+OWN_WEIGHT = 2.0
+
+# Two examples are taken for copies if their sketches agree in one of the first bands of this many registers.
+COPY_BANDS, COPY_BAND_WIDTH = 6, 4
 
 _WITHOUT_MARKS = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 
@@ -49,15 +53,15 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of (1 + log count) times idf."""
+        """The shared dimensions of each text's unit vector of count times idf."""
         words, cells, width = _words(texts), [], len(self.terms) + 1
         for forms in _forms(words.distinct):
             terms = pc.index_in(forms, self.terms).fill_null(-1).to_numpy()[words.codes]
             cells.append(words.owners[terms >= 0] * width + terms[terms >= 0])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         owners, terms = np.divmod(cells, width)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        weights = counts * self.idf[terms]
+        weights /= np.sqrt(np.bincount(owners, weights**2, len(texts)) + OWN_WEIGHT**2 * words.lengths)[owners]
         return SparseRows(offsets_of(np.bincount(owners, minlength=len(texts))), terms, weights)
 
 
@@ -74,9 +78,8 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def votes(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of the neighbours, each weighted by (1 - cosine distance) squared."""
-        weights = cosines**2
-        return (weights * np.append(self.labels, 0)[nearest]).sum(axis=1) / (weights.sum(axis=1) + DOUBT)
+        """The toxic share of the neighbours, each weighted by one minus its cosine distance."""
+        return (cosines * np.append(self.labels, 0)[nearest]).sum(axis=1) / (cosines.sum(axis=1) + DOUBT)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's score, and its neighbours as evidence."""
@@ -94,7 +97,7 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_terms: int = 4096,
-    neighbours: int = 9,
+    neighbours: int = 15,
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
@@ -162,19 +165,15 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Keep one of near copies with the same label. All words of a much-copied text would seem significant."""
 
-    def signatures(texts: pa.Array) -> list:
-        shingles, offsets = shingle_sets(texts, 3)
-        salted = mix(np.append(shingles, np.uint64(0))[:, None] + np.arange(COPY_SIGNATURES, dtype=np.uint64))
-        salted[-1] = np.iinfo(np.uint64).max
-        least = np.minimum.reduceat(salted, offsets[:-1]) * (np.diff(offsets) > 0)[:, None]
-        return [least.view(np.int64).tolist()]
-
-    signed = with_computed(sample, signatures, "signatures array<bigint>", F.col("text"))
-    first = F.min("key").over(Window.partitionBy("label", "signature"))
-    copies = signed.select("key", "label", F.explode("signatures").alias("signature")).withColumn("first", first)
-    return materialize(sample.join(F.broadcast(copies.where("key > first").select("key")), "key", "left_anti")).select(
-        *sample.columns
-    )
+    def bands(texts: pa.Array) -> list:
+        registers = sketch(*shingle_sets(texts, 5)).reshape(len(texts), -1, COPY_BAND_WIDTH)
+        return [[[band.tobytes() for band in text[:COPY_BANDS]] for text in registers]]
+
+    banded = with_computed(sample, bands, "bands array<binary>", F.col("text"))
+    first = F.min("key").over(Window.partitionBy("label", "band"))
+    copies = banded.select("key", "label", F.explode("bands").alias("band")).withColumn("first", first)
+    distinct = sample.join(F.broadcast(copies.where("key > first").select("key")), "key", "left_anti")
+    return materialize(distinct.select(*sample.columns))
 
 
 def _term_counts(texts: pa.Array, marks: pa.Array) -> list:
