@@ -56,6 +56,23 @@ def test_only_a_single_well_formed_object_is_parsed(spark):
     assert outcomes(parsed, F.isnotnull("doc")) == cases
 
 
+def test_neither_depth_nor_long_numbers_make_a_document_malformed(spark):
+    deep, long = "[" * 1100 + '{"]": "\\"["}' + "]" * 1100, "1" * 1100
+    values = {deep: 7, long: 7, f"0.{long}e-5": 7, f'"{long}"': 7, '{"a":' * 30_000 + "1" + "}" * 30_000: 7}
+    values |= dict.fromkeys([deep[:-1], deep + "]", deep.replace(":", ""), deep.replace("}", "]"), f"0{long}", f'"{long}'])
+    cases = {f'{{"unrelated": {value}, "n": 7}}': number for value, number in values.items()}
+    rows = json_text.with_json_object(texts(spark, cases), "doc", "text", "n int")
+    assert outcomes(rows, "doc.n") == cases
+    canonical = outcomes(rows, open_json.canonical_document("text")["canonical_json"])
+    assert [text is not None for text in map(canonical.get, cases)] == [number is not None for number in cases.values()]
+
+
+def test_reading_json_changes_no_setting(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    json_text.with_json_object(texts(spark, ["{}"]), "doc", "text", "a int").collect()
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_amounts_are_exact(spark):
     readable = {"1.000005": "1.00001", "-1.000005": "-1.00001", '"12.50"': "12.5", "1e2": "100", "null": "0"}
     readable |= {"99999999999999.99999": "99999999999999.99999", "1.0000049999999999999999": "1"}

@@ -103,7 +103,7 @@ def test_reports_read_only_their_columns_and_deduplicate_before_the_shuffle(spar
 
 def test_a_payload_is_parsed_once_and_in_the_jvm(spark, sample_folder):
     plan = plan_of(first_lines(payment_lines(Sources(spark, sample_folder).outbox)))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert sum("parseJson" in step for step in plan.splitlines()) == 1 and "Python" not in plan
 
 
 def test_the_settlement_needs_no_broadcast_cross_join_or_single_task(spark, sample_folder):

@@ -14,6 +14,11 @@ DOCUMENT_FORMAT = {
     "ignoreNullFields": "false",
 }
 
+# Spark's parser refuses this many levels of nesting, or digits in a number.
+PARSER_LIMIT = 1000
+
+_STRING = r'"(?s:[^"\\]++|\\.)*+"?'
+
 
 def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the struct `name`, read from the JSON in column `text` with the declared `schema`.
@@ -21,12 +26,17 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     The struct is null unless the text is exactly one well-formed object. A field that doesn't have
     its declared shape is null and leaves its neighbours alone. Declare a field as `string` to get
     any value as text, or as `variant` to read it with one of the `json_` functions.
+
+    An object that repeats a key counts as well-formed only under `session.REQUIRED_SETTINGS`.
     """
-    # JSON allows a repeated key, and Spark has no option per call for accepting it.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
     # Spark's parsers ignore whatever follows the first value. Reading the text as the first element
     # of a list, and finding its own hash as the second, proves that nothing followed.
-    listed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', xxhash64(`{text}`), ']'))")
+    def in_list(json: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), json, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+    may_exceed_limits = F.length(text) >= PARSER_LIMIT
+    listed = F.coalesce(in_list(F.col(text)), F.when(may_exceed_limits, in_list(_within_parser_limits(F.col(text)))))
     alone = F.expr(f"try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(`{text}`)")
     parsed = F.when(alone, F.try_variant_get("_listed", "$[0]", f"struct<{schema}>"))
     return rows.withColumn("_listed", listed).select(*rows.columns, computed_once(**{name: parsed}))
@@ -72,6 +82,33 @@ def parse_document(text: Column | str, schema: str, strict: bool = False) -> Col
     return F.from_json(text, schema, {"mode": "FAILFAST" if strict else "PERMISSIVE"})
 
 
+def _within_parser_limits(json: Column) -> Column:
+    """A text that is well-formed just if `json` is, and differs only where no declared field can tell.
+
+    Runs of digits are cut at 300. Every 500th level is checked on its own and replaced by null.
+    """
+    shortened = F.regexp_replace(json, rf"({_STRING})|(\d{{300}})\d++", "$1$2")
+    tokens = F.regexp_extract_all(shortened, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0)
+
+    def state(depth: Column, part: Column, outer: Column) -> Column:
+        return F.struct(depth.alias("depth"), part.alias("part"), outer.cast("array<string>").alias("outer"))
+
+    def read(before: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth, outer = before["depth"] + opens.cast("int") - closes.cast("int"), before["outer"]
+        level, part = F.greatest(depth, before["depth"], F.lit(1)), F.concat(before["part"], token)
+        at_cut = level % (PARSER_LIMIT // 2) == 0
+        checked = F.when(F.try_parse_json(part).isNull(), "?").otherwise(" null ")
+        return (
+            F.when(at_cut & opens, state(depth, token, F.array_prepend(outer, before["part"])))
+            .when(at_cut & closes, state(depth, F.concat(F.get(outer, 0), checked), F.slice(outer, 2, F.size(outer))))
+            .otherwise(state(depth, part, outer))
+        )
+
+    start = state(F.lit(0), F.lit(""), F.array())
+    return F.aggregate(tokens, start, read, lambda end: F.when(end["depth"] == 0, end["part"]))
+
+
 def _number_text(value: Column) -> Column:
     return F.when(value.isNull() | F.is_variant_null(value), "0").otherwise(F.btrim(F.to_json(value), F.lit('"')))
 

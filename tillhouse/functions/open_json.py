@@ -8,10 +8,13 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from copy import copy
+from datetime import datetime, timedelta
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 from json.encoder import encode_basestring
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,17 +25,23 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ISO_TIME = re.compile(r"(\d{4}-\d\d-\d\d)(?:[T ]((?!24)\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII)
+_NUMBER_WRAPPERS = {"$numberInt", "$numberLong", "$numberDouble", "$numberDecimal"}
 _EXACT = Context(prec=MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean", type(None): "null"}
 
 
-def canonical_document(text: Column | str) -> Column:
+def canonical_document(text: Column | str, wrapped_numbers: bool = False) -> Column:
     """A struct of `object_id` and `canonical_json`, both null unless the text is a JSON object.
 
     Wrapped ids (`$oid`) and times (`$date`) become plain strings, keys are sorted and each number
-    has one spelling, so equal documents get equal text.
+    has one spelling, so equal documents get equal text. With `wrapped_numbers`, the text is the strict
+    form of extended JSON, in which numbers and the milliseconds of times are wrapped too.
     """
-    return F.arrow_udf(_canonical_batch, "object_id string, canonical_json string")(text)
+
+    def canonical(texts: pa.Array) -> pa.Array:
+        return _canonical_batch(texts, _unwrap_strict if wrapped_numbers else _unwrap)
+
+    return F.arrow_udf(canonical, "object_id string, canonical_json string")(text)
 
 
 def count_paths(rows: DataFrame, group: str, text: str) -> DataFrame:
@@ -54,11 +63,22 @@ def _parse_objects(texts: pa.Array, object_hook=None) -> Iterator[dict | None]:
     decoder = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse, object_hook=object_hook)
     for text in texts.to_pylist():
         try:
-            yield decoder.decode(text) if text and text.lstrip().startswith("{") else None
-        except (ValueError, ArithmeticError, RecursionError):
+            yield _decode(decoder, text) if text and text.lstrip().startswith("{") else None
+        except (ValueError, ArithmeticError):
             yield None
 
 
+def _decode(decoder: json.JSONDecoder, text: str) -> dict:
+    """The fast scanner is bounded by the C stack. The one in Python, like `_render`, is bounded only by memory."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 2 * len(text)))
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        patient = copy(decoder)
+        patient.scan_once = py_make_scanner(patient)
+        return patient.decode(text)
+
+
 class _Unwrapped(str):
     """Text that took the place of a wrapper, and so doesn't make the object around it a wrapper too."""
 
@@ -80,6 +100,17 @@ def _unwrap(members: dict) -> dict | str:
     return members
 
 
+def _unwrap_strict(members: dict) -> dict | str | Decimal:
+    if len(members) == 1:
+        ((key, value),) = members.items()
+        with suppress(ArithmeticError):
+            if key in _NUMBER_WRAPPERS and type(value) is str and Decimal(value).is_finite():
+                return Decimal(value)
+            if key == "$date" and isinstance(value, Decimal):
+                return _Unwrapped((datetime(1970, 1, 1) + timedelta(milliseconds=int(value))).isoformat(" ", "seconds"))
+    return _unwrap(members)
+
+
 def _render(value) -> str:
     if isinstance(value, str):
         return encode_basestring(value)
@@ -98,11 +129,9 @@ def _encodable(text: str) -> str:
     return text.encode(errors="backslashreplace").decode()
 
 
-def _canonical_batch(texts: pa.Array) -> pa.Array:
-    # Rendering must reach as deep as the parser, which is bounded by the C stack instead.
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
+def _canonical_batch(texts: pa.Array, unwrap: Callable) -> pa.Array:
     ids, rendered = [], []
-    for document in _parse_objects(texts, _unwrap):
+    for document in _parse_objects(texts, unwrap):
         object_id = document.get("_id") if isinstance(document, dict) else None
         ids.append(_encodable(object_id) if isinstance(object_id, str) else None)
         rendered.append(None if document is None else _encodable(_render(document)))

@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage import files
 
+# JSON allows a repeated key, and Spark has no option per call for accepting it.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SESSION_DEFAULTS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -50,6 +54,12 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the `REQUIRED_SETTINGS`. Opening sources or a warehouse does this."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of `LIMITS`."""
     return int(spark.conf.get(f"spark.tillhouse.{name}", str(LIMITS[name])))

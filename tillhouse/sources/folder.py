@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.constraints import conform
+from tillhouse.session import prepare
 from tillhouse.sources import schemas
 from tillhouse.sources.cursors import Cursor, Position, saved_position
 
@@ -26,6 +27,9 @@ class Sources:
     file_format: str = "parquet"
     moment: str | None = None
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def before(self, moment: str = SECOND_INCREMENT) -> "Sources":
         return replace(self, moment=moment)
 

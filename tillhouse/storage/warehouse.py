@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import prepare, scratch_folder
 from tillhouse.storage.table import Table, TableSpec
 
 
@@ -15,6 +15,9 @@ class Warehouse:
     root: str
     before_commit: Callable[[str], None] | None = None
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a job that starts from nothing."""
