@@ -9,16 +9,19 @@ from functools import partial
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import odd_tables
 from tests.samples import day, frame, order, restaurant, write_sources
 from tests.support import rows_of, side_by_side, stated
 from tillhouse.named_queries import named_queries
-from tillhouse.plans.models import cancellation
+from tillhouse.plans.models import cancellation, recommendations
 from tillhouse.plans.models.forecast import forecast_revenue
+from tillhouse.plans.models.queries import MODEL_REPORTS
 from tillhouse.plans.orders.current import daily_revenue
 from tillhouse.plans.orders.sketches import cost_quantiles
 from tillhouse.sources.folder import Sources
+from tillhouse.storage.warehouse import Warehouse
 
 ESTIMATES = [
     "recommend_restaurants",
@@ -30,6 +33,7 @@ ESTIMATES = [
     "approx_order_cost_quantiles",
     "approx_restaurant_users",
 ]
+REPORTING = ["recommend_restaurants", "predict_order_cancellation", "fill_menu_categories", "forecast_restaurant_revenue"]
 CUT = datetime(2024, 3, 1)
 
 
@@ -38,12 +42,17 @@ class Case:
 
     def __init__(self, spark, folder, has_patterns):
         self.folder, self.has_patterns = folder, has_patterns
+        self._reports = {name: Warehouse.scratch(spark) for name in REPORTING}
         self.orders = stated("current_orders", folder).to_pandas()
         self.closed = self.orders[self.orders.final_status == "CLOSED"]
         self._results = side_by_side({name: partial(self._run, spark, name) for name in ESTIMATES})
 
     def _run(self, spark, name):
-        return named_queries()[name](spark, self.folder).toArrow().to_pandas()
+        options = {"warehouse_root": self._reports[name].root} if name in REPORTING else {}
+        return named_queries()[name](spark, self.folder, **options).toArrow().to_pandas()
+
+    def report(self, name):
+        return dict(rows_of(self._reports[name].read(MODEL_REPORTS), "figure", "value"))
 
     def __getitem__(self, name):
         return self._results[name].result()
@@ -114,6 +123,8 @@ def test_the_forecast_beats_last_week_and_zero(case):
         actual = rows.actual.astype(float)
         errors = [((actual - guess) ** 2).mean() for guess in (rows.forecast, rows.baseline.astype(float), 0)]
         assert errors[0] < min(errors[1:])
+        reported = case.report("forecast_restaurant_revenue").values()
+        assert all(pytest.approx(error**0.5) in list(reported) for error in errors[:2])
         assert rows.forecast.sum() == pytest.approx(actual.sum(), rel=0.2)
 
 
@@ -134,6 +145,8 @@ def test_cancellations_are_ranked_above_other_orders(case):
         cancelled, closed = (scored.probability[mask].to_numpy() for mask in (scored.cancelled, ~scored.cancelled))
         assert (cancelled[:, None] > closed).mean() >= 0.62
         assert scored.probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.03)
+        area = ((cancelled[:, None] > closed).mean() + (cancelled[:, None] >= closed).mean()) / 2
+        assert case.report("predict_order_cancellation")["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
 def test_the_reported_area_under_the_curve_counts_ties_half(spark):
@@ -176,6 +189,23 @@ def test_recommendations_are_untried_and_beat_popularity(case):
         hits += not later[user].isdisjoint(own.restaurant_id)
         baseline_hits += not later[user].isdisjoint(untried[:5])
     assert hits > baseline_hits or not case.has_patterns
+    assert case.report("recommend_restaurants") == {"hits": hits, "baseline_hits": baseline_hits}
+
+
+def test_many_small_visits_outvote_a_few_favourites(spark):
+    regulars = [(f"u{user}", f"small{place}", 1 + (place == 0)) for user in range(3) for place in range(30)]
+    fans = [(f"fan{place}{user}", f"big{place}", 1) for user in range(3) for place in range(5)]
+    own = [("me", f"big{place}", 3) for place in range(5)] + [("me", f"small{place}", 1) for place in range(20)]
+    visits = frame(spark, regulars + fans + own, "user_id string, restaurant_id string, orders bigint")
+    groups = dict(rows_of(recommendations.taste_groups(visits)))
+    assert groups["me"] == groups["u0"] != groups["fan00"]
+
+
+def test_the_ranks_of_a_busy_user_are_spread_over_tasks(spark):
+    visits = spark.range(100_000).selectExpr("'busy' AS user_id", "string(id) AS restaurant_id")
+    wanted = recommendations.wanted_ranks(visits, spark.sql("SELECT 'busy' AS user_id, 0 AS taste"), 5)
+    sizes = [size for (size,) in rows_of(wanted.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 100_005 > 4 * max(sizes)
 
 
 def test_categories_follow_from_names_alone(case):
@@ -187,4 +217,6 @@ def test_categories_follow_from_names_alone(case):
     assert set(items.predicted_category) <= (set(items.category[items.role == "train"]) or {None})
     assert items.groupby(items.product_name.str.strip(" ").str.lower()).predicted_category.nunique().max() <= 1
     if case.has_patterns:
-        assert (items.category == items.predicted_category)[items.role == "test"].mean() >= 0.85
+        accuracy = (items.category == items.predicted_category)[items.role == "test"].mean()
+        assert accuracy >= 0.85
+        assert case.report("fill_menu_categories") == {"accuracy": pytest.approx(accuracy)}

@@ -1,4 +1,7 @@
-"""The models, trained on the earlier part of a source folder and judged on the rest."""
+"""The models, trained on the earlier part of a source folder and judged on the rest.
+
+Each stores how well it did in `MODEL_REPORTS`, in the warehouse at `warehouse_root` or else in a scratch one.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -12,29 +15,37 @@ from tillhouse.plans.catalogue.products import current_items
 from tillhouse.plans.models import cancellation, categories, recommendations, segments
 from tillhouse.plans.models.forecast import forecast_errors, forecast_revenue
 from tillhouse.plans.orders.current import closed_orders, daily_revenue
-from tillhouse.session import materialize, together
+from tillhouse.session import materialize, summary_frame, together
 from tillhouse.sources.folder import SECOND_INCREMENT, Sources
+from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_REPORTS = TableSpec("models/reports", "model string, figure string, value double", key=("model", "figure"))
+
 
-def forecast_restaurant_revenue(spark: SparkSession, folder: str, first_day: date = date(2024, 3, 18)) -> DataFrame:
+def forecast_restaurant_revenue(
+    spark: SparkSession, folder: str, first_day: date = date(2024, 3, 18), warehouse_root: str | None = None
+) -> DataFrame:
     """Each restaurant's expected daily revenue for two weeks, to plan the cash for payouts."""
     daily = materialize(daily_revenue(Sources(spark, folder).order_docs))
     forecasts = materialize(forecast_revenue(daily, first_day))
-    _report("Revenue forecast", forecast_errors(forecasts))
+    _report(Warehouse.at(spark, warehouse_root), "revenue_forecast", forecast_errors(forecasts))
     return forecasts
 
 
-def predict_order_cancellation(spark: SparkSession, folder: str, train_before: str = SECOND_INCREMENT) -> DataFrame:
+def predict_order_cancellation(
+    spark: SparkSession, folder: str, train_before: str = SECOND_INCREMENT, warehouse_root: str | None = None
+) -> DataFrame:
     """The cancellation probability of later orders, from a saved model of the earlier ones."""
     orders = materialize(cancellation.labelled_orders(Sources(spark, folder).order_docs))
     earlier, later = _split(orders, train_before)
-    model = Warehouse.scratch(spark).table(cancellation.CANCELLATION_MODEL)
+    warehouse = Warehouse.at(spark, warehouse_root)
+    model = warehouse.table(cancellation.CANCELLATION_MODEL)
     model.overwrite(cancellation.train(earlier))
     scored = materialize(cancellation.score(model.read(), later).select("order_key", "cancelled", "probability"))
-    _report("Cancellation model", cancellation.quality(scored))
+    _report(warehouse, "cancellation", cancellation.quality(scored))
     return scored
 
 
@@ -46,7 +57,9 @@ def segment_users(spark: SparkSession, folder: str) -> DataFrame:
     return segments.assign(model.read(), activity)
 
 
-def recommend_restaurants(spark: SparkSession, folder: str, train_before: str = SECOND_INCREMENT) -> DataFrame:
+def recommend_restaurants(
+    spark: SparkSession, folder: str, train_before: str = SECOND_INCREMENT, warehouse_root: str | None = None
+) -> DataFrame:
     """Five restaurants for each customer that they haven't tried."""
     orders = closed_orders(Sources(spark, folder).order_docs, "restaurant_id", "user_id", "order_ts")
     earlier, later = _split(materialize(orders.select("restaurant_id", "user_id", "order_ts")), train_before)
@@ -56,16 +69,17 @@ def recommend_restaurants(spark: SparkSession, folder: str, train_before: str =
         lambda: materialize(recommendations.recommend(visits)),
         lambda: recommendations.hits(recommendations.recommend_popular(visits), later),
     )
-    _report("Recommendations", {"hits": recommendations.hits(recommended, later), "baseline_hits": baseline_hits})
+    figures = {"hits": recommendations.hits(recommended, later), "baseline_hits": baseline_hits}
+    _report(Warehouse.at(spark, warehouse_root), "recommendations", figures)
     return recommended
 
 
-def fill_menu_categories(spark: SparkSession, folder: str) -> DataFrame:
+def fill_menu_categories(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """A proposed category for every named item on a current menu."""
     items = current_items(Sources(spark, folder).restaurant_docs).where("product_name IS NOT NULL")
     items = items.select("restaurant_id", "position", "product_name", "category")
     proposals = materialize(categories.propose_categories(items))
-    _report("Menu categories", {"accuracy": categories.accuracy(proposals)})
+    _report(Warehouse.at(spark, warehouse_root), "menu_categories", {"accuracy": categories.accuracy(proposals)})
     return proposals
 
 
@@ -74,5 +88,7 @@ def _split(orders: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
     return orders.where(earlier), orders.where(~earlier)
 
 
-def _report(model: str, figures: Mapping[str, float | None]) -> None:
+def _report(warehouse: Warehouse, model: str, figures: Mapping[str, float | None]) -> None:
+    rows = [(model, name, None if value is None else float(value)) for name, value in figures.items()]
+    warehouse.table(MODEL_REPORTS).upsert(summary_frame(warehouse.spark, rows, MODEL_REPORTS.schema))
     log.info("%s: %s", model, ", ".join(f"{name} {value}" for name, value in figures.items()))

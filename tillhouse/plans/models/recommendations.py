@@ -1,29 +1,33 @@
-"""Restaurants that a customer hasn't tried, from where customers with the same favourites order.
+"""Restaurants that a customer hasn't tried, from where customers of the same taste order.
 
-A customer's taste is described by their few favourite restaurants. The affinity of a favourite for
-a restaurant is the share of its fans who order there, and a customer's score for a restaurant is
-the highest affinity that any of their favourites has for it. General popularity acts as one more,
-very weak, favourite that everybody has, so every restaurant has a score for every customer.
+Taste groups are found by label propagation over all visits. At first each restaurant is a group. Then,
+in turn, a customer joins the group in which they order most, an order counting the more the fewer people
+know the restaurant, and a restaurant joins the group that most of its customers are in. A restaurant's
+score is the share of the customer's group who order there. General popularity acts as one more, very
+weak, group that everybody is in, so every restaurant has a score for every customer.
 
 The best scores are found exactly without computing them all: for a customer who has tried n
-restaurants, the best k untried ones lie among the first n + k of their favourites' rankings.
+restaurants, the best k untried ones lie among the first n + k of their groups' rankings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import top_per_key
+from tillhouse.operators.dedupe import keep_first, top_per_key
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.sequences import Sequences, sum_before
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
-FAVOURITES = 5
+ROUNDS = 4
 
-# Added to a favourite's number of fans, so that one with very few doesn't look certain.
-PRIOR_FANS = 5
+# Added to a group's number of members, so that the choice of very few doesn't look certain.
+PRIOR_MEMBERS = 5
+
+# Ranks are listed this many at a time, so that no task or array grows with a customer's number of visits.
+RANKS_AT_ONCE = 1000
 
 VISIT = ["user_id", "restaurant_id"]
-EVERYBODY = "struct(string(NULL) AS restaurant_id) AS favourite"
+EVERYBODY = "struct(string(NULL) AS label) AS taste"
 
 
 def visits(orders: DataFrame) -> DataFrame:
@@ -33,16 +37,33 @@ def visits(orders: DataFrame) -> DataFrame:
 
 def recommend(visits: DataFrame, places: int = 5) -> DataFrame:
     """Each user's best untried restaurants, with their `place` and `score`."""
-    popularity = _popularity(visits)
-    ranked = lookup(visits, popularity, ["restaurant_id"], "inner")
-    fans = top_per_key(ranked, ["user_id"], [F.desc("orders"), F.desc("score"), "restaurant_id"], FAVOURITES)
-    fans = materialize(fans.selectExpr("user_id", "struct(restaurant_id) AS favourite"))
-    fan_counts = fans.groupBy("favourite").agg(F.expr("count(1) AS fans"))
-    shared = lookup(visits, fans, ["user_id"], "inner").groupBy("favourite", "restaurant_id").count()
-    affinities = lookup(shared, fan_counts, ["favourite"], "inner").selectExpr(
-        "favourite", "restaurant_id", f"count / (fans + {PRIOR_FANS}) AS score"
+    members = materialize(taste_groups(visits).selectExpr("user_id", "struct(label) AS taste"))
+    sizes = members.groupBy("taste").agg(F.expr("count(1) AS members"))
+    shared = lookup(visits, members, ["user_id"], "inner").groupBy("taste", "restaurant_id").count()
+    affinities = lookup(shared, sizes, ["taste"], "inner").selectExpr(
+        "taste", "restaurant_id", f"count / (members + {PRIOR_MEMBERS}) AS score"
     )
-    return _best_untried(visits, fans.unionByName(_everybody(visits)), affinities.unionByName(popularity), places)
+    everybody, popularity = _everybody(visits), _popularity(visits)
+    return _best_untried(visits, members.unionByName(everybody), affinities.unionByName(popularity), places)
+
+
+def taste_groups(visits: DataFrame) -> DataFrame:
+    """The `label` of each user's group. Every visit votes; whole-numbered weights make ties independent of sum order."""
+    users = visits.agg(F.count_distinct("user_id")).scalar()
+    customers = visits.groupBy("restaurant_id").agg(F.expr("count(1) AS customers"))
+    weight = F.col("orders") * F.ceil(1000 * F.log((users + 1) / F.col("customers")))
+    votes = materialize(lookup(visits, customers, ["restaurant_id"], "inner").select(*VISIT, weight.alias("weight")))
+
+    def winners(labelled: DataFrame, voter: str, strength: Column) -> DataFrame:
+        tally = labelled.groupBy(voter, "label").agg(strength.alias("strength"))
+        return keep_first(tally, [voter], [F.desc("strength"), "label"]).drop("strength")
+
+    of_users = winners(votes.withColumn("label", F.col("restaurant_id")), "user_id", F.sum("weight"))
+    for _ in range(ROUNDS - 1):
+        of_restaurants = winners(lookup(votes, of_users, ["user_id"], "inner"), "restaurant_id", F.count("*"))
+        labelled = lookup(votes, materialize(of_restaurants), ["restaurant_id"], "inner")
+        of_users = winners(labelled, "user_id", F.sum("weight"))
+    return of_users
 
 
 def recommend_popular(visits: DataFrame, places: int = 5) -> DataFrame:
@@ -55,6 +76,17 @@ def hits(recommended: DataFrame, later_orders: DataFrame) -> int:
     return recommended.join(later_orders.select(*VISIT).distinct(), VISIT).select("user_id").distinct().count()
 
 
+def wanted_ranks(visits: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """Each `rank` of their groups' rankings that a user must look at. A busy user's are spread over the tasks."""
+    depths = visits.groupBy("user_id").agg(F.expr(f"count(1) + {places} AS depth"))
+    return (
+        members.join(depths, "user_id")
+        .withColumn("first", F.explode(F.expr(f"sequence(0L, depth - 1, {RANKS_AT_ONCE}L)")))
+        .repartition(shuffle_partitions(visits.sparkSession), "user_id", "first")
+        .selectExpr("user_id", "taste", f"explode(sequence(first, least(first + {RANKS_AT_ONCE}, depth) - 1)) AS rank")
+    )
+
+
 def _everybody(visits: DataFrame) -> DataFrame:
     return visits.select("user_id").distinct().selectExpr("user_id", EVERYBODY)
 
@@ -64,16 +96,10 @@ def _popularity(visits: DataFrame) -> DataFrame:
     return visits.groupBy("restaurant_id").count().selectExpr(EVERYBODY, "restaurant_id", "-1 / count AS score")
 
 
-def _best_untried(visits: DataFrame, fans: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
-    rankings = Sequences.of(affinities.withColumn("loss", -F.col("score")), ["favourite"], ["loss", "restaurant_id"])
+def _best_untried(visits: DataFrame, members: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
+    rankings = Sequences.of(affinities.withColumn("loss", -F.col("score")), ["taste"], ["loss", "restaurant_id"])
     rankings = rankings.scan(rank=sum_before(F.lit(1))).rows.fillna({"rank": 0})
-    depths = visits.groupBy("user_id").agg(F.expr(f"count(1) + {places} AS depth"))
-    # Ranks are listed a thousand at a time, so that no array grows with a user's number of visits.
-    wanted = (
-        fans.join(depths, "user_id")
-        .withColumn("first", F.explode(F.expr("sequence(0L, depth - 1, 1000L)")))
-        .selectExpr("user_id", "favourite", "explode(sequence(first, least(first + 1000, depth) - 1)) AS rank")
-    )
-    scored = lookup(wanted, rankings, ["favourite", "rank"], "inner").groupBy(*VISIT).agg(F.max("score").alias("score"))
+    wanted = wanted_ranks(visits, members, places)
+    scored = lookup(wanted, rankings, ["taste", "rank"], "inner").groupBy(*VISIT).agg(F.max("score").alias("score"))
     best = top_per_key(scored.join(visits, VISIT, "left_anti"), ["user_id"], [F.desc("score"), "restaurant_id"], places)
     return best.select("user_id", "place", "restaurant_id", "score")
