@@ -7,37 +7,28 @@ from tillhouse.functions.json_text import json_integer, with_json_object
 from tillhouse.functions.money import TOTAL, percent_of, total
 from tillhouse.functions.times import month_of
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.sequences import Sequences, following
 from tillhouse.operators.time_joins import as_of_join
 from tillhouse.plans.dimensional.rules import only_closed
 
-# The ladder of ranks is sent to every task, so its size is checked.
-MAX_RANKS = 10_000
-
 PAID_IN_MONEY = "total_sum - bonus_payment"
 
 
 def ranks_by_spending(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -> DataFrame:
     """The highest rank whose threshold each account's settled spending reaches, and the way to the next."""
-    rungs = ranks.selectExpr("min_payment_threshold AS threshold", "id", "name").where("threshold IS NOT NULL")
-    if rungs.count() > MAX_RANKS:
-        raise ValueError(f"A bonus programme can have at most {MAX_RANKS} ranks.")
-    ladder = rungs.agg(F.expr("sort_array(collect_list(struct(threshold, id, name)))")).scalar()
+    rungs = ranks.selectExpr("min_payment_threshold AS threshold", "id", "name", "0 AS _all").dropna(subset="threshold")
+    ladder = Sequences.of(rungs, ["_all"], ["threshold", "id"]).scan(next=following("threshold")).rows
     spending = only_closed(sales).groupBy(F.col("user_id").alias("order_user_id"))
-    paid = F.col("paid_sum")
-    earned = F.try_element_at(F.filter("ladder", lambda rung: rung["threshold"] <= paid), F.lit(-1))
-    ahead = F.get(F.filter("ladder", lambda rung: rung["threshold"] > paid), 0)
-    return (
-        lookup(accounts, spending.agg(total(F.expr(PAID_IN_MONEY)).alias("paid_sum")), ["order_user_id"])
-        .fillna({"paid_sum": 0})
-        .withColumn("ladder", ladder)
-        .select(
-            F.col("id").alias("bonus_user_id"),
-            "order_user_id",
-            "paid_sum",
-            earned["id"].alias("rank_id"),
-            earned["name"].alias("rank_name"),
-            (ahead["threshold"] - paid).cast(TOTAL).alias("to_next_rank"),
-        )
+    spenders = lookup(accounts, spending.agg(total(F.expr(PAID_IN_MONEY)).alias("paid_sum")), ["order_user_id"])
+    spenders = spenders.fillna({"paid_sum": 0}).withColumn("_all", F.lit(0))
+    ahead = F.when(F.isnull("rung"), rungs.agg(F.min("threshold")).scalar()).otherwise(F.col("rung.next"))
+    return as_of_join(spenders, ladder, ["_all"], "paid_sum", "threshold", ["threshold", "id"], "rung").select(
+        F.col("id").alias("bonus_user_id"),
+        "order_user_id",
+        "paid_sum",
+        F.col("rung.id").alias("rank_id"),
+        F.col("rung.name").alias("rank_name"),
+        (ahead - F.col("paid_sum")).cast(TOTAL).alias("to_next_rank"),
     )
 
 
