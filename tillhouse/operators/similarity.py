@@ -32,24 +32,29 @@ def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.001) -
 
 
 def _candidates(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Different sets that agree in a whole band of MinHash values and are close enough in size."""
+    """Different sets that agree in a whole band of MinHash values and are close enough in size.
+
+    Each pair comes once, from the first band in which it agrees.
+    """
     agreement = min(threshold**HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     min_hashes = [f"array_min(transform(codes, code -> xxhash64(code, band, {n})))" for n in range(HASHES_PER_BAND)]
-    buckets = materialize(
+    signature = F.expr(f"transform(sequence(1, {bands}), band -> xxhash64({', '.join(min_hashes)}))")
+    signed = materialize(
         sets.selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS codes")
         .repartition(shuffle_partitions(sets.sparkSession), "set_id")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(f"xxhash64({', '.join(min_hashes)}) AS bucket", "set_id", "size(codes) AS size")
+        .select("set_id", F.size("codes").alias("size"), signature.alias("signature"))
     )
+    buckets = signed.selectExpr("*", "posexplode(signature) AS (band, bucket)")
+    buckets = buckets.selectExpr("bucket", "set_id", "size", "slice(signature, 1, band) AS earlier")
     shared = materialize(lookup(buckets, keys_above(buckets, ["bucket"], 1), ["bucket"], "left_semi"))
-    left, right = (shared.toDF("bucket", f"set_{side}", f"size_{side}") for side in "ab")
+    left, right = (shared.toDF("bucket", f"set_{side}", f"size_{side}", f"earlier_{side}") for side in "ab")
     return (
         join_in_tiles(left, right, ["bucket"])
         .where("set_a < set_b")
         .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+        .where("NOT arrays_overlap(earlier_a, earlier_b)")
         .select("set_a", "set_b")
-        .distinct()
     )
 
 
