@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import TABLES, WORKED_MART, arrow_table, day, item, order, payment, restaurant, worked_example
 from tests.support import rows_of
 from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions
-from tillhouse.plans.dimensional.tables import DM_PRODUCTS, DM_RESTAURANTS
+from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, FCT_PRODUCT_SALES
 from tillhouse.plans.refresh import SourceFeeds, load_from_staging, refresh
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.bonus_system import STG_EVENTS
@@ -19,6 +19,8 @@ from tillhouse.plans.staging.documents import STG_ORDERS
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.warehouse import start_warehouse
 
+NEVER_RESOLVED = [("o6", "user"), (2, "product"), (6, "order")]
+
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
@@ -46,6 +48,11 @@ def state(key, hours, status):
     return order(key, day(1, hours), "r1", "u1", "2022-10-01", status)
 
 
+def still_waiting(warehouse):
+    orders, sales = warehouse.table(DM_ORDERS).rejects(), warehouse.table(FCT_PRODUCT_SALES).rejects()
+    return rows_of(orders, "order_key", "reason") + rows_of(sales, "event_id", "reason")
+
+
 def test_events_are_staged_once_whatever_their_order(warehouse, deliver):
     early, late, broken = (-1, day(1), "a", "{}"), (9, day(9), "a", "{}"), (5, None, "a", "{}")
     deliver(loads.start_event_staging, outbox=[late, late, broken])
@@ -72,7 +79,7 @@ def test_restaurant_versions_continue_across_restarts(warehouse, deliver):
     assert rows_of(warehouse.read(DM_RESTAURANTS), "version", "restaurant_name") == [(1, "A"), (2, "B"), (3, "A")]
 
 
-def test_payments_wait_for_their_orders(warehouse, deliver, sources_of):
+def test_payments_wait_for_their_orders(warehouse, deliver, sources_of, any_size):
     tables = worked_example()
     orders, events = tables.pop("order_docs"), tables.pop("outbox")
     load_dimensions(warehouse, StarFeeds.polled(sources_of(**tables)))
@@ -80,6 +87,7 @@ def test_payments_wait_for_their_orders(warehouse, deliver, sources_of):
     resent = payment(7, "o2", item("p1", 999))
     deliver(loads.start_settlement, SETTLEMENT_REPORT, order_docs=orders[1:], outbox=[resent])
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
+    assert still_waiting(warehouse) == NEVER_RESOLVED
 
 
 def test_the_warehouse_copes_with_every_source_arriving_before_what_it_refers_to(warehouse, deliver):
@@ -87,6 +95,7 @@ def test_the_warehouse_copes_with_every_source_arriving_before_what_it_refers_to
     for arriving in (["outbox", "order_docs"], ["restaurant_docs"], ["user_docs"]):
         deliver(start_warehouse, **{name: rows if name in arriving else [] for name, rows in tables.items()})
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
+    assert still_waiting(warehouse) == NEVER_RESOLVED
 
 
 def test_a_briefly_listed_product_is_sold_and_a_batch_refresh_can_take_over(warehouse, deliver, sources_of):
@@ -117,6 +126,7 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(warehouse, de
     assert alerts_after(state("a", 0, "OPEN"), state("b", 0, "OPEN"), state("c", 2, "OPEN")) == []
     assert alerts_after(state("c", 3, "CLOSED")) == [("a", "unfinished"), ("b", "unfinished")]
     assert alerts_after(state("a", 2, "CANCELLED"), state("b", 2.5, "CLOSED")) == [("b", "finished_late")]
+    assert warehouse.read(monitors.PENDING_ORDERS).isEmpty()
 
 
 def test_a_match_is_made_once_whichever_side_comes_first(warehouse, deliver):

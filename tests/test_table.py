@@ -1,8 +1,10 @@
 """Stored tables: atomic commits, merges and constraints."""
 
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from tillhouse.operators.constraints import BadData, conform, count_violations,
 from tillhouse.operators.history import Tracking
 from tillhouse.plans.dimensional.recovery import stop_before_commit
 from tillhouse.plans.dimensional.tables import VALIDITY
-from tillhouse.storage import merges
+from tillhouse.storage import files, merges
 from tillhouse.storage.table import ConcurrentWrite, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
@@ -81,6 +83,41 @@ def test_folders_are_merged_without_changing_rows_or_changes(spark, warehouse, m
     assert table.count() == base_rows + 7
 
 
+def test_loads_rewrite_a_row_only_a_logarithmic_number_of_times_and_never_the_bulk(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.MAX_FOLDERS", 4)
+    table = warehouse.table(PAIRS)
+    table.append(pairs(spark, *[(f"bulk{n}", 0) for n in range(10)]))
+    for load in range(1, 34):
+        table.append(pairs(spark, (f"k{load}", load)))
+    copies = Counter(pq.read_table(f"{table.path}/data")["key"].to_pylist())
+    assert copies["bulk0"] == 1 and 2 < max(copies.values()) <= 1 + 5
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 1 + 6
+    assert table.read().distinct().count() == table.count() == 43
+
+
+def test_opening_a_table_probes_few_of_its_commits(warehouse, monkeypatch):
+    table, exists, probes = warehouse.table(PAIRS), files.exists, []
+    monkeypatch.setattr(files, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
+    for version in range(1, 70):
+        table.save_cursors({"load": {"at": version}})
+        probes.clear()
+        assert warehouse.table(PAIRS).cursors == {"load": {"at": version}} and len(probes) <= 14
+
+
+def test_a_retired_reject_stays_retired_through_merges_unless_it_is_rejected_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.MAX_FOLDERS", 3)
+    table = warehouse.table(replace(PAIRS, reject_schema="key string, reason string", reject_key=("key",)))
+    expected = {}
+    for rejected, retired in [("abcdefghijklmnop", ""), ("", "ab"), ("c", "c"), ("a", "d"), ("", "ce"), ("q", "")]:
+        rejects = {key: f"at {table.version}" for key in rejected}
+        expected = {key: reason for key, reason in expected.items() if key not in retired} | rejects
+        keys = pairs(spark, *[(key, 0) for key in retired])
+        written = table.append(keys.limit(0), rejects=frame(spark, rejects.items(), table.spec.reject_schema), retired=keys)
+        assert (written.rejects, rows_of(table.rejects())) == (len(rejects), sorted(expected.items()))
+    table.compact()
+    assert rows_of(table.rejects()) == sorted(expected.items())
+
+
 @given(batches)
 @example(RETURNING_VALUES)
 def test_the_last_write_wins_however_writes_are_batched(spark, batches):
@@ -145,6 +182,23 @@ def test_rules_are_counted_and_block_a_write(spark, warehouse):
     assert warehouse.table(PAIRS).version == 0
 
 
+def test_a_unique_value_is_refused_when_an_earlier_write_holds_it(spark, warehouse, any_size):
+    table = warehouse.table(replace(PAIRS, rules=unique("key", "value")))
+    table.append(pairs(spark, ("a", 1), ("b", None)))
+    with pytest.raises(BadData, match="key unique"):
+        table.append(pairs(spark, ("a", 2)))
+    with pytest.raises(BadData, match="value unique"):
+        table.upsert(pairs(spark, ("b", 1)))
+    table.upsert(pairs(spark, ("a", 1), ("c", None)))
+    assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", None)]
+
+
+def test_reading_for_a_batch_finds_null_keys_at_any_size(spark, warehouse, any_size):
+    table = warehouse.table(PAIRS)
+    table.append(pairs(spark, (None, 1), ("", 2), ("щ", 3)))
+    assert rows_of(table.read_for(pairs(spark, (None, 0), ("", 0), ("щ", 0)), ["key"])) == [(None, 1), ("", 2), ("щ", 3)]
+
+
 def test_conforming_casts_fills_defaults_and_fails_on_unfit_values(spark):
     schema = "id bigint, amount decimal(19,5)"
     loose = frame(spark, [("7", "x")], "id string, extra string")

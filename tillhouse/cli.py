@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from decimal import Decimal
 
@@ -16,6 +16,7 @@ from tillhouse.plans.audits.warehouse import integrity_violations
 from tillhouse.plans.dimensional.loads import retry_rejected_orders, retry_rejected_sales
 from tillhouse.plans.dimensional.star import StoredStar
 from tillhouse.plans.extraction.live import extract_all
+from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.refresh import REFRESHED_TABLES, SourceFeeds, load_from_staging, refresh
 from tillhouse.plans.reports.sales import publish_wide_sales
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT, backfill_mart, recompute_mart, update_mart
@@ -29,6 +30,7 @@ from tillhouse.sources.feeds import CursorFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.mongodb import DocumentDatabase
+from tillhouse.storage.database_table import DatabaseTable
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.warehouse import start_warehouse
 
@@ -41,9 +43,10 @@ OPTIONS = {
     "--jdbc-url": {"required": True, "help": "the database; keep its password in a password file, not in the URL"},
     "--mongodb-uri": {"required": True, "help": "the connection string of the document database"},
     "--mongodb-name": {"required": True, "help": "the database that holds the collections"},
-    "--table": {"required": True, "help": "the database table whose rows are replaced"},
+    "--table": {"required": True, "help": "the database table to upsert into"},
+    "--requests": {"required": True, "help": "text file with one user id per line"},
     "--output": {"help": "new folder to write the result to as Parquet; without it a few rows are shown"},
-    "--page-size": {"type": int, "help": "read about this many rows per source; by default all"},
+    "--page-size": {"type": int, "help": "stage documents this many at a time and stop after this many events"},
     "--strict": {"action": "store_true", "help": "fail on bad rows instead of setting them aside"},
     "--interval": {"help": "such as '15 minutes'; without it the stream stops once it has caught up"},
     "--first-day": {"required": True, "type": date.fromisoformat},
@@ -57,11 +60,11 @@ def _refresh(warehouse: Warehouse, sources: str, page_size: int | None, strict:
     return refresh(warehouse, SourceFeeds.by_cursor(Sources(warehouse.spark, sources), page_size), strict)
 
 
-def _refresh_live(warehouse: Warehouse, jdbc_url: str, mongodb_uri: str, mongodb_name: str):
+def _refresh_live(warehouse: Warehouse, jdbc_url: str, mongodb_uri: str, mongodb_name: str, strict: bool):
     """Refresh straight from the bonus database and the document database."""
     documents = DocumentDatabase(warehouse.spark, mongodb_uri, mongodb_name)
-    staged = extract_all(warehouse, Database(warehouse.spark, jdbc_url), documents.changed_after)
-    return staged | load_from_staging(warehouse)
+    staged = extract_all(warehouse, Database(warehouse.spark, jdbc_url), documents.changed_after, strict)
+    return staged | load_from_staging(warehouse, strict)
 
 
 def _stream(warehouse: Warehouse, landing: str, interval: str | None):
@@ -117,8 +120,14 @@ def _publish(warehouse: Warehouse):
 
 
 def _export_mart(warehouse: Warehouse, jdbc_url: str, table: str):
-    """Replace the rows of a database table with the mart, for dashboards that can't read Parquet."""
-    Database(warehouse.spark, jdbc_url).reload(table, warehouse.read(SETTLEMENT_REPORT))
+    """Upsert the mart into a database table, all or nothing, for dashboards that can't read Parquet."""
+    target = DatabaseTable(Database(warehouse.spark, jdbc_url), replace(SETTLEMENT_REPORT, name=table))
+    target.upsert(warehouse.read(SETTLEMENT_REPORT))
+
+
+def _erase(warehouse: Warehouse, requests: str):
+    """Erase users' personal data for good, and list the superseded folders that you must then remove."""
+    return erase(warehouse, warehouse.spark.read.text(requests).toDF("user_id"))
 
 
 def _compact(warehouse: Warehouse):
@@ -156,7 +165,7 @@ def _query(spark: SparkSession, name: str, sources: str, output: str | None):
 
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "refresh": (_refresh, ["--warehouse", "--sources", "--page-size", "--strict"]),
-    "refresh-live": (_refresh_live, ["--warehouse", "--jdbc-url", "--mongodb-uri", "--mongodb-name"]),
+    "refresh-live": (_refresh_live, ["--warehouse", "--jdbc-url", "--mongodb-uri", "--mongodb-name", "--strict"]),
     "stream": (_stream, ["--warehouse", "--landing", "--interval"]),
     "stage-bonus": (_stage_bonus, ["--warehouse", "--sources"]),
     "stage-exports": (_stage_exports, ["--warehouse", "--exports"]),
@@ -166,6 +175,7 @@ COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "backfill": (_backfill, ["--warehouse", "--first-day", "--last-day", "--fee-rate"]),
     "publish": (_publish, ["--warehouse"]),
     "export-mart": (_export_mart, ["--warehouse", "--jdbc-url", "--table"]),
+    "erase": (_erase, ["--warehouse", "--requests"]),
     "compact": (_compact, ["--warehouse"]),
     "status": (_status, ["--warehouse"]),
     "verify": (_verify, ["--warehouse"]),

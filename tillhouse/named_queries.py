@@ -15,6 +15,7 @@ QUERY_MODULES = [
     "plans.catalogue.queries",
     "plans.orders.queries",
     "plans.customers.queries",
+    "plans.privacy.queries",
     "plans.bonuses.queries",
     "plans.audits.queries",
     "plans.reports.queries",

@@ -1,15 +1,21 @@
 """What a batch adds to a table or changes in it."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.session import limit, materialize
+from tillhouse.session import limit, materialize, materialize_counted
 
-# What a broadcast hash table spends on a key besides the key's own bytes.
-KEY_OVERHEAD_BYTES = 48
+# What a broadcast hash table spends on a 64-bit word of a Bloom filter, and the most keys that make a word useful.
+WORD_BYTES, KEYS_PER_WORD = 48, 16
+
+# A scan is given at most this many ranges of keys. The gaps between them are sought among this many cells of keys.
+KEY_RANGES, KEY_CELLS = 16, 100_000
 
 # A task's range of ids is 2**33 wide, so a table reaches this after half a billion tasks.
 HIGHEST_START = 2**62
@@ -40,22 +46,44 @@ def without_conflicts(batch: DataFrame, stored: DataFrame, unique: Sequence[str]
 
 
 def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops, without a shuffle, rows of a huge table that can't match `batch` on `key`.
+    """A function that drops, without a shuffle, most rows of a huge table that don't match `batch` on `key`.
 
-    The batch's range of keys lets the scan skip files. If its keys are measured to be small enough,
-    they are also broadcast, so that only matching rows are left for the join that follows.
+    The ranges in which the batch's keys lie let the scan skip files. A Bloom filter of the keys, which
+    is broadcast and has a bounded size, then leaves little but matching rows for the join that follows.
+    It is left out if there are too many keys for it. Null is a key value too; the types must be the table's.
     """
-    keys = materialize(batch.select(*key).distinct())
-    leading = keys.schema[0]
-    size, lowest, highest = keys.agg(
-        F.sum(F.octet_length(F.concat_ws("", *key)) + KEY_OVERHEAD_BYTES),
-        F.min(leading.name).cast("string"),
-        F.max(leading.name).cast("string"),
-    ).first()
-    in_range = F.col(leading.name).between(F.lit(lowest).cast(leading.dataType), F.lit(highest).cast(leading.dataType))
-    if (size or 0) > limit(batch.sparkSession, "broadcastBytes"):
-        return lambda stored: stored.where(in_range)
-    return lambda stored: stored.where(in_range).join(F.broadcast(keys), list(key), "left_semi")
+    keys, count = materialize_counted(batch.select(*key).distinct())
+    in_ranges, words = _in_ranges(keys), limit(batch.sparkSession, "broadcastBytes") // WORD_BYTES
+    if count >= words * KEYS_PER_WORD:
+        return lambda stored: stored.where(in_ranges)
+    code = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda stored: stored.where(in_ranges).join(bloom, may_match, "left_semi")
+
+
+def _in_ranges(keys: DataFrame) -> Column:
+    """The range of the first column without its widest gaps, so that a few stray keys don't span the whole table."""
+    name, kind = keys.dtypes[0]
+    value = F.col(name)
+    position = F.expr(
+        {
+            "string": f"double(conv(rpad(hex(`{name}`), 16, '0'), 16, 10))",
+            "date": f"double(unix_date(`{name}`))",
+            "timestamp_ntz": f"double(bigint(`{name}` - TIMESTAMP_NTZ '1970-01-01'))",
+        }.get(kind, f"double(`{name}`)")
+    )
+    lowest, highest = (keys.agg(end(position)).scalar() for end in (F.min, F.max))
+    cell = F.floor((position - lowest) / F.greatest(highest - lowest, F.lit(1)) * KEY_CELLS)
+    cells = keys.select(value, cell.alias("cell")).groupBy("cell").agg(F.min(value), F.max(value))
+    found = cells.toDF("cell", "first", "last").selectExpr("cell", "string(first)", "string(last)").toArrow()
+    numbers, firsts, lasts = found.drop_null().sort_by("cell").to_pydict().values()
+    widest = sorted(range(1, len(numbers)), key=lambda place: numbers[place - 1] - numbers[place])[: KEY_RANGES - 1]
+    edges = sorted({0, *widest, len(numbers)})
+    ranges = [value.between(F.lit(firsts[a]).cast(kind), F.lit(lasts[b - 1]).cast(kind)) for a, b in pairwise(edges)]
+    return reduce(or_, ranges, value.isNull() if len(numbers) < len(found) else F.lit(False))
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:

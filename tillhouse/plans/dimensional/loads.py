@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import calendar_parts
+from tillhouse.functions.times import calendar_parts, month_of
 from tillhouse.operators.constraints import first_problem, refuse_any, split_rejects
 from tillhouse.operators.merge import assign_ids, first_arrivals, new_keys
 from tillhouse.plans.dimensional import rules
@@ -21,8 +21,9 @@ from tillhouse.plans.dimensional.tables import (
     FCT_PRODUCT_SALES,
     STAR_TABLES,
 )
+from tillhouse.plans.privacy.scrubbing import Scrubber
 from tillhouse.session import materialize, together
-from tillhouse.sources.feeds import CursorFeed, Feed, LoadReport, poll_feed
+from tillhouse.sources.feeds import CursorFeed, Feed, LoadReport, PollFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.merges import insert_if_absent, merge_versions, unseen_rows
 from tillhouse.storage.table import Table, TableSpec, Written
@@ -41,12 +42,12 @@ class StarFeeds:
     transactions: Feed
 
     @classmethod
-    def polled(cls, sources: Sources, count_copies_once: bool = False) -> "StarFeeds":
+    def polled(cls, sources: Sources) -> "StarFeeds":
         """Feeds straight from the sources, which show every polled state of a document."""
         return cls(
-            poll_feed("user_docs", sources.user_docs, count_copies_once),
-            poll_feed("restaurant_docs", sources.restaurant_docs, count_copies_once),
-            poll_feed("order_docs", sources.order_docs, count_copies_once),
+            PollFeed("user_docs", sources.user_docs),
+            PollFeed("restaurant_docs", sources.restaurant_docs),
+            PollFeed("order_docs", sources.order_docs),
             CursorFeed("product_sales", transactions(sources.outbox)),
         )
 
@@ -57,7 +58,7 @@ def load_users(warehouse: Warehouse, feed: Feed) -> LoadReport:
     batch = feed.after(table.cursors)
     if not batch.count:
         return LoadReport()
-    changes = rules.user_changes(batch.rows)
+    changes = Scrubber(warehouse).users(rules.user_changes(batch.rows))
     return batch.report(insert_if_absent(table, changes, ["polled_ts", "user_id"], batch.cursors))
 
 
@@ -108,7 +109,7 @@ def load_orders(warehouse: Warehouse, feed: Feed, strict: bool = False) -> LoadR
     unseen, rejects = _resolve_orders(warehouse, table, rules.finished_orders(batch.rows))
     if strict:
         refuse_any(rejects.where("restaurant_id IS NULL OR user_id IS NULL"), DM_ORDERS.name)
-    return batch.report(table.append(unseen, batch.cursors, rejects))
+    return batch.report(table.append(unseen, batch.cursors, rejects, retired=batch.retired))
 
 
 def load_sales(
@@ -120,7 +121,7 @@ def load_sales(
     if not batch.count:
         return LoadReport()
     unseen, rejects = _resolve_sales(warehouse, table, batch.rows, unique, strict)
-    return batch.report(table.append(unseen, batch.cursors, rejects))
+    return batch.report(table.append(unseen, batch.cursors, rejects, retired=batch.retired))
 
 
 def load_base_dimensions(warehouse: Warehouse, feeds: StarFeeds, strict: bool = False) -> dict[str, LoadReport]:
@@ -191,20 +192,21 @@ def _resolve_orders(warehouse: Warehouse, table: Table, orders: DataFrame) -> tu
         warehouse.table(DM_TIMESTAMPS).read_for(orders.selectExpr("order_ts AS ts"), ["ts"]),
     )
     resolved, rejects = split_rejects(materialize(judged))
-    return unseen_rows(table, resolved, ["polled_ts", "order_key"]), rejects.distinct()
+    unseen = unseen_rows(table, resolved, ["polled_ts", "order_key"])
+    dated = unseen.withColumns({"order_date": F.to_date("order_ts"), "order_month": month_of("order_ts")})
+    return dated, rejects.distinct()
 
 
 def _resolve_sales(
     warehouse: Warehouse, table: Table, events: DataFrame, unique: Sequence[str], strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    items = materialize(payment_items(events).drop("event_ts", "bonus_user_id"))
+    orders, products = warehouse.table(DM_ORDERS), warehouse.table(DM_PRODUCTS)
+    items = payment_items(events).drop("event_ts", "bonus_user_id")
+    if strict or orders.is_large or products.is_large:
+        items = materialize(items)
     if strict:
         refuse_any(unreadable_items(items), FCT_PRODUCT_SALES.name)
-    judged = rules.judge_payments(
-        items,
-        warehouse.table(DM_ORDERS).read_for(items, ["order_key"]),
-        warehouse.table(DM_PRODUCTS).read_for(items, ["product_id"]),
-    )
+    judged = rules.judge_payments(items, orders.read_for(items, ["order_key"]), products.read_for(items, ["product_id"]))
     resolved, rejected = split_rejects(materialize(judged))
     unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"]), unique, LINE_ORDER)
     return unseen, rules.payment_rejects(rejected, events)

@@ -18,7 +18,7 @@ from tillhouse.plans.dimensional.tables import (
     STAR_TABLES,
 )
 from tillhouse.session import empty_frame, summary_frame, together
-from tillhouse.sources.feeds import poll_feed
+from tillhouse.sources.feeds import PollFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ def dm_users(spark: SparkSession, folder: str) -> DataFrame:
     """The insert-only user dimension, loaded in two increments."""
     warehouse = Warehouse.scratch(spark)
     for sources in Sources(spark, folder).as_they_grew():
-        loads.load_users(warehouse, poll_feed("user_docs", sources.user_docs))
+        loads.load_users(warehouse, PollFeed("user_docs", sources.user_docs))
     return warehouse.read(DM_USERS)
 
 
@@ -36,7 +36,7 @@ def dm_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurant dimension with one version per name, loaded in two increments."""
     warehouse = Warehouse.scratch(spark)
     for sources in Sources(spark, folder).as_they_grew():
-        loads.load_restaurants(warehouse, poll_feed("restaurant_docs", sources.restaurant_docs))
+        loads.load_restaurants(warehouse, PollFeed("restaurant_docs", sources.restaurant_docs))
     return warehouse.read(DM_RESTAURANTS).drop("is_current")
 
 
@@ -44,16 +44,16 @@ def dm_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """The times of finished orders with their calendar parts, loaded in two increments."""
     warehouse = Warehouse.scratch(spark)
     for sources in Sources(spark, folder).as_they_grew():
-        loads.load_timestamps(warehouse, poll_feed("order_docs", sources.order_docs))
+        loads.load_timestamps(warehouse, PollFeed("order_docs", sources.order_docs))
     return warehouse.read(DM_TIMESTAMPS)
 
 
 def dm_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension with one version per name and price, loaded in two increments after all restaurants."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    loads.load_restaurants(warehouse, poll_feed("restaurant_docs", sources.restaurant_docs))
+    loads.load_restaurants(warehouse, PollFeed("restaurant_docs", sources.restaurant_docs))
     for visible in sources.as_they_grew():
-        loads.load_products(warehouse, poll_feed("restaurant_docs", visible.restaurant_docs))
+        loads.load_products(warehouse, PollFeed("restaurant_docs", visible.restaurant_docs))
     return warehouse.read(DM_PRODUCTS).drop("restaurant_sk", "is_current")
 
 
@@ -62,8 +62,8 @@ def dm_orders(spark: SparkSession, folder: str) -> DataFrame:
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
     loads.load_base_dimensions(warehouse, StarFeeds.polled(sources))
     for visible in sources.as_they_grew():
-        loads.load_orders(warehouse, poll_feed("order_docs", visible.order_docs))
-    return warehouse.read(DM_ORDERS).drop("restaurant_sk", "user_sk", "timestamp_sk")
+        loads.load_orders(warehouse, PollFeed("order_docs", visible.order_docs))
+    return warehouse.read(DM_ORDERS).drop("restaurant_sk", "user_sk", "timestamp_sk", "order_date", "order_month")
 
 
 def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +72,13 @@ def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     loads.load_dimensions(warehouse, StarFeeds.polled(sources))
     for visible in sources.as_they_grew():
         loads.load_sales(warehouse, StarFeeds.polled(visible).transactions)
-    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk")
+    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk", "order_month")
 
 
 def load_dimensional_layer(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Load the whole star twice and report the counts; the second run must find nothing to do."""
     warehouse = Warehouse.at(spark, warehouse_root)
-    feeds = StarFeeds.polled(Sources(spark, folder), count_copies_once=True)
+    feeds = StarFeeds.polled(Sources(spark, folder))
     rows = []
     for run in (1, 2):
         for name, report in loads.load_star(warehouse, feeds).items():
@@ -101,7 +101,7 @@ def restart_safe_load(spark: SparkSession, folder: str) -> DataFrame:
     together(spark, first_attempt, lambda: loads.load_dimensions(rebuilt, feeds))
     loads.replace_dimensions(warehouse, rebuilt)
     loads.load_sales(warehouse, feeds.transactions)
-    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk")
+    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk", "order_month")
 
 
 def explode_payments(spark: SparkSession, folder: str) -> DataFrame:

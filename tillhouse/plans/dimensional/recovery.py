@@ -14,19 +14,20 @@ from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 
-class _Stopped(Exception):
-    pass
+class Stopped(Exception):
+    """A write was abandoned on purpose."""
 
 
-def stop_before_commit(warehouse: Warehouse, load: Callable[[Warehouse], object]) -> bool:
-    """Run `load` until it has written data but not saved its cursor. False if it had nothing to write."""
+def stop(table_name: str) -> None:
+    """A `before_commit` that lets no write through."""
+    raise Stopped(table_name)
 
-    def stop(table_name: str) -> None:
-        raise _Stopped(table_name)
 
+def stop_before_commit(warehouse: Warehouse, load: Callable[[Warehouse], object]) -> bool:
+    """Run `load` until it has written data but not saved its cursor. False if it had nothing to write."""
     try:
         load(replace(warehouse, before_commit=stop))
-    except _Stopped:
+    except Stopped:
         return True
     return False
 

@@ -3,10 +3,10 @@
 The `judge_` functions keep every row and add a `reason` to those that can't be loaded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import parse_wall_time
+from tillhouse.functions.times import month_of, parse_wall_time
 from tillhouse.operators.constraints import first_problem
 from tillhouse.operators.history import Tracking, latest_versions
 from tillhouse.operators.lookups import lookup
@@ -93,8 +93,10 @@ def judge_menus(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Tie each menu to the restaurant version that was valid when the menu was written."""
     row_key = ["restaurant_id", "polled_ts"]
     versions = restaurants.select("restaurant_id", "id", "version", "active_from", "active_to")
-    states = menus(docs).dropDuplicates(row_key)
-    tied = version_as_of(states, versions, ["restaurant_id"], "update_ts", row_key, "owner")
+    # The lookup sorts and stores its rows, so the bulky menus stay out of it.
+    headers = menus(docs).drop("menu").distinct()
+    owners = version_as_of(headers, versions, ["restaurant_id"], "update_ts", row_key, "owner")
+    tied = menus(docs).dropDuplicates(row_key).join(owners.drop("update_ts"), row_key)
     return tied.withColumns(
         {
             "restaurant_sk": F.col("owner.id"),
@@ -134,7 +136,8 @@ def with_latest_product(lines: DataFrame, products: DataFrame, how: str = "left"
 
 def judge_payments(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Look up the order and product of each payment item."""
-    items = lookup(items, orders.selectExpr("order_key", "id AS order_sk", "order_status"), ["order_key"])
+    month = month_of("order_ts").alias("order_month")
+    items = lookup(items, orders.select("order_key", F.expr("id AS order_sk"), "order_status", month), ["order_key"])
     reason = first_problem(
         malformed="NOT well_formed",
         order="order_status IS NULL",
@@ -147,7 +150,7 @@ def judge_payments(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def payment_rejects(rejected_items: DataFrame, events: DataFrame) -> DataFrame:
-    """Rejects to store with their payloads: a whole event at position -1, or else each failed item."""
+    """Rejects to store: a whole event at position -1, or else each failed item. An event's first has its payload."""
     whole = "reason IN ('malformed', 'order')"
     rejects = rejected_items.where(f"NOT {whole} OR coalesce(position, 0) = 0").selectExpr(
         "event_id",
@@ -156,12 +159,14 @@ def payment_rejects(rejected_items: DataFrame, events: DataFrame) -> DataFrame:
         "order_key",
         "if(reason = 'product', product_id, NULL) AS product_id",
     )
-    return rejects.join(events.selectExpr("id AS event_id", "event_ts", "event_value"), "event_id")
+    marked = rejects.withColumn("_first", F.min("position").over(Window.partitionBy("event_id")))
+    joined = marked.join(events.selectExpr("id AS event_id", "event_ts", "event_value"), "event_id")
+    return joined.withColumn("event_value", F.expr("if(position = _first, event_value, NULL)")).drop("_first")
 
 
 def rejected_events(rejects: DataFrame) -> DataFrame:
     """The transaction events behind rejects of the fact table, once each."""
-    return rejects.selectExpr("event_id AS id", "event_ts", "event_value").distinct()
+    return rejects.where("event_value IS NOT NULL").selectExpr("event_id AS id", "event_ts", "event_value").distinct()
 
 
 def rejected_order_docs(rejects: DataFrame) -> DataFrame:

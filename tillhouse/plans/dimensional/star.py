@@ -79,12 +79,17 @@ class DerivedStar:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self._sales_of(lambda: self.product_ids)
+        return self.sales_in(self._sources.outbox)
+
+    def sales_in(self, events: DataFrame) -> DataFrame:
+        """The sales that only some of the events would give against these dimensions."""
+        return self._sales_of(events, lambda: self.product_ids)
 
     @cached_property
     def versioned_sales(self) -> DataFrame:
         pointer = ["product_id", "version AS product_version"]
-        return self._sales_of(lambda: latest_versions(self.products, ["product_id"]).selectExpr(*pointer))
+        events = self._sources.outbox
+        return self._sales_of(events, lambda: latest_versions(self.products, ["product_id"]).selectExpr(*pointer))
 
     def side_by_side(self, *parts: Callable[[], DataFrame]) -> list[DataFrame]:
         """Compute parts at once. The restaurants come first, because orders and products both need them."""
@@ -94,8 +99,8 @@ class DerivedStar:
         tied, _ = split_rejects(rules.judge_menus(loadable_changes(docs), self.restaurants))
         return rules.product_changes(tied)
 
-    def _sales_of(self, products: Callable[[], DataFrame]) -> DataFrame:
-        counted = first_lines(payment_lines(self._sources.outbox)).select("order_key", "product_id", *MEASURES)
+    def _sales_of(self, events: DataFrame, products: Callable[[], DataFrame]) -> DataFrame:
+        counted = first_lines(payment_lines(events)).select("order_key", "product_id", *MEASURES)
         lines, orders, known = self.side_by_side(lambda: materialize(counted), lambda: self.orders, products)
         return rules.with_orders(lookup(lines, known, ["product_id"], "inner"), orders)
 

@@ -1,7 +1,8 @@
 """The stored dimensions and facts.
 
 `id` is a row's surrogate key, and a column ending in `_sk` refers to one. The business keys are
-stored beside them, which costs little in Parquet and spares most reports a join.
+stored beside them, which costs little in Parquet and spares most reports a join. Orders and facts
+are laid out by the month of the order, so that settling a day again reads no other month.
 """
 
 from tillhouse.operators.constraints import not_null, unique
@@ -37,16 +38,22 @@ DM_PRODUCTS = TableSpec(
 DM_ORDERS = TableSpec(
     "dds/dm_orders",
     """id bigint, order_key string, order_status string, restaurant_sk bigint, user_sk bigint, timestamp_sk bigint,
-       restaurant_id string, restaurant_version int, user_id string, order_ts timestamp_ntz""",
+       restaurant_id string, restaurant_version int, user_id string, order_ts timestamp_ntz,
+       order_date date, order_month date""",
     key=("order_key",),
+    partition_by=("order_month",),
+    reject_key=("order_key", "polled_ts"),
     reject_schema="""order_key string, polled_ts timestamp_ntz, reason string, restaurant_id string, user_id string,
         date_text string, order_status string, order_ts timestamp_ntz""",
 )
 FCT_PRODUCT_SALES = TableSpec(
     "dds/fct_product_sales",
     """order_sk bigint, product_sk bigint, order_key string, product_id string, product_version int, count int,
-       price decimal(19,5), total_sum decimal(19,5), bonus_payment decimal(19,5), bonus_grant decimal(19,5)""",
+       price decimal(19,5), total_sum decimal(19,5), bonus_payment decimal(19,5), bonus_grant decimal(19,5),
+       order_month date""",
     key=("order_sk", "product_sk"),
+    partition_by=("order_month",),
+    reject_key=("event_id",),
     reject_schema="""event_id bigint, position int, reason string, order_key string, product_id string,
         event_ts timestamp_ntz, event_value string""",
 )

@@ -13,7 +13,7 @@ from tillhouse.plans.dimensional.star import DerivedStar
 from tillhouse.plans.dimensional.tables import DM_USERS
 from tillhouse.plans.orders.current import current_orders
 from tillhouse.plans.settlement.mart import DAY_KEY, daily_sales
-from tillhouse.sources.feeds import poll_feed
+from tillhouse.sources.feeds import PollFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.warehouse import Warehouse
@@ -34,7 +34,7 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_surrogate(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the surrogate id of its user in a freshly loaded dimension, null if unknown."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    load_users(warehouse, poll_feed("user_docs", sources.user_docs))
+    load_users(warehouse, PollFeed("user_docs", sources.user_docs))
     users = warehouse.read(DM_USERS).selectExpr("user_id", "id AS user_sk", "user_login")
     return lookup(current_orders(sources.order_docs), users, ["user_id"]).select("order_key", *users.columns)
 

@@ -12,6 +12,7 @@ from tillhouse.plans.staging.documents import STG_ORDERS, STG_RESTAURANTS, STG_U
 from tillhouse.session import together
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed, Feed, LoadReport, TableFeed
 from tillhouse.sources.folder import Sources
+from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
 REFRESHED_TABLES = [
@@ -32,14 +33,14 @@ ORDER_FIELDS = "date string, final_status string, restaurant struct<id string>,
 
 @dataclass(frozen=True)
 class SourceFeeds:
-    users: Feed
-    restaurants: Feed
-    orders: Feed
+    users: CursorFeed
+    restaurants: CursorFeed
+    orders: CursorFeed
     events: Feed
 
     @classmethod
     def by_cursor(cls, sources: Sources, page_size: int | None = None) -> "SourceFeeds":
-        """Documents by `update_ts` and events by `id`, at most about `page_size` of each per refresh."""
+        """Documents by `update_ts` and events by `id`, in commits of about `page_size` rows."""
         return cls(
             CollectionFeed("user_docs", sources.user_docs, page_size=page_size),
             CollectionFeed("restaurant_docs", sources.restaurant_docs, page_size=page_size),
@@ -49,17 +50,27 @@ class SourceFeeds:
 
 
 def stage_sources(warehouse: Warehouse, feeds: SourceFeeds, strict: bool = False) -> dict[str, LoadReport]:
-    """Bring the four staging tables up to date, side by side."""
+    """Stage all new documents, however many pages they fill, and beside them one page of events.
+
+    A payment whose order or product lay on an unread page would be rejected and never offered again.
+    """
     users, restaurants, orders, events = together(
         warehouse.spark,
-        lambda: stage_documents(warehouse, STG_USERS, feeds.users),
-        lambda: stage_documents(warehouse, STG_RESTAURANTS, feeds.restaurants),
-        lambda: stage_documents(warehouse, STG_ORDERS, feeds.orders),
+        lambda: _stage_all_pages(warehouse, STG_USERS, feeds.users),
+        lambda: _stage_all_pages(warehouse, STG_RESTAURANTS, feeds.restaurants),
+        lambda: _stage_all_pages(warehouse, STG_ORDERS, feeds.orders),
         lambda: stage_events(warehouse, feeds.events, strict),
     )
     return {"stg_users": users, "stg_restaurants": restaurants, "stg_orders": orders, "stg_bonus_events": events}
 
 
+def _stage_all_pages(warehouse: Warehouse, spec: TableSpec, feed: CursorFeed) -> LoadReport:
+    pages = [stage_documents(warehouse, spec, feed)]
+    while feed.page_size and pages[-1].rows_read >= feed.page_size:
+        pages.append(stage_documents(warehouse, spec, feed))
+    return LoadReport(sum(page.rows_read for page in pages), sum(page.rows_written for page in pages))
+
+
 def staged_feeds(warehouse: Warehouse, strict: bool = False, follow_edits: bool = True) -> StarFeeds:
     """What staging has gained since each dimension last read it."""
     return StarFeeds(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import PAYOUT, processing_fee, reward, total
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.lookups import lookup
-from tillhouse.operators.merge import key_filter
 from tillhouse.plans.dimensional.rules import only_closed, with_orders
 from tillhouse.plans.dimensional.star import Star
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_RESTAURANTS, FCT_PRODUCT_SALES
@@ -106,8 +105,9 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
     if batch.count == facts.count():
         sales, restaurants = with_orders(facts.read(), warehouse.read(DM_ORDERS)), warehouse.read(DM_RESTAURANTS)
     else:
-        orders = materialize(_orders_of_touched_days(warehouse, batch.rows))
-        sales = with_orders(facts.read_for(orders, ["order_key"]), orders)
+        touched = TouchedDays(warehouse.table(DM_ORDERS), batch.rows)
+        orders = materialize(touched.orders())
+        sales = with_orders(touched.facts(facts, orders), orders)
         restaurants = warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"])
     settled = materialize(daily_settlement(sales, restaurants, FeeSchedule.saved_in(mart.cursors)))
     restated = restatements(mart.read_for(settled, DAY_KEY), settled)
@@ -130,13 +130,25 @@ def restatements(published: DataFrame, settled: DataFrame) -> DataFrame:
     )
 
 
-def _orders_of_touched_days(warehouse: Warehouse, new_facts: DataFrame) -> DataFrame:
-    table = warehouse.table(DM_ORDERS)
-    day = F.to_date("order_ts")
-    paid = only_closed(with_orders(new_facts.select("order_key"), table.read_for(new_facts, ["order_key"])))
-    touched = materialize(paid.select(day.alias("settlement_date"), "restaurant_id").distinct())
-    orders = only_closed(table.read()).withColumn("settlement_date", day)
-    return lookup(orders.transform(key_filter(touched, touched.columns)), touched, DAY_KEY, "left_semi")
+class TouchedDays:
+    """The restaurant-days on which `new_facts` of closed orders fall. Only the months that hold one are read."""
+
+    def __init__(self, orders: Table, new_facts: DataFrame):
+        self._orders = orders
+        months = new_facts.agg(F.collect_set(F.col("order_month").cast("string"))).first()[0]
+        self._in_months = F.col("order_month").isin([F.lit(month).cast("date") for month in months])
+        of_new_facts = orders.read_for(new_facts, ["order_key"]).where(self._in_months)
+        paid = only_closed(of_new_facts).join(new_facts.where(self._in_months), "order_key", "left_semi")
+        self._days = paid.select("order_date", "restaurant_id").distinct()
+
+    def orders(self) -> DataFrame:
+        """All closed orders of those days."""
+        candidates = self._orders.read_for(self._days, self._days.columns).where(self._in_months)
+        return lookup(only_closed(candidates), self._days, self._days.columns, "left_semi")
+
+    def facts(self, table: Table, orders: DataFrame) -> DataFrame:
+        """At least all facts of those `orders`."""
+        return table.read_for(orders.selectExpr("id AS order_sk"), ["order_sk"]).where(self._in_months)
 
 
 def _settle_again(mart: Table, sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule) -> Written:

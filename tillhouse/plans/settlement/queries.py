@@ -1,11 +1,15 @@
 """The settlement jobs, run on a source folder."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions, load_sales
+from tillhouse.plans.dimensional.recovery import Stopped, stop
 from tillhouse.plans.dimensional.star import DerivedStar
 from tillhouse.plans.refresh import replayed_warehouse
 from tillhouse.plans.settlement.finance import monthly_statements, outlier_days, payouts
@@ -17,7 +21,11 @@ from tillhouse.plans.settlement.mart import (
     recompute_mart,
     update_mart,
 )
+from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.folder import Sources
+from tillhouse.sources.jdbc import Database
+from tillhouse.storage.database_table import DatabaseTable
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -60,6 +68,28 @@ def settlement_backfill(
     return warehouse.read(SETTLEMENT_REPORT)
 
 
+def publish_settlement_mart(
+    spark: SparkSession, folder: str, database: Database | None = None, table: str = "settlement_report"
+) -> DataFrame:
+    """What readers of a reporting table see after an old mart is published, a new one fails, and that is repeated.
+
+    Without a `database`, a Parquet table in the shared folder stands in for it.
+    """
+    sources, spec = Sources(spark, folder), replace(SETTLEMENT_REPORT, name=table)
+    target = partial(DatabaseTable, database, spec) if database else partial(Table, spark, scratch_folder(spark), spec)
+    star = DerivedStar(sources)
+    old, new = (
+        materialize(daily_settlement(star.sales_in(visible.outbox), star.restaurants))
+        for visible in sources.as_they_grew()
+    )
+    seen = []
+    for attempt, (mart, before_commit) in enumerate([(old, None), (new, stop), (new, None)], start=1):
+        with suppress(Stopped):
+            target(before_commit).upsert(mart)
+        seen.append(materialize(target().read().selectExpr(f"{attempt} AS attempt", "*")))
+    return reduce(DataFrame.union, seen)
+
+
 def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly statements per restaurant, with subtotals and a grand total."""
     return monthly_statements(_mart(spark, folder))

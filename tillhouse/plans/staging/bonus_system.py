@@ -35,8 +35,10 @@ RANK_RULES = (
 EVENT_RULES = not_null("event_ts", "event_type", "event_value")
 
 
-def stage_ranks(warehouse: Warehouse, ranks: DataFrame) -> LoadReport:
-    """Upsert all ranks, or none if any breaks a rule. Ranks deleted at the source stay."""
+def stage_ranks(warehouse: Warehouse, ranks: DataFrame, strict: bool = False) -> LoadReport:
+    """Upsert all ranks, or none if any breaks a rule, which is an error if `strict`. Deleted ranks stay."""
+    if strict:
+        enforce(ranks, RANK_RULES, STG_RANKS.name)
     return _upsert_ranks(warehouse.table(STG_RANKS), Increment(ranks, ranks.count(), {}))
 
 
@@ -94,10 +96,12 @@ def _without_staged_copies(table: Table, events: DataFrame) -> DataFrame:
 
 
 def stage_bonus_system(
-    warehouse: Warehouse, ranks: DataFrame, accounts: DataFrame, events: Feed
+    warehouse: Warehouse, ranks: DataFrame, accounts: DataFrame, events: Feed, strict: bool = False
 ) -> dict[str, LoadReport]:
     """Stage ranks and accounts, and only then the events that refer to them."""
     rank_report, user_report = together(
-        warehouse.spark, lambda: stage_ranks(warehouse, ranks), lambda: stage_bonus_users(warehouse, accounts)
+        warehouse.spark,
+        lambda: stage_ranks(warehouse, ranks, strict),
+        lambda: stage_bonus_users(warehouse, accounts, strict),
     )
-    return {"ranks": rank_report, "users": user_report, "events": stage_events(warehouse, events)}
+    return {"ranks": rank_report, "users": user_report, "events": stage_events(warehouse, events, strict)}

@@ -14,6 +14,7 @@ from tillhouse.functions.json_text import document_json, parse_document, with_js
 from tillhouse.functions.open_json import canonical_document
 from tillhouse.operators.constraints import first_problem, split_rejects
 from tillhouse.operators.merge import assign_ids
+from tillhouse.plans.privacy.scrubbing import Scrubber
 from tillhouse.session import materialize_counted, spread, together
 from tillhouse.sources.exports import WRAPPED_ID, WRAPPED_TIME, read_lines, unwrap_id, unwrap_time
 from tillhouse.sources.feeds import CursorFeed, Feed, LastPollFeed, LoadReport, ParsedFeed, TableFeed
@@ -47,16 +48,19 @@ def envelopes(docs: DataFrame) -> DataFrame:
 
 
 def stage_documents(warehouse: Warehouse, spec: TableSpec, feed: Feed, newer_by: str | None = None) -> LoadReport:
-    """Upsert the documents of a feed that holds each at most once.
+    """Upsert the documents of a feed that holds each at most once, typed or already as `envelopes`.
 
-    The feed's state always wins, unless `newer_by` names a time column in which it must be later.
+    The feed's state always wins, unless `newer_by` names a time column in which it must be later. Where
+    the staged state has no such time, because it wasn't polled, `update_ts` decides.
     """
     table = warehouse.table(spec)
     batch = feed.after(table.cursors)
     if not batch.count:
         table.save_cursors({})
         return LoadReport()
-    return batch.report(table.upsert(_rows_to_write(table, envelopes(batch.rows), newer_by), batch.cursors))
+    documents = batch.rows if "object_value" in batch.rows.columns else envelopes(batch.rows)
+    rows = Scrubber(warehouse).documents(_rows_to_write(table, documents, newer_by), spec)
+    return batch.report(table.upsert(rows, batch.cursors))
 
 
 def stage_late_changes(warehouse: Warehouse, spec: TableSpec, docs: DataFrame) -> LoadReport:
@@ -107,9 +111,10 @@ def _stage_export(warehouse: Warehouse, collection: str, folder: str) -> LoadRep
         .withColumn("object_value", canonical_document("newest.json_text")["canonical_json"])
         .select("object_id", "object_value", "newest.update_ts", "line_count")
     )
-    table = warehouse.table(staged_collection(collection))
-    not_quarantined_yet = unusable.select("json_text", "reason").subtract(table.rejects())
-    written = table.upsert(_rows_to_write(table, documents, "update_ts"), rejects=not_quarantined_yet)
+    table, scrubber = warehouse.table(staged_collection(collection)), Scrubber(warehouse)
+    not_quarantined_yet = scrubber.unusable_lines(unusable.select("json_text", "reason")).subtract(table.rejects())
+    rows = scrubber.documents(_rows_to_write(table, documents, "update_ts"), table.spec)
+    written = table.upsert(rows, rejects=not_quarantined_yet)
     return LoadReport(lines_read, written.rows, written.rejects)
 
 
@@ -119,7 +124,7 @@ def _rows_to_write(table: Table, documents: DataFrame, newer_by: str | None) ->
     stored = table.read_for(keys, ["object_id"]).selectExpr("object_id", "id", "struct(update_ts, polled_ts) AS stored")
     keys = keys.join(stored, "object_id", "left")
     if newer_by:
-        keys = keys.where(f"stored.{newer_by} IS NULL OR {newer_by} > stored.{newer_by}")
+        keys = keys.where(f"coalesce({newer_by} > stored.{newer_by}, update_ts > stored.update_ts, true)")
     ids = assign_ids(keys, ["update_ts", "object_id"], table.last_id).select("object_id", "id")
     unknown = {name: F.lit(None) for name in ("polled_ts", "line_count") if name not in documents.columns}
     return documents.join(ids, "object_id").withColumns({"last_run": F.lit(table.version + 1), **unknown})

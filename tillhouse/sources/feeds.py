@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.paging import page_edge
@@ -30,9 +30,12 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Increment:
+    """`retired` holds the keys of stored rejects that are among the rows again."""
+
     rows: DataFrame
     count: int
     cursors: Cursors
+    retired: DataFrame | None = None
 
     def report(self, written: Written) -> LoadReport:
         return LoadReport(self.count, written.rows, written.rejects)
@@ -49,7 +52,6 @@ class CursorFeed:
 
     The upper end is fixed before any row is read, so a source that grows during the load can't slip
     rows past the cursor. Both ends are plain comparisons, which Parquet and JDBC apply at the source.
-    Rows equal in `identity` count as one.
     """
 
     workflow_key: str
@@ -57,26 +59,29 @@ class CursorFeed:
     cursor: Cursor = BY_ID
     start: Position | None = None
     page_size: int | None = None
-    identity: tuple[str, ...] = ()
 
     def position(self, cursors: Cursors) -> Position:
         """Where the feed resumes."""
         return self.cursor.saved(cursors, self.workflow_key, self.start)
 
     def after(self, cursors: Cursors) -> Increment:
-        column = F.col(self.cursor.column)
-        low = self.position(cursors)
-        page = pending = self._above(self.cursor.literal(low))
-        if self.page_size is not None:
-            page = pending.where(column <= page_edge(pending, self.cursor.column, self.page_size).scalar())
-        size = F.count_distinct(*self.identity) if self.identity else F.count(column)
-        count, high = page.agg(size, self.cursor.position(F.max(column))).first()
+        column, low = F.col(self.cursor.column), self.position(cursors)
+        pending = self.rows.where(column > self.cursor.literal(low))
+        count, high = self._page(pending).agg(*self._extent()).first()
         high = high if count else low
-        moved = {self.workflow_key: {self.cursor.setting: high}}
-        return Increment(pending.where(column <= self.cursor.literal(high)), count, moved)
+        return Increment(pending.where(column <= self.cursor.literal(high)), count, self._moved_to(high))
+
+    def _page(self, pending: DataFrame) -> DataFrame:
+        if self.page_size is None:
+            return pending
+        edge = page_edge(pending, self.cursor.column, self.page_size).scalar()
+        return pending.where(F.col(self.cursor.column) <= edge)
 
-    def _above(self, low: Column) -> DataFrame:
-        return self.rows.where(F.col(self.cursor.column) > low)
+    def _extent(self) -> list[Column]:
+        return [F.count("*").alias("count"), self.cursor.position(F.max(self.cursor.column)).alias("high")]
+
+    def _moved_to(self, position: Position) -> Cursors:
+        return {self.workflow_key: {self.cursor.setting: position}}
 
 
 @dataclass(frozen=True)
@@ -84,28 +89,72 @@ class CollectionFeed(CursorFeed):
     """The current state of each polled document whose `update_ts` is above the cursor.
 
     This is what querying the live collection returns, so a change that arrives late is missed.
+    Finding the states takes a shuffle, so they are computed once and measured on the way.
     """
 
     cursor: Cursor = BY_UPDATE
 
-    def _above(self, low: Column) -> DataFrame:
-        return current_states_after(self.rows, low)
+    def after(self, cursors: Cursors) -> Increment:
+        low, seen = self.position(cursors), Observation()
+        page = self._page(current_states_after(self.rows, self.cursor.literal(low)))
+        rows = materialize(page.observe(seen, *self._extent()))
+        return Increment(rows, seen.get["count"], self._moved_to(seen.get["high"] or low))
 
 
 @dataclass(frozen=True)
-class LastPollFeed(CursorFeed):
-    """The last loadable state of each document that was polled since the last run, however late."""
+class PollFeed:
+    """Every loadable state polled since the last run, late ones included. Copies count as one row.
 
-    cursor: Cursor = BY_POLL
+    A large poll is many files that don't appear at once. The cursor is therefore the last row read, by
+    poll and `_id`, together with the number of that poll's documents up to it. If that number has changed
+    by the next run, files have appeared out of order, and the poll is offered again from its start.
+    """
+
+    workflow_key: str
+    docs: DataFrame
+    _known: dict[tuple, Increment] = field(default_factory=dict, init=False, repr=False)
 
-    def _above(self, low: Column) -> DataFrame:
-        return current_states(loadable_changes(super()._above(low)))
+    def after(self, cursors: Cursors) -> Increment:
+        saved = cursors.get(self.workflow_key, {})
+        position = BY_POLL.saved(cursors, self.workflow_key), saved.get("last_id", ""), saved.get("documents", 0)
+        if position not in self._known:
+            self._known[position] = self._read(*position)
+        return self._known[position]
+
+    def _read(self, poll: str, last_id: str | None, documents: int) -> Increment:
+        rows = loadable_changes(self.docs).where(F.col("polled_ts") >= BY_POLL.literal(poll))
+        was_read = F.lit(False) if last_id is None else _up_to(poll, last_id)
+        arrivals = rows.select("polled_ts", "_id").distinct()
+        polls = arrivals.groupBy("polled_ts").agg(
+            F.max("_id").alias("last_id"), F.count("*").alias("documents"), F.count_if(was_read).alias("read")
+        )
+        totals = polls.selectExpr(
+            "sum(read) AS read", "sum(documents - read) AS new", "max(struct(polled_ts, last_id, documents)) AS last"
+        )
+        read, new, *last = totals.selectExpr(
+            "read", "new", "string(last.polled_ts)", "last.last_id", "last.documents"
+        ).first()
+        if (read or 0) > documents:
+            return self._read(poll, None, 0)
+        if not new:
+            return Increment(rows.limit(0), 0, {})
+        moved = {self.workflow_key: dict(zip([BY_POLL.setting, "last_id", "documents"], last))}
+        return Increment(rows.where(~was_read & _up_to(*last[:2])), new, moved)
+
+
+@dataclass(frozen=True)
+class LastPollFeed(PollFeed):
+    """The last of each document's states in a `PollFeed`."""
+
+    def after(self, cursors: Cursors) -> Increment:
+        states = super().after(cursors)
+        return replace(states, rows=current_states(states.rows))
 
 
-def poll_feed(workflow_key: str, docs: DataFrame, count_copies_once: bool = False) -> CursorFeed:
-    """Every state polled since the last run, late ones included. Not counting copies as read costs a shuffle."""
-    identity = ("_id", "polled_ts") if count_copies_once else ()
-    return CursorFeed(workflow_key, loadable_changes(docs), BY_POLL, identity=identity)
+def _up_to(poll: str, last_id: str) -> Column:
+    """Plain comparisons, which reach the scan."""
+    polled, edge = F.col("polled_ts"), BY_POLL.literal(poll)
+    return (polled < edge) | ((polled == edge) & (F.col("_id") <= last_id))
 
 
 @dataclass(frozen=True)
@@ -127,9 +176,10 @@ class TableFeed:
     def after(self, cursors: Cursors) -> Increment:
         since = self.position(cursors)
         rows = self.table.changes(since)
-        rows = self.view(rows) if self.view else rows
-        count = rows.count() if since < self.table.version else 0
-        return Increment(rows, count, self.caught_up)
+        if not self.view:
+            return Increment(rows, self.table.count_changes(since), self.caught_up)
+        rows = self.view(rows)
+        return Increment(rows, rows.count() if since < self.table.version else 0, self.caught_up)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,21 @@
 """Reads of a live MongoDB database. They need the MongoDB Spark connector, version 10 or later, on the classpath."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_text import parse_document
-from tillhouse.session import struct_type
+from tillhouse.functions.open_json import canonical_document
 
-UTC_WALL_CLOCK = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+# The database nests each document in one field, which the connector renders as JSON because it is declared a string.
+WHOLE_DOCUMENTS = {
+    "aggregation.pipeline": json.dumps(
+        [{"$project": {"object_id": {"$toString": "$_id"}, "update_ts": 1, "document": "$$ROOT"}}]
+    ),
+    "outputExtendedJson": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -22,15 +27,18 @@ class DocumentDatabase:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def changed_after(self, collection: str, schema: str, cursor: str) -> DataFrame:
-        """The declared fields of the documents whose `update_ts` is above `cursor`, filtered by the database.
+    def changed_after(self, collection: str, cursor: str) -> DataFrame:
+        """The documents whose `update_ts` is above `cursor`, filtered by the database and wrapped for staging.
 
-        The database holds instants. They are returned, at any depth, as UTC wall-clock times.
+        No schema is declared, so every field is kept. The database holds instants. They are returned, at
+        any depth, as UTC wall-clock times.
         """
-        fields = StructType([column for column in struct_type(schema) if column.name != "polled_ts"]).simpleString()
-        as_stored = struct_type(fields.replace("timestamp_ntz", "timestamp_ltz"))
         address = {"connection.uri": self.uri, "database": self.name, "collection": collection}
-        docs = self.spark.read.format("mongodb").schema(as_stored).options(**address, **self.options).load()
-        changed = docs.where(F.col("update_ts") > F.lit(f"{cursor}Z").cast("timestamp_ltz"))
-        # A cast would go through the session's time zone; going through text doesn't.
-        return changed.select(F.inline(F.array(parse_document(F.to_json(F.struct("*"), UTC_WALL_CLOCK), fields))))
+        reader = self.spark.read.format("mongodb").schema("object_id string, update_ts timestamp_ltz, document string")
+        docs = reader.options(**address, **WHOLE_DOCUMENTS, **self.options).load()
+        return docs.where(F.col("update_ts") > F.lit(f"{cursor}Z").cast("timestamp_ltz")).select(
+            "object_id",
+            canonical_document("document", wrapped_numbers=True)["canonical_json"].alias("object_value"),
+            # A cast would go through the session's time zone.
+            F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(update_ts) AS update_ts"),
+        )

@@ -19,11 +19,6 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []

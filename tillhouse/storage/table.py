@@ -4,26 +4,29 @@ Plain Parquet has no transactions, so every write goes to a new folder and then
 numbered commit file, which lists the table's folders and holds its cursors. Readers follow the last
 commit. A run that stops before committing has changed nothing and can simply be repeated.
 
-An upsert writes only its own rows, as a patch that hides older rows of the same key. A table has
-one writer at a time, and nothing is ever deleted; see `Table.unused_folders`.
+An upsert writes only its own rows, as a patch that hides older rows of the same key. In the same way
+a reject without a reason retires the older rejects of its key. A table has one writer at a time, and
+nothing is ever deleted; see `Table.unused_folders`.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import Rule, enforce
+from tillhouse.operators.constraints import BadData, Rule, enforce
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.operators.merge import key_filter, upsert
+from tillhouse.operators.merge import key_filter, new_keys, upsert
 from tillhouse.session import empty_frame, limit, struct_type, together
 from tillhouse.storage import files
 
-# A table with this many folders is compacted before the next load adds to it.
+# A table with this many folders merges some of similar size before the next load adds to it.
 MAX_FOLDERS = 32
 
 Cursors = Mapping[str, Mapping]
@@ -43,6 +46,7 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     reject_schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    reject_key: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,7 @@ class Commit:
     added: dict[str, int] = field(default_factory=dict)
     cursors: dict[str, Mapping] = field(default_factory=dict)
     last_id: int = 0
+    has_retired: bool = False
 
 
 @dataclass(frozen=True)
@@ -69,6 +74,7 @@ class _Output:
     folders: dict[str, int] = field(default_factory=dict)
     first_id: int = 0
     last_id: int = 0
+    retired: int = 0
 
 
 class Table:
@@ -85,7 +91,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._before_commit = before_commit
-        commits = files.count_entries(spark, f"{self.path}/commits")
+        commits = self._count_commits()
         self._head = self._commit_at(commits - 1) if commits else Commit()
 
     @property
@@ -107,14 +113,19 @@ class Table:
         """The highest value ever stored in the `id` column, but at least 0."""
         return self._head.last_id
 
+    @property
+    def is_large(self) -> bool:
+        """Whether narrowing the table to an increment's keys is cheaper than shuffling it."""
+        return _rows_in(self._head.base | self._head.patches) > limit(self.spark, "rowsToShuffle")
+
     def read(self) -> DataFrame:
         base = self._scan(self._head.base, self.spec.schema)
         return upsert(base, self._latest(self._head.patches), self.spec.key) if self._head.patches else base
 
     def read_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """At least the rows whose `on` columns occur in `batch`; spares a large table the shuffle."""
+        """At least the rows whose `on` columns occur in `batch`, which is read only if the table `is_large`."""
         head = self._head
-        if _rows_in(head.base | head.patches) <= limit(self.spark, "rowsToShuffle"):
+        if not self.is_large:
             return self.read()
         narrow, patches = key_filter(batch, on), self._latest(head.patches)
         # A patch may have changed a column outside the key, and must then still hide the old row.
@@ -123,11 +134,20 @@ class Table:
 
     def changes(self, since: int) -> DataFrame:
         """The latest state of each row written after version `since`, without touching older files."""
-        commits = [self._commit_at(version) for version in range(since + 1, self._head.version + 1)]
-        return self._latest({folder: rows for commit in commits for folder, rows in commit.added.items()})
+        return self._latest(self._added(since))
+
+    def count_changes(self, since: int) -> int:
+        added = self._added(since)
+        return _rows_in(added) if len(added) <= 1 else self._latest(added).count()
 
     def rejects(self) -> DataFrame:
-        return self._scan(self._head.rejects, self.spec.reject_schema)
+        """The rows that were set aside and haven't been retired since."""
+        return self._unretired(self._head.rejects)
+
+    def rejects_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """What `read_for` is to `read`."""
+        many = _rows_in(self._head.rejects) > limit(self.spark, "rowsToShuffle")
+        return self._unretired(self._head.rejects, key_filter(batch, on)) if many else self.rejects()
 
     def count(self) -> int:
         return self.read().count() if self._head.patches else _rows_in(self._head.base)
@@ -147,10 +167,17 @@ class Table:
         cursors: Cursors | None = None,
         rejects: DataFrame | None = None,
         forget_rejects: bool = False,
+        retired: DataFrame | None = None,
     ) -> Written:
-        """Add rows whose keys are new. With `forget_rejects`, `rejects` supersede the stored ones."""
+        """Add rows whose keys are new.
+
+        `rejects` supersede all stored ones with `forget_rejects`, or else those whose reject key is in `retired`.
+        """
         self._compact_if_fragmented()
+        if retired is not None:
+            rejects = rejects.unionByName(retired.select(*self.spec.reject_key), allowMissingColumns=True)
         data, refused = self._write(rows, rejects)
+        self._refuse_stored_values(data, replacing=False)
         head = replace(self._head, rejects={}) if forget_rejects else self._head
         return self._commit(replace(head, base=head.base | data.folders), data, refused, cursors)
 
@@ -158,6 +185,7 @@ class Table:
         """Insert or overwrite rows by the table's key, which `rows` must hold once each."""
         self._compact_if_fragmented()
         data, refused = self._write(rows, rejects)
+        self._refuse_stored_values(data, replacing=True)
         head = self._head
         # A key keeps its id for life, so rows that all have higher ids than any stored are all new.
         overwrites_nothing = not (head.base or head.patches) or data.first_id > head.last_id
@@ -171,22 +199,21 @@ class Table:
         return self._commit(replace(self._head, base=data.folders, patches={}, rejects={}), data, refused, cursors)
 
     def compact(self) -> None:
-        """Merge the folders that many loads left, without changing any row.
-
-        The oldest folder holds the bulk, and is rewritten only once the others amount to a quarter of it.
-        """
-        head, schema = self._head, self.spec.schema
-        bulk, recent = dict(list(head.base.items())[:1]), dict(list(head.base.items())[1:])
-        if 4 * _rows_in(recent | head.patches) >= _rows_in(bulk):
-            base, patches = self._merged(head.base | head.patches, self.read()), {}
-        else:
-            base = bulk | self._merged(recent, self._scan(recent, schema))
-            patches = self._merged(head.patches, self._latest(head.patches))
-        rejects = head.rejects
+        """Rewrite the whole table as one folder, and its rejects as another, without changing any row."""
+        head = self._head
+        base, rejects = head.base | head.patches, head.rejects
+        if len(base) > 1:
+            base = self._write_folder(self._sorted(self.read()), self.spec.schema).folders
         if len(rejects) > 1:
             rejects = self._write_folder(self.rejects().hint("rebalance"), self.spec.reject_schema).folders
-        if (base, patches, rejects) != (head.base, head.patches, head.rejects):
-            self._publish(replace(head, base=base, patches=patches, rejects=rejects, added={}))
+        self._relayout(base, {}, rejects)
+
+    def rewrite(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
+        """Like `overwrite`, for a correction that the loads fed by this table shouldn't take for news."""
+        data, refused = self._write(rows, rejects)
+        if self._before_commit:
+            self._before_commit(self.spec.name)
+        self._relayout(data.folders, {}, refused.folders)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: stopped attempts and superseded data.
@@ -202,25 +229,82 @@ class Table:
             return empty_frame(self.spark, schema)
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         # One scan can discover partitions below a single folder only.
-        groups = [[path] for path in paths] if self.spec.partition_by else [paths]
+        groups = [[path] for path in paths] if self._partitions(schema) else [paths]
         scans = [self.spark.read.schema(schema).parquet(*group).select("*", *extra) for group in groups]
         return reduce(DataFrame.unionByName, scans)
 
+    def _partitions(self, schema: str) -> tuple[str, ...]:
+        return self.spec.partition_by if schema == self.spec.schema else ()
+
+    def _added(self, since: int) -> dict[str, int]:
+        commits = [self._commit_at(version) for version in range(since + 1, self._head.version + 1)]
+        return {folder: rows for commit in commits for folder, rows in commit.added.items()}
+
     def _latest(self, folders: Mapping[str, int]) -> DataFrame:
         if len(folders) <= 1:
             return self._scan(folders, self.spec.schema)
-        version = F.regexp_extract("_metadata.file_path", r".*/data/(\d+)-", 1).cast("int").alias("_version")
-        return keep_last(self._scan(folders, self.spec.schema, version), self.spec.key, ["_version"]).drop("_version")
+        versioned = self._scan(folders, self.spec.schema, _folder_version())
+        return keep_last(versioned, self.spec.key, ["_version"]).drop("_version")
+
+    def _unretired(self, folders: Mapping[str, int], narrow: Callable = lambda rows: rows) -> DataFrame:
+        if not (folders and self._head.has_retired):
+            return narrow(self._scan(folders, self.spec.reject_schema))
+        entries, key = self._scan(folders, self.spec.reject_schema, _folder_version()), F.struct(*self.spec.reject_key)
+        retired = entries.where("reason IS NULL").select(key.alias("_key"), F.col("_version").alias("_retired"))
+        superseded = (key == F.col("_key")) & (F.col("_version") < F.col("_retired"))
+        return narrow(entries.where("reason IS NOT NULL")).join(retired, superseded, "left_anti").drop("_version")
 
     def _compact_if_fragmented(self) -> None:
-        if len(self._head.base | self._head.patches | self._head.rejects) >= MAX_FOLDERS:
-            self.compact()
+        """The oldest folder holds the bulk, which only `compact` rewrites."""
+        head, schema = self._head, self.spec.schema
+        if len(head.base | head.patches | head.rejects) < MAX_FOLDERS:
+            return
+        bulk, recent = dict(list(head.base.items())[:1]), dict(list(head.base.items())[1:])
+        self._relayout(
+            bulk | self._merge_run(recent, schema, lambda run: self._sorted(self._scan(run, schema))),
+            self._merge_run(head.patches, schema, lambda run: self._sorted(self._latest(run))),
+            self._merge_run(head.rejects, self.spec.reject_schema, self._merged_rejects),
+        )
 
-    def _merged(self, folders: dict[str, int], rows: DataFrame) -> dict[str, int]:
-        """One folder in place of `folders`, sorted by key so that scans for a range of keys skip files."""
-        if len(folders) <= 1:
+    def _merge_run(self, folders: dict[str, int], schema: str, merge: Callable[[dict], DataFrame]) -> dict[str, int]:
+        """Merge the longest run of folders in which none holds more than half the rows.
+
+        A row's folder at least doubles whenever it is rewritten, so that happens a logarithmic number of times.
+        """
+        entries, sizes = list(folders.items()), list(folders.values())
+        runs = [slice(*ends) for ends in combinations(range(len(sizes) + 1), 2)]
+        balanced = [run for run in runs if 2 * max(sizes[run]) <= sum(sizes[run])]
+        if not balanced:
             return folders
-        return self._write_folder(rows.orderBy(*self.spec.partition_by, *self.spec.key), self.spec.schema).folders
+        run = max(balanced, key=lambda run: run.stop - run.start)
+        newest = int(entries[run.stop - 1][0].partition("-")[0])
+        entries[run] = self._write_folder(merge(dict(entries[run])), schema, newest).folders.items()
+        return dict(entries)
+
+    def _merged_rejects(self, run: dict[str, int]) -> DataFrame:
+        rows = self._unretired(run)
+        if self._head.has_retired and next(iter(self._head.rejects)) not in run:
+            rows = rows.unionByName(self._scan(run, self.spec.reject_schema).where("reason IS NULL"))
+        return rows.hint("rebalance")
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Sorted by key, so that scans for ranges of keys skip files."""
+        return rows.orderBy(*self.spec.partition_by, *self.spec.key)
+
+    def _relayout(self, base: dict[str, int], patches: dict[str, int], rejects: dict[str, int]) -> None:
+        if (base, patches, rejects) != (self._head.base, self._head.patches, self._head.rejects):
+            self._publish(replace(self._head, base=base, patches=patches, rejects=rejects, added={}))
+
+    def _refuse_stored_values(self, data: _Output, replacing: bool) -> None:
+        """Hold new rows to the unique rules against the stored ones, apart from those that they are `replacing`."""
+        if not (data.folders and self._head.base):
+            return
+        for column in [rule.column for rule in self.spec.rules if rule.kind == "unique"]:
+            new = self._scan(data.folders, self.spec.schema)
+            stored = self.read_for(new, [column])
+            staying = new_keys(stored, new, self.spec.key) if replacing else stored
+            if repeats := new.join(staying, column, "left_semi").count():
+                raise BadData(self.spec.name, {f"{column} unique": repeats})
 
     def _write(self, rows: DataFrame, rejects: DataFrame | None) -> list[_Output]:
         def write_rows() -> _Output:
@@ -233,19 +317,20 @@ class Table:
             return [write_rows(), _Output()]
         return together(self.spark, write_rows, lambda: self._write_folder(rejects, self.spec.reject_schema))
 
-    def _write_folder(self, rows: DataFrame, schema: str) -> _Output:
+    def _write_folder(self, rows: DataFrame, schema: str, version: int | None = None) -> _Output:
         declared = struct_type(schema)
         measures = ["count(1) AS rows"]
         if "id" in declared.names:
             measures += ["min(id) AS first_id", "max(id) AS last_id"]
+        if self.spec.reject_key and schema == self.spec.reject_schema:
+            measures += ["count_if(reason IS NULL) AS retired"]
         seen = Observation()
-        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{version or self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.select(declared.names).to(declared).observe(seen, *map(F.expr, measures)).write
-        writer.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/data/{folder}")
-        found = seen.get
-        if not found["rows"]:
-            return _Output()
-        return _Output({folder: found["rows"]}, found.get("first_id") or 0, found.get("last_id") or 0)
+        writer.partitionBy(*self._partitions(schema)).parquet(f"{self.path}/data/{folder}")
+        found = {name: value or 0 for name, value in seen.get.items()}
+        count = found.pop("rows")
+        return _Output({folder: count}, **found) if count else _Output()
 
     def _commit(self, layout: Commit, data: _Output, refused: _Output, cursors: Cursors | None) -> Written:
         if self._before_commit:
@@ -258,9 +343,10 @@ class Table:
                 rejects=layout.rejects | refused.folders,
                 cursors={**layout.cursors, **(cursors or {})},
                 last_id=max(layout.last_id, data.last_id),
+                has_retired=layout.has_retired or refused.retired > 0,
             )
         )
-        return Written(_rows_in(data.folders), _rows_in(refused.folders))
+        return Written(_rows_in(data.folders), _rows_in(refused.folders) - refused.retired)
 
     def _publish(self, commit: Commit) -> None:
         commit = replace(commit, version=self._head.version + 1)
@@ -271,6 +357,17 @@ class Table:
             raise ConcurrentWrite(f"{self.path} was changed by another writer") from clash
         self._head = commit
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        present, missing = -1, 0
+        while not is_missing(missing):
+            present, missing = missing, 2 * missing + 2
+        return bisect_left(range(missing), True, present + 1, key=is_missing)
+
     def _commit_at(self, version: int) -> Commit:
         return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version)))["commit"])
 
@@ -278,5 +375,9 @@ class Table:
         return f"{self.path}/commits/{version:08d}.json"
 
 
+def _folder_version() -> Column:
+    return F.regexp_extract("_metadata.file_path", r".*/data/(\d+)-", 1).cast("int").alias("_version")
+
+
 def _rows_in(folders: Mapping[str, int]) -> int:
     return sum(folders.values())

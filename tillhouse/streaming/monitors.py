@@ -1,5 +1,7 @@
 """Live monitors of the two systems: event volume, overdue orders, payment matches and bonus balances."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +10,13 @@ from tillhouse.functions.json_text import with_json_object
 from tillhouse.functions.money import total
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.constraints import first_problem
-from tillhouse.operators.merge import new_keys
+from tillhouse.operators.merge import new_keys, upsert
 from tillhouse.operators.time_joins import within_join
 from tillhouse.plans.bonuses.accounts import ledger_entries
 from tillhouse.plans.dimensional.payments import TRANSACTION, first_lines, payment_lines
 from tillhouse.plans.dimensional.rules import IS_FINISHED
 from tillhouse.session import materialize, together
-from tillhouse.sources.feeds import MicroBatch
+from tillhouse.sources.feeds import MicroBatch, TableFeed
 from tillhouse.storage.table import Table, TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
@@ -29,6 +31,7 @@ ORDER_PROGRESS = TableSpec(
     "order_key string, first_ts timestamp_ntz, finished_ts timestamp_ntz, alert string",
     key=("order_key",),
 )
+PENDING_ORDERS = replace(ORDER_PROGRESS, name="live/pending_orders")
 CLOSINGS = TableSpec("live/closings", "order_key string, closed_ts timestamp_ntz", key=("order_key", "closed_ts"))
 PAYMENTS = TableSpec("live/payments", "event_id bigint, order_key string, event_ts timestamp_ntz", key=("event_id",))
 PAYMENT_MATCHES = TableSpec(
@@ -70,7 +73,8 @@ def start_overdue_alerts(
 ) -> StreamingQuery:
     """Keep an `alert` on every order that takes more than `seconds` to finish, and withdraw it if that proves wrong.
 
-    The clock is the greatest `update_ts` seen so far, saved with the table.
+    The clock is the greatest `update_ts` seen so far, saved with the table. It is held only against the
+    orders that were still within their time, which have a small table of their own.
     """
     deadline = F.col("first_ts") + F.expr(f"INTERVAL {seconds} SECONDS")
     states = order_docs.where("update_ts IS NOT NULL").selectExpr(
@@ -84,7 +88,7 @@ def start_overdue_alerts(
         clock_before = wall_time(table.cursors.get("clock", {}).get("update_ts"))
         clock = batch.rows.agg(F.greatest(F.max("first_ts"), clock_before).cast("string")).first()[0]
         unfinished = F.isnull("finished_ts") & (wall_time(clock) > deadline)
-        expired = table.read().where(F.isnull("alert") & unfinished)
+        expired = _pending_orders(warehouse, table).where(unfinished)
         progress = (
             batch.rows.unionByName(_stored_for(table, batch.rows).unionByName(expired).drop("alert"))
             .groupBy("order_key")
@@ -160,6 +164,16 @@ def start_bonus_balances(warehouse: Warehouse, events: DataFrame, interval: str
     return start_stream(warehouse, "bonus_balances", events, load, interval)
 
 
+def _pending_orders(warehouse: Warehouse, progress: Table) -> DataFrame:
+    """The orders that are neither finished nor overdue, brought up to date from the last changes to `progress`."""
+    pending = warehouse.table(PENDING_ORDERS)
+    changed = TableFeed(progress).after(pending.cursors)
+    if changed.count:
+        orders = upsert(pending.read(), changed.rows, ["order_key"])
+        pending.overwrite(orders.where("alert IS NULL AND finished_ts IS NULL"), changed.cursors)
+    return pending.read()
+
+
 def _stored_for(table: Table, rows: DataFrame) -> DataFrame:
     key = list(table.spec.key)
     return table.read_for(rows, key).join(rows.select(*key).distinct(), key, "left_semi")

@@ -47,7 +47,7 @@ def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
     load_dimensions(warehouse, StarFeeds.polled(sources))
     replay([(sources.outbox, BY_ID)], partial(loads.start_sales, warehouse))
-    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk")
+    return warehouse.read(FCT_PRODUCT_SALES).drop("order_sk", "product_sk", "order_month")
 
 
 def stream_settlement(spark: SparkSession, folder: str) -> DataFrame:

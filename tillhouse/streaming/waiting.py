@@ -1,12 +1,13 @@
 """Letting a row wait for the dimension row it refers to.
 
 Streams don't arrive in step, so a payment can come before its order, or an order before its user.
-Such a row is stored as a reject, and fed in again by the micro-batch that brings what it lacked. Its
-entry in the reject log stays until the table's rejects are next retried as a whole.
+Such a row is stored as a reject, and fed in again by the micro-batch that brings what it lacked. The
+commit that loads it, or rejects it for another reason, also retires its old reject.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookups import lookup
 from tillhouse.plans.dimensional.rules import rejected_events, rejected_order_docs
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_USERS, FCT_PRODUCT_SALES
-from tillhouse.session import materialize_counted
+from tillhouse.session import materialize, materialize_counted
 from tillhouse.sources.feeds import Feed, Increment
 from tillhouse.storage.table import Cursors, Table
 from tillhouse.storage.warehouse import Warehouse
@@ -22,35 +23,39 @@ from tillhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class WithReleasedRows:
-    """A feed's increment, plus the `rejects` whose key has arrived in the dimension that their reason names."""
+    """A feed's increment, plus the rejects of `table` whose key has arrived in the dimension that their reason names."""
 
     feed: Feed
-    rejects: DataFrame
+    table: Table
     awaited: Mapping[str, Table]
     restore: Callable[[DataFrame], DataFrame]
 
     def after(self, cursors: Cursors) -> Increment:
-        fresh = self.feed.after(cursors)
-        seen = cursors.get("awaited_versions", {})
-        released = self.rejects.limit(0)
-        for reason, dimension in self.awaited.items():
-            key = dimension.spec.key[0]
-            arrived = dimension.changes(seen.get(reason, 0))
-            if "version" in arrived.columns:
-                arrived = arrived.where("version = 1")
-            waiting = self.rejects.where(F.col("reason") == reason)
-            released = released.unionByName(lookup(waiting, arrived.select(key), [key], "left_semi"))
-        restored, count = materialize_counted(self.restore(released))
+        fresh, key = self.feed.after(cursors), self.table.spec.reject_key
         versions = {reason: dimension.version for reason, dimension in self.awaited.items()}
-        rows = fresh.rows.select(*restored.columns).unionByName(restored)
-        return Increment(rows, fresh.count + count, {**fresh.cursors, "awaited_versions": versions})
+        moved = {**fresh.cursors, "awaited_versions": versions}
+        seen = cursors.get("awaited_versions", {})
+        by_reason = [self._released(reason, seen.get(reason, 0)).select(*key) for reason in self.awaited]
+        released, count = materialize_counted(reduce(DataFrame.union, by_reason).distinct())
+        if not count:
+            return Increment(fresh.rows, fresh.count, moved)
+        restored = materialize(self.restore(lookup(self.table.rejects_for(released, key), released, key, "left_semi")))
+        return Increment(fresh.rows.select(*restored.columns).union(restored), fresh.count + count, moved, released)
+
+    def _released(self, reason: str, since: int) -> DataFrame:
+        dimension = self.awaited[reason]
+        key, arrived = dimension.spec.key[:1], dimension.changes(since)
+        if "version" in arrived.columns:
+            arrived = arrived.where("version = 1")
+        waiting = self.table.rejects_for(arrived, key).where(F.col("reason") == reason)
+        return lookup(waiting, arrived.select(*key), key, "left_semi")
 
 
 def with_released_orders(warehouse: Warehouse, orders: Feed) -> Feed:
     awaited = {"restaurant": warehouse.table(DM_RESTAURANTS), "user": warehouse.table(DM_USERS)}
-    return WithReleasedRows(orders, warehouse.table(DM_ORDERS).rejects(), awaited, rejected_order_docs)
+    return WithReleasedRows(orders, warehouse.table(DM_ORDERS), awaited, rejected_order_docs)
 
 
 def with_released_payments(warehouse: Warehouse, transactions: Feed) -> Feed:
     awaited = {"order": warehouse.table(DM_ORDERS), "product": warehouse.table(DM_PRODUCTS)}
-    return WithReleasedRows(transactions, warehouse.table(FCT_PRODUCT_SALES).rejects(), awaited, rejected_events)
+    return WithReleasedRows(transactions, warehouse.table(FCT_PRODUCT_SALES), awaited, rejected_events)
