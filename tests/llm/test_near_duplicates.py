@@ -79,4 +79,5 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_huge_group_is_split_and_never_compared_with_itself(spark):
     members = spark.range(3001).selectExpr("0L AS bucket", "id AS node", "least(id, 1) AS clan", "1L AS weight")
     sizes = [size for (size,) in rows_of(_tiles(members, 100).groupBy("low", "high").count(), "count")]
-    assert len(sizes) == 30 and sum(sizes) == 3030 and max(sizes) < 150
+    # The outsider has a tile to itself and one with each of the group's 30 blocks.
+    assert len(sizes) == 1 + 30 and sum(sizes) == 3000 + 31 and max(sizes) < 150
