@@ -23,17 +23,13 @@ from tillhouse.plans.orders.sketches import cost_quantiles
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.warehouse import Warehouse
 
-ESTIMATES = [
+REPORTING = [
     "recommend_restaurants",
-    "segment_users",
     "predict_order_cancellation",
     "fill_menu_categories",
     "forecast_restaurant_revenue",
-    "approx_hot_keys",
-    "approx_order_cost_quantiles",
-    "approx_restaurant_users",
 ]
-REPORTING = ["recommend_restaurants", "predict_order_cancellation", "fill_menu_categories", "forecast_restaurant_revenue"]
+ESTIMATES = [*REPORTING, "segment_users", "approx_hot_keys", "approx_order_cost_quantiles", "approx_restaurant_users"]
 CUT = datetime(2024, 3, 1)
 
 

@@ -59,7 +59,8 @@ def test_only_a_single_well_formed_object_is_parsed(spark):
 def test_neither_depth_nor_long_numbers_make_a_document_malformed(spark):
     deep, long = "[" * 1100 + '{"]": "\\"["}' + "]" * 1100, "1" * 1100
     values = {deep: 7, long: 7, f"0.{long}e-5": 7, f'"{long}"': 7, '{"a":' * 30_000 + "1" + "}" * 30_000: 7}
-    values |= dict.fromkeys([deep[:-1], deep + "]", deep.replace(":", ""), deep.replace("}", "]"), f"0{long}", f'"{long}'])
+    values |= dict.fromkeys([deep[:-1], deep + "]", deep.replace(":", ""), deep.replace("}", "]")])
+    values |= dict.fromkeys([f"0{long}", f'"{long}'])
     cases = {f'{{"unrelated": {value}, "n": 7}}': number for value, number in values.items()}
     rows = json_text.with_json_object(texts(spark, cases), "doc", "text", "n int")
     assert outcomes(rows, "doc.n") == cases

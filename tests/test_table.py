@@ -112,7 +112,8 @@ def test_a_retired_reject_stays_retired_through_merges_unless_it_is_rejected_aga
         rejects = {key: f"at {table.version}" for key in rejected}
         expected = {key: reason for key, reason in expected.items() if key not in retired} | rejects
         keys = pairs(spark, *[(key, 0) for key in retired])
-        written = table.append(keys.limit(0), rejects=frame(spark, rejects.items(), table.spec.reject_schema), retired=keys)
+        refused = frame(spark, rejects.items(), table.spec.reject_schema)
+        written = table.append(keys.limit(0), rejects=refused, retired=keys)
         assert (written.rejects, rows_of(table.rejects())) == (len(rejects), sorted(expected.items()))
     table.compact()
     assert rows_of(table.rejects()) == sorted(expected.items())
@@ -196,7 +197,8 @@ def test_a_unique_value_is_refused_when_an_earlier_write_holds_it(spark, warehou
 def test_reading_for_a_batch_finds_null_keys_at_any_size(spark, warehouse, any_size):
     table = warehouse.table(PAIRS)
     table.append(pairs(spark, (None, 1), ("", 2), ("щ", 3)))
-    assert rows_of(table.read_for(pairs(spark, (None, 0), ("", 0), ("щ", 0)), ["key"])) == [(None, 1), ("", 2), ("щ", 3)]
+    batch = pairs(spark, (None, 0), ("", 0), ("щ", 0))
+    assert rows_of(table.read_for(batch, ["key"])) == [(None, 1), ("", 2), ("щ", 3)]
 
 
 def test_conforming_casts_fills_defaults_and_fails_on_unfit_values(spark):

@@ -119,7 +119,8 @@ def a_ladder_may_have_any_number_of_ranks():
 
 @case("bonus_by_rank")
 def a_rank_holds_from_the_moment_of_its_award():
-    awards = [event(10 + n, at, "rank_change", user_id=7, rank_id=held) for n, (at, held) in enumerate([(day(2), 9), (day(2), 1), (day(3), 9)])]
+    changes = [(10, day(2), 9), (11, day(2), 1), (12, day(3), 9)]
+    awards = [event(event_id, at, "rank_change", user_id=7, rank_id=held) for event_id, at, held in changes]
     payments = [payment(n, f"o{n}", item("p1", 10 * n, 1, n), at=day(n)) for n in (1, 2, 3)]
     return {"outbox": awards + payments, "bonus_ranks": [rank(1, 0, "2.5")]}, [
         (OCTOBER, None, None, 1, 1, 9, 1, None),
@@ -237,9 +238,14 @@ def weeks_start_on_monday():
 
 @case("restaurant_revenue_trend")
 def empty_days_are_filled_and_growth_needs_a_base():
-    orders = [order(f"o{n}", day(n), "r1", "u1", str(on(n)), cost=Decimal(cost)) for n, cost in [(1, 0), (2, 4), (9, 6)]]
-    quiet = [("r1", on(n), 0, 0, 4, None) for n in range(3, 9)]
-    return {"order_docs": orders}, [("r1", on(1), 1, 0, 0, None), ("r1", on(2), 1, 4, 4, None), *quiet, ("r1", on(9), 1, 6, 6, 0.5)]
+    costs = {1: 0, 2: 4, 9: 6}
+    orders = [order(f"o{n}", day(n), "r1", "u1", str(on(n)), cost=Decimal(cost)) for n, cost in costs.items()]
+    return {"order_docs": orders}, [
+        ("r1", on(1), 1, 0, 0, None),
+        ("r1", on(2), 1, 4, 4, None),
+        *[("r1", on(n), 0, 0, 4, None) for n in range(3, 9)],
+        ("r1", on(9), 1, 6, 6, 0.5),
+    ]
 
 
 @case("order_lifecycle")
@@ -247,7 +253,10 @@ def an_order_finishes_at_its_earliest_final_status():
     passed = [("CLOSED", day(1, 3)), ("OPEN", None), ("OPEN", day(1, 1)), ("OPEN", day(1)), ("CANCELLED", day(1, 2))]
     statuses = [{"status": status, "status_ts": at} for status, at in passed]
     orders = [order("a", day(2), "r1", "u1", "", statuses=statuses), order("b", day(2), None, "u1", "", None)]
-    return {"order_docs": orders}, [("a", "r1", "CLOSED", day(1), None, None, day(1, 3), day(1, 2), 7200), ("b", *[None] * 8)]
+    return {"order_docs": orders}, [
+        ("a", "r1", "CLOSED", day(1), None, None, day(1, 3), day(1, 2), 7200),
+        ("b", *[None] * 8),
+    ]
 
 
 @case("menu_listing_periods")

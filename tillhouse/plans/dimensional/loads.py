@@ -206,7 +206,7 @@ def _resolve_sales(
         items = materialize(items)
     if strict:
         refuse_any(unreadable_items(items), FCT_PRODUCT_SALES.name)
-    judged = rules.judge_payments(items, orders.read_for(items, ["order_key"]), products.read_for(items, ["product_id"]))
-    resolved, rejected = split_rejects(materialize(judged))
+    known = orders.read_for(items, ["order_key"]), products.read_for(items, ["product_id"])
+    resolved, rejected = split_rejects(materialize(rules.judge_payments(items, *known)))
     unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"]), unique, LINE_ORDER)
     return unseen, rules.payment_rejects(rejected, events)

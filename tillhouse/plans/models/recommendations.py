@@ -18,7 +18,7 @@ from tillhouse.operators.lookups import lookup
 from tillhouse.operators.sequences import Sequences, sum_before
 from tillhouse.session import materialize, shuffle_partitions
 
-ROUNDS = 4
+ITERATIONS = 4
 
 # Added to a group's number of members, so that the choice of very few doesn't look certain.
 PRIOR_MEMBERS = 5
@@ -48,7 +48,7 @@ def recommend(visits: DataFrame, places: int = 5) -> DataFrame:
 
 
 def taste_groups(visits: DataFrame) -> DataFrame:
-    """The `label` of each user's group. Every visit votes; whole-numbered weights make ties independent of sum order."""
+    """The `label` of each user's group. Every visit votes; whole weights keep ties free of rounding."""
     users = visits.agg(F.count_distinct("user_id")).scalar()
     customers = visits.groupBy("restaurant_id").agg(F.expr("count(1) AS customers"))
     weight = F.col("orders") * F.ceil(1000 * F.log((users + 1) / F.col("customers")))
@@ -59,7 +59,7 @@ def taste_groups(visits: DataFrame) -> DataFrame:
         return keep_first(tally, [voter], [F.desc("strength"), "label"]).drop("strength")
 
     of_users = winners(votes.withColumn("label", F.col("restaurant_id")), "user_id", F.sum("weight"))
-    for _ in range(ROUNDS - 1):
+    for _ in range(ITERATIONS - 1):
         of_restaurants = winners(lookup(votes, of_users, ["user_id"], "inner"), "restaurant_id", F.count("*"))
         labelled = lookup(votes, materialize(of_restaurants), ["restaurant_id"], "inner")
         of_users = winners(labelled, "user_id", F.sum("weight"))

@@ -69,7 +69,7 @@ class DatabaseTable:
         target, quoted = self.spec.name, self.database.quoted
         same = [f"{incoming}.{column} = {target}.{column}" for column in map(quoted, self.spec.key)]
         # Some databases ignore trailing spaces when they compare text.
-        same += [f"length({incoming}.{column}) = length({target}.{column})" for column in map(quoted, self._text_keys())]
+        same += [f"length({incoming}.{text}) = length({target}.{text})" for text in map(quoted, self._text_keys())]
         columns = ", ".join(map(quoted, struct_type(self.spec.schema).names))
         return [
             f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {incoming} WHERE {' AND '.join(same)})",

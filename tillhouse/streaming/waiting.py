@@ -23,7 +23,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class WithReleasedRows:
-    """A feed's increment, plus the rejects of `table` whose key has arrived in the dimension that their reason names."""
+    """A feed's increment, plus the rejects of `table` whose key has reached the dimension that their reason names."""
 
     feed: Feed
     table: Table
