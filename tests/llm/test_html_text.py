@@ -39,8 +39,9 @@ PAGES = {
     "a short article": (f"<div>{FIRST}</div><article><h1>Yes.</h1><p><b>Yes.<br></article>", "Yes.\nYes."),
     "sections": (f"<article><p>Lead</p><section><div>{BODY}</div></section></article>", f"Lead\n{BOTH}"),
     "inline markup": (
-        '<P title="a > b">One <b>bo<i>ld</b> <a href="x">link</a>,<br/>two.<span class=share>Share</span><p>Same.<p>Same.',
-        "One bold link, two.\nSame.\nSame.",
+        '<P title="a > b">One <b>bo<i>ld</b> <a href="x">link</a>,<br/>two.<span class=share>Share</span>'
+        "<p>Same.<p>Same.",
+        "One bold link,\ntwo.\nSame.\nSame.",
     ),
     "tied paths": (f"<div class=x><p>{FIRST}</div><div class=y><p>{FIRST}</div>", f"{FIRST}\n{FIRST}"),
     "a page in a form": (f"<form><p>Search here.</p><main>{BODY}</main></form>", BOTH),

@@ -69,7 +69,7 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.5) -> DataFrame:
     """Add `text`, the content blocks of each whole page joined by line breaks, and its `n_chars`.
 
-    Character references are decoded, and white space in a block, `<br>` included, becomes one space. A
+    Character references are decoded, white space in a block becomes one space, and `<br>` ends a block. A
     path is content if its smoothed score is at least `threshold` times the page's best, so ties are all
     kept. Null and empty pages and pages without content give the empty text. Tags may be unclosed or
     nested to any depth. Every row stays, repeated or not, and columns of the added names are replaced.
@@ -146,7 +146,7 @@ class _Page:
             while (inner := self.open[-1].path.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
                 self.end(inner)
         elif tag == "br":
-            self.add_text(" ")
+            self.end_block()
         if tag in VOID_TAGS or (attributes.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
             return
         outer = self.open[-1]
