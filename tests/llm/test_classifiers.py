@@ -93,7 +93,8 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
 
 def test_odd_rows_get_a_score(spark, quality, toxicity):
     table = docs(spark, odd_rows(), "score", "evidence", "document")
-    good, toxic = (rows_of(s, "doc_id", "score") for s in (score_quality(table, quality), score_toxicity(table, toxicity)))
+    good = rows_of(score_quality(table, quality), "doc_id", "score")
+    toxic = rows_of(score_toxicity(table, toxicity), "doc_id", "score")
     assert len(good) == len(toxic) == len(odd_rows())
     assert all(0 <= score <= 1 for _, score in good) and good[1:4] == [(0, 0), (1, 0), (2, 0)]
     assert all(0 < score < 0.05 for _, score in toxic)

@@ -41,7 +41,8 @@ def test_a_plan_places_every_piece_once_without_gaps(lengths, window, padding):
     filled = np.bincount(sequences, lengths).astype(int)
     order = np.lexsort((offsets, sequences))
     assert 0 < filled.min() and filled.max() <= window
-    assert ((filled.cumsum() - filled)[sequences[order]] + offsets[order] + lengths[order] == lengths[order].cumsum()).all()
+    ends = (filled.cumsum() - filled)[sequences] + offsets + lengths
+    assert (ends[order] == lengths[order].cumsum()).all()
     assert 1 - filled.mean() / window <= padding
 
 

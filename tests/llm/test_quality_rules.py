@@ -23,7 +23,7 @@ def measured_by_hand(text):
 
 def test_measures_of_odd_and_borderline_texts(spark):
     chance = random.Random(0)
-    texts = [" ".join(chance.choices("ab", k=n)) for n in range(60)] + [prose(0, 7), prose(0, 7), prose(0, 19), prose(0, 20)]
+    texts = [" ".join(chance.choices("ab", k=n)) for n in range(60)] + [prose(0, words) for words in (7, 7, 19, 20)]
     texts += [f"{prose(1, 15)} {prose(2, between)} {prose(1, 15)}" for between in (69, 70)]
     rows = odd_rows() + list(enumerate(texts, 100))
     judged = judge_quality(docs(spark, rows, "kept", "n_words"))

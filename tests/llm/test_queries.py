@@ -62,9 +62,12 @@ def test_the_trigram_model_has_the_stated_base_and_beats_it_on_held_out_texts(as
     assert ask("SELECT sum(score) > sum(base_score) FROM language_model_scores WHERE held_out") == [(True,)]
 
 
-@pytest.mark.parametrize("scores, label, least", [("quality_scores", "quality", 0.98), ("toxicity_scores", "toxic", 0.95)])
+@pytest.mark.parametrize(
+    "scores, label, least", [("quality_scores", "quality", 0.98), ("toxicity_scores", "toxic", 0.95)]
+)
 def test_held_out_accuracy(ask, scores, label, least):
-    ((accuracy,),) = ask(f"SELECT avg((predicted = {label})::int) FROM {scores} JOIN labels USING (doc_id) WHERE held_out")
+    judged = f"{scores} JOIN labels USING (doc_id) WHERE held_out"
+    ((accuracy,),) = ask(f"SELECT avg((predicted = {label})::int) FROM {judged}")
     assert accuracy >= least
 
 
@@ -72,7 +75,8 @@ def test_digests_are_those_of_the_tokenizers_library(ask):
     def ids(name, text):
         return tokenizers[name].encode(text, add_special_tokens=False).ids
 
-    tokenizers = {name: Tokenizer.from_str(read_tokenizer(name)) for name in (queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER)}
+    files = [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER]
+    tokenizers = {name: Tokenizer.from_str(read_tokenizer(name)) for name in files}
     encoded = "SELECT text, ids_sha256, decoded_sha256 = sha256(text) FROM bpe_round_trip JOIN documents USING (doc_id)"
     for text, digest, same_text in ask(encoded):
         assert same_text and digest == sha256(np.array(ids(queries.BYTE_TOKENIZER, text), "<u4")).hexdigest()
@@ -88,7 +92,8 @@ def test_all_that_the_bands_reject_is_junk(ask):
 
 
 def test_every_page_has_text_without_its_footer(ask):
-    assert ask("SELECT count(*) FROM page_texts WHERE n_chars > 0 AND text NOT LIKE '%©%'") == ask("SELECT count(*) FROM pages")
+    with_text = ask("SELECT count(*) FROM page_texts WHERE n_chars > 0 AND text NOT LIKE '%©%'")
+    assert with_text == ask("SELECT count(*) FROM pages")
 
 
 @pytest.fixture(scope="module")

@@ -116,7 +116,8 @@ def fit_toxicity(
     vectors = map_slices(sample, vectorized, "key bigint, label int, terms array<bigint>, weights array<double>")
     # Examples with the same heaviest term share blocks, which makes the blocks' bounds tight.
     heaviest = F.expr("get(terms, CAST(array_position(weights, array_max(weights)) - 1 AS INT))")
-    table = vectors.withColumn("heaviest", heaviest).toArrow().sort_by([("heaviest", "ascending"), ("key", "ascending")])
+    table = vectors.withColumn("heaviest", heaviest).toArrow()
+    table = table.sort_by([("heaviest", "ascending"), ("key", "ascending")])
     lengths = pc.list_value_length(table["terms"]).to_numpy()
     examples = SparseRows(offsets_of(lengths), *[pc.list_flatten(table[n]).to_numpy() for n in ("terms", "weights")])
     index = BlockMaxIndex(examples, len(space.terms))
