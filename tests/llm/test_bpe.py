@@ -14,7 +14,7 @@ from tokenizers.models import BPE
 from tests.llm.texts import docs, in_order, odd_rows
 from tests.samples import frame
 from tests.support import plan_of, rows_of
-from tillhouse.llm.bpe import MergeVocabulary, PrefixEncoder, decode, encode
+from tillhouse.llm.bpe import MergeVocabulary, PrefixEncoder, decode, encode, round_trip
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokenizing import SpanEncoder, read_tokenizer
 
@@ -68,6 +68,7 @@ def test_odd_rows_make_the_round_trip(spark):
     expected = [(key, text, packed(ids), len(ids), "own") for key, text, ids in encoded]
     assert rows_of(result, "doc_id", "decoded", "ids", "n_tokens", "`odd.name`") == in_order(expected)
     assert plan_of(result).count("Exchange") == plan_of(table).count("Exchange")
+    assert rows_of(round_trip(table, BYTE_TOKENIZER)) == rows_of(result)
     assert decode(encode(docs(spark, []), BYTE_TOKENIZER), BYTE_TOKENIZER).isEmpty()
 
 

@@ -26,6 +26,8 @@ from tillhouse.llm.tokenizing import ID_TYPE, SpanEncoder, read_tokenizer
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_ENCODED = "ids binary, n_tokens bigint"
+
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add `ids` (little-endian 32-bit integers in a binary) and `n_tokens` to each row, without a shuffle.
@@ -35,12 +37,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     is encoded whole. Every row stays, repeated or not, and columns of the added names are replaced.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(PrefixEncoder(read_tokenizer(tokenizer)))
-
-    def ids_of(texts: pa.Array) -> list:
-        encoded = encoder.value.encode(texts)
-        return [binaries(encoded.ids, encoded.offsets), np.diff(encoded.offsets)]
-
-    return with_computed(docs, ids_of, "ids binary, n_tokens bigint", whole_text(text))
+    return with_computed(docs, lambda texts: _encoded(encoder.value, texts), _ENCODED, whole_text(text))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
@@ -49,15 +46,22 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     Special tokens are spelled out and unknown ids are skipped. Bytes that don't form UTF-8 become
     U+FFFD. Null or no ids give the empty text.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(_spellings(json.loads(read_tokenizer(tokenizer))))
+    spellings = rows.sparkSession.sparkContext.broadcast(_spellings(read_tokenizer(tokenizer)))
+    packed = F.coalesce(ids, F.lit(b""))
+    return with_computed(rows, lambda column: [_decoded(spellings.value, column)], "decoded string", packed)
+
+
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """`decode` after `encode`, in one Python worker per task instead of two."""
+    definition = read_tokenizer(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((PrefixEncoder(definition), _spellings(definition)))
 
-    def texts_of(packed: pa.Array) -> list:
-        data, offsets = bytes_of(packed)
-        spelled, first_byte = bytes_of(spellings.value.take(data.view(ID_TYPE).clip(max=len(spellings.value) - 1)))
-        texts = binaries(spelled, first_byte[offsets // ID_TYPE.itemsize])
-        return [[text.decode(errors="replace") for text in listed(texts)]]
+    def both_ways(texts: pa.Array) -> list:
+        encoder, spellings = shared.value
+        ids, counts = _encoded(encoder, texts)
+        return [ids, counts, _decoded(spellings, ids)]
 
-    return with_computed(rows, texts_of, "decoded string", F.coalesce(ids, F.lit(b"")))
+    return with_computed(docs, both_ways, f"{_ENCODED}, decoded string", whole_text(text))
 
 
 class PrefixEncoder(SpanEncoder):
@@ -146,8 +150,21 @@ class MergeVocabulary:
         return False
 
 
-def _spellings(settings: dict) -> pa.Array:
+def _encoded(encoder: PrefixEncoder, texts: pa.Array) -> list:
+    encoded = encoder.encode(texts)
+    return [binaries(encoded.ids, encoded.offsets), np.diff(encoded.offsets)]
+
+
+def _decoded(spellings: pa.Array, ids: pa.Array) -> list[str]:
+    data, offsets = bytes_of(ids)
+    spelled, first_byte = bytes_of(spellings.take(data.view(ID_TYPE).clip(max=len(spellings) - 1)))
+    texts = binaries(spelled, first_byte[offsets // ID_TYPE.itemsize])
+    return [text.decode(errors="replace") for text in listed(texts)]
+
+
+def _spellings(definition: str) -> pa.Array:
     """The bytes of each id, followed by an empty entry for unknown ids."""
+    settings = json.loads(definition)
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
     to_latin_1 = {256 + place: byte for place, byte in enumerate(others)}
     known = {token: text.translate(to_latin_1) for text, token in settings["model"]["vocab"].items()}

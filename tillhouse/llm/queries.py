@@ -26,8 +26,7 @@ TOXIC_FROM = 0.7
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(_texts(spark, sf_dir), BYTE_TOKENIZER)
-    return bpe.decode(encoded, BYTE_TOKENIZER).select(
+    return bpe.round_trip(_texts(spark, sf_dir), BYTE_TOKENIZER).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -1,33 +1,37 @@
 """Tokenize texts span by span, encoding each distinct span only once.
 
-A span is a word with the white space before it. Tokenizers that split their input at white space
-never form a token across the end of a span, so a text's ids are those of its spans, end to end.
+A span is a word with the white space before it, or the punctuation after a word. Tokenizers that split
+their input there never form a token across the end of a span, so a text's ids are those of its spans.
 Ids are kept as training files hold them: little-endian unsigned 32-bit integers in one binary value.
 """
 
 import json
 import os
-import struct
-from collections.abc import Iterable, Sequence
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import bytes_of, listed, strings
+from tillhouse.llm.arrays import bytes_of, listed, offsets_of, ranges, strings
+from tillhouse.llm.string_table import MISSING, StringTable
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB in a worker.
-REMEMBERED_SPANS = 650_000
+# About 100 MB in a worker. Beyond either it starts afresh.
+REMEMBERED_SPANS, REMEMBERED_IDS = 1_450_000, 10_000_000
 
 # The last but one UTF-8 byte of every white-space character beyond ASCII.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xC2]
 
+# A span may end in a byte and the next one start with a byte if their kinds have a bit in common.
+_ENDS = bytes((byte > 0x20) | 2 * bytes([byte]).isalpha() for byte in range(256))
+_STARTS = bytes(bytes([byte]).isspace() | 2 * (byte in b"!,.:;?") for byte in range(256))
+
 
 def read_tokenizer(name: str) -> str:
     """The definition in a tokenizer's JSON file; a relative name is looked up in $TOKENIZER_DIR."""
@@ -56,31 +60,40 @@ class SpanEncoder:
     """
 
     def __init__(self, definition: str):
-        if not _splits_at_spaces(json.loads(definition)["pre_tokenizer"] or {}):
-            raise ValueError("Only byte-level tokenizers that split at white space and add none are supported.")
+        settings = json.loads(definition)
+        added = pa.array([token["content"] for token in settings.get("added_tokens", [])], pa.string())
+        if not _splits_at_spaces(settings["pre_tokenizer"] or {}) or len(_cut_spans(added)[0]) > len(added):
+            raise ValueError("Only byte-level tokenizers that split at white space and punctuation are supported.")
         self.definition = definition
-        self._known: dict[str, bytes] = {}
+        # For each span, where its ids start in the pool and, in the low 32 bits, how many they are.
+        self._known, self._pool = StringTable(0), array("I")
 
     def encode(self, texts: pa.Array) -> Encoded:
+        if not self._known.room or len(self._pool) > REMEMBERED_IDS:
+            self._known, self._pool = StringTable(REMEMBERED_SPANS), array("I")
         spans, first_span = _cut_spans(texts)
-        coded = spans.dictionary_encode()
-        data, first_byte = bytes_of(self._packed_ids(listed(coded.dictionary)).take(coded.indices))
-        return Encoded(spans, data.view(ID_TYPE), first_span, first_byte // ID_TYPE.itemsize)
-
-    def encode_new(self, spans: list[str]) -> Iterable[Sequence[int]]:
-        """The ids of spans that aren't remembered."""
-        return (encoding.ids for encoding in self._library.encode_batch_fast(spans, add_special_tokens=False))
-
-    def _packed_ids(self, spans: list[str]) -> pa.Array:
-        if len(self._known) > REMEMBERED_SPANS:
-            # Frequent spans turn up early, so the latest ones are the least likely to come again.
-            for span in list(islice(reversed(self._known), len(self._known) - REMEMBERED_SPANS * 7 // 8)):
-                del self._known[span]
-        packed = list(map(self._known.get, spans))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self.encode_new([spans[place] for place in missing])):
-            packed[place] = self._known[spans[place]] = struct.pack(f"<{len(ids)}I", *ids)
-        return pa.array(packed, pa.large_binary())
+        places = self._known.get(spans)
+        missing = np.flatnonzero(places == MISSING)
+        new = spans.take(missing).dictionary_encode()
+        places[missing] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        counts = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, np.uint32)[ranges(places >> 32, counts)]
+        return Encoded(spans, ids.astype(ID_TYPE, copy=False), first_span, offsets_of(counts))
+
+    def encode_new(self, spans: list[str]) -> Iterable[list[int]]:
+        """The ids of spans that aren't remembered. Small batches let the library reuse its memory."""
+        for batch in range(0, len(spans), 256):
+            for encoding in self._library.encode_batch_fast(spans[batch : batch + 256], add_special_tokens=False):
+                yield encoding.ids
+
+    def _learn(self, spans: pa.Array) -> np.ndarray:
+        ends = [len(self._pool)]
+        for ids in self.encode_new(listed(spans)):
+            self._pool.fromlist(ids)
+            ends.append(len(self._pool))
+        places = np.array(ends)[:-1] << 32 | np.diff(ends)
+        self._known.put(spans, places)
+        return places
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -99,12 +112,13 @@ def _splits_at_spaces(pre_tokenizer: dict) -> bool:
 
 
 def _cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each ASCII white space that follows a character which is surely none."""
+    """Cut before ASCII white space that follows what is surely none, and between an ASCII letter and punctuation."""
     data, offsets = bytes_of(texts)
-    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    cuts = np.flatnonzero(blank[1:] & (data[:-1] > 0x20)) + 1
-    doubtful = (data[cuts - 1] > 0x7F) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE_END)
+    ends, starts = (np.frombuffer(data.tobytes().translate(kinds), np.uint8) for kinds in (_ENDS, _STARTS))
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts[~doubtful]] = is_edge[offsets] = True
+    is_edge[1:-1] = ends[:-1] & starts[1:]
+    after_wide = np.flatnonzero(is_edge[1:] & (data > 0x7F)) + 1
+    is_edge[after_wide] = ~np.isin(data[after_wide - 2], _BEFORE_WIDE_SPACE_END)
+    is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     return strings(data, edges), np.searchsorted(edges, offsets)
