@@ -58,7 +58,8 @@ def test_odd_rows_are_counted_whole_and_an_edit_encodes_only_its_surroundings(sp
     edit = F.expr("array(named_struct('start', 90000, 'length', 3, 'insert', 'new'))")
     edited = apply_edits(counted.where("length(text) > 100000").withColumn("edits", edit), BYTE_TOKENIZER).first()
     assert edited.n_tokens == count(edited.text) and 3 < edited.chars_reencoded < 150
-    assert apply_edits(count_tokens(docs(spark, []), BYTE_TOKENIZER).withColumn("edits", edit), BYTE_TOKENIZER).isEmpty()
+    nothing = count_tokens(docs(spark, []), BYTE_TOKENIZER)
+    assert apply_edits(nothing.withColumn("edits", edit), BYTE_TOKENIZER).isEmpty()
 
 
 def test_odd_edits_are_clipped_and_a_missing_tree_is_built(spark):
@@ -73,6 +74,7 @@ def test_odd_edits_are_clipped_and_a_missing_tree_is_built(spark):
     ]
     table = frame(spark, cases, f"text string, edits {EDITS}, wanted string")
     count = counter(BYTE_TOKENIZER)
-    for counted in (count_tokens(table, BYTE_TOKENIZER), table.withColumn("token_tree", F.lit(None).cast("binary"))):
+    null_trees = table.withColumn("token_tree", F.lit(None).cast("binary"))
+    for counted in (count_tokens(table, BYTE_TOKENIZER), null_trees, table):
         edited = apply_edits(counted.coalesce(1), BYTE_TOKENIZER)
         assert rows_of(edited, "wanted", "text", "n_tokens") == sorted((new, new, count(new)) for *_, new in cases)

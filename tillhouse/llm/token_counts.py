@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     encoder = docs.sparkSession.sparkContext.broadcast(SpanEncoder(read_tokenizer(tokenizer)))
 
     def counted(texts: pa.Array) -> list:
-        trees = [SegmentTree.over(_leaves(spans)) for spans in _measure(encoder.value, texts)]
+        trees = _trees(encoder.value, texts, [None] * len(texts))
         return [[tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]]
 
     return with_computed(docs, counted, "n_tokens bigint, token_tree binary", whole_text(text))
@@ -47,16 +47,18 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
     from the 0-based `start` of the text as it was before any of them. They apply in order of `start`,
     ties in array order. A range is clipped to the text and to the end of the edit before it. Null
     arrays, null edits and edits without `start` do nothing; a null `length` is 0 and a null `insert` empty.
-    The added `chars_reencoded` tells how much was tokenized. A null tree, or one for a text of another
-    length, is built anew. A null text comes back empty.
+    A null text comes back empty.
+
+    The added `n_tokens_before` is the old count, and `chars_reencoded` how much the edits made it tokenize.
+    A tree that is absent, null, or for a text of another length is built first, so new documents need no
+    separate pass.
     """
     encoder = counted.sparkSession.sparkContext.broadcast(SpanEncoder(read_tokenizer(tokenizer)))
 
     def edited(texts: pa.Array, stored_trees: pa.Array, edit_lists: pa.Array) -> list:
-        documents = [
-            _Revision(old, _tree_for(encoder.value, old, stored), changes or [])
-            for old, stored, changes in zip(listed(texts), stored_trees.to_pylist(), edit_lists.to_pylist())
-        ]
+        trees = _trees(encoder.value, texts, stored_trees.to_pylist())
+        before = [tree.tokens for tree in trees]
+        documents = list(map(_Revision, listed(texts), trees, edit_lists.to_pylist()))
         touched = [region.text for document in documents for region in document.regions]
         measures = iter(_measure(encoder.value, pa.array(touched, pa.large_string())))
         trees = [document.updated_tree([next(measures) for _ in document.regions]) for document in documents]
@@ -64,11 +66,13 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
             [document.new_text() for document in documents],
             [tree.tokens for tree in trees],
             [tree.to_bytes() for tree in trees],
+            before,
             [sum(len(region.text) for region in document.regions) for document in documents],
         ]
 
-    schema = f"`{text}` string, n_tokens bigint, token_tree binary, chars_reencoded bigint"
-    return with_computed(counted, edited, schema, whole_text(text), F.col("token_tree"), F.col(edits))
+    schema = f"`{text}` string, n_tokens bigint, token_tree binary, n_tokens_before bigint, chars_reencoded bigint"
+    tree = F.col("token_tree") if "token_tree" in counted.columns else F.lit(b"")
+    return with_computed(counted, edited, schema, whole_text(text), tree, F.col(edits))
 
 
 class SegmentTree:
@@ -141,10 +145,10 @@ class _Region:
 class _Revision:
     """One document's edits, gathered into the regions that must be encoded again."""
 
-    def __init__(self, old: str, tree: SegmentTree, edits: list[dict | None]):
+    def __init__(self, old: str, tree: SegmentTree, edits: list[dict | None] | None):
         self.old, self.tree, self.regions = old, tree, []
-        stop = 0
-        for edit in sorted((edit for edit in edits if edit and edit["start"] is not None), key=lambda e: e["start"]):
+        placed, stop = [edit for edit in edits or [] if edit and edit["start"] is not None], 0
+        for edit in sorted(placed, key=lambda edit: edit["start"]):
             start = min(max(edit["start"], stop), len(old))
             stop = min(max(edit["start"] + (edit["length"] or 0), start), len(old))
             # One untouched character on each side guarantees that pre-tokens still end at the region's edges.
@@ -181,10 +185,13 @@ def _spliced(text: str, start: int, stop: int, replacements: Iterable[tuple[int,
     return "".join([*parts, text[start:stop]])
 
 
-def _tree_for(encoder: SpanEncoder, text: str, stored: bytes | None) -> SegmentTree:
-    if stored and (tree := SegmentTree.from_bytes(stored)).chars == len(text):
-        return tree
-    return SegmentTree.over(_leaves(_measure(encoder, pa.array([text]))[0]))
+def _trees(encoder: SpanEncoder, texts: pa.Array, stored: list[bytes | None]) -> list[SegmentTree]:
+    """Each text's stored tree if it fits, or else a new one."""
+    trees = [tree and SegmentTree.from_bytes(tree) for tree in stored]
+    unfit = np.flatnonzero([not tree or tree.chars != size for tree, size in zip(trees, listed(pc.utf8_length(texts)))])
+    for place, spans in zip(unfit, _measure(encoder, texts.take(unfit))):
+        trees[place] = SegmentTree.over(_leaves(spans))
+    return trees
 
 
 def _measure(encoder: SpanEncoder, texts: pa.Array) -> list[np.ndarray]:
