@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.texts import altered, docs, in_order, lower_words_of, odd_rows, prose
 from tests.support import rows_of
-from tillhouse.llm.near_duplicates import Likeness, _tiles, drop_near_duplicates, mark_near_duplicates
+from tillhouse.llm import near_duplicates
+from tillhouse.llm.near_duplicates import Likeness, drop_near_duplicates, mark_near_duplicates
 from tillhouse.llm.set_sketch import joint_estimate, sketch
 
 
@@ -58,7 +59,8 @@ def test_the_joint_estimate_is_unbiased_and_tight(size, other_size, shared):
 
 
 @pytest.mark.parametrize("likeness", [Likeness(3, 85), Likeness(block_weight=5000)])
-def test_groups_equal_those_of_all_pairs(spark, likeness):
+def test_groups_equal_those_of_all_pairs(spark, likeness, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.near_duplicates.CROWDED_BLOCKS", 1)
     table = docs(spark, corpus(), "node", "size", "kept", "registers")
     assert rows_of(mark_near_duplicates(table, likeness)) == marked_by_hand(corpus(), likeness)
 
@@ -78,6 +80,15 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_a_huge_group_is_split_and_never_compared_with_itself(spark):
     members = spark.range(3001).selectExpr("0L AS bucket", "id AS node", "least(id, 1) AS clan", "1L AS weight")
-    sizes = [size for (size,) in rows_of(_tiles(members, 100).groupBy("low", "high").count(), "count")]
+    tiles = near_duplicates._tiles(members, 100).groupBy("low", "high").count()
+    sizes = [size for (size,) in rows_of(tiles, "count")]
     # The outsider has a tile to itself and one with each of the group's 30 blocks.
     assert len(sizes) == 1 + 30 and sum(sizes) == 3000 + 31 and max(sizes) < 150
+
+
+def test_texts_that_only_share_a_passage_leave_a_crowded_bucket(spark):
+    likeness, texts = Likeness(block_weight=2000), [f"{prose('passage', 100)} {prose(n, 60)}" for n in range(50)]
+    table = docs(spark, enumerate([*texts, altered(texts[7], 1, 0)])).selectExpr("doc_id AS node", "text")
+    members = table.selectExpr("0L AS bucket", "node", "node AS clan", "node AS component", "1000L AS weight")
+    suspects = near_duplicates._described(table, likeness, ["size", "shingles"])
+    assert rows_of(near_duplicates._without_loners(members, suspects, likeness), "node") == [(7,), (50,)]

@@ -5,6 +5,7 @@
 3. Each set is compared with one pivot, the set that leads most of its buckets. This links a group of
    near copies of any size with a linear number of comparisons.
 4. Where a bucket still spans several components, their members are compared too, so no bucket is capped.
+   Buckets crowded by a shared passage are first thinned by an exact bound on each set's overlap.
 
 Comparisons run inside tasks, on tiles of bounded size: first the likelihood estimate on the registers,
 then the exact overlap of the full sets. Only links that join components ever become rows.
@@ -20,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binaries, listed, offsets_of, ranges, sums
-from tillhouse.llm.batches import map_groups, whole_text, with_computed
+from tillhouse.llm.arrays import binaries, bytes_of, listed, offsets_of, owners_of, ranges, sums
+from tillhouse.llm.batches import map_groups, map_slices, whole_text, with_computed
 from tillhouse.llm.groups import measured, with_totals
 from tillhouse.llm.set_sketch import REGISTER_TYPE, REGISTERS, joint_estimate, shingle_sets, sketch
 from tillhouse.operators.components import connected_components
@@ -32,6 +33,9 @@ from tillhouse.session import materialize, materialize_counted
 # A set weighs its shingles and this much more, so that a block's weight also bounds its number of sets.
 SET_WEIGHT = 1000
 
+# Beyond this many blocks in a bucket, counting its shingles is cheaper than comparing its sets.
+CROWDED_BLOCKS = 8
+
 _TILE = ["bucket", "band", "low", "high"]
 _MEMBER = ["block", "node", "clan", "component"]
 
@@ -142,7 +146,7 @@ def _components(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
     by_component = lookup(members, roots, ["node"]).withColumn("component", F.coalesce("root", "node"))
     by_component = materialize(by_component.withColumn("clan", F.col("component")).drop("pivot", "root"))
-    missed, count = materialize_counted(_links(by_component, suspects, likeness))
+    missed, count = materialize_counted(_links(_without_loners(by_component, suspects, likeness), suspects, likeness))
     return connected_components(roots.union(missed)) if count else roots
 
 
@@ -159,21 +163,46 @@ def _shared_buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return lookup(bands, measured(ends.where("pivot < last").drop("last")), ["bucket"], "inner")
 
 
+def _without_loners(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of crowded buckets the sets that provably have no link there, in linear time.
+
+    A set shares no more with any one set of another component than it does with all of those together.
+    """
+    crowded = _layout(members, likeness.block_weight).where(F.col("mixed_blocks") > CROWDED_BLOCKS)
+    crowded, count = materialize_counted(crowded.select("bucket"))
+    if not count:
+        return members
+
+    def one_per_shingle(shingles: pa.Array, *about_set: pa.Array) -> list:
+        data, offsets = bytes_of(shingles)
+        return [data.view(np.int64), *[column.take(owners_of(np.diff(offsets) // 8)) for column in about_set]]
+
+    inside, outside = (lookup(members, crowded, ["bucket"], how) for how in ("left_semi", "left_anti"))
+    sets = suspects.join(inside.select("node", "component").distinct(), "node")
+    schema = "shingle bigint, node bigint, size bigint, component bigint"
+    held = materialize(map_slices(sets.select("shingles", "node", "size", "component"), one_per_shingle, schema))
+    bridging = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS bridges")).where("bridges")
+    overlaps = lookup(held, bridging, ["shingle"], "left_semi").groupBy("node", "size").count()
+    linkable = overlaps.where(f"100 * count >= {likeness.percent} * size")
+    return outside.unionByName(inside.join(linkable, "node", "left_semi"))
+
+
 def _links(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough verified links to connect all that is similar across the clans of each bucket."""
     sketched = lookup(_tiles(members, likeness.block_weight), suspects.drop("shingles"), ["node"], "inner")
+    sketched = sketched.select(*_TILE, *_MEMBER, "size", "registers")
     schema = ", ".join(f"{name} bigint" for name in _TILE + _MEMBER)
-    hopeful = map_groups(sketched.select(*_TILE, *_MEMBER, "size", "registers"), _TILE, partial(_screen, likeness), schema)
+    hopeful = map_groups(sketched, _TILE, partial(_screen, likeness), schema)
     whole = lookup(suspects, measured(hopeful), ["node"], "inner")
     whole = whole.select(*_TILE, *_MEMBER, "size", "registers", "shingles")
     return map_groups(whole, _TILE, partial(_verify, likeness), "node bigint, root bigint")
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Cut each bucket of several clans into blocks, and copy each member to the tiles of its block.
+def _layout(members: DataFrame, block_weight: int) -> DataFrame:
+    """How many blocks each bucket of several clans is cut into.
 
-    A tile is a pair of blocks. The heaviest clan, if it outweighs a block, has blocks of its own that
-    are never paired with each other, so that a huge group costs nothing for being huge.
+    The heaviest clan, if it outweighs a block, has blocks of its own. Those are never paired with each
+    other, so a huge group costs nothing for being huge.
     """
     clans = members.groupBy("bucket", "clan").agg(F.sum("weight").alias("weight"))
     buckets = clans.groupBy("bucket").agg(
@@ -181,15 +210,19 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         F.sum("weight").alias("total"),
         F.expr(f"max(if(weight > {block_weight}, struct(weight, clan), NULL)) AS huge"),
     )
-    layout = buckets.where("clans > 1").selectExpr(
+    return buckets.where("clans > 1").selectExpr(
         "bucket",
         "huge.clan AS huge_clan",
         f"ceil((total - coalesce(huge.weight, 0)) / {block_weight}) AS mixed_blocks",
         f"ceil(coalesce(huge.weight, 0) / {block_weight}) AS huge_blocks",
     )
+
+
+def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Copy each member to the tiles of its block. A tile is the pair of blocks `low` and `high`."""
     block = "if(clan <=> huge_clan, mixed_blocks + pmod(hash(node), huge_blocks), pmod(hash(node), mixed_blocks))"
     partners = "sequence(0L, mixed_blocks + if(clan <=> huge_clan, 0, huge_blocks) - 1)"
-    placed = lookup(members, layout, ["bucket"], "inner").withColumn("block", F.expr(block))
+    placed = lookup(members, _layout(members, block_weight), ["bucket"], "inner").withColumn("block", F.expr(block))
     paired = placed.withColumn("partner", F.explode(F.expr(partners)))
     return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
