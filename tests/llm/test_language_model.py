@@ -80,9 +80,9 @@ def test_sharding_changes_no_score_and_spreads_hot_phrases(spark, scores, monkey
     assert model.shards > 4**2 and model.hot.gains.count
     assert rows_of(score(numbered, model), *SCORES) == scores
     texts = numbered.select("row_key", "word_ids").toArrow()
-    records = _trigrams(texts["word_ids"].combine_chunks())
-    keys = np.repeat(texts["row_key"].to_numpy(), [len(ids) + 1 for ids in texts["word_ids"]])
-    assert np.bincount(model.shard_of(np.vstack([records, keys]))).max() < 2000
+    tokens, lengths = model.tokens(texts["word_ids"].combine_chunks())
+    records = np.vstack([_trigrams(tokens), np.repeat(texts["row_key"].to_numpy(), lengths)])
+    assert np.bincount(model.shard_of(records)).max() < 2000
 
 
 def test_a_model_of_nothing_knows_nothing(spark):

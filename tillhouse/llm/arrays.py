@@ -55,6 +55,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort` for 64-bit naturals. Where a key leaves room for its position, sorting both as one is much faster."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - bits:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Numbers that are equal just where two pairs of 31-bit values are, given in order of first appearance."""
     return pa.array(left.astype(np.int64) << 32 | right).dictionary_encode().indices.to_numpy()

@@ -99,8 +99,6 @@ def _slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iter
 def _value_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(column.type):
         return np.full(len(column), column.type.byte_width)
-    if pa.types.is_list(column.type):
-        return pc.list_value_length(column).fill_null(0).to_numpy() * column.type.value_type.byte_width
     return pc.binary_length(column).fill_null(0).to_numpy()
 
 

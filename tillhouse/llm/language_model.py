@@ -26,14 +26,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import mix, offsets_of, owners_of, run_starts, sums
+from tillhouse.llm.arrays import GOLDEN, bytes_of, offsets_of, owners_of, run_starts, sort_order, sums
 from tillhouse.llm.batches import map_slices, with_computed
 from tillhouse.llm.ngram_trie import Level, Trie
-from tillhouse.llm.packed_shuffle import shuffle_records
+from tillhouse.llm.packed_shuffle import BLOCKS, CHUNK_RECORDS, PackedShuffle
 from tillhouse.llm.succinct import PackedIntegers
 from tillhouse.llm.vocabulary import END, FIRST_WORD, TokenCounts, Vocabulary
 from tillhouse.session import scratch_folder, shuffles_released
@@ -72,12 +71,22 @@ class LanguageModel:
     hot_ids: int
     hot: Trie | None = None
 
+    @property
+    def slice_bytes(self) -> int:
+        return CHUNK_RECORDS * self.counts.id_type.itemsize
+
+    def tokens(self, word_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' words, each text's followed by the end, and how many that makes for each text."""
+        data, offsets = bytes_of(word_ids)
+        offsets //= self.counts.id_type.itemsize
+        return np.insert(data.view(self.counts.id_type), offsets[1:], END), np.diff(offsets) + 1
+
     def path(self, shard: int) -> str:
         return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
     def find_hot(self, first: np.ndarray, previous: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The nodes of the bigrams and of the trigrams in the shared trie, or -1."""
-        nodes = np.full((2, len(last)), -1)
+        nodes = np.full((2, len(last)), -1, np.int32)
         asked = np.flatnonzero(np.maximum(previous, last) < self.hot_ids)
         nodes[:, asked] = self.hot.find(first[asked], previous[asked], last[asked])
         return nodes
@@ -86,8 +95,7 @@ class LanguageModel:
         """By the last two words; by all three if those are hot; and anywhere, by its text, if the trigram is."""
         first, previous, last = records[:3]
         hot_bigram, hot_trigram = self.find_hot(first, previous, last) >= 0
-        spread = np.where(hot_trigram, records[-1], first * hot_bigram)
-        return (mix(mix(mix(previous).view(np.int64) + last).view(np.int64) + spread) % self.shards).view(np.int64)
+        return _hashed(self.shards, previous, last, np.where(hot_trigram, records[-1], first * hot_bigram))
 
     def bigram_steps(self, counts: np.ndarray | int, previous: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The quantized log probability of `last` after `previous`, which were seen together `counts` times."""
@@ -130,19 +138,20 @@ def train(
     shards = max(-(-counts.total // shard_tokens), spark.sparkContext.defaultParallelism)
     model = LanguageModel(folder or scratch_folder(spark), shards, counts, smoothing, hot_ids)
     texts = numbered.select("word_ids")
-    model = replace(model, hot=_hot_trie(texts, model, hot_count))
+    model = _with_hot_trie(model, texts, hot_count)
     shared = spark.sparkContext.broadcast(model)
+    to_shards = PackedShuffle.to(shards, lambda records: shared.value.shard_of(records))
 
-    def uncounted(word_ids: pa.Array) -> np.ndarray:
-        records = _trigrams(word_ids)
-        return records.compress(shared.value.find_hot(*records)[1] < 0, axis=1)
+    def uncounted(word_ids: pa.Array) -> list:
+        records = _trigrams(shared.value.tokens(word_ids)[0])
+        return to_shards.send(records.compress(shared.value.find_hot(*records)[1] < 0, axis=1))
 
     def build(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[list]:
         records = np.hstack([np.zeros((3, 0), np.int64), *chunks])
         _build_trie(shared.value, records, None, records[1] != END).save(shared.value.path(shard))
         yield [[shard]]
 
-    built = shuffle_records(texts, uncounted, lambda r: shared.value.shard_of(r), shards, build, "shard bigint")
+    built = to_shards.receive(map_slices(texts, uncounted, BLOCKS, model.slice_bytes), build, "shard bigint")
     with shuffles_released(spark):
         built.write.format("noop").mode("append").save()
     return model
@@ -155,50 +164,66 @@ def score(numbered: DataFrame, model: LanguageModel) -> DataFrame:
     log10 probability under add-one unigrams, and `score` that under the model. An empty or null text is
     its end alone. Every row stays, repeated or not, and columns of the added names are replaced.
     """
-    shared = numbered.sparkSession.sparkContext.broadcast(model)
-
-    def unigram_scores(word_ids: pa.Array) -> list:
-        tokens, offsets = _tokens(word_ids)
-        counts = shared.value.counts.of(tokens)
-        logs = np.log10(shared.value.counts.add_one(counts))
-        return [np.diff(offsets), sums(counts > 0, offsets), np.add.reduceat(logs, offsets[:-1])]
+    shared, gatherers = numbered.sparkSession.sparkContext.broadcast(model), -(-model.shards // 2)
+    to_shards = PackedShuffle.to(model.shards, lambda records: shared.value.shard_of(records))
+    to_texts = PackedShuffle.to(gatherers, lambda records: _hashed(gatherers, records[0]))
 
-    def queries(word_ids: pa.Array, keys: pa.Array) -> np.ndarray:
-        return np.vstack([_trigrams(word_ids), keys.to_numpy()[owners_of(pc.list_value_length(word_ids).to_numpy() + 1)]])
+    def ask(word_ids: pa.Array, keys: pa.Array) -> list:
+        tokens, lengths = shared.value.tokens(word_ids)
+        return to_shards.send(np.vstack([_trigrams(tokens), np.repeat(keys.to_numpy(), lengths)]))
 
-    def answers(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[list]:
+    def answer(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[list]:
         trie = Trie.open(shared.value.path(shard))
-        for *words, keys in chunks:
+        for first, previous, last, keys in chunks:
+            # In roughly the trie's order, and in parts that fit the CPU's cache, the searches are much faster.
+            steps, order = np.empty_like(keys), sort_order(previous << 18 | last.clip(max=(1 << 18) - 1))
+            for part in np.array_split(order, 1 + (len(order) >> 15)):
+                steps[part] = shared.value.token_steps(trie, first[part], previous[part], last[part])
             starts = run_starts(keys)
-            yield [keys[starts], np.add.reduceat(shared.value.token_steps(trie, *words), starts)]
+            steps = np.add.reduceat(steps, starts)
+            yield to_texts.send(np.array([keys[starts], abs(steps), steps < 0]))
+
+    def gather(_: int, chunks: Iterator[np.ndarray]) -> Iterator[list]:
+        for keys, sizes, negative in chunks:
+            coded = pa.array(keys).dictionary_encode()
+            yield [coded.dictionary, np.bincount(coded.indices, np.where(negative, -sizes, sizes))]
 
-    texts, schema = numbered.select("word_ids", "row_key"), "row_key bigint, steps bigint"
-    parts = shuffle_records(texts, queries, lambda r: shared.value.shard_of(r), model.shards, answers, schema)
+    def unigram_scores(word_ids: pa.Array) -> list:
+        tokens, lengths = shared.value.tokens(word_ids)
+        counts, offsets = shared.value.counts.of(tokens), offsets_of(lengths)
+        logs = np.log10(shared.value.counts.add_one(counts))
+        return [lengths, sums(counts > 0, offsets), np.add.reduceat(logs, offsets[:-1])]
+
+    questions = map_slices(numbered.select("word_ids", "row_key"), ask, BLOCKS, model.slice_bytes)
+    parts = to_texts.receive(to_shards.receive(questions, answer, BLOCKS), gather, "row_key bigint, steps bigint")
     totals = parts.groupBy("row_key").agg((F.sum("steps") / STEPS).alias("score"))
-    based = with_computed(numbered, unigram_scores, "n_tokens bigint, n_known bigint, base_score double", F.col("word_ids"))
+    schema = "n_tokens bigint, n_known bigint, base_score double"
+    based = with_computed(numbered, unigram_scores, schema, F.col("word_ids"))
     return based.drop("word_ids", "score").join(totals, "row_key").drop("row_key")
 
 
-def _tokens(word_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' words, each followed by the end, and where each text starts."""
-    lengths = pc.list_value_length(word_ids).to_numpy()
-    return np.insert(word_ids.flatten().to_numpy(), offsets_of(lengths)[1:], END), offsets_of(lengths + 1)
+def _trigrams(tokens: np.ndarray) -> np.ndarray:
+    """For each token the one two before, the one before and itself. Before a text there are only ends."""
+    previous = np.roll(tokens, 1)
+    return np.array([np.where(previous == END, END, np.roll(tokens, 2)), previous, tokens])
 
 
-def _trigrams(word_ids: pa.Array) -> np.ndarray:
-    """For each token the one two before, the one before and itself. Before a text there are only ends."""
-    last, _ = _tokens(word_ids)
-    previous = np.roll(last, 1)
-    return np.array([np.where(previous == END, END, np.roll(last, 2)), previous, last])
+def _hashed(buckets: int, *fields: np.ndarray) -> np.ndarray:
+    """A bucket for each record, by multiplicative hashing."""
+    code = np.zeros(len(fields[0]), np.uint64)
+    for field in fields:
+        code ^= code >> 32 ^ field.astype(np.uint64)
+        code *= GOLDEN
+    return ((code >> 32) * buckets >> 32).view(np.int64)
 
 
-def _hot_trie(texts: DataFrame, model: LanguageModel, hot_count: int) -> Trie:
+def _with_hot_trie(model: LanguageModel, texts: DataFrame, hot_count: int) -> LanguageModel:
     """Count the n-grams of frequent words, and build a trie of those that occur `hot_count` times."""
     names = ["first", "previous", "last"]
 
     def counted(word_ids: pa.Array) -> list:
-        records = _trigrams(word_ids)
-        bigrams = records[:, records[1:].max(axis=0) < model.hot_ids]
+        records = _trigrams(model.tokens(word_ids)[0])
+        bigrams = records.compress(np.maximum(*records[1:]) < model.hot_ids, axis=1)
         trigrams = bigrams[:, (bigrams[0] < model.hot_ids) & (bigrams[1] != END)]
         bigrams[0] = _ANY
         grams = pa.table(list(np.hstack([bigrams, trigrams])), names).group_by(names, use_threads=False)
@@ -207,10 +232,13 @@ def _hot_trie(texts: DataFrame, model: LanguageModel, hot_count: int) -> Trie:
     partial = map_slices(texts, counted, "first bigint, previous bigint, last bigint, count bigint")
     hot = partial.groupBy(*names).agg(F.sum("count").alias("count")).where(F.col("count") >= hot_count).toArrow()
     *words, counts = (column.to_numpy() for column in hot.columns)
-    return _build_trie(model, np.array(words), counts * (words[0] == _ANY), counts * (words[0] != _ANY))
+    trie = _build_trie(model, np.array(words), counts * (words[0] == _ANY), counts * (words[0] != _ANY))
+    return replace(model, hot=trie, hot_ids=int(np.max(words[1:], initial=-1)) + 1)
 
 
-def _build_trie(model: LanguageModel, records: np.ndarray, as_bigram: np.ndarray | None, as_trigram: np.ndarray) -> Trie:
+def _build_trie(
+    model: LanguageModel, records: np.ndarray, as_bigram: np.ndarray | None, as_trigram: np.ndarray
+) -> Trie:
     """The trie of records that each count so often for their bigram (once if None) and for their trigram."""
     first, previous, last = records
     roots, context_words, context_of = _children(np.zeros_like(previous), previous)
@@ -242,8 +270,11 @@ def _build_trie(model: LanguageModel, records: np.ndarray, as_bigram: np.ndarray
 def _children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of parent and word in order, and the number of each given pair among them."""
     bound = int(words.max(initial=0)) + 1
-    pairs, numbers = np.unique(parents * bound + words, return_inverse=True)
-    return *np.divmod(pairs, bound), numbers
+    pairs, numbers = parents * bound + words, np.empty(len(words), np.int64)
+    order = sort_order(pairs)
+    starts = run_starts(pairs := pairs.take(order))
+    numbers[order] = owners_of(np.diff(starts, append=len(pairs)))
+    return *np.divmod(pairs[starts], bound), numbers
 
 
 def _quantized(factors: np.ndarray) -> np.ndarray:

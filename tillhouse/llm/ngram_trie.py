@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyarrow import fs
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import offsets_of, run_starts
 from tillhouse.llm.succinct import EliasFano, PackedIntegers, deserialize, serialize
 
 
@@ -35,13 +35,18 @@ class Level:
         return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(steps)))
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The child of each parent for each word; -1 if it has none or the parent is -1."""
-        children, asked = np.full(len(parents), -1), np.flatnonzero(parents >= 0)
-        parents = parents[asked]
-        wanted = self.labels[self.pointers[parents]] + words[asked] + 1
-        places = np.minimum(self.labels.successor(wanted), self.pointers[parents + 1])
+        """The child of each parent for each word; -1 if it has none or the parent is -1.
+
+        Sorted input is fastest: equal neighbours are searched once, and the level is read from start to end.
+        """
+        starts = run_starts(parents, words)
+        children, asked = np.full(len(starts), -1), np.flatnonzero(parents[starts] >= 0)
+        families = run_starts(parents[starts[asked]])
+        contexts, sizes = parents[starts[asked[families]]], np.diff(families, append=len(asked))
+        wanted = np.repeat(self.labels[self.pointers[contexts]] + 1, sizes) + words[starts[asked]]
+        places = np.minimum(self.labels.successor(wanted), np.repeat(self.pointers[contexts + 1], sizes))
         children[asked] = np.where(self.labels[places] == wanted, places - 1, -1)
-        return children
+        return np.repeat(children, np.diff(starts, append=len(parents)))
 
 
 @dataclass(frozen=True)
@@ -55,12 +60,9 @@ class Trie:
     backoffs: PackedIntegers
     gains: PackedIntegers
 
-    def find_bigrams(self, previous: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return self.bigrams.find(self.contexts.find(np.zeros_like(previous), previous), last)
-
     def find(self, first: np.ndarray, previous: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node of each bigram and of each trigram, or -1."""
-        bigrams = self.find_bigrams(previous, last)
+        bigrams = self.bigrams.find(self.contexts.find(np.zeros_like(previous), previous), last)
         return bigrams, self.trigrams.find(bigrams, first)
 
     def save(self, uri: str) -> None:

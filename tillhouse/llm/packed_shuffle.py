@@ -5,81 +5,73 @@ Records are the columns of a two-dimensional array, whose rows are their fields.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import run_starts
-from tillhouse.llm.batches import map_groups, map_slices
+from tillhouse.llm.batches import map_groups
 
 # Dealing to more shards at once would make the blocks too small to compress, so more take several hops.
 FAN_OUT = 1024
-CHUNK_RECORDS = 1 << 19
-
-_BLOCKS = "shard bigint, block binary"
-
-
-def shuffle_records(
-    rows: DataFrame,
-    records_of: Callable[..., np.ndarray],
-    shard_of: Callable[[np.ndarray], np.ndarray],
-    shards: int,
-    consume: Callable[[int, Iterator[np.ndarray]], Iterable[Sequence]],
-    schema: str,
-) -> DataFrame:
-    """Make records of each slice of `rows`, and call `consume` once per shard with its records in chunks.
-
-    The first column of `rows` is an array with about one 64-bit element for each record.
-    """
-    span = 1
-    while span * FAN_OUT < shards:
-        span *= FAN_OUT
-    blocks = map_slices(rows, partial(_make_blocks, records_of, shard_of, span), _BLOCKS, 8 * CHUNK_RECORDS)
-    while span > 1:
-        span //= FAN_OUT
-        blocks = map_groups(blocks, ["shard"], partial(_pass_on, shard_of, span), _BLOCKS)
-    blocks = blocks.union(rows.sparkSession.range(shards).selectExpr("id", "X''"))
-    return map_groups(blocks, ["shard"], lambda key, members: consume(key[0], _chunks(members)), schema)
-
-
-def _make_blocks(records_of: Callable, shard_of: Callable, span: int, *columns) -> list:
-    return _deal(records_of(*columns), shard_of, span)
-
-
-def _pass_on(shard_of: Callable, span: int, _: tuple, members: Iterator[tuple]) -> Iterator[list]:
-    return (_deal(records, shard_of, span) for records in _chunks(members))
-
-
-def _deal(records: np.ndarray, shard_of: Callable, span: int) -> list:
-    """One block for each range of `span` shards."""
-    targets = shard_of(records) // span
-    # The targets lie close together, so their low bits tell them apart, and numpy sorts those by radix.
-    order = np.argsort(targets.astype(np.uint16), kind="stable")
-    targets, starts = targets[order], run_starts(targets[order])
-    # Byte k of a field has its own statistics, so each such plane is compressed by itself.
-    planes = records.take(order, axis=1).astype("<i8").view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
-    planes = planes.reshape(8 * len(records), len(order))
-    used = planes.any(axis=1)
-    compressor, header = zstandard.ZstdCompressor(level=1), bytes([len(records), *np.packbits(used)])
-    return [targets[starts], [header + _compress(part, compressor) for part in np.split(planes[used], starts, 1)[1:]]]
+CHUNK_RECORDS = 1 << 20
+
+BLOCKS = "shard bigint, block binary"
+
+
+@dataclass(frozen=True)
+class PackedShuffle:
+    """Sends each record to the shard that `shard_of` names. A hop deals to ranges of `span` shards."""
+
+    shards: int
+    shard_of: Callable[[np.ndarray], np.ndarray]
+    span: int
+
+    @classmethod
+    def to(cls, shards: int, shard_of: Callable[[np.ndarray], np.ndarray]) -> "PackedShuffle":
+        span = 1
+        while span * FAN_OUT < shards:
+            span *= FAN_OUT
+        return cls(shards, shard_of, span)
+
+    def send(self, records: np.ndarray) -> list:
+        """Inside a task: the columns of `BLOCKS` for records whose fields aren't negative."""
+        targets = self.shard_of(records) // self.span
+        least = int(targets.min(initial=self.shards))
+        order, sizes = np.argsort((targets - least).astype(np.uint16), kind="stable"), np.bincount(targets - least)
+        widths = [max(1, (int(field.max(initial=0)).bit_length() + 7) // 8) for field in records]
+        # Each byte of a field has statistics of its own, so each such plane is compressed by itself.
+        fields = (field.take(order) for field in records)
+        planes = [(field >> 8 * byte).astype(np.uint8) for field, width in zip(fields, widths) for byte in range(width)]
+        compressor, header = zstandard.ZstdCompressor(level=1), bytes([len(widths), *widths])
+        parts = np.split(np.array(planes), sizes[sizes > 0].cumsum(), axis=1)[:-1]
+        return [least + np.flatnonzero(sizes), [header + _compress(part, compressor) for part in parts]]
+
+    def receive(
+        self, blocks: DataFrame, consume: Callable[[int, Iterator[np.ndarray]], Iterable[Sequence]], schema: str
+    ) -> DataFrame:
+        """Call `consume` once for every shard, even an empty one, with its records in chunks; it yields columns."""
+        if self.span > 1:
+            hop = replace(self, span=self.span // FAN_OUT)
+            passed_on = map_groups(blocks, ["shard"], lambda _, members: map(hop.send, _chunks(members)), BLOCKS)
+            return hop.receive(passed_on, consume, schema)
+        blocks = blocks.union(blocks.sparkSession.range(self.shards).selectExpr("id", "X''"))
+        return map_groups(blocks, ["shard"], lambda key, members: consume(key[0], _chunks(members)), schema)
 
 
 def _compress(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     stream = compressor.compressobj(size=planes.size)
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([planes.shape[1].to_bytes(4), *parts, stream.flush()])
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, stream.flush()])
 
 
 def _expand(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    """A block holds its number of fields, flags for the planes that aren't all 0, its records' number, and those planes."""
-    fields = block[0]
-    used = np.unpackbits(np.frombuffer(block, np.uint8, fields, 1)).reshape(fields, 8).view(bool)
-    count = int.from_bytes(block[1 + fields : 5 + fields])
-    records = np.zeros((fields, count), "<i8")
-    planes = np.frombuffer(decompressor.decompress(block[5 + fields :]), np.uint8).reshape(-1, count)
-    records.view(np.uint8).reshape(fields, count, 8).transpose(0, 2, 1)[used] = planes
+    """A block holds its number of fields, the bytes that each of them takes, and the planes."""
+    widths, packed = np.frombuffer(block, np.uint8, block[0], 1), block[1 + block[0] :]
+    planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(widths.sum(), -1)
+    records = np.zeros((len(widths), planes.shape[1]), "<i8")
+    records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)[np.arange(8) < widths[:, None]] = planes
     return records
 
 

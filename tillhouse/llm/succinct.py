@@ -7,18 +7,18 @@ from functools import cached_property
 import numpy as np
 
 # A packed sequence starts with its length, its width in bits and its least value.
-_HEADER = np.dtype("<i8")
-_HEADER_BYTES = 3 * _HEADER.itemsize
+_HEADER_WORDS = 3
+_WORD = np.dtype("<u8")
 
 
 @dataclass(frozen=True)
 class PackedIntegers:
-    """Integers as their distance from the least, in as many bits as the greatest needs (56 at most)."""
+    """Integers as their distance from the least, in as many bits as the greatest needs."""
 
     count: int
     width: int
     least: int
-    data: np.ndarray
+    words: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "PackedIntegers":
@@ -34,32 +34,39 @@ class PackedIntegers:
 
     @classmethod
     def _of_bits(cls, count: int, width: int, least: int, bits: np.ndarray) -> "PackedIntegers":
-        # Eight spare bytes let the last value be read with a whole word like the others.
-        return cls(count, width, least, np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)))
+        words, packed = np.zeros(_words_for(count, width), _WORD), np.packbits(bits, bitorder="little")
+        words.view(np.uint8)[: len(packed)] = packed
+        return cls(count, width, least, words)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        word_at_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
-        bits = positions * self.width
-        return (word_at_byte[bits >> 3] >> (bits & 7) & (1 << self.width) - 1) + self.least
+        bits = np.multiply(positions, self.width, dtype=np.int64)
+        word, shift = bits >> 6, (bits & 63).view(np.uint64)
+        joined = self.words.take(word) >> shift | self.words[1:].take(word) << 64 - shift
+        return (joined.view(np.int64) & (1 << self.width) - 1) + self.least
 
     def flags(self) -> np.ndarray:
-        return np.unpackbits(self.data, count=self.count, bitorder="little").view(bool)
+        return np.unpackbits(self.words.view(np.uint8), count=self.count, bitorder="little").view(bool)
 
 
 def serialize(sequences: Iterable[PackedIntegers]) -> bytes:
-    return b"".join(np.array([s.count, s.width, s.least], _HEADER).tobytes() + s.data.tobytes() for s in sequences)
+    return b"".join(np.array([s.count, s.width, s.least], "<i8").tobytes() + s.words.tobytes() for s in sequences)
 
 
 def deserialize(image) -> Iterator[PackedIntegers]:
     """The sequences in a buffer that `serialize` filled, as views of it."""
-    rest = np.frombuffer(image, np.uint8)
+    rest = np.frombuffer(image, _WORD)
     while len(rest):
-        count, width, least = rest[:_HEADER_BYTES].view(_HEADER).tolist()
-        end = _HEADER_BYTES + -(-count * width // 8) + 8
-        yield PackedIntegers(count, width, least, rest[_HEADER_BYTES:end])
+        count, width, least = rest[:_HEADER_WORDS].view("<i8").tolist()
+        end = _HEADER_WORDS + _words_for(count, width)
+        yield PackedIntegers(count, width, least, rest[_HEADER_WORDS:end])
         rest = rest[end:]
 
 
+def _words_for(count: int, width: int) -> int:
+    """A value is always read from two words, so there is a spare one."""
+    return count * width // 64 + 2
+
+
 @dataclass(frozen=True)
 class EliasFano:
     """A non-empty, non-decreasing sequence of naturals in about 2 + log2(mean gap) bits each.
@@ -91,20 +98,23 @@ class EliasFano:
         return self.lows.count
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._high_parts[positions] << self.low_width | self.lows[positions]
+        return self._high_parts.take(positions) << self.low_width | self.lows[positions]
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The position of the first element that is at least each value, or the length if there is none."""
         high = np.minimum(values >> self.low_width, len(self._first_with_high) - 2)
         low = values & (1 << self.low_width) - 1
-        start, stop = self._first_with_high[high], self._first_with_high[high + 1]
-        undecided = np.flatnonzero(start < stop)
+        start, stop = self._first_with_high.take(high), self._first_with_high[1:].take(high)
+        # Mostly the first element with these high bits is the answer. For the rest, bisect the others.
+        undecided = np.flatnonzero((start < stop) & (self.lows[start] < low))
+        below, stop, low = start[undecided], stop[undecided], low[undecided]
         while len(undecided):
-            middle = (start[undecided] + stop[undecided]) >> 1
-            too_small = self.lows[middle] < low[undecided]
-            start[undecided] = starts = np.where(too_small, middle + 1, start[undecided])
-            stop[undecided] = stops = np.where(too_small, stop[undecided], middle)
-            undecided = undecided[starts < stops]
+            start[undecided] = stop
+            wide = np.flatnonzero(stop - below > 1)
+            undecided, below, stop, low = undecided[wide], below[wide], stop[wide], low[wide]
+            middle = below + stop >> 1
+            too_small = self.lows[middle] < low
+            below, stop = below + (middle - below) * too_small, middle + (stop - middle) * too_small
         return start
 
     # The two select directories are rebuilt on first use, since that is cheaper than storing them.

@@ -7,7 +7,6 @@ at most sqrt(2 N) for N tokens, so every task can know every count without holdi
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import listed, offsets_of, run_starts
+from tillhouse.llm.arrays import binaries, offsets_of
 from tillhouse.llm.batches import SLICE_BYTES, map_slices, unused_name, whole_text, with_computed
 from tillhouse.llm.groups import with_rank
-from tillhouse.llm.words import lower_words
+from tillhouse.llm.string_table import LONGEST_STRING, MISSING, StringTable
+from tillhouse.llm.words import all_words, lower_words
 from tillhouse.operators.lookups import lookup
 from tillhouse.session import written
 
 # The id that ends a text and stands before its start, the id of all unknown words, and the first word's id.
 END, UNKNOWN, FIRST_WORD = 0, 1, 2
 
-# The most frequent words, up to this many of up to this many bytes, are broadcast. All others are joined.
-COMMON_WORDS, COMMON_WORD_BYTES = 1 << 19, 48
+# The short ones among this many most frequent words are broadcast. All others are joined.
+COMMON_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,27 @@ class TokenCounts:
     total: int
     distinct: int
 
+    @property
+    def id_type(self) -> np.dtype:
+        """How the ids of a text are packed into its binary `word_ids`."""
+        return np.dtype("<i4" if FIRST_WORD + self.distinct < 2**31 else "<i8")
+
     def of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+        counts, rare = self._of_common.take(ids, mode="clip"), np.flatnonzero(ids >= len(self._of_common))
+        counts[rare] = self._search(ids[rare])
+        return counts
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:
         """Unigram probabilities with one added to every count, that of the unknown word included."""
         return (counts + 1) / (self.total + self.distinct + 1)
 
+    def _search(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+
+    @cached_property
+    def _of_common(self) -> np.ndarray:
+        return self._search(np.arange(min(COMMON_WORDS, FIRST_WORD + self.distinct)))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -81,34 +95,34 @@ def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
 def number_words(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", common_words: int = COMMON_WORDS
 ) -> DataFrame:
-    """Replace the text by `word_ids`, add a unique `row_key`, and store the table in the shared folder.
+    """Replace the text by its packed `word_ids`, add a unique `row_key`, and store the table in the shared folder.
 
     Words are compared as strings. The `common_words`, which would be the hot keys of a join, are looked
     up in a broadcast; the rest are joined and come back as one list per text. Their number doesn't affect
     the result. Null texts have no words, and columns of the added names are replaced.
     """
-    is_common = F.expr(f"id < {common_words} AND octet_length(word) <= {COMMON_WORD_BYTES}")
+    is_common = F.expr(f"id < {common_words} AND octet_length(word) <= {LONGEST_STRING}")
     common = docs.sparkSession.sparkContext.broadcast(_CommonWords(vocabulary.words.where(is_common).toArrow()))
+    id_type = vocabulary.counts.id_type
 
     def rare_words(texts: pa.Array, keys: pa.Array) -> list:
-        words = lower_words(texts)
-        is_rare = (common.value.ids(words.distinct) == UNKNOWN)[words.codes]
-        cells = np.sort(words.owners[is_rare] << 32 | words.codes[is_rare])
-        owners, codes = np.divmod(cells[run_starts(cells)], 1 << 32)
-        return [keys.take(owners), words.distinct.take(codes)]
+        words, offsets = all_words(pc.ascii_lower(texts))
+        places = np.flatnonzero(common.value.ids.get(words) == MISSING)
+        return [keys.take(np.searchsorted(offsets, places, "right") - 1), words.take(places)]
 
     def numbered(texts: pa.Array, rare_lists: pa.Array) -> list:
-        words = lower_words(texts)
-        rare, rare_ids = rare_lists.flatten().flatten()
-        ids = pc.coalesce(rare_ids.take(pc.index_in(words.distinct, rare)), common.value.ids(words.distinct))
-        return [pa.ListArray.from_arrays(words.offsets, ids.take(words.codes))]
+        words, offsets = all_words(pc.ascii_lower(texts))
+        ids, (rare, rare_ids) = common.value.ids.get(words), rare_lists.flatten().flatten()
+        places = np.flatnonzero(ids == MISSING)
+        ids[places] = rare_ids.take(pc.index_in(words.take(places), rare)).fill_null(UNKNOWN).to_numpy()
+        return [binaries(ids.astype(id_type), offsets)]
 
     # Texts with the same hash merely share a list.
     keyed, rare = docs.withColumn("row_key", F.xxhash64(text)), unused_name(docs)
     wanted = map_slices(keyed.select(whole_text(text), "row_key"), rare_words, "row_key bigint, word string")
     found = wanted.join(vocabulary.words.where(~is_common), "word")
     lists = found.groupBy("row_key").agg(F.collect_set(F.struct("word", "id")).alias(rare))
-    rows = with_computed(lookup(keyed, lists, ["row_key"]), numbered, "word_ids array<bigint>", whole_text(text), F.col(rare))
+    rows = with_computed(lookup(keyed, lists, ["row_key"]), numbered, "word_ids binary", whole_text(text), F.col(rare))
     return written(rows.drop(text, rare).withColumn("row_key", F.monotonically_increasing_id()))
 
 
@@ -116,9 +130,9 @@ def number_words(
 class _CommonWords:
     table: pa.Table
 
-    def ids(self, words: pa.Array) -> np.ndarray:
-        return np.fromiter(map(self._by_word.get, listed(words), repeat(UNKNOWN)), np.int64, len(words))
-
     @cached_property
-    def _by_word(self) -> dict[str, int]:
-        return dict(zip(listed(self.table["word"]), listed(self.table["id"])))
+    def ids(self) -> StringTable:
+        ids = StringTable(2 * len(self.table))
+        by_frequency = self.table.sort_by("id")
+        ids.put(by_frequency["word"].combine_chunks(), by_frequency["id"].to_numpy())
+        return ids

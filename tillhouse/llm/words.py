@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillhouse.llm.arrays import listed, offsets_of, owners_of
+from tillhouse.llm.arrays import bytes_of, listed, owners_of, strings
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,19 @@ class Words:
         return owners_of(self.lengths)
 
 
-def split_words(texts: pa.Array) -> Words:
+def all_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, end to end, and where each text's start."""
     lists = pc.ascii_split_whitespace(texts)
-    parts = lists.flatten()
-    is_word = pc.binary_length(parts).to_numpy() > 0
-    encoded = parts.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(is_word)[lists.offsets.to_numpy()])
+    data, edges = bytes_of(lists.flatten())
+    # White space at either end of a text leaves an empty part.
+    empty, offsets = np.flatnonzero(edges[1:] == edges[:-1]), lists.offsets.to_numpy()
+    return strings(data, np.delete(edges, empty)), offsets - np.searchsorted(empty, offsets)
+
+
+def split_words(texts: pa.Array) -> Words:
+    words, offsets = all_words(texts)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def lower_words(texts: pa.Array) -> Words:
