@@ -24,7 +24,8 @@ def current_states_after(docs: DataFrame, cursor: Column) -> DataFrame:
     row polled before the first changed one matters, and the scan can skip those.
     """
     is_changed = F.col("update_ts") > cursor
-    first_poll = docs.where(is_changed).agg(F.min("polled_ts").cast("string")).first()[0]
+    polls = docs.where(is_changed).select("polled_ts").orderBy("polled_ts")
+    (first_poll,) = polls.limit(1).selectExpr("string(polled_ts)").first() or [None]
     return current_states(docs.where(F.col("polled_ts") >= wall_time(first_poll))).where(is_changed)
 
 

@@ -14,13 +14,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import BadData, Rule, enforce
+from tillhouse.operators.constraints import Rule, enforce
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.merge import key_filter, new_keys, upsert
 from tillhouse.session import empty_frame, limit, struct_type, together
@@ -31,6 +31,9 @@ MAX_FOLDERS = 32
 
 Cursors = Mapping[str, Mapping]
 
+# From stored rows and newly written ones to the stored ones that remain.
+_Staying = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed after this table was opened."""
@@ -176,16 +179,14 @@ class Table:
         self._compact_if_fragmented()
         if retired is not None:
             rejects = rejects.unionByName(retired.select(*self.spec.reject_key), allowMissingColumns=True)
-        data, refused = self._write(rows, rejects)
-        self._refuse_stored_values(data, replacing=False)
+        data, refused = self._write(rows, rejects, staying=lambda stored, _: stored)
         head = replace(self._head, rejects={}) if forget_rejects else self._head
         return self._commit(replace(head, base=head.base | data.folders), data, refused, cursors)
 
     def upsert(self, rows: DataFrame, cursors: Cursors | None = None, rejects: DataFrame | None = None) -> Written:
         """Insert or overwrite rows by the table's key, which `rows` must hold once each."""
         self._compact_if_fragmented()
-        data, refused = self._write(rows, rejects)
-        self._refuse_stored_values(data, replacing=True)
+        data, refused = self._write(rows, rejects, staying=partial(new_keys, key=self.spec.key))
         head = self._head
         # A key keeps its id for life, so rows that all have higher ids than any stored are all new.
         overwrites_nothing = not (head.base or head.patches) or data.first_id > head.last_id
@@ -295,28 +296,26 @@ class Table:
         if (base, patches, rejects) != (self._head.base, self._head.patches, self._head.rejects):
             self._publish(replace(self._head, base=base, patches=patches, rejects=rejects, added={}))
 
-    def _refuse_stored_values(self, data: _Output, replacing: bool) -> None:
-        """Hold new rows to the unique rules against the stored ones, apart from those that they are `replacing`."""
-        if not (data.folders and self._head.base):
-            return
-        for column in [rule.column for rule in self.spec.rules if rule.kind == "unique"]:
-            new = self._scan(data.folders, self.spec.schema)
-            stored = self.read_for(new, [column])
-            staying = new_keys(stored, new, self.spec.key) if replacing else stored
-            if repeats := new.join(staying, column, "left_semi").count():
-                raise BadData(self.spec.name, {f"{column} unique": repeats})
-
-    def _write(self, rows: DataFrame, rejects: DataFrame | None) -> list[_Output]:
+    def _write(self, rows: DataFrame, rejects: DataFrame | None, staying: _Staying | None = None) -> list[_Output]:
         def write_rows() -> _Output:
             data = self._write_folder(rows, self.spec.schema)
             if data.folders and self.spec.rules:
-                enforce(self._scan(data.folders, self.spec.schema), self.spec.rules, self.spec.name)
+                self._enforce_rules(self._scan(data.folders, self.spec.schema), staying)
             return data
 
         if rejects is None:
             return [write_rows(), _Output()]
         return together(self.spark, write_rows, lambda: self._write_folder(rejects, self.spec.reject_schema))
 
+    def _enforce_rules(self, new: DataFrame, staying: _Staying | None) -> None:
+        """Each unique column is checked together with the stored rows that may share its values."""
+        unique = [rule for rule in self.spec.rules if rule.kind == "unique" and staying]
+        others = [rule for rule in self.spec.rules if rule not in unique]
+        for rule in unique:
+            enforce(new.unionByName(staying(self.read_for(new, [rule.column]), new)), [rule, *others], self.spec.name)
+        if not unique:
+            enforce(new, others, self.spec.name)
+
     def _write_folder(self, rows: DataFrame, schema: str, version: int | None = None) -> _Output:
         declared = struct_type(schema)
         measures = ["count(1) AS rows"]
