@@ -95,6 +95,12 @@ def test_loads_rewrite_a_row_only_a_logarithmic_number_of_times_and_never_the_bu
     assert table.read().distinct().count() == table.count() == 43
 
 
+def test_a_table_written_without_a_declared_column_is_refused(warehouse):
+    warehouse.create(PAIRS)
+    with pytest.raises(ValueError, match="without month"):
+        warehouse.table(replace(PAIRS, schema=f"{PAIRS.schema}, month date"))
+
+
 def test_opening_a_table_probes_few_of_its_commits(warehouse, monkeypatch):
     table, exists, probes = warehouse.table(PAIRS), files.exists, []
     monkeypatch.setattr(files, "exists", lambda spark, path: probes.append(path) or exists(spark, path))

@@ -368,7 +368,10 @@ class Table:
         return bisect_left(range(missing), True, present + 1, key=is_missing)
 
     def _commit_at(self, version: int) -> Commit:
-        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version)))["commit"])
+        stored = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        if missing := set(self.columns) - set(struct_type(stored["schema"]).names):
+            raise ValueError(f"{self.path} was written without {', '.join(sorted(missing))}; load it anew.")
+        return Commit(**stored["commit"])
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
