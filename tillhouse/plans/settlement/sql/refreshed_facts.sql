@@ -16,7 +16,7 @@ items AS (
     WHERE item.update_ts < TIMESTAMP '2099-12-31'
 ),
 loaded_orders AS (
-    SELECT staged.run, order_key, final_status, order_ts, state.restaurant_id, restaurant_name
+    SELECT staged.run, order_key, final_status, order_ts, state.restaurant_id, restaurant_name, user_id
     FROM staged_states AS staged
     JOIN finished_orders AS state ON feed = 'order_docs' AND order_key = object_id AND state.polled_ts = staged.polled_ts
     JOIN names ON names.restaurant_id = state.restaurant_id AND names.run <= staged.run
