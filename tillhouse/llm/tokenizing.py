@@ -11,6 +11,7 @@ from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress, count
 from pathlib import Path
 
 import numpy as np
@@ -82,9 +83,23 @@ class SpanEncoder:
 
     def encode_new(self, spans: list[str]) -> Iterable[list[int]]:
         """The ids of spans that aren't remembered. Small batches let the library reuse its memory."""
-        for batch in range(0, len(spans), 256):
-            for encoding in self._library.encode_batch_fast(spans[batch : batch + 256], add_special_tokens=False):
-                yield encoding.ids
+        for start in range(0, len(spans), 128):
+            batch = spans[start : start + 128]
+            found = self._encode_words([span for span in batch if span[0] == " " and span[1:].isalpha()])
+            others = [span for span in batch if span not in found]
+            found.update(zip(others, self._library_ids(others)))
+            yield from map(found.get, batch)
+
+    def _encode_words(self, words: list[str]) -> dict[str, list[int]]:
+        """A call costs more than a word does. So where tokens mark the ends of words, many are encoded as one text."""
+        ids = self._library_ids(["".join(words)])[0] if self._word_ends else []
+        ends = list(compress(count(1), map(self._word_ends.__contains__, ids)))
+        if len(ends) != len(words):
+            return {}
+        return {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends)}
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, spans: pa.Array) -> np.ndarray:
         ends = [len(self._pool)]
@@ -104,6 +119,11 @@ class SpanEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_ends(self) -> set[int]:
+        suffix = getattr(self._library.model, "end_of_word_suffix", None)
+        return {token for spelling, token in self._library.get_vocab().items() if suffix and spelling.endswith(suffix)}
+
 
 def _splits_at_spaces(pre_tokenizer: dict) -> bool:
     *earlier, last = pre_tokenizer.get("pretokenizers", [pre_tokenizer])
