@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import spread
 
+# Both the JVM and Python hold a batch or two per task, and Spark's default of 64 MB gains no speed on texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether a row's `doc_id` falls in one of several fixed folds. A null id falls in none."""
@@ -20,9 +23,15 @@ def label_held_out() -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
+    """Opening one gives the session small Arrow batches, unless `BATCH_SETTING` is set already."""
+
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if self.spark.conf.get(BATCH_SETTING, None) is None:
+            self.spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
     @property
     def documents(self) -> DataFrame:
         """At least `doc_id` and `text`."""
