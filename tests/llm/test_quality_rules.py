@@ -47,5 +47,29 @@ def test_prose_of_any_length_passes_and_junk_is_named(spark):
     assert rows_of(drop_poor_quality(table)) == rows_of(table.where("doc_id < 5"))
 
 
+def test_repetition_between_varied_words_is_found(spark):
+    def decorated(words):
+        return " ".join(word + 3 * chance.choice("~^+=@") for word in words)
+
+    chance = random.Random(0)
+    keywords = ["".join(chance.choices("etaoinshrdlu", k=7)) for _ in range(4000)]
+    texts = [join(keywords[:count]) for join in (" / ".join, decorated) for count in (40, 400, 4000)]
+    assert set(rows_of(judge_quality(docs(spark, enumerate(texts))), "reason")) == {("repetitive_separators",)}
+
+
+def test_a_separator_ratio_does_not_depend_on_the_neighbouring_rows(spark):
+    text = f" {prose(0, 300)} x "
+    judged = judge_quality(docs(spark, [(1, text), (2, "!"), (3, None), (4, "x")] * 9))
+    assert judged.where("doc_id = 1").select("separator_ratio").distinct().count() == 1
+
+
+def test_prose_in_a_two_byte_script_is_not_taken_for_repetition(spark):
+    to_cyrillic = {ord("a") + place: 0x430 + place for place in range(26)}
+    texts = [prose(words, words).lower() for words in (20, 300, 3000, 30_000)]
+    texts.append(" ".join(f"item {n} is on sale only today" for n in range(400)))
+    judged = judge_quality(docs(spark, enumerate(text.translate(to_cyrillic) for text in texts)))
+    assert rows_of(judged, "doc_id", "reason") == list(enumerate([None] * 4 + ["repetitive"]))
+
+
 def test_tables_without_rows_or_words(spark):
     assert drop_poor_quality(docs(spark, [])).isEmpty() and drop_poor_quality(docs(spark, [(1, None)])).isEmpty()

@@ -3,9 +3,14 @@
 Repeated words, templates and symbol runs compress far better than prose, and encoded or random data
 far worse. Short texts compress worse than long ones, so the limits depend on the length. Fixed chunks
 are judged as well, since a repetitive half and a random half can add up to an ordinary ratio.
+
+Keyword lists and decorated spam mix the two more finely: varied words hide the repetition between
+them. So a document is measured once more with only its separators compressed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bytes_of, listed, pair_codes, sums
+from tillhouse.llm.arrays import binaries, bytes_of, listed, pair_codes, sums
 from tillhouse.llm.batches import whole_text, with_computed
 from tillhouse.llm.words import Words, split_words
 
@@ -34,29 +39,37 @@ PROSE_BANDS = (
     (131072, 0.26, 0.58),
 )
 
+# Length in bytes, then the lowest ratio that passes when only the separators are compressed. Prose stays above 0.9.
+SEPARATOR_FLOORS = ((128, 0.94), (256, 0.91), (512, 0.88), (2048, 0.85), (8192, 0.84))
+
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+_IS_MARK = bytes(chr(byte) in punctuation for byte in range(256))
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks bigint, n_odd_chunks bigint"
+    "base_failed boolean, kept boolean, reason string, compression_ratio double, separator_ratio double, "
+    "n_chunks bigint, n_odd_chunks bigint"
 )
 
+Compressor = Callable[[bytes], bytes]
+
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. Between two lengths of `bands` they are interpolated; beyond them the nearest apply."""
+    """The limits. Between two listed lengths they are interpolated; beyond them the nearest apply.
+
+    The lowest ratio of a band holds per character, because the extra bytes of scripts such as Cyrillic
+    compress away without any text being repeated.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    separator_floors: tuple[tuple[int, float], ...] = SEPARATOR_FLOORS
     level: int = 3
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 50
 
-    def limits(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        lengths, lowest, highest = zip(*self.bands)
-        place, knots = np.log(np.maximum(sizes, 1)), np.log(lengths)
-        return np.interp(place, knots, lowest), np.interp(place, knots, highest)
-
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFrame:
     """Add each whole text's measures, `kept`, and the `reason` if it isn't kept. Nothing is shuffled.
@@ -85,13 +98,16 @@ def _judge(texts: pa.Array, rules: Rules) -> list:
     ratios = np.array([len(compress(text)) / len(text) if text else 0.0 for text in plain])
     chunks, odd_chunks = _count_chunks(plain, compress, rules)
     repeats = _repeat_words(words)
-    lowest, highest = rules.limits(sizes)
+    separator_ratios = _separator_ratios(data, offsets, compress)
+    lowest, highest = _limits(rules.bands, sizes)
+    (separator_floor,) = _limits(rules.separator_floors, sizes)
     faults = {
         "too_short": words.lengths < rules.min_words,
         "repeated_words": 100 * repeats > rules.max_repeat_percent * words.lengths,
-        "repetitive": ratios < lowest,
+        "repetitive": ratios < lowest * (pc.utf8_length(texts).to_numpy() / sizes.clip(min=1)),
         "incompressible": ratios > highest,
         "odd_chunks": 100 * odd_chunks > rules.max_odd_chunk_percent * chunks,
+        "repetitive_separators": separator_ratios < separator_floor,
     }
     reasons = np.select(list(faults.values()), list(faults), "")
     return [
@@ -104,20 +120,43 @@ def _judge(texts: pa.Array, rules: Rules) -> list:
         reasons == "",
         [reason or None for reason in reasons.tolist()],
         ratios,
+        separator_ratios,
         chunks,
         odd_chunks,
     ]
 
 
-def _count_chunks(plain: list[bytes], compress, rules: Rules) -> np.ndarray:
+def _limits(table: tuple[tuple, ...], sizes: np.ndarray | int) -> list[np.ndarray]:
+    """Each column of a table of limits by length, read off at the given sizes."""
+    lengths, *columns = zip(*table)
+    return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), column) for column in columns]
+
+
+def _separator_ratios(data: np.ndarray, offsets: np.ndarray, compress: Compressor) -> np.ndarray:
+    """Each text's ratio if only its ASCII punctuation, and the spaces beside that, are compressed."""
+    is_mark = np.frombuffer(data.tobytes().translate(_IS_MARK), bool)
+    # One flag for each gap between two bytes. The gaps between texts join nothing.
+    at_mark = np.r_[is_mark, False] | np.r_[False, is_mark]
+    at_mark[offsets] = False
+    places = np.flatnonzero(is_mark | ((data == ord(" ")) & (at_mark[:-1] | at_mark[1:])))
+    separators, sizes = listed(binaries(data[places], np.searchsorted(places, offsets))), np.diff(offsets)
+    saved = np.array([len(part) - len(compress(part)) for part in separators]).clip(min=0)
+    return (sizes - saved) / sizes.clip(min=1)
+
+
+def _count_chunks(plain: list[bytes], compress: Compressor, rules: Rules) -> np.ndarray:
     """Each text's chunks and those outside their band. The last chunk reaches back so as to be full."""
     size = rules.chunk_bytes
-    lowest, highest = map(float, rules.limits(size))
+    lowest, highest = map(float, _limits(rules.bands, size))
+
+    def is_odd(chunk: bytes) -> bool:
+        characters = size if chunk.isascii() else len(chunk.translate(None, _CONTINUATION_BYTES))
+        return not lowest * characters <= len(compress(chunk)) <= highest * size
+
     counts = []
     for text in plain:
         starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) > size else []
-        ratios = [len(compress(text[start : start + size])) / size for start in starts]
-        counts.append((len(ratios), sum(not lowest <= ratio <= highest for ratio in ratios)))
+        counts.append((len(starts), sum(is_odd(text[start : start + size]) for start in starts)))
     return np.array(counts).T
 
 
