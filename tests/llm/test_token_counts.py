@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,8 +12,8 @@ from tests.llm.texts import docs, in_order, odd_rows, prose
 from tests.samples import frame
 from tests.support import rows_of
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillhouse.llm.token_counts import apply_edits, count_tokens
-from tillhouse.llm.tokenizing import read_tokenizer
+from tillhouse.llm.token_counts import SegmentTree, _stored, _trees, apply_edits, count_tokens
+from tillhouse.llm.tokenizing import SpanEncoder, read_tokenizer
 
 EDITS = "array<struct<start int, length int, insert string>>"
 PARTS = [" ", " ", "  ", "\n", " ", "'", "s", "ll", "the", " word", "é", "🙂", "1", ".", "<|endoftext|>"]
@@ -62,6 +64,24 @@ def test_odd_rows_are_counted_whole_and_an_edit_encodes_only_its_surroundings(sp
     assert apply_edits(nothing.withColumn("edits", edit), BYTE_TOKENIZER).isEmpty()
 
 
+def test_a_stored_tree_is_used_only_for_its_own_text_and_tokenizer(spark):
+    text, other = "the the the the\n\n", "q7z!k9@x#j1$v%b^w"
+    counted = count_tokens(frame(spark, [(text, [(0, 0, "A ")])], f"text string, edits {EDITS}"), BYTE_TOKENIZER)
+    for table, name, old in [
+        (counted.withColumn("text", F.lit(other)), BYTE_TOKENIZER, other),
+        (counted, WORD_TOKENIZER, text),
+        (counted.withColumn("token_tree", F.lit(b"odd")), BYTE_TOKENIZER, text),
+    ]:
+        count = counter(name)
+        assert rows_of(apply_edits(table, name), "n_tokens_before", "n_tokens") == [(count(old), count(f"A {old}"))]
+
+
+def test_a_fitting_tree_is_not_built_again():
+    encoder, marked = SpanEncoder(read_tokenizer(BYTE_TOKENIZER)), SegmentTree.over(np.array([[3, 99]]))
+    stored = _stored(encoder, ["één"], [marked])
+    assert [tree.tokens for tree in _trees(encoder, pa.array(["één", "one"]), stored * 2)] == [99, 1]
+
+
 def test_odd_edits_are_clipped_and_a_missing_tree_is_built(spark):
     cases = [
         ("one two", None, "one two"),

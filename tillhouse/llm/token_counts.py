@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ SPANS_PER_LEAF = 8
 
 _NODE_TYPE = np.dtype("<i4")
 _CHARS, _TOKENS = 0, 1
+_STAMP_BYTES = 8
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -34,8 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     encoder = docs.sparkSession.sparkContext.broadcast(SpanEncoder(read_tokenizer(tokenizer)))
 
     def counted(texts: pa.Array) -> list:
-        trees = _trees(encoder.value, texts, [None] * len(texts))
-        return [[tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]]
+        trees = _new_trees(encoder.value, texts)
+        return [[tree.tokens for tree in trees], _stored(encoder.value, listed(texts), trees)]
 
     return with_computed(docs, counted, "n_tokens bigint, token_tree binary", whole_text(text))
 
@@ -50,8 +52,8 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
     A null text comes back empty.
 
     The added `n_tokens_before` is the old count, and `chars_reencoded` how much the edits made it tokenize.
-    A tree that is absent, null, or for a text of another length is built first, so new documents need no
-    separate pass.
+    A tree that is absent, null, or was made for another text or tokenizer is built first, so new documents
+    need no separate pass and a text that was changed by other means is still counted right.
     """
     encoder = counted.sparkSession.sparkContext.broadcast(SpanEncoder(read_tokenizer(tokenizer)))
 
@@ -62,10 +64,11 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
         touched = [region.text for document in documents for region in document.regions]
         measures = iter(_measure(encoder.value, pa.array(touched, pa.large_string())))
         trees = [document.updated_tree([next(measures) for _ in document.regions]) for document in documents]
+        new_texts = [document.new_text() for document in documents]
         return [
-            [document.new_text() for document in documents],
+            new_texts,
             [tree.tokens for tree in trees],
-            [tree.to_bytes() for tree in trees],
+            _stored(encoder.value, new_texts, trees),
             before,
             [sum(len(region.text) for region in document.regions) for document in documents],
         ]
@@ -186,14 +189,30 @@ def _spliced(text: str, start: int, stop: int, replacements: Iterable[tuple[int,
 
 
 def _trees(encoder: SpanEncoder, texts: pa.Array, stored: list[bytes | None]) -> list[SegmentTree]:
-    """Each text's stored tree if it fits, or else a new one."""
-    trees = [tree and SegmentTree.from_bytes(tree) for tree in stored]
-    unfit = np.flatnonzero([not tree or tree.chars != size for tree, size in zip(trees, listed(pc.utf8_length(texts)))])
-    for place, spans in zip(unfit, _measure(encoder, texts.take(unfit))):
-        trees[place] = SegmentTree.over(_leaves(spans))
+    """Each text's stored tree if it bears the text's stamp, or else a new one."""
+    trees = [
+        SegmentTree.from_bytes(tree[_STAMP_BYTES:]) if tree and tree.startswith(_stamp(encoder, text)) else None
+        for text, tree in zip(listed(texts), stored)
+    ]
+    unfit = np.flatnonzero([tree is None for tree in trees])
+    for place, tree in zip(unfit, _new_trees(encoder, texts.take(unfit))):
+        trees[place] = tree
     return trees
 
 
+def _new_trees(encoder: SpanEncoder, texts: pa.Array) -> list[SegmentTree]:
+    return [SegmentTree.over(_leaves(spans)) for spans in _measure(encoder, texts)]
+
+
+def _stored(encoder: SpanEncoder, texts: list[str], trees: list[SegmentTree]) -> list[bytes]:
+    return [_stamp(encoder, text) + tree.to_bytes() for text, tree in zip(texts, trees)]
+
+
+def _stamp(encoder: SpanEncoder, text: str) -> bytes:
+    """Ties a stored tree to the text and the tokenizer that it was made for."""
+    return xxhash.xxh3_64_digest(text.encode(), encoder.fingerprint)
+
+
 def _measure(encoder: SpanEncoder, texts: pa.Array) -> list[np.ndarray]:
     """For each text, the characters and tokens of each of its spans."""
     encoded = encoder.encode(texts)

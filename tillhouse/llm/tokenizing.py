@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import bytes_of, listed, offsets_of, ranges, strings
@@ -65,7 +66,7 @@ class SpanEncoder:
         added = pa.array([token["content"] for token in settings.get("added_tokens", [])], pa.string())
         if not _splits_at_spaces(settings["pre_tokenizer"] or {}) or len(_cut_spans(added)[0]) > len(added):
             raise ValueError("Only byte-level tokenizers that split at white space and punctuation are supported.")
-        self.definition = definition
+        self.definition, self.fingerprint = definition, xxhash.xxh3_64_intdigest(definition.encode())
         # For each span, where its ids start in the pool and, in the low 32 bits, how many they are.
         self._known, self._pool = StringTable(0), array("I")
 
