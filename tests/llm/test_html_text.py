@@ -45,6 +45,18 @@ PAGES = {
     ),
     "tied paths": (f"<div class=x><p>{FIRST}</div><div class=y><p>{FIRST}</div>", f"{FIRST}\n{FIRST}"),
     "a page in a form": (f"<form><p>Search here.</p><main>{BODY}</main></form>", BOTH),
+    "a page in a form without main": (
+        f"<form><nav>Home</nav><div><h1>Flood</h1>{BODY}</div><div class=comments>{OPINION}</div></form>",
+        f"Flood\n{BOTH}",
+    ),
+    "misleading wrappers": (
+        f"""<p>Skip to the text.</p><div class="page sidebar-left"><div class=sidebar>{OPINION}</div>
+        <article class="post comments-open"><h1>Flood</h1>{BODY}<div class=share>Tell a friend.</div></article>""",
+        f"Flood\n{BOTH}",
+    ),
+    "a title in a banner": (f"<div class=banner><h1>Site</h1><p>News, daily.</p></div><div>{BODY}</div>", BOTH),
+    "a title in a notice": (f"<div class=cookie-notice><h1>Privacy</h1>{OPINION}</div><p>Short.</p>", "Short."),
+    "only a banner": ("<div class=banner><h1>Site</h1></div>", ""),
     "cut off": (f"</div></b>{BODY}<a href='x", BOTH),
     "deep": ("<div><b>" * 20_000 + BODY, BOTH),
     "very long": (BODY * 5000, "\n".join([BOTH] * 5000)),

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +46,8 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Those of them that are meant literally even around a title, unlike in "sidebar-left" or "widget-container".
+CERTAIN_WORDS = frozenset("consent cookie cookies dialog footer gdpr masthead modal newsletter popup sponsored".split())
 # Words that make a class describe its element instead of naming it, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -112,18 +115,45 @@ class _Element:
     path: _Path
     furniture: bool = False
     link: bool = False
+    position: int = -1
+    doubtful: bool = False
 
 
 @dataclass
 class _Page:
-    """Follows the open elements of a page and gathers its blocks of text by path."""
+    """Follows the open elements of a page and gathers its blocks of text by path.
 
+    Elements are known by their positions in the source. `wrappers` collects those that hide a title and may
+    only seem to be furniture. The `trusted` ones are not taken for furniture.
+    """
+
+    trusted: frozenset[int] = frozenset()
+    wrappers: set[int] = field(default_factory=set)
+    last_title: int = -1
     open: list[_Element] = field(default_factory=lambda: [_Element("", _Path())])
     open_tags: Counter = field(default_factory=Counter)
     paths: dict[tuple, _Path] = field(default_factory=dict)
     blocks: list[tuple[_Path, str]] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
 
+    def read(self, source: str) -> "_Page":
+        position = 0
+        for markup in _MARKUP.finditer(source):
+            if markup.start() > position:
+                self.add_text(source[position : markup.start()])
+            position = markup.end()
+            _, closing, tag, attributes = markup.groups()
+            if closing:
+                self.end(tag.lower())
+            elif tag:
+                self.start(tag.lower(), attributes, position)
+        self.add_text(source[position:])
+        self.end_block()
+        return self
+
+    def best_body_score(self) -> float:
+        return max((path.fused() for path in self.paths.values() if path.blocks and path.tag != "h1"), default=0.0)
+
     def add_text(self, text: str) -> None:
         element = self.open[-1]
         if not element.furniture:
@@ -140,7 +170,7 @@ class _Page:
             self.blocks.append((path, text))
         self.parts.clear()
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, position: int) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
             while (inner := self.open[-1].path.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
@@ -151,11 +181,17 @@ class _Page:
             return
         outer = self.open[-1]
         names, hidden, has_target = _read_attributes(attributes)
+        declared = position not in self.trusted and _is_furniture(tag, names, outer.path)
+        doubtful = declared and (tag in LAYOUT_TAGS or tag == "form") and CERTAIN_WORDS.isdisjoint(names)
         # Some pages wrap everything in a form or in a misleading class; their main element is content all the same.
-        furniture = hidden or (tag != "main" and (outer.furniture or _is_furniture(tag, names, outer.path)))
+        furniture = hidden or (tag != "main" and (outer.furniture or declared))
         path = self._path_below(outer.path, tag, names) if tag in BLOCK_TAGS else outer.path
-        self.open.append(_Element(tag, path, furniture, outer.link or has_target))
+        self.open.append(_Element(tag, path, furniture, outer.link or has_target, position, doubtful))
         self.open_tags[tag] += 1
+        if tag == "h1":
+            around = takewhile(lambda element: element.position > self.last_title, reversed(self.open))
+            self.wrappers.update(element.position for element in around if element.doubtful)
+            self.last_title = position
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -176,18 +212,10 @@ class _Page:
 
 
 def _main_text(source: str, threshold: float) -> str:
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(source):
-        if markup.start() > position:
-            page.add_text(source[position : markup.start()])
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if closing:
-            page.end(tag.lower())
-        elif tag:
-            page.start(tag.lower(), attributes)
-    page.add_text(source[position:])
-    page.end_block()
+    page = _Page().read(source)
+    # A form or a class that hides the only title, and better text than any other, was wrapped around the content.
+    if page.wrappers and not any(path.tag == "h1" for path, _ in page.blocks):
+        page = max(page, _Page(frozenset(page.wrappers)).read(source), key=_Page.best_body_score)
     content = _content_paths([page.open[0].path, *page.paths.values()], threshold)
     return "\n".join(text for path, text in page.blocks if path in content)
 
