@@ -11,10 +11,12 @@ from tillhouse.plans.extraction.backlog import drain_backlog, page_log
 from tillhouse.sources import schemas
 
 
-def test_a_page_takes_all_rows_tied_at_its_edge(spark):
+def test_a_page_takes_all_rows_tied_at_its_edge(spark, any_size):
     rows = frame(spark, [(value,) for value in (1, 2, 3, 3, 3, 4, None)], "value int")
     assert rows_of(next_page(rows, "value", F.lit(1), 2)) == [(2, 3), (3, 3), (3, 3), (3, 3)]
+    assert rows_of(next_page(rows, "value", F.lit(0), 2)) == [(1, 2), (2, 2)]
     assert rows_of(next_page(rows, "value", F.lit(3))) == [(4, 4)]
+    assert rows_of(next_page(rows, "value", F.lit(3), 2**40)) == [(4, 4)]
     assert rows_of(next_page(rows, "value", F.lit(4), 2)) == []
 
 

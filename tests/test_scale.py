@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from tillhouse.operators.lookups import join_in_tiles, lookup
 from tillhouse.operators.merge import assign_ids
+from tillhouse.operators.paging import page_edge
 from tillhouse.operators.sequences import Sequences, sum_before
 from tillhouse.plans.dimensional.payments import first_lines, payment_lines
 from tillhouse.plans.dimensional.star import DerivedStar
@@ -61,6 +62,12 @@ def test_a_running_sum_splits_a_hot_key(skewed):
     assert summed.where("key = -1 AND coalesce(before, 0) <> n / 3").isEmpty()
 
 
+def test_a_large_page_is_not_merged_by_one_task(skewed, configure):
+    configure({"spark.tillhouse.valuesToMerge": "5000"})
+    edge = page_edge(skewed, "n", 45_000)
+    assert "TakeOrdered" not in plan_of(edge) and rows_of(edge) == [(44_999,)]
+
+
 def test_a_key_that_is_large_on_both_sides_is_joined_in_tiles(spark):
     left, right = (spark.range(2000).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
     sizes = rows_of(join_in_tiles(left, right, ["key"]).groupBy(F.spark_partition_id()).count(), "count")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sequences import Sequences, sum_before
-from tillhouse.session import materialize
+from tillhouse.session import limit, materialize
 
 # Ships the block walkers with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,12 +30,18 @@ def next_page(rows: DataFrame, column: str, cursor: Column, size: int | None = N
 
 
 def page_edge(pending: DataFrame, column: str, size: int | None) -> DataFrame:
-    """One row with the `edge` of the first page of `pending`. Only the cursor column is sorted."""
-    values = pending.select(column)
-    if size is not None:
-        # Each task hands on its lowest `size` values, so there is one task per core rather than per file.
-        values = values.coalesce(pending.sparkSession.sparkContext.defaultParallelism).orderBy(column).limit(size)
-    return values.agg(F.max(column).alias("edge"))
+    """One row with the `edge` of the first page of `pending`. Only the cursor column is sorted.
+
+    For a small page, one task per core hands on its lowest `size` values. Where those would be too many
+    for the task that merges them, the values are counted off in order across the cluster instead.
+    """
+    spark, values = pending.sparkSession, pending.select(F.col(column).alias("edge"))
+    cores = spark.sparkContext.defaultParallelism
+    if size is not None and size * cores > limit(spark, "valuesToMerge"):
+        values = _numbered_ties(pending, column).where(F.col("before") < size)
+    elif size is not None:
+        values = values.coalesce(cores).orderBy("edge").limit(size)
+    return values.agg(F.max("edge").alias("edge"))
 
 
 def page_edges(pending: DataFrame, column: str, size: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -47,8 +53,7 @@ def page_edges(pending: DataFrame, column: str, size: int, block_rows: int = BLO
     """
     if size < 1:
         raise ValueError("A page must hold at least one row.")
-    ties = pending.groupBy(F.col(column).alias("edge")).count().withColumn("_all", F.lit(0))
-    numbered = Sequences.of(ties, ["_all"], ["edge"]).scan(before=sum_before("count")).rows.fillna({"before": 0})
+    numbered = _numbered_ties(pending, column)
     groups = materialize(numbered.selectExpr("edge", "before", "before + count AS upto", f"upto + {size} AS jump"))
     row_count = groups.agg(F.max("upto")).first()[0] or 0
     fan_in = max(2, block_rows // size)
@@ -58,6 +63,12 @@ def page_edges(pending: DataFrame, column: str, size: int, block_rows: int = BLO
     return earlier.unionByName(last).select("edge")
 
 
+def _numbered_ties(pending: DataFrame, column: str) -> DataFrame:
+    """Each distinct value as `edge`, with its `count` of rows and the number of rows `before` them."""
+    ties = pending.groupBy(F.col(column).alias("edge")).count().withColumn("_all", F.lit(0))
+    return Sequences.of(ties, ["_all"], ["edge"]).scan(before=sum_before("count")).rows.fillna({"before": 0})
+
+
 def _trace_chain(groups: DataFrame, size: int, span: int, fan_in: int, row_count: int) -> DataFrame:
     """The `before` of each group on the chain that starts at row number `size`.
 

@@ -39,6 +39,8 @@ LIMITS = {
     "rowsPerKey": 200_000,
     # Above this, a time join meets a key's rows in cells of time instead of on the key alone.
     "partnersPerKey": 256,
+    # Above this, the lowest values of all tasks are not merged by one task to find the end of a page.
+    "valuesToMerge": 10_000_000,
     # Above this, a stored table is narrowed to an increment's keys before it is joined.
     "rowsToShuffle": 5_000_000,
     # Above this, an increment's keys are not broadcast, and the table is joined whole.
