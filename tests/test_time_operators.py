@@ -75,7 +75,7 @@ def test_the_highest_covering_version_is_found(spark):
     rng = random.Random(2)
     versions, points = random_history(rng), random_points(rng)
     history = frame(spark, versions, INTERVALS)
-    found = version_as_of(frame(spark, points, POINTS), history, ["key"], "at", ["number"], "hit")
+    found = version_as_of(frame(spark, points, POINTS), history, ["key"], "at", "hit")
     assert rows_of(found, "number", "hit.version") == [
         (number, max((v for k, v, start, end in versions if k == key and at and start <= at < end), default=None))
         for key, number, at in points

@@ -35,13 +35,11 @@ def as_of_join(
     return carried.rows.where("_asks").select(*rows.columns, name)
 
 
-def version_as_of(
-    rows: DataFrame, history: DataFrame, key: Sequence[str], at: str, row_key: Sequence[str], name: str
-) -> DataFrame:
+def version_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], at: str, name: str) -> DataFrame:
     """Add the struct `name`: the key's highest version with `active_from <= at < active_to`, or null.
 
     Each version ends where the next one starts, so the highest version that has started is also the
-    highest one that covers the time, however intervals overlap. `row_key` identifies a row.
+    highest one that covers the time, however intervals overlap.
     """
     started = as_of_join(rows, history, key, at, "active_from", ["version"], name)
     found = started.withColumn(name, F.when(F.col(at) < F.col(name)["active_to"], F.col(name)))
@@ -50,10 +48,12 @@ def version_as_of(
         return found
     # Only a change dated after the open end lets a closed version outlast the last one.
     outlasted = F.coalesce(F.isnull(name) & (F.col(at) >= wall_time(OPEN_END)), F.lit(False))
-    versions = beyond.select(F.struct(*key).alias("_key"), F.struct(*found.schema[name].dataType.names).alias(name))
-    covers = F.expr(f"{name}.active_from <= {at} AND {at} < {name}.active_to") & (F.struct(*key) == F.col("_key"))
-    matches = found.where(outlasted).drop(name).join(versions, covers, "left").drop("_key")
-    return found.where(~outlasted).unionByName(keep_last(matches, row_key, [f"{name}.version"]))
+    versions = beyond.select(*key, "active_from", "active_to", F.struct(*found.schema[name].dataType.names).alias(name))
+    instants = found.where(outlasted).select(*key, F.col(at).alias("active_from")).distinct()
+    instants = instants.withColumn("active_to", F.expr("active_from + INTERVAL 1 MICROSECOND"))
+    covering = overlap_join(instants, versions, key).select(*key, F.col("valid_from").alias(at), name)
+    highest = keep_last(covering, [*key, at], [f"{name}.version"])
+    return found.where(~outlasted).unionByName(lookup(found.where(outlasted).drop(name), highest, [*key, at]))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -94,7 +94,7 @@ def judge_menus(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     row_key = ["restaurant_id", "polled_ts"]
     versions = restaurants.select("restaurant_id", "id", "version", "active_from", "active_to")
     # The lookup sorts and stores its rows, so the bulky menus stay out of it.
-    owners = version_as_of(menus(docs).drop("menu"), versions, ["restaurant_id"], "update_ts", row_key, "owner")
+    owners = version_as_of(menus(docs).drop("menu"), versions, ["restaurant_id"], "update_ts", "owner")
     tied = menus(docs).dropDuplicates(row_key).join(owners.drop("update_ts").dropDuplicates(row_key), row_key)
     return tied.withColumns(
         {

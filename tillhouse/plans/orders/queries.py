@@ -48,7 +48,7 @@ def lookup_version_as_of(spark: SparkSession, folder: str) -> DataFrame:
     orders = current_orders(sources.order_docs).select("order_key", "restaurant_id", "order_ts")
     restaurants = DerivedStar(sources).restaurants
     versions = restaurants.select("restaurant_id", "version", "restaurant_name", "active_from", "active_to")
-    return version_as_of(orders, versions, ["restaurant_id"], "order_ts", ["order_key"], "valid").selectExpr(
+    return version_as_of(orders, versions, ["restaurant_id"], "order_ts", "valid").selectExpr(
         *orders.columns, "valid.version AS restaurant_version", "valid.restaurant_name"
     )
 
