@@ -27,16 +27,16 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
 # Length in bytes, then the lowest and the highest ratio of compressed to plain size that pass as prose.
-# From a kilobyte up, the lowest lies about an eighth below the usual ratio, and further where texts vary more.
+# The lowest lies a tenth or more below formulaic prose, such as the English of software licences.
 PROSE_BANDS = (
     (128, 0.45, 1.10),
-    (256, 0.46, 0.95),
-    (512, 0.47, 0.82),
-    (1024, 0.46, 0.74),
-    (2048, 0.43, 0.69),
-    (8192, 0.38, 0.64),
-    (32768, 0.32, 0.60),
-    (131072, 0.26, 0.58),
+    (256, 0.43, 0.95),
+    (512, 0.40, 0.82),
+    (1024, 0.37, 0.74),
+    (2048, 0.33, 0.69),
+    (8192, 0.30, 0.64),
+    (32768, 0.27, 0.60),
+    (131072, 0.24, 0.58),
 )
 
 # Length in bytes, then the lowest ratio that passes when only the separators are compressed. Prose stays above 0.9.
