@@ -1,15 +1,19 @@
 """Helpers for running queries and comparing their results."""
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 
 from tillhouse.plain_sql import definitions, statement
+from tillhouse.session import shared_folder
 
 # Settings under which even a few rows take the paths meant for huge tables and hot keys.
 AS_IF_HUGE = {
@@ -68,3 +72,26 @@ def plan_of(frame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+@contextmanager
+def traffic(spark):
+    """The bytes that the enclosed jobs have `shuffled` and `checkpointed`, by the files that they leave."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    places = {
+        "shuffled": (list(blocks.localDirsString()), "/shuffle_"),
+        "checkpointed": ([urlparse(shared_folder(spark)).path], "/rdd-"),
+    }
+
+    def sizes(roots, mark):
+        paths = [f"{folder}/{name}" for root in roots for folder, _, names in os.walk(root) for name in names]
+        found = {}
+        for path in filter(lambda path: mark in path, paths):
+            with suppress(FileNotFoundError):
+                found[path] = os.path.getsize(path)
+        return found
+
+    before, moved = {name: sizes(*place) for name, place in places.items()}, SimpleNamespace()
+    yield moved
+    for name, place in places.items():
+        setattr(moved, name, sum(size for path, size in sizes(*place).items() if path not in before[name]))

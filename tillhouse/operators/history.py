@@ -38,12 +38,11 @@ def merge_history(stored: DataFrame, changes: DataFrame, tracking: Tracking) ->
     """The rows to upsert on (key, version) so that `stored` continues with `changes`.
 
     They are the new versions and the stored ones that these close. The outcome equals
-    `build_history` over all changes ever merged, however they were cut into batches.
+    `build_history` over all changes ever merged, however they were cut into batches. Every open version in
+    `stored` is shuffled, so narrow a huge table to about the changed keys first.
     """
-    key = list(tracking.key)
-    continued = open_versions(stored).join(changes.select(*key).distinct(), key, "left_semi")
     # A stored version stands first in its key and counts for all the versions before it.
-    old = continued.withColumnRenamed("version", "_step").withColumn("_new", F.lit(False))
+    old = open_versions(stored).withColumnRenamed("version", "_step").withColumn("_new", F.lit(False))
     new = changes.withColumns({"active_from": F.col(tracking.time), "_step": F.lit(1), "_new": F.lit(True)})
     steps = old.drop("active_to", "is_current").unionByName(new, allowMissingColumns=True)
     versions = _number_versions(steps, replace(tracking, order=["_new", *tracking.order]))

@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.session import limit, materialize, materialize_counted
-
-# What a broadcast hash table spends on a 64-bit word of a Bloom filter, and the most keys that make a word useful.
-WORD_BYTES, KEYS_PER_WORD = 48, 16
+from tillhouse.operators.sieve import Sieve
+from tillhouse.session import materialize_counted
 
 # A scan is given at most this many ranges of keys. The gaps between them are sought among this many cells of keys.
 KEY_RANGES, KEY_CELLS = 16, 100_000
@@ -53,15 +51,8 @@ def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], Da
     It is left out if there are too many keys for it. Null is a key value too; the types must be the table's.
     """
     keys, count = materialize_counted(batch.select(*key).distinct())
-    in_ranges, words = _in_ranges(keys), limit(batch.sparkSession, "broadcastBytes") // WORD_BYTES
-    if count >= words * KEYS_PER_WORD:
-        return lambda stored: stored.where(in_ranges)
-    code = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    word = F.expr(f"pmod(shiftright({code}, 18), {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return lambda stored: stored.where(in_ranges).join(bloom, may_match, "left_semi")
+    in_ranges, sieve = _in_ranges(keys), Sieve.of(keys, count).materialized()
+    return lambda stored: sieve.suspects(stored.where(in_ranges))
 
 
 def _in_ranges(keys: DataFrame) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import document_json, parse_document, with_json_object
 from tillhouse.functions.open_json import canonical_document
 from tillhouse.operators.constraints import first_problem, split_rejects
+from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.merge import assign_ids
 from tillhouse.plans.privacy.scrubbing import Scrubber
 from tillhouse.session import materialize_counted, spread, together
 from tillhouse.sources.exports import WRAPPED_ID, WRAPPED_TIME, read_lines, unwrap_id, unwrap_time
-from tillhouse.sources.feeds import CursorFeed, Feed, LastPollFeed, LoadReport, ParsedFeed, TableFeed
+from tillhouse.sources.feeds import CursorFeed, Feed, Increment, LastPollFeed, LoadReport, ParsedFeed, TableFeed
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import Table, TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -58,8 +59,8 @@ def stage_documents(warehouse: Warehouse, spec: TableSpec, feed: Feed, newer_by:
     if not batch.count:
         table.save_cursors({})
         return LoadReport()
-    documents = batch.rows if "object_value" in batch.rows.columns else envelopes(batch.rows)
-    rows = Scrubber(warehouse).documents(_rows_to_write(table, documents, newer_by), spec)
+    keys, documents = _keys_and_envelopes(batch)
+    rows = Scrubber(warehouse).documents(_rows_to_write(table, keys, documents, newer_by), spec)
     return batch.report(table.upsert(rows, batch.cursors))
 
 
@@ -113,14 +114,22 @@ def _stage_export(warehouse: Warehouse, collection: str, folder: str) -> LoadRep
     )
     table, scrubber = warehouse.table(staged_collection(collection)), Scrubber(warehouse)
     not_quarantined_yet = scrubber.unusable_lines(unusable.select("json_text", "reason")).subtract(table.rejects())
-    rows = scrubber.documents(_rows_to_write(table, documents, "update_ts"), table.spec)
+    rows = scrubber.documents(_rows_to_write(table, documents.drop("object_value"), documents, "update_ts"), table.spec)
     written = table.upsert(rows, rejects=not_quarantined_yet)
     return LoadReport(lines_read, written.rows, written.rejects)
 
 
-def _rows_to_write(table: Table, documents: DataFrame, newer_by: str | None) -> DataFrame:
+def _keys_and_envelopes(batch: Increment) -> tuple[DataFrame, DataFrame]:
+    """The keys and times of an increment's documents, and an envelope each for these and perhaps others."""
+    if batch.picked:
+        documents = keep_last(envelopes(batch.picked.candidates()), ["object_id"], ["polled_ts"])
+        return batch.picked.headers.withColumnRenamed("_id", "object_id"), documents
+    documents = batch.rows if "object_value" in batch.rows.columns else envelopes(batch.rows)
+    return documents.drop("object_value"), documents
+
+
+def _rows_to_write(table: Table, keys: DataFrame, documents: DataFrame, newer_by: str | None) -> DataFrame:
     """Ids are worked out on keys and times alone, so that the JSON is neither sorted nor built twice."""
-    keys = documents.drop("object_value")
     stored = table.read_for(keys, ["object_id"]).selectExpr("object_id", "id", "struct(update_ts, polled_ts) AS stored")
     keys = keys.join(stored, "object_id", "left")
     if newer_by:

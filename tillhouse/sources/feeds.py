@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.paging import page_edge
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_counted
 from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE, Cursor, Position
-from tillhouse.sources.polls import current_states, current_states_after, loadable_changes
+from tillhouse.sources.polls import STATE_HEADER, PickedStates, current_states, current_states_after, loadable_changes
 from tillhouse.storage.table import Cursors, Table, Written
 
 
@@ -30,12 +30,16 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Increment:
-    """`retired` holds the keys of stored rejects that are among the rows again."""
+    """`retired` holds the keys of stored rejects that are among the rows again.
+
+    Where the rows are the last of many polled states, `picked` is a cheaper way to them.
+    """
 
     rows: DataFrame
     count: int
     cursors: Cursors
     retired: DataFrame | None = None
+    picked: PickedStates | None = None
 
     def report(self, written: Written) -> LoadReport:
         return LoadReport(self.count, written.rows, written.rejects)
@@ -151,6 +155,21 @@ class LastPollFeed(PollFeed):
         return replace(states, rows=current_states(states.rows))
 
 
+@dataclass(frozen=True)
+class LastStates:
+    """The last of each document's states in any feed of polled rows. It counts documents, not states."""
+
+    feed: Feed
+
+    def after(self, cursors: Cursors) -> Increment:
+        states = self.feed.after(cursors)
+        if not states.count:
+            return states
+        last = current_states(states.rows)
+        headers, count = materialize_counted(last.select(*STATE_HEADER))
+        return replace(states, rows=last, count=count, picked=PickedStates(headers, count, states.rows))
+
+
 def _up_to(poll: str, last_id: str) -> Column:
     """Plain comparisons, which reach the scan."""
     polled, edge = F.col("polled_ts"), BY_POLL.literal(poll)

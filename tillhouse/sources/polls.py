@@ -4,13 +4,31 @@ A feed has a row for each state of a document that a poll saw. `_id` is the docu
 arrival and `update_ts` the document's own change time. Rows equal in `_id` and `polled_ts` are copies.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.dedupe import keep_last
+from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.cursors import FIRST_TIME
 
+STATE_HEADER = ["_id", "update_ts", "polled_ts"]
+
+
+@dataclass(frozen=True)
+class PickedStates:
+    """The last states of `count` documents among `polls`, picked by their `STATE_HEADER` alone."""
+
+    headers: DataFrame
+    count: int
+    polls: DataFrame
+
+    def candidates(self) -> DataFrame:
+        """Those states whole, with their copies and a few other rows, found without a shuffle."""
+        return Sieve.of(self.headers.select("_id", "polled_ts"), self.count).suspects(self.polls)
+
 
 def current_states(docs: DataFrame) -> DataFrame:
     """Each document's last polled row."""

@@ -21,7 +21,7 @@ def replay(tables: Sequence[tuple[DataFrame, Cursor]], start: Callable[..., Stre
     landings = [scratch_folder(spark) for _ in tables]
     cut_tables = together(spark, *[partial(portions, rows, cursor, steps) for rows, cursor in tables])
     for delivery in zip(*cut_tables):
-        together(spark, *[partial(rows.write.parquet, landing, "append") for rows, landing in zip(delivery, landings)])
+        together(spark, *[partial(_land, rows, landing) for rows, landing in zip(delivery, landings)])
         streams = [spark.readStream.schema(rows.schema).parquet(landing) for rows, landing in zip(delivery, landings)]
         start(*streams).awaitTermination()
 
@@ -33,3 +33,7 @@ def portions(rows: DataFrame, cursor: Cursor, steps: int) -> list[DataFrame]:
     edges = rows.agg(F.transform(quantiles, cursor.position)).first()[0] or [cursor.first] * steps
     reached: list[Column] = [F.lit(False), *[column <= cursor.literal(edge) for edge in edges[:-1]], F.lit(True)]
     return [rows.where(~earlier & now) for earlier, now in zip(reached, reached[1:])]
+
+
+def _land(rows: DataFrame, landing: str) -> None:
+    rows.write.parquet(landing, "append", compression="zstd")

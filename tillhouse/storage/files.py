@@ -1,5 +1,9 @@
 """The few file calls that Spark's Python API lacks, on whatever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +56,15 @@ def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
     system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(draft_location, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in `parent`, and remove that folder alone afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

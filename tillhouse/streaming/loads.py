@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.dimensional.loads import PER_PRODUCT, load_orders, load_restaurants, load_sales, load_timestamps
 from tillhouse.plans.dimensional.payments import transactions
 from tillhouse.plans.dimensional.rules import only_finished
 from tillhouse.plans.settlement.mart import update_mart
 from tillhouse.plans.staging.bonus_system import stage_events
 from tillhouse.plans.staging.documents import stage_documents
-from tillhouse.sources.feeds import Feed, MicroBatch
-from tillhouse.sources.polls import current_states, loadable_changes
+from tillhouse.sources.feeds import Feed, LastStates, MicroBatch
+from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
@@ -61,11 +62,14 @@ def start_settlement(
 
 
 def stage_event_batch(warehouse: Warehouse, batch: MicroBatch) -> None:
-    stage_events(warehouse, batch.view(lambda events: events.dropDuplicates(["id"])))
+    def without_copies(events: DataFrame) -> DataFrame:
+        return Sieve.of_repeats(events.select("id")).apply(lambda copies: copies.dropDuplicates(["id"]), events)
+
+    stage_events(warehouse, batch.view(without_copies))
 
 
 def stage_document_batch(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
-    stage_documents(warehouse, spec, batch.view(loadable_changes).view(current_states), newer_by="polled_ts")
+    stage_documents(warehouse, spec, LastStates(batch.view(loadable_changes)), newer_by="polled_ts")
 
 
 def settle(warehouse: Warehouse, feed: Feed) -> None:

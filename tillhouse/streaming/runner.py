@@ -5,7 +5,8 @@ remember lives in warehouse tables rather than in executor memory. Each table co
 the micro-batch with its rows and skips one it has seen, which makes a restart exactly-once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shared_folder
 from tillhouse.sources.feeds import MicroBatch
+from tillhouse.storage.files import temporary_folder
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -50,3 +52,25 @@ def parts_of(batch: MicroBatch) -> list[MicroBatch]:
     """A micro-batch of merged streams, read once and taken apart again, in the order they were merged."""
     rows = materialize(batch.rows)
     return [replace(batch, rows=rows.where(F.isnotnull(name)).select(f"{name}.*")) for name in rows.columns]
+
+
+@contextmanager
+def columnar_parts(batch: MicroBatch) -> Iterator[list[MicroBatch]]:
+    """Like `parts_of`, for bulky streams: as Parquet, so that a load reads only its own stream and columns.
+
+    The files last as long as the block.
+    """
+    spark, names = batch.rows.sparkSession, batch.rows.columns
+    tagged = batch.rows.withColumn("_part", F.coalesce(*[F.when(F.isnotnull(name), name) for name in names]))
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        tagged.write.parquet(folder, "append", compression="zstd")
+        stored = spark.read.schema(tagged.schema).parquet(folder)
+        # Spark sizes the tasks of a scan by all its files, so each part is given only its own.
+        files = dict(stored.groupBy("_part").agg(F.collect_set("_metadata.file_name")).collect())
+
+        def part(name: str) -> MicroBatch:
+            paths = [f"{folder}/{file}" for file in files.get(name, [])]
+            rows = spark.read.schema(tagged.schema).parquet(*paths) if paths else stored.limit(0)
+            return replace(batch, rows=rows.where(F.col("_part") == name).select(f"{name}.*"))
+
+        yield [part(name) for name in names]

@@ -15,7 +15,7 @@ from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import Cursors, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.loads import settle, stage_document_batch, stage_event_batch
-from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
+from tillhouse.streaming.runner import columnar_parts, merge_streams, start_stream
 from tillhouse.streaming.waiting import with_released_orders
 
 
@@ -48,12 +48,17 @@ def start_warehouse(
     Lookups see the dimensions as they then stand, which decides the versions that rows point at.
     Orders and payments wait for what they lack, so no amount depends on how the streams are cut.
     """
+
+    def load(batch: MicroBatch) -> None:
+        with columnar_parts(batch) as parts:
+            _load(warehouse, batch, parts)
+
     merged = merge_streams(restaurants=restaurant_docs, users=user_docs, orders=order_docs, events=events)
-    return start_stream(warehouse, "warehouse", merged, partial(_load, warehouse), interval)
+    return start_stream(warehouse, "warehouse", merged, load, interval)
 
 
-def _load(warehouse: Warehouse, batch: MicroBatch) -> None:
-    restaurants, users, orders, events = parts_of(batch)
+def _load(warehouse: Warehouse, batch: MicroBatch, parts: list[MicroBatch]) -> None:
+    restaurants, users, orders, events = parts
     documents = {STG_USERS: users, STG_RESTAURANTS: restaurants, STG_ORDERS: orders}
     if not any(batch.is_in(warehouse.table(spec)) for spec in documents):
         # Documents that were staged by other means, such as an export, came before this batch.
