@@ -4,11 +4,14 @@ from random import Random
 
 import pytest
 
-from tests.samples import TABLES, WORKED_MART, day, worked_example
+from tests.samples import TABLES, WORKED_MART, day, frame, order, worked_example
 from tests.support import rows_of, traffic
 from tillhouse.operators.sieve import Sieve
+from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
+from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
 from tillhouse.session import shared_folder
+from tillhouse.sources.feeds import CollectionFeed
 from tillhouse.storage.files import list_names
 from tillhouse.streaming.warehouse import start_warehouse
 
@@ -43,3 +46,16 @@ def test_a_stream_moves_neither_payloads_nor_superseded_states(spark, warehouse,
     assert 0 < moved.shuffled < BULK and 0 < moved.checkpointed < BULK
     assert rows_of(warehouse.read(SETTLEMENT_REPORT)) == WORKED_MART
     assert not any(name.startswith("temporary") for name in list_names(spark, shared_folder(spark)))
+
+
+def test_an_erasure_rewrites_unedited_orders_without_shuffling_them(spark, warehouse, configure):
+    configure({"spark.tillhouse.rowsToSift": "0"})
+    docs = [order(f"o{n}", day(1), "r1", f"u{n}", "", note=filler(BULK, n)) for n in (1, 2)]
+    for number in (1, 2):
+        docs.append(order("o3", day(number), "r1", "u2", "", note="x" * number))
+        stage_documents(warehouse, STG_ORDERS, CollectionFeed("orders", frame(spark, docs, TABLES["order_docs"])))
+    with traffic(spark) as moved:
+        erase(warehouse, frame(spark, [("u1",)], "user_id string"))
+    assert 0 < moved.shuffled < BULK
+    notes = rows_of(warehouse.read(STG_ORDERS), "object_id", "length(get_json_object(object_value, '$.note'))")
+    assert notes == [("o1", None), ("o2", BULK), ("o3", 2)]

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import limit, materialize, shuffle_partitions
 
 TILE_ROWS = 500
 
+# What a broadcast hash table spends on a row and on each of its fields, apart from their text.
+ROW_BYTES, FIELD_BYTES = 48, 8
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `dimension` so that adaptive execution can split a hot key over many tasks.
@@ -22,6 +25,14 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return rows.withColumn("_code", code).join(dimension.withColumn("_code", code), ["_code", *on], how).drop("_code")
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """A `dimension` of numbers, times and strings, materialized, and broadcast if it is measured to be small."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in dimension.dtypes if kind == "string"]
+    row_bytes, seen = " + ".join([f"{ROW_BYTES + FIELD_BYTES * len(dimension.columns)}L", *texts]), Observation()
+    stored = materialize(dimension.observe(seen, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return F.broadcast(stored) if seen.get["bytes"] <= limit(stored.sparkSession, "broadcastBytes") else stored
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that can be large on both sides, so that the result dwarfs the input.
 

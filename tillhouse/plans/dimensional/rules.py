@@ -134,7 +134,11 @@ def with_latest_product(lines: DataFrame, products: DataFrame, how: str = "left"
 
 
 def judge_payments(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Look up the order and product of each payment item."""
+    """Look up the order and product of each payment item.
+
+    The order comes last, which leaves its items next to each other, so that sums by order shrink before a shuffle.
+    """
+    items = with_latest_product(items, products)
     month = month_of("order_ts").alias("order_month")
     items = lookup(items, orders.select("order_key", F.expr("id AS order_sk"), "order_status", month), ["order_key"])
     reason = first_problem(
@@ -145,7 +149,7 @@ def judge_payments(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     )
     # An event of a known order that lists no items is neither a sale nor a reject.
     items = items.where("position IS NOT NULL OR order_status IS NULL")
-    return with_latest_product(items, products).withColumn("reason", reason)
+    return items.withColumn("reason", reason)
 
 
 def payment_rejects(rejected_items: DataFrame, events: DataFrame) -> DataFrame:
@@ -184,3 +188,9 @@ def with_orders(sales: DataFrame, orders: DataFrame) -> DataFrame:
     """Sales with the status, restaurant, user and time of their orders, which is what reports work on."""
     attributes = ["order_key", "order_status", "restaurant_id", "restaurant_version", "user_id", "order_ts"]
     return lookup(sales, orders.select(*attributes), ["order_key"], "inner")
+
+
+def order_totals(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stored orders that have facts, each with the sums of their amounts. No single fact enters the join."""
+    sums = [F.sum(name).alias(name) for name in ("total_sum", "bonus_payment", "bonus_grant")]
+    return orders.join(facts.groupBy(F.col("order_sk").alias("id")).agg(*sums), "id")

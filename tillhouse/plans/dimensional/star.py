@@ -27,12 +27,12 @@ class StoredStar:
     """The star that a warehouse holds now. Facts are opened first, so every row they refer to is there."""
 
     def __init__(self, warehouse: Warehouse):
-        facts = warehouse.read(FCT_PRODUCT_SALES)
+        self.facts = warehouse.read(FCT_PRODUCT_SALES)
         self.orders = warehouse.read(DM_ORDERS)
         self.products = warehouse.read(DM_PRODUCTS)
         self.restaurants = warehouse.read(DM_RESTAURANTS)
         self.users = warehouse.read(DM_USERS)
-        self.sales = self.versioned_sales = rules.with_orders(facts, self.orders)
+        self.sales = self.versioned_sales = rules.with_orders(self.facts, self.orders)
 
 
 class DerivedStar:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import parse_document
 from tillhouse.functions.money import total
 from tillhouse.operators.merge import new_keys
-from tillhouse.plans.dimensional.rules import only_closed
+from tillhouse.plans.dimensional.rules import only_closed, order_totals
 from tillhouse.plans.dimensional.star import StoredStar
 from tillhouse.plans.dimensional.tables import DM_USERS
 from tillhouse.plans.privacy.scrubbing import ERASED_USERS, Scrubber
@@ -40,12 +40,12 @@ def personal_data(warehouse: Warehouse) -> DataFrame:
     """For each user in the dimension, what the warehouse holds about them and how much of theirs was settled."""
     star, order = StoredStar(warehouse), parse_document("object_value", "user struct<id string>, note string")
     orders = warehouse.read(STG_ORDERS).select(F.inline(F.array(order))).groupBy(F.col("user.id").alias("user_id"))
-    users = star.users.drop("id")
+    users, settled = star.users.drop("id"), order_totals(star.facts, only_closed(star.orders))
     for facts in (
         warehouse.read(ERASED_USERS).selectExpr("user_id", "true AS erased"),
         warehouse.read(STG_USERS).selectExpr("object_id AS user_id", "true AS staged"),
         orders.agg(F.count("*").alias("staged_orders"), F.count("note").alias("noted_orders")),
-        only_closed(star.sales).groupBy("user_id").agg(total("total_sum").alias("settled_total")),
+        settled.groupBy("user_id").agg(total("total_sum").alias("settled_total")),
     ):
         users = users.join(facts, "user_id", "left")
     return users.fillna(False).fillna({"staged_orders": 0, "noted_orders": 0, "settled_total": 0})

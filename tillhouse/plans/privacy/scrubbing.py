@@ -1,9 +1,11 @@
 """The list of erased users, and what it takes out of rows. Loads apply it too, so erased data can't return."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import lookup
+from tillhouse.operators.lookups import broadcast_if_small, lookup
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
@@ -43,9 +45,12 @@ class Scrubber:
         personal = lookup(quoted, self._erased.read(), ["user_id"], "left_semi")
         return rejects.join(personal, digest == F.col("_line"), "left_anti")
 
+    @cached_property
+    def _marks(self) -> DataFrame:
+        return broadcast_if_small(self._erased.read().selectExpr("user_id AS _user", "true AS _erased"))
+
     def _marked(self, rows: DataFrame, user_id: Column) -> DataFrame:
-        erased = self._erased.read().selectExpr("user_id AS _user", "true AS _erased")
-        return lookup(rows.withColumn("_user", user_id), erased, ["_user"]).drop("_user")
+        return lookup(rows.withColumn("_user", user_id), self._marks, ["_user"]).drop("_user")
 
 
 def _overwritten(marked: DataFrame, **blanks: Column) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import Rule, enforce
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.merge import key_filter, new_keys, upsert
+from tillhouse.operators.sieve import Sieve
 from tillhouse.session import empty_frame, limit, struct_type, together
 from tillhouse.storage import files
 
@@ -122,8 +123,13 @@ class Table:
         return _rows_in(self._head.base | self._head.patches) > limit(self.spark, "rowsToShuffle")
 
     def read(self) -> DataFrame:
-        base = self._scan(self._head.base, self.spec.schema)
-        return upsert(base, self._latest(self._head.patches), self.spec.key) if self._head.patches else base
+        head, key = self._head, self.spec.key
+        base, sieve = self._scan(head.base, self.spec.schema), Sieve()
+        if not head.patches:
+            return base
+        if _rows_in(head.base) > limit(self.spark, "rowsToSift"):
+            sieve = Sieve.of(self._scan(head.patches, self.spec.schema).select(*key), _rows_in(head.patches))
+        return sieve.apply(lambda rows: upsert(rows, self._latest(head.patches), key), base)
 
     def read_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the rows whose `on` columns occur in `batch`, which is read only if the table `is_large`."""
@@ -326,7 +332,7 @@ class Table:
         seen = Observation()
         folder = f"{version or self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.select(declared.names).to(declared).observe(seen, *map(F.expr, measures)).write
-        writer.partitionBy(*self._partitions(schema)).parquet(f"{self.path}/data/{folder}")
+        writer.partitionBy(*self._partitions(schema)).parquet(f"{self.path}/data/{folder}", compression="zstd")
         found = {name: value or 0 for name, value in seen.get.items()}
         count = found.pop("rows")
         return _Output({folder: count}, **found) if count else _Output()
