@@ -4,9 +4,10 @@ from random import Random
 
 import pytest
 
-from tests.samples import TABLES, WORKED_MART, day, frame, order, worked_example
+from tests.samples import TABLES, WORKED_MART, day, frame, item, order, payment, restaurant, worked_example
 from tests.support import rows_of, traffic
 from tillhouse.operators.sieve import Sieve
+from tillhouse.plans.dimensional.star import DerivedStar
 from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
@@ -59,3 +60,30 @@ def test_an_erasure_rewrites_unedited_orders_without_shuffling_them(spark, wareh
     assert 0 < moved.shuffled < BULK
     notes = rows_of(warehouse.read(STG_ORDERS), "object_id", "length(get_json_object(object_value, '$.note'))")
     assert notes == [("o1", None), ("o2", BULK), ("o3", 2)]
+
+
+def many_sales():
+    """Ten lines for each of 1,000 orders, and then a line sent again and one of an unknown product."""
+    random, prices = Random(0), {f"p{n}": 1 for n in range(10)}
+
+    def lines():
+        return [item(product, *[random.randrange(10**13) for _ in range(3)]) for product in prices]
+
+    late = payment(1000, "o1", item("p1", 1), item("x", 1))
+    return worked_example() | {
+        "restaurant_docs": [restaurant("r1", day(1), "Grill", **prices)],
+        "order_docs": [order(f"o{n}", day(4), "r1", "u1", "2022-10-02 12:00:00") for n in range(1000)],
+        "outbox": [*[payment(n, f"o{n}", *lines()) for n in range(1000)], late],
+    }
+
+
+def test_only_doubtful_lines_of_derived_sales_are_shuffled_more_than_once(spark, sources_of, configure):
+    tables = many_sales()
+    star, events = DerivedStar(sources_of(**tables)), frame(spark, tables["outbox"], TABLES["outbox"])
+    expected = rows_of(star.sales)
+    with traffic(spark) as once:
+        rows_of(spark.createDataFrame(expected, star.sales.schema).repartition("order_key"))
+    configure({"spark.tillhouse.rowsToSift": "0"})
+    with traffic(spark) as moved:
+        assert rows_of(star.sales_in(events)) == expected
+    assert len(expected) == 10_000 and moved.shuffled < 2 * once.shuffled

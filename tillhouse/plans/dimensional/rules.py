@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_of, parse_wall_time
 from tillhouse.operators.constraints import first_problem
 from tillhouse.operators.history import Tracking, latest_versions
-from tillhouse.operators.lookups import lookup
+from tillhouse.operators.lookups import broadcast_if_small, lookup
 from tillhouse.operators.time_joins import version_as_of
 
 # The statuses in which an order is finished.
@@ -114,7 +114,10 @@ def judge_orders(
     """
     latest = latest_versions(restaurants, ["restaurant_id"])
     pointers = latest.selectExpr("restaurant_id", "id AS restaurant_sk", "version AS restaurant_version")
-    orders = lookup(orders, pointers, ["restaurant_id"])
+    # A date that is spelled as Spark spells its time needn't be carried through the shuffles.
+    usual_text = F.col("order_ts").cast("string")
+    orders = orders.withColumn("date_text", F.nullif("date_text", usual_text))
+    orders = lookup(orders, broadcast_if_small(pointers), ["restaurant_id"])
     orders = lookup(orders, users.selectExpr("user_id", "id AS user_sk", "true AS _known_user"), ["user_id"])
     if timestamps is not None:
         orders = lookup(orders, timestamps.selectExpr("ts AS order_ts", "id AS timestamp_sk"), ["order_ts"])
@@ -123,7 +126,7 @@ def judge_orders(
         user="_known_user IS NULL",
         timestamp="order_ts IS NULL" if timestamps is None else "timestamp_sk IS NULL",
     )
-    return orders.withColumn("reason", reason).drop("_known_user")
+    return orders.withColumns({"date_text": F.coalesce("date_text", usual_text), "reason": reason}).drop("_known_user")
 
 
 def with_latest_product(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:

@@ -14,10 +14,12 @@ from tillhouse.operators.constraints import split_rejects
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.history import build_history, latest_versions
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.merge import new_keys
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.dimensional import rules
-from tillhouse.plans.dimensional.payments import MEASURES, first_lines, payment_lines
+from tillhouse.plans.dimensional.payments import LINE_ORDER, MEASURES, first_lines, payment_lines
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_USERS, FCT_PRODUCT_SALES
-from tillhouse.session import materialize, together
+from tillhouse.session import limit, materialize, materialize_counted, together
 from tillhouse.sources.folder import Sources
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.warehouse import Warehouse
@@ -83,15 +85,32 @@ class DerivedStar:
 
     def sales_in(self, events: DataFrame) -> DataFrame:
         """The sales that only some of the events would give against these dimensions."""
-        return self._sales_of(events, lambda: self.product_ids)
+        sale = ["order_key", "product_id"]
+        keyed = payment_lines(events).where("order_key IS NOT NULL").select(*sale, *MEASURES, *LINE_ORDER)
+        (lines, count), orders, known = self.side_by_side(
+            lambda: materialize_counted(keyed), lambda: self.orders, lambda: self.product_ids
+        )
+        repeated = unknown = Sieve()
+        if count > limit(events.sparkSession, "rowsToSift"):
+            repeated, unknown = self.side_by_side(
+                lambda: Sieve.of_repeats(lines.select(*sale)),
+                lambda: Sieve.of(new_keys(lines.select("product_id").distinct(), known, ["product_id"])),
+            )
+        counted = repeated.apply(first_lines, lines).drop(*LINE_ORDER)
+        sold = unknown.apply(lambda rows: lookup(rows, known, ["product_id"], "inner"), counted)
+        return rules.with_orders(sold, orders)
 
     @cached_property
     def versioned_sales(self) -> DataFrame:
         pointer = ["product_id", "version AS product_version"]
-        events = self._sources.outbox
-        return self._sales_of(events, lambda: latest_versions(self.products, ["product_id"]).selectExpr(*pointer))
+        counted = first_lines(payment_lines(self._sources.outbox)).select("order_key", "product_id", *MEASURES)
+        lines, orders, products = self.side_by_side(
+            lambda: materialize(counted), lambda: self.orders, lambda: self.products
+        )
+        known = latest_versions(products, ["product_id"]).selectExpr(*pointer)
+        return rules.with_orders(lookup(lines, known, ["product_id"], "inner"), orders)
 
-    def side_by_side(self, *parts: Callable[[], DataFrame]) -> list[DataFrame]:
+    def side_by_side(self, *parts: Callable[[], object]) -> list:
         """Compute parts at once. The restaurants come first, because orders and products both need them."""
         return together(self.restaurants.sparkSession, *parts)
 
@@ -99,11 +118,6 @@ class DerivedStar:
         tied, _ = split_rejects(rules.judge_menus(loadable_changes(docs), self.restaurants))
         return rules.product_changes(tied)
 
-    def _sales_of(self, events: DataFrame, products: Callable[[], DataFrame]) -> DataFrame:
-        counted = first_lines(payment_lines(events)).select("order_key", "product_id", *MEASURES)
-        lines, orders, known = self.side_by_side(lambda: materialize(counted), lambda: self.orders, products)
-        return rules.with_orders(lookup(lines, known, ["product_id"], "inner"), orders)
-
 
 Star = StoredStar | DerivedStar
 
