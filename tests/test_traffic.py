@@ -6,8 +6,11 @@ import pytest
 
 from tests.samples import TABLES, WORKED_MART, day, frame, item, order, payment, restaurant, worked_example
 from tests.support import rows_of, traffic
+from tillhouse.operators.lookups import lookup
 from tillhouse.operators.sieve import Sieve
+from tillhouse.plans.audits.warehouse import integrity_violations
 from tillhouse.plans.dimensional.star import DerivedStar
+from tillhouse.plans.dimensional.tables import DM_ORDERS, FCT_PRODUCT_SALES
 from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
@@ -87,3 +90,21 @@ def test_only_doubtful_lines_of_derived_sales_are_shuffled_more_than_once(spark,
     with traffic(spark) as moved:
         assert rows_of(star.sales_in(events)) == expected
     assert len(expected) == 10_000 and moved.shuffled < 2 * once.shuffled
+
+
+def test_a_lookup_shuffles_no_more_than_a_plain_join(spark):
+    rows, dimension = spark.range(50_000), spark.range(50_000).selectExpr("id", "id % 2 AS odd")
+    with traffic(spark) as plain:
+        expected = rows_of(rows.join(dimension, "id", "left"), "sum(odd)")
+    with traffic(spark) as moved:
+        assert rows_of(lookup(rows, dimension, ["id"]), "sum(odd)") == expected
+    assert moved.shuffled < 1.2 * plain.shuffled
+
+
+def test_a_broken_reference_is_looked_up_once_and_counted_for_each_row(spark, warehouse):
+    facts = [{"order_sk": 1, "order_key": filler(BULK // 10), "product_sk": n} for n in range(30)]
+    warehouse.table(FCT_PRODUCT_SALES).append(frame(spark, facts, FCT_PRODUCT_SALES.schema).coalesce(1))
+    warehouse.table(DM_ORDERS).append(frame(spark, [{"id": 1, "order_key": "o1"}], DM_ORDERS.schema))
+    with traffic(spark) as moved:
+        assert ("fct_product_sales", "refers to dm_orders", 30) in rows_of(integrity_violations(warehouse))
+    assert 0 < moved.shuffled < BULK

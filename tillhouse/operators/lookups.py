@@ -1,6 +1,7 @@
 """Equi-joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,9 +21,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     it relies on its partitioning. A dimension that was just deduplicated by its key fails this test.
     Joining on the key's hash as well makes the partitioning unique to the join, and gives its sort
     a number to compare first. Spark still broadcasts a dimension that it finds small enough.
+
+    `how` is an inner or left join of any kind. The key comes first in the result, as in a join by names.
     """
-    code = F.xxhash64(*on)
-    return rows.withColumn("_code", code).join(dimension.withColumn("_code", code), ["_code", *on], how).drop("_code")
+    theirs = [f"_sought_{name}" for name in on]
+    # As a column, the hash would add eight incompressible bytes to every shuffled row. The seed keeps
+    # a further lookup on the same key from relying on this one's partitioning.
+    seed = F.lit(crc32(repr((rows.columns, dimension.columns, how)).encode()))
+    same_key = [F.xxhash64(seed, *on) == F.xxhash64(seed, *theirs), *[F.col(a) == F.col(b) for a, b in zip(on, theirs)]]
+    key_first = rows.select(*on, *[f"`{name}`" for name in rows.columns if name not in on])
+    return key_first.join(dimension.withColumnsRenamed(dict(zip(on, theirs))), same_key, how).drop(*theirs)
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:

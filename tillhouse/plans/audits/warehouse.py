@@ -2,11 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import PAYOUT, reward, total
-from tillhouse.operators.lookups import lookup
 from tillhouse.plans.dimensional.rules import only_closed
 from tillhouse.plans.dimensional.tables import STAR_TABLES
 from tillhouse.plans.settlement.mart import DAY_KEY
@@ -43,14 +42,20 @@ def integrity_violations(warehouse: Warehouse) -> DataFrame:
             offenders[name, "one open version"] = histories.where("open <> 1")
         for dimension, columns in FOREIGN_KEYS.get(name, {}).items():
             known = tables[dimension].select(*columns.values()).toDF(*columns)
-            offenders[name, f"refers to {dimension}"] = lookup(rows, known, list(columns), "left_anti")
+            references = rows.groupBy(*columns).agg(F.expr("count(1) AS referring"))
+            offenders[name, f"refers to {dimension}"] = references.join(known, list(columns), "left_anti")
     counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.expr("count(1) AS violations"))
+        rows.agg(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), _violations(rows))
         for (name, rule), rows in offenders.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
+def _violations(offenders: DataFrame) -> Column:
+    """A broken reference is looked up once, and counts for each row that makes it."""
+    return F.expr("coalesce(sum(referring), 0)" if "referring" in offenders.columns else "count(1)").alias("violations")
+
+
 def repeated_sales(sales: DataFrame) -> DataFrame:
     """Settled sales that count more than once, because they were sent again after their product changed.
 
