@@ -8,8 +8,8 @@ from tests.samples import TABLES, WORKED_MART, day, frame, item, order, payment,
 from tests.support import rows_of, traffic
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.sieve import Sieve
-from tillhouse.plans.audits.warehouse import integrity_violations
-from tillhouse.plans.dimensional.star import DerivedStar
+from tillhouse.plans.audits.warehouse import integrity_violations, repeated_sales, suspect_sales
+from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
 from tillhouse.plans.dimensional.tables import DM_ORDERS, FCT_PRODUCT_SALES
 from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
@@ -108,3 +108,14 @@ def test_a_broken_reference_is_looked_up_once_and_counted_for_each_row(spark, wa
     with traffic(spark) as moved:
         assert ("fct_product_sales", "refers to dm_orders", 30) in rows_of(integrity_violations(warehouse))
     assert 0 < moved.shuffled < BULK
+
+
+def test_only_orders_with_a_repeated_product_are_searched_for_double_counts(spark, warehouse):
+    orders = [{"id": n, "order_key": f"o{n}", "order_status": "CLOSED"} for n in range(100)]
+    sale = {"product_id": "p1", "product_version": 1, "total_sum": 100, "bonus_payment": 0}
+    facts = [sale | {"order_key": f"o{n}"} for n in range(100)] + [sale | {"order_key": "o7", "product_version": 2}]
+    for spec, rows in ((DM_ORDERS, orders), (FCT_PRODUCT_SALES, facts)):
+        warehouse.table(spec).append(frame(spark, rows, spec.schema))
+    suspects = suspect_sales(StoredStar(warehouse))
+    assert rows_of(suspects, "order_key", "product_version") == [("o7", 1), ("o7", 2)]
+    assert rows_of(repeated_sales(suspects), "order_key", "facts", "overpaid") == [("o7", 2, 75)]

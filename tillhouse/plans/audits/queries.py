@@ -13,7 +13,7 @@ from tillhouse.plans.audits.payments import (
     further_transactions,
     mispriced_lines,
 )
-from tillhouse.plans.audits.warehouse import integrity_violations, mart_drift, repeated_sales
+from tillhouse.plans.audits.warehouse import integrity_violations, mart_drift, repeated_sales, suspect_sales
 from tillhouse.plans.catalogue.products import identified_items
 from tillhouse.plans.dimensional.payments import payment_lines
 from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
@@ -81,7 +81,7 @@ def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that two refreshes settle twice, and how much too much that pays."""
-    return repeated_sales(StoredStar(replayed_warehouse(Sources(spark, folder))).sales)
+    return repeated_sales(suspect_sales(StoredStar(replayed_warehouse(Sources(spark, folder)))))
 
 
 def refresh_drift(spark: SparkSession, folder: str) -> DataFrame:

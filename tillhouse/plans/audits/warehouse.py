@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import PAYOUT, reward, total
-from tillhouse.plans.dimensional.rules import only_closed
+from tillhouse.operators.sequences import keys_above
+from tillhouse.operators.sieve import Sieve
+from tillhouse.plans.dimensional.rules import only_closed, with_orders
+from tillhouse.plans.dimensional.star import StoredStar
 from tillhouse.plans.dimensional.tables import STAR_TABLES
 from tillhouse.plans.settlement.mart import DAY_KEY
 from tillhouse.storage.warehouse import Warehouse
@@ -56,6 +59,12 @@ def _violations(offenders: DataFrame) -> Column:
     return F.expr("coalesce(sum(referring), 0)" if "referring" in offenders.columns else "count(1)").alias("violations")
 
 
+def suspect_sales(star: StoredStar) -> DataFrame:
+    """At least the sales of every order that has a product twice. Of the other facts, only keys are shuffled."""
+    repeats = Sieve.of(keys_above(star.facts, ["order_key", "product_id"], 1).select("order_key"))
+    return with_orders(repeats.suspects(star.facts), repeats.suspects(star.orders))
+
+
 def repeated_sales(sales: DataFrame) -> DataFrame:
     """Settled sales that count more than once, because they were sent again after their product changed.
 
