@@ -1,5 +1,6 @@
 """Bulky fields are shuffled and stored no more often than a job needs."""
 
+import json
 from random import Random
 
 import pytest
@@ -7,15 +8,19 @@ import pytest
 from tests.samples import TABLES, WORKED_MART, day, frame, item, order, payment, restaurant, worked_example
 from tests.support import rows_of, traffic
 from tillhouse.operators.lookups import lookup
+from tillhouse.operators.merge import first_arrivals
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.audits.warehouse import integrity_violations, repeated_sales, suspect_sales
+from tillhouse.plans.dimensional.loads import StarFeeds, load_dimensions, load_products, load_restaurants, load_sales
+from tillhouse.plans.dimensional.menu_edits import edited_items
+from tillhouse.plans.dimensional.rules import menu_owners
 from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
-from tillhouse.plans.dimensional.tables import DM_ORDERS, FCT_PRODUCT_SALES
+from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, FCT_PRODUCT_SALES
 from tillhouse.plans.privacy.erasure import erase
 from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
 from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
 from tillhouse.session import shared_folder
-from tillhouse.sources.feeds import CollectionFeed
+from tillhouse.sources.feeds import CollectionFeed, CursorFeed
 from tillhouse.storage.files import list_names
 from tillhouse.streaming.warehouse import start_warehouse
 
@@ -119,3 +124,45 @@ def test_only_orders_with_a_repeated_product_are_searched_for_double_counts(spar
     suspects = suspect_sales(StoredStar(warehouse))
     assert rows_of(suspects, "order_key", "product_version") == [("o7", 1), ("o7", 2)]
     assert rows_of(repeated_sales(suspects), "order_key", "facts", "overpaid") == [("o7", 2, 75)]
+
+
+def test_only_rows_that_clash_are_shuffled_to_find_first_arrivals(spark, configure):
+    configure({"spark.tillhouse.rowsToSift": "0"})
+    rows = [(None, 1, ""), (None, 2, ""), ("alone", 3, filler(BULK)), ("stored", 4, ""), ("twice", 5, "")]
+    batch = frame(spark, [("twice", 6, ""), *rows], "key string, arrival int, text string")
+    stored = frame(spark, [("stored",), (None,)], "key string")
+    with traffic(spark) as moved:
+        assert rows_of(first_arrivals(batch, stored, ["key"], ["arrival"], size=6)) == rows[::2]
+    assert 0 < moved.shuffled < BULK
+
+
+def test_a_fact_load_shuffles_only_the_payloads_that_it_rejects(spark, warehouse, sources_of, configure):
+    load_dimensions(warehouse, StarFeeds.polled(sources_of(**worked_example())))
+    configure({"spark.tillhouse.rowsToSift": "0"})
+    *header, payload = payment(1, "o1", item("p1", 1))
+    bulky, refused = (*header, json.dumps(json.loads(payload) | {"receipt": filler(BULK)})), payment(2, "unknown")
+    with traffic(spark) as moved:
+        report = load_sales(warehouse, CursorFeed("sales", frame(spark, [bulky, refused], TABLES["outbox"])))
+    assert 0 < moved.shuffled < BULK and report.rows_written == 1
+    assert rows_of(warehouse.table(FCT_PRODUCT_SALES).rejects(), "reason", "event_value") == [("order", refused[-1])]
+
+
+def test_dropping_repeated_menu_items_leaves_the_product_history_as_it_is(warehouse, sources_of, configure):
+    configure({"spark.tillhouse.menusToCompare": "0"})
+    random, docs = Random(0), []
+    for hour in range(300):
+        key, prices = f"r{hour % 3}", {"shared": random.choice("12"), f"own{hour % 3}": random.choice("112")}
+        # A state dated before the restaurant's first has no owner.
+        written = day(1) if hour > 3 and random.random() < 0.2 else day(2, hour)
+        doc = restaurant(key, written, "Grill", day(2, hour), **prices, **{f"{key}-{n}": 1 for n in range(20)})
+        odd = [None, {"name": key}, doc["menu"][1] | {"name": "Listed twice"}]
+        if random.random() < 0.3:
+            doc["menu"].insert(random.choice([0, 22]), random.choice(odd))
+        docs += [doc] * random.choice([1, 2])
+    sources = sources_of(restaurant_docs=docs)
+    for load in (load_restaurants, load_products):
+        load(warehouse, StarFeeds.polled(sources).restaurants)
+    stored = warehouse.read(DM_PRODUCTS).drop("id", "restaurant_sk")
+    assert rows_of(stored) == rows_of(DerivedStar(sources).products, *stored.columns)
+    owners = menu_owners(sources.restaurant_docs, warehouse.read(DM_RESTAURANTS))
+    assert edited_items(sources.restaurant_docs, owners).count() < 300 * 22 / 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.sieve import Sieve
-from tillhouse.session import materialize_counted
+from tillhouse.session import limit, materialize_counted
 
 # A scan is given at most this many ranges of keys. The gaps between them are sought among this many cells of keys.
 KEY_RANGES, KEY_CELLS = 16, 100_000
@@ -31,9 +31,18 @@ def new_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFra
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
-def first_arrivals(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows to append to an insert-only table: the earliest of each key that is not stored yet."""
-    return new_keys(keep_first(batch, key, order), stored, key)
+def first_arrivals(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], size: int = 0
+) -> DataFrame:
+    """The rows to append to an insert-only table: the earliest of each key that is not stored yet.
+
+    Give the `size` of a batch that is materialized and has the table's key types. If it is large, its keys
+    are compared first, and only the rows that may clash are shuffled whole.
+    """
+    clashes = Sieve()
+    if size > limit(batch.sparkSession, "rowsToSift"):
+        clashes = Sieve.of_repeats(batch.select(*key).union(stored.select(*key)))
+    return clashes.apply(lambda rows: new_keys(keep_first(rows, key, order), clashes.suspects(stored), key), batch)
 
 
 def without_conflicts(batch: DataFrame, stored: DataFrame, unique: Sequence[str], order: Sequence[str]) -> DataFrame:

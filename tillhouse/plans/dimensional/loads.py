@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import calendar_parts, month_of
 from tillhouse.operators.constraints import first_problem, refuse_any, split_rejects
 from tillhouse.operators.merge import assign_ids, first_arrivals, new_keys
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans.dimensional import rules
+from tillhouse.plans.dimensional.menu_edits import edited_items, worth_comparing
 from tillhouse.plans.dimensional.payments import LINE_ORDER, payment_items, transactions, unreadable_items
 from tillhouse.plans.dimensional.tables import (
     DM_ORDERS,
@@ -22,7 +24,7 @@ from tillhouse.plans.dimensional.tables import (
     STAR_TABLES,
 )
 from tillhouse.plans.privacy.scrubbing import Scrubber
-from tillhouse.session import materialize, together
+from tillhouse.session import limit, materialize, materialize_counted, together
 from tillhouse.sources.feeds import CursorFeed, Feed, LoadReport, PollFeed
 from tillhouse.sources.folder import Sources
 from tillhouse.storage.merges import insert_if_absent, merge_versions, unseen_rows
@@ -95,8 +97,14 @@ def load_products(warehouse: Warehouse, feed: Feed) -> LoadReport:
     if not batch.count:
         return LoadReport()
     restaurants = warehouse.table(DM_RESTAURANTS).read_for(rules.menus(batch.rows), ["restaurant_id"])
-    tied, rejects = split_rejects(rules.judge_menus(batch.rows, restaurants))
-    changes = rules.product_changes(tied)
+    owners = rules.menu_owners(batch.rows, restaurants)
+    ownerless = Sieve.of(owners.where("owner IS NULL").selectExpr("restaurant_id AS _id", "polled_ts"))
+    _, rejects = split_rejects(rules.tie_menus(ownerless.suspects(batch.rows), owners))
+    if worth_comparing(owners, batch.count):
+        changes = edited_items(batch.rows, owners)
+    else:
+        tied, _ = split_rejects(rules.tie_menus(batch.rows, owners))
+        changes = rules.product_changes(tied)
     return batch.report(merge_versions(table, changes, rules.PRODUCT_HISTORY, batch.cursors, rejects))
 
 
@@ -191,8 +199,9 @@ def _resolve_orders(warehouse: Warehouse, table: Table, orders: DataFrame) -> tu
         warehouse.table(DM_USERS).read_for(orders, ["user_id"]),
         warehouse.table(DM_TIMESTAMPS).read_for(orders.selectExpr("order_ts AS ts"), ["ts"]),
     )
-    resolved, rejects = split_rejects(materialize(judged))
-    unseen = unseen_rows(table, resolved, ["polled_ts", "order_key"])
+    judged, count = materialize_counted(judged)
+    resolved, rejects = split_rejects(judged)
+    unseen = unseen_rows(table, resolved, ["polled_ts", "order_key"], count)
     dated = unseen.withColumns({"order_date": F.to_date("order_ts"), "order_month": month_of("order_ts")})
     return dated, rejects.distinct()
 
@@ -207,6 +216,9 @@ def _resolve_sales(
     if strict:
         refuse_any(unreadable_items(items), FCT_PRODUCT_SALES.name)
     known = orders.read_for(items, ["order_key"]), products.read_for(items, ["product_id"])
-    resolved, rejected = split_rejects(materialize(rules.judge_payments(items, *known)))
-    unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"]), unique, LINE_ORDER)
+    judged, count = materialize_counted(rules.judge_payments(items, *known))
+    resolved, rejected = split_rejects(judged)
+    unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"]), unique, LINE_ORDER, count)
+    if count > limit(warehouse.spark, "rowsToSift"):
+        events = Sieve.of(rejected.selectExpr("event_id AS id").distinct()).suspects(events)
     return unseen, rules.payment_rejects(rejected, events)

@@ -18,6 +18,9 @@ IS_FINISHED = "final_status IN ('CLOSED', 'CANCELLED')"
 # What a menu item's missing fields stand for.
 ITEM_DEFAULTS = {"product_id": "", "product_name": "", "product_price": 0}
 
+# Menus that are equal in these columns are copies.
+MENU_KEY = ["restaurant_id", "polled_ts"]
+
 # The order in which menu items arrive.
 ITEM_ORDER = ["polled_ts", "restaurant_id", "position"]
 
@@ -91,11 +94,22 @@ def finished_orders(docs: DataFrame) -> DataFrame:
 
 def judge_menus(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Tie each menu to the restaurant version that was valid when the menu was written."""
-    row_key = ["restaurant_id", "polled_ts"]
+    return tie_menus(docs, menu_owners(docs, restaurants))
+
+
+def menu_owners(docs: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The `owner` of each menu, null if there is none. The lookup sorts and stores its rows, so menus stay out."""
     versions = restaurants.select("restaurant_id", "id", "version", "active_from", "active_to")
-    # The lookup sorts and stores its rows, so the bulky menus stay out of it.
-    owners = version_as_of(menus(docs).drop("menu"), versions, ["restaurant_id"], "update_ts", "owner")
-    tied = menus(docs).dropDuplicates(row_key).join(owners.drop("update_ts").dropDuplicates(row_key), row_key)
+    return version_as_of(menus(docs).drop("menu"), versions, ["restaurant_id"], "update_ts", "owner").drop("update_ts")
+
+
+def tie_menus(docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """`judge_menus` for documents whose `menu_owners` are known."""
+    return judge_owners(menus(docs).dropDuplicates(MENU_KEY).join(owners.dropDuplicates(MENU_KEY), MENU_KEY))
+
+
+def judge_owners(tied: DataFrame) -> DataFrame:
+    """Turn the `owner` of each row into pointers to that restaurant version."""
     return tied.withColumns(
         {
             "restaurant_sk": F.col("owner.id"),

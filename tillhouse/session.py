@@ -45,6 +45,8 @@ LIMITS = {
     "rowsToShuffle": 5_000_000,
     # Above this, rows are sifted by their keys, so that only those that may clash with another are shuffled.
     "rowsToSift": 100_000,
+    # Above this, an increment's menus are compared with each other before their items are shuffled.
+    "menusToCompare": 10_000,
     # Above this, an increment's keys are not broadcast, and the table is joined whole.
     "broadcastBytes": 64 << 20,
 }

@@ -26,10 +26,10 @@ def insert_if_absent(
     return table.append(unseen_rows(table, batch, order), cursors, rejects)
 
 
-def unseen_rows(table: Table, batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows that `insert_if_absent` would append."""
+def unseen_rows(table: Table, batch: DataFrame, order: Sequence[str], size: int = 0) -> DataFrame:
+    """The rows that `insert_if_absent` would append. For `size`, see `first_arrivals`."""
     key = table.spec.key
-    return _numbered(table, first_arrivals(batch, table.read_for(batch, key), key, order), order)
+    return _numbered(table, first_arrivals(batch, table.read_for(batch, key), key, order, size), order)
 
 
 def insert_ignoring_conflicts(table: Table, batch: DataFrame, unique: Sequence[str], order: Sequence[str]) -> Written:
