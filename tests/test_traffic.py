@@ -166,3 +166,11 @@ def test_dropping_repeated_menu_items_leaves_the_product_history_as_it_is(wareho
     assert rows_of(stored) == rows_of(DerivedStar(sources).products, *stored.columns)
     owners = menu_owners(sources.restaurant_docs, warehouse.read(DM_RESTAURANTS))
     assert edited_items(sources.restaurant_docs, owners).count() < 300 * 22 / 2
+
+
+def test_staging_shuffles_a_document_once_and_stores_it_only_in_its_table(spark, warehouse):
+    states = [order("o1", day(n), "r1", "u1", "", note=filler(BULK, n)) for n in (1, 3, 2)]
+    with traffic(spark) as moved:
+        stage_documents(warehouse, STG_ORDERS, CollectionFeed("orders", frame(spark, states, TABLES["order_docs"])))
+    assert 0 < moved.shuffled < 1.5 * BULK and moved.checkpointed < BULK / 10
+    assert rows_of(warehouse.read(STG_ORDERS), "get_json_object(object_value, '$.note')") == [(filler(BULK, 3),)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.paging import page_edge
 from tillhouse.session import materialize, materialize_counted
 from tillhouse.sources.cursors import BY_ID, BY_POLL, BY_UPDATE, Cursor, Position
-from tillhouse.sources.polls import STATE_HEADER, PickedStates, current_states, current_states_after, loadable_changes
+from tillhouse.sources.polls import STATE_HEADER, PickedStates, current_states, loadable_changes, polls_after
 from tillhouse.storage.table import Cursors, Table, Written
 
 
@@ -93,16 +93,19 @@ class CollectionFeed(CursorFeed):
     """The current state of each polled document whose `update_ts` is above the cursor.
 
     This is what querying the live collection returns, so a change that arrives late is missed.
-    Finding the states takes a shuffle, so they are computed once and measured on the way.
+    Finding the states takes a shuffle, so that is done once, on their headers, which are measured on the way.
     """
 
     cursor: Cursor = BY_UPDATE
 
     def after(self, cursors: Cursors) -> Increment:
         low, seen = self.position(cursors), Observation()
-        page = self._page(current_states_after(self.rows, self.cursor.literal(low)))
-        rows = materialize(page.observe(seen, *self._extent()))
-        return Increment(rows, seen.get["count"], self._moved_to(seen.get["high"] or low))
+        column, polls = F.col(self.cursor.column), polls_after(self.rows, self.cursor.literal(low))
+        pending = current_states(polls).where(column > self.cursor.literal(low))
+        headers = materialize(self._page(pending.select(*STATE_HEADER)).observe(seen, *self._extent()))
+        count, high = seen.get["count"], seen.get["high"] or low
+        rows = pending.where(column <= self.cursor.literal(high))
+        return Increment(rows, count, self._moved_to(high), picked=PickedStates(headers, count, polls))
 
 
 @dataclass(frozen=True)

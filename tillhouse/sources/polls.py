@@ -36,15 +36,19 @@ def current_states(docs: DataFrame) -> DataFrame:
 
 
 def current_states_after(docs: DataFrame, cursor: Column) -> DataFrame:
-    """The `current_states` with `update_ts` above `cursor`, without shuffling the feed's whole history.
+    """The `current_states` with `update_ts` above `cursor`, without shuffling the feed's whole history."""
+    return current_states(polls_after(docs, cursor)).where(F.col("update_ts") > cursor)
+
+
+def polls_after(docs: DataFrame, cursor: Column) -> DataFrame:
+    """The rows that decide which documents are now in a state with `update_ts` above `cursor`.
 
     An old state can return and displace a changed one, so the cursor can't be applied first. But no
     row polled before the first changed one matters, and the scan can skip those.
     """
-    is_changed = F.col("update_ts") > cursor
-    polls = docs.where(is_changed).select("polled_ts").orderBy("polled_ts")
+    polls = docs.where(F.col("update_ts") > cursor).select("polled_ts").orderBy("polled_ts")
     (first_poll,) = polls.limit(1).selectExpr("string(polled_ts)").first() or [None]
-    return current_states(docs.where(F.col("polled_ts") >= wall_time(first_poll))).where(is_changed)
+    return docs.where(F.col("polled_ts") >= wall_time(first_poll))
 
 
 def loadable_changes(docs: DataFrame) -> DataFrame:
