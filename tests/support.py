@@ -20,6 +20,7 @@ AS_IF_HUGE = {
     "spark.tillhouse.rowsPerKey": "2",
     "spark.tillhouse.partnersPerKey": "0",
     "spark.tillhouse.rowsToShuffle": "0",
+    "spark.tillhouse.timesIncrement": "0",
     "spark.tillhouse.rowsToSift": "0",
     "spark.tillhouse.valuesToMerge": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -22,6 +22,7 @@ from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
 from tillhouse.session import shared_folder
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed
 from tillhouse.storage.files import list_names
+from tillhouse.storage.table import TableSpec
 from tillhouse.streaming.warehouse import start_warehouse
 
 BULK = 1_000_000
@@ -174,3 +175,13 @@ def test_staging_shuffles_a_document_once_and_stores_it_only_in_its_table(spark,
         stage_documents(warehouse, STG_ORDERS, CollectionFeed("orders", frame(spark, states, TABLES["order_docs"])))
     assert 0 < moved.shuffled < 1.5 * BULK and moved.checkpointed < BULK / 10
     assert rows_of(warehouse.read(STG_ORDERS), "get_json_object(object_value, '$.note')") == [(filler(BULK, 3),)]
+
+
+def test_a_table_is_narrowed_only_to_an_increment_that_is_much_smaller(spark, warehouse, configure):
+    configure({"spark.tillhouse.rowsToShuffle": "100"})
+    table = warehouse.table(TableSpec("numbers", "id bigint", key=("id",)))
+    table.append(spark.range(1000))
+    assert table.read_for(spark.range(10), ["id"], size=10).count() == 10
+    with traffic(spark) as moved:
+        stored = table.read_for(spark.range(500), ["id"], size=500)
+    assert (moved.shuffled, moved.checkpointed, stored.count()) == (0, 0, 1000)

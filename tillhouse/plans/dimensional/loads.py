@@ -86,7 +86,7 @@ def load_timestamps(warehouse: Warehouse, feed: Feed, strict: bool = False) -> L
     if strict:
         refuse_any(rejects, DM_TIMESTAMPS.name)
     times = timed.selectExpr("order_ts AS ts").distinct()
-    unseen = assign_ids(new_keys(times, table.read_for(times, ["ts"]), ["ts"]), ["ts"], table.last_id)
+    unseen = assign_ids(new_keys(times, table.read_for(times, ["ts"], batch.count), ["ts"]), ["ts"], table.last_id)
     return batch.report(table.append(unseen.withColumns(calendar_parts(F.col("ts"))), batch.cursors, rejects))
 
 
@@ -96,7 +96,7 @@ def load_products(warehouse: Warehouse, feed: Feed) -> LoadReport:
     batch = feed.after(table.cursors)
     if not batch.count:
         return LoadReport()
-    restaurants = warehouse.table(DM_RESTAURANTS).read_for(rules.menus(batch.rows), ["restaurant_id"])
+    restaurants = warehouse.table(DM_RESTAURANTS).read_for(rules.menus(batch.rows), ["restaurant_id"], batch.count)
     owners = rules.menu_owners(batch.rows, restaurants)
     ownerless = Sieve.of(owners.where("owner IS NULL").selectExpr("restaurant_id AS _id", "polled_ts"))
     _, rejects = split_rejects(rules.tie_menus(ownerless.suspects(batch.rows), owners))
@@ -105,7 +105,8 @@ def load_products(warehouse: Warehouse, feed: Feed) -> LoadReport:
     else:
         tied, _ = split_rejects(rules.tie_menus(batch.rows, owners))
         changes = rules.product_changes(tied)
-    return batch.report(merge_versions(table, changes, rules.PRODUCT_HISTORY, batch.cursors, rejects))
+    size = rules.menu_items(rules.menus(batch.rows)).count() if table.is_large else 0
+    return batch.report(merge_versions(table, changes, rules.PRODUCT_HISTORY, batch.cursors, rejects, size))
 
 
 def load_orders(warehouse: Warehouse, feed: Feed, strict: bool = False) -> LoadReport:
@@ -114,7 +115,7 @@ def load_orders(warehouse: Warehouse, feed: Feed, strict: bool = False) -> LoadR
     batch = feed.after(table.cursors)
     if not batch.count:
         return LoadReport()
-    unseen, rejects = _resolve_orders(warehouse, table, rules.finished_orders(batch.rows))
+    unseen, rejects = _resolve_orders(warehouse, table, rules.finished_orders(batch.rows), batch.count)
     if strict:
         refuse_any(rejects.where("restaurant_id IS NULL OR user_id IS NULL"), DM_ORDERS.name)
     return batch.report(table.append(unseen, batch.cursors, rejects, retired=batch.retired))
@@ -128,7 +129,7 @@ def load_sales(
     batch = feed.after(table.cursors)
     if not batch.count:
         return LoadReport()
-    unseen, rejects = _resolve_sales(warehouse, table, batch.rows, unique, strict)
+    unseen, rejects = _resolve_sales(warehouse, table, batch.rows, unique, strict, batch.count)
     return batch.report(table.append(unseen, batch.cursors, rejects, retired=batch.retired))
 
 
@@ -192,12 +193,14 @@ def retry_rejected_sales(warehouse: Warehouse) -> Written:
     return table.append(recovered, rejects=rejects, forget_rejects=True)
 
 
-def _resolve_orders(warehouse: Warehouse, table: Table, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _resolve_orders(
+    warehouse: Warehouse, table: Table, orders: DataFrame, size: int = 0
+) -> tuple[DataFrame, DataFrame]:
     judged = rules.judge_orders(
         orders,
-        warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"]),
-        warehouse.table(DM_USERS).read_for(orders, ["user_id"]),
-        warehouse.table(DM_TIMESTAMPS).read_for(orders.selectExpr("order_ts AS ts"), ["ts"]),
+        warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"], size),
+        warehouse.table(DM_USERS).read_for(orders, ["user_id"], size),
+        warehouse.table(DM_TIMESTAMPS).read_for(orders.selectExpr("order_ts AS ts"), ["ts"], size),
     )
     judged, count = materialize_counted(judged)
     resolved, rejects = split_rejects(judged)
@@ -207,18 +210,18 @@ def _resolve_orders(warehouse: Warehouse, table: Table, orders: DataFrame) -> tu
 
 
 def _resolve_sales(
-    warehouse: Warehouse, table: Table, events: DataFrame, unique: Sequence[str], strict: bool = False
+    warehouse: Warehouse, table: Table, events: DataFrame, unique: Sequence[str], strict: bool = False, size: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     orders, products = warehouse.table(DM_ORDERS), warehouse.table(DM_PRODUCTS)
     items = payment_items(events).drop("event_ts", "bonus_user_id")
-    if strict or orders.is_large or products.is_large:
+    if strict or orders.dwarfs(size) or products.dwarfs(size):
         items = materialize(items)
     if strict:
         refuse_any(unreadable_items(items), FCT_PRODUCT_SALES.name)
-    known = orders.read_for(items, ["order_key"]), products.read_for(items, ["product_id"])
+    known = orders.read_for(items, ["order_key"], size), products.read_for(items, ["product_id"], size)
     judged, count = materialize_counted(rules.judge_payments(items, *known))
     resolved, rejected = split_rejects(judged)
-    unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"]), unique, LINE_ORDER, count)
+    unseen = first_arrivals(resolved, table.read_for(resolved, ["order_sk"], count), unique, LINE_ORDER, count)
     if count > limit(warehouse.spark, "rowsToSift"):
         events = Sieve.of(rejected.selectExpr("event_id AS id").distinct()).suspects(events)
     return unseen, rules.payment_rejects(rejected, events)

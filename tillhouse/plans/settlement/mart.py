@@ -105,12 +105,12 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
     if batch.count == facts.count():
         sales, restaurants = with_orders(facts.read(), warehouse.read(DM_ORDERS)), warehouse.read(DM_RESTAURANTS)
     else:
-        touched = TouchedDays(warehouse.table(DM_ORDERS), batch.rows)
+        touched = TouchedDays(warehouse.table(DM_ORDERS), batch.rows, batch.count)
         orders = materialize(touched.orders())
         sales = with_orders(touched.facts(facts, orders), orders)
-        restaurants = warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"])
+        restaurants = warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"], batch.count)
     settled = materialize(daily_settlement(sales, restaurants, FeeSchedule.saved_in(mart.cursors)))
-    restated = restatements(mart.read_for(settled, DAY_KEY), settled)
+    restated = restatements(mart.read_for(settled, DAY_KEY, batch.count), settled)
     restated = restated.withColumn("published_facts_version", F.lit(feed.position(mart.cursors)))
     warehouse.table(RESTATEMENTS).upsert(restated)
     return batch.report(mart.upsert(settled, batch.cursors))
@@ -133,22 +133,22 @@ def restatements(published: DataFrame, settled: DataFrame) -> DataFrame:
 class TouchedDays:
     """The restaurant-days on which `new_facts` of closed orders fall. Only the months that hold one are read."""
 
-    def __init__(self, orders: Table, new_facts: DataFrame):
-        self._orders = orders
+    def __init__(self, orders: Table, new_facts: DataFrame, size: int = 0):
+        self._orders, self._size = orders, size
         months = new_facts.agg(F.collect_set(F.col("order_month").cast("string"))).first()[0]
         self._in_months = F.col("order_month").isin([F.lit(month).cast("date") for month in months])
-        of_new_facts = orders.read_for(new_facts, ["order_key"]).where(self._in_months)
+        of_new_facts = orders.read_for(new_facts, ["order_key"], size).where(self._in_months)
         paid = only_closed(of_new_facts).join(new_facts.where(self._in_months), "order_key", "left_semi")
         self._days = paid.select("order_date", "restaurant_id").distinct()
 
     def orders(self) -> DataFrame:
         """All closed orders of those days."""
-        candidates = self._orders.read_for(self._days, self._days.columns).where(self._in_months)
+        candidates = self._orders.read_for(self._days, self._days.columns, self._size).where(self._in_months)
         return lookup(only_closed(candidates), self._days, self._days.columns, "left_semi")
 
     def facts(self, table: Table, orders: DataFrame) -> DataFrame:
         """At least all facts of those `orders`."""
-        return table.read_for(orders.selectExpr("id AS order_sk"), ["order_sk"]).where(self._in_months)
+        return table.read_for(orders.selectExpr("id AS order_sk"), ["order_sk"], self._size).where(self._in_months)
 
 
 def _settle_again(mart: Table, sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule) -> Written:

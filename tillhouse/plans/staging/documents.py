@@ -60,7 +60,7 @@ def stage_documents(warehouse: Warehouse, spec: TableSpec, feed: Feed, newer_by:
         table.save_cursors({})
         return LoadReport()
     keys, documents = _keys_and_envelopes(batch)
-    rows = Scrubber(warehouse).documents(_rows_to_write(table, keys, documents, newer_by), spec)
+    rows = Scrubber(warehouse).documents(_rows_to_write(table, keys, documents, newer_by, batch.count), spec)
     return batch.report(table.upsert(rows, batch.cursors))
 
 
@@ -128,9 +128,12 @@ def _keys_and_envelopes(batch: Increment) -> tuple[DataFrame, DataFrame]:
     return documents.drop("object_value"), documents
 
 
-def _rows_to_write(table: Table, keys: DataFrame, documents: DataFrame, newer_by: str | None) -> DataFrame:
+def _rows_to_write(
+    table: Table, keys: DataFrame, documents: DataFrame, newer_by: str | None, size: int = 0
+) -> DataFrame:
     """Ids are worked out on keys and times alone, so that the JSON is neither sorted nor built twice."""
-    stored = table.read_for(keys, ["object_id"]).selectExpr("object_id", "id", "struct(update_ts, polled_ts) AS stored")
+    stored = table.read_for(keys, ["object_id"], size)
+    stored = stored.selectExpr("object_id", "id", "struct(update_ts, polled_ts) AS stored")
     keys = keys.join(stored, "object_id", "left")
     if newer_by:
         keys = keys.where(f"coalesce({newer_by} > stored.{newer_by}, update_ts > stored.update_ts, true)")

@@ -43,6 +43,8 @@ LIMITS = {
     "valuesToMerge": 10_000_000,
     # Above this, a stored table is narrowed to an increment's keys before it is joined.
     "rowsToShuffle": 5_000_000,
+    # Narrowing takes several passes over an increment, so the table must also be more than this many times its size.
+    "timesIncrement": 4,
     # Above this, rows are sifted by their keys, so that only those that may clash with another are shuffled.
     "rowsToSift": 100_000,
     # Above this, an increment's menus are compared with each other before their items are shuffled.

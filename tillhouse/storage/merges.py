@@ -29,7 +29,7 @@ def insert_if_absent(
 def unseen_rows(table: Table, batch: DataFrame, order: Sequence[str], size: int = 0) -> DataFrame:
     """The rows that `insert_if_absent` would append. For `size`, see `first_arrivals`."""
     key = table.spec.key
-    return _numbered(table, first_arrivals(batch, table.read_for(batch, key), key, order, size), order)
+    return _numbered(table, first_arrivals(batch, table.read_for(batch, key, size), key, order, size), order)
 
 
 def insert_ignoring_conflicts(table: Table, batch: DataFrame, unique: Sequence[str], order: Sequence[str]) -> Written:
@@ -43,9 +43,10 @@ def merge_versions(
     tracking: Tracking,
     cursors: Cursors | None = None,
     rejects: DataFrame | None = None,
+    size: int = 0,
 ) -> Written:
-    """Continue a type-2 history. Only new versions and those they close are written."""
-    versions = merge_history(table.read_for(changes, tracking.key), changes, tracking)
+    """Continue a type-2 history with about `size` changes. Only new versions and those they close are written."""
+    versions = merge_history(table.read_for(changes, tracking.key, size), changes, tracking)
     return table.upsert(_numbered(table, versions, tracking.order), cursors, rejects)
 
 

@@ -119,8 +119,13 @@ class Table:
 
     @property
     def is_large(self) -> bool:
-        """Whether narrowing the table to an increment's keys is cheaper than shuffling it."""
-        return _rows_in(self._head.base | self._head.patches) > limit(self.spark, "rowsToShuffle")
+        """Whether narrowing the table to a small increment's keys is cheaper than shuffling it."""
+        return self.dwarfs(0)
+
+    def dwarfs(self, size: int) -> bool:
+        """Whether narrowing the table to the keys of `size` rows is cheaper than shuffling it."""
+        bound = max(limit(self.spark, "rowsToShuffle"), size * limit(self.spark, "timesIncrement"))
+        return _rows_in(self._head.base | self._head.patches) > bound
 
     def read(self) -> DataFrame:
         head, key = self._head, self.spec.key
@@ -131,10 +136,10 @@ class Table:
             sieve = Sieve.of(self._scan(head.patches, self.spec.schema).select(*key), _rows_in(head.patches))
         return sieve.apply(lambda rows: upsert(rows, self._latest(head.patches), key), base)
 
-    def read_for(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """At least the rows whose `on` columns occur in `batch`, which is read only if the table `is_large`."""
+    def read_for(self, batch: DataFrame, on: Sequence[str], size: int = 0) -> DataFrame:
+        """At least the rows whose `on` columns occur in `batch`, which is read only if the table `dwarfs` its size."""
         head = self._head
-        if not self.is_large:
+        if not self.dwarfs(size):
             return self.read()
         narrow, patches = key_filter(batch, on), self._latest(head.patches)
         # A patch may have changed a column outside the key, and must then still hide the old row.

@@ -16,7 +16,7 @@ from tillhouse.sources.feeds import Feed, LastStates, MicroBatch
 from tillhouse.sources.polls import loadable_changes
 from tillhouse.storage.table import TableSpec
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import merge_streams, parts_of, start_stream
+from tillhouse.streaming.runner import columnar_parts, merge_streams, start_stream
 from tillhouse.streaming.waiting import with_released_payments
 
 
@@ -50,10 +50,10 @@ def start_settlement(
     """Keep orders, facts and the mart current. A payment that comes before its order waits for it."""
 
     def load(batch: MicroBatch) -> None:
-        new_orders, new_transactions = parts_of(batch)
-        load_timestamps(warehouse, new_orders)
-        load_orders(warehouse, new_orders)
-        settle(warehouse, new_transactions)
+        with columnar_parts(batch) as (new_orders, new_transactions):
+            load_timestamps(warehouse, new_orders)
+            load_orders(warehouse, new_orders)
+            settle(warehouse, new_transactions)
 
     finished = only_finished(loadable_changes(order_docs))
     orders = finished.select("_id", "polled_ts", "final_status", "restaurant", "user", "date")
