@@ -17,7 +17,7 @@ from tillhouse.plans.dimensional.rules import menu_owners
 from tillhouse.plans.dimensional.star import DerivedStar, StoredStar
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, FCT_PRODUCT_SALES
 from tillhouse.plans.privacy.erasure import erase
-from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT
+from tillhouse.plans.settlement.mart import SETTLEMENT_REPORT, update_mart
 from tillhouse.plans.staging.documents import STG_ORDERS, stage_documents
 from tillhouse.session import shared_folder
 from tillhouse.sources.feeds import CollectionFeed, CursorFeed
@@ -185,3 +185,16 @@ def test_a_table_is_narrowed_only_to_an_increment_that_is_much_smaller(spark, wa
     with traffic(spark) as moved:
         stored = table.read_for(spark.range(500), ["id"], size=500)
     assert (moved.shuffled, moved.checkpointed, stored.count()) == (0, 0, 1000)
+
+
+def test_the_mart_is_updated_by_surrogate_ids_and_counts_an_order_paid_twice_once(spark, warehouse, sources_of):
+    key = filler(BULK // 10)
+    tables = worked_example() | {"order_docs": [order(key, day(4), "r1", "u1", "2022-10-02")]}
+    load_dimensions(warehouse, StarFeeds.polled(sources_of(**tables)))
+    for number in (1, 2):
+        events = frame(spark, [payment(number, key, item(f"p{number}", 100))], TABLES["outbox"])
+        load_sales(warehouse, CursorFeed("sales", events))
+        with traffic(spark) as moved:
+            update_mart(warehouse)
+        assert 0 < moved.shuffled + moved.checkpointed < len(key)
+        assert rows_of(warehouse.read(SETTLEMENT_REPORT), "orders_count", "orders_total_sum") == [(1, 100 * number)]

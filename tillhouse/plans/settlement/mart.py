@@ -3,13 +3,13 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import PAYOUT, processing_fee, reward, total
 from tillhouse.functions.times import wall_time
 from tillhouse.operators.lookups import lookup
-from tillhouse.plans.dimensional.rules import only_closed, with_orders
+from tillhouse.plans.dimensional.rules import only_closed, order_totals
 from tillhouse.plans.dimensional.star import Star
 from tillhouse.plans.dimensional.tables import DM_ORDERS, DM_RESTAURANTS, FCT_PRODUCT_SALES
 from tillhouse.plans.settlement.fees import FeeSchedule
@@ -21,6 +21,9 @@ from tillhouse.storage.warehouse import Warehouse
 DAY_KEY = ["restaurant_id", "settlement_date"]
 STANDARD_FEES = FeeSchedule()
 
+# What settling needs of a stored order.
+ORDER_COLUMNS = ["id", "order_status", "restaurant_id", "restaurant_version", "order_date"]
+
 SETTLEMENT_REPORT = TableSpec(
     "cdm/settlement_report",
     """restaurant_id string, restaurant_name string, settlement_date date, orders_count bigint,
@@ -42,9 +45,18 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
     Both steps aggregate before they shuffle, so a busy restaurant sends a row per day and task.
     """
-    return sales.groupBy("restaurant_id", F.to_date("order_ts").alias("settlement_date")).agg(
+    return _per_day(sales, F.to_date("order_ts"), F.count_distinct("order_key"))
+
+
+def daily_facts(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `daily_sales` of stored facts and orders. They are summed by order first, so orders are simply counted."""
+    return _per_day(order_totals(facts, orders), F.col("order_date"), F.count("*"))
+
+
+def _per_day(sales: DataFrame, day: Column, orders_count: Column) -> DataFrame:
+    return sales.groupBy("restaurant_id", day.alias("settlement_date")).agg(
         F.max("restaurant_version").alias("version"),
-        F.count_distinct("order_key").alias("orders_count"),
+        orders_count.alias("orders_count"),
         total("total_sum").alias("orders_total_sum"),
         total("bonus_payment").alias("orders_bonus_payment_sum"),
         total("bonus_grant").alias("orders_bonus_granted_sum"),
@@ -56,23 +68,23 @@ def daily_settlement(sales: DataFrame, restaurants: DataFrame, fees: FeeSchedule
 
     A restaurant renamed during a day still gets one row, under the newest name its orders point to.
     """
+    return _settled(daily_sales(only_closed(sales)), restaurants, fees)
+
+
+def _settled(days: DataFrame, restaurants: DataFrame, fees: FeeSchedule) -> DataFrame:
     names = restaurants.select("restaurant_id", "version", "restaurant_name")
     sold, paid_in_bonuses = F.col("orders_total_sum"), F.col("orders_bonus_payment_sum")
     fee_rate = fees.rate_on(F.col("settlement_date"))
-    return (
-        daily_sales(only_closed(sales))
-        .join(names, ["restaurant_id", "version"])
-        .select(
-            "restaurant_id",
-            "restaurant_name",
-            "settlement_date",
-            "orders_count",
-            sold,
-            paid_in_bonuses,
-            "orders_bonus_granted_sum",
-            processing_fee(sold, fee_rate).cast("decimal(32,7)").alias("order_processing_fee"),
-            reward(sold, paid_in_bonuses, fee_rate).alias("restaurant_reward_sum"),
-        )
+    return days.join(names, ["restaurant_id", "version"]).select(
+        "restaurant_id",
+        "restaurant_name",
+        "settlement_date",
+        "orders_count",
+        sold,
+        paid_in_bonuses,
+        "orders_bonus_granted_sum",
+        processing_fee(sold, fee_rate).cast("decimal(32,7)").alias("order_processing_fee"),
+        reward(sold, paid_in_bonuses, fee_rate).alias("restaurant_reward_sum"),
     )
 
 
@@ -103,13 +115,14 @@ def update_mart(warehouse: Warehouse) -> LoadReport:
     if not batch.count:
         return LoadReport()
     if batch.count == facts.count():
-        sales, restaurants = with_orders(facts.read(), warehouse.read(DM_ORDERS)), warehouse.read(DM_RESTAURANTS)
+        sales, orders, restaurants = facts.read(), warehouse.read(DM_ORDERS), warehouse.read(DM_RESTAURANTS)
     else:
         touched = TouchedDays(warehouse.table(DM_ORDERS), batch.rows, batch.count)
-        orders = materialize(touched.orders())
-        sales = with_orders(touched.facts(facts, orders), orders)
+        orders = materialize(touched.orders().select(*ORDER_COLUMNS))
+        sales = touched.facts(facts, orders)
         restaurants = warehouse.table(DM_RESTAURANTS).read_for(orders, ["restaurant_id"], batch.count)
-    settled = materialize(daily_settlement(sales, restaurants, FeeSchedule.saved_in(mart.cursors)))
+    days = daily_facts(sales, only_closed(orders))
+    settled = materialize(_settled(days, restaurants, FeeSchedule.saved_in(mart.cursors)))
     restated = restatements(mart.read_for(settled, DAY_KEY, batch.count), settled)
     restated = restated.withColumn("published_facts_version", F.lit(feed.position(mart.cursors)))
     warehouse.table(RESTATEMENTS).upsert(restated)
@@ -137,8 +150,8 @@ class TouchedDays:
         self._orders, self._size = orders, size
         months = new_facts.agg(F.collect_set(F.col("order_month").cast("string"))).first()[0]
         self._in_months = F.col("order_month").isin([F.lit(month).cast("date") for month in months])
-        of_new_facts = orders.read_for(new_facts, ["order_key"], size).where(self._in_months)
-        paid = only_closed(of_new_facts).join(new_facts.where(self._in_months), "order_key", "left_semi")
+        ids = new_facts.where(self._in_months).selectExpr("order_sk AS id").distinct()
+        paid = only_closed(orders.read_for(ids, ["id"], size).where(self._in_months)).join(ids, "id", "left_semi")
         self._days = paid.select("order_date", "restaurant_id").distinct()
 
     def orders(self) -> DataFrame:
