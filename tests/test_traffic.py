@@ -134,7 +134,7 @@ def test_only_rows_that_clash_are_shuffled_to_find_first_arrivals(spark, configu
     stored = frame(spark, [("stored",), (None,)], "key string")
     with traffic(spark) as moved:
         assert rows_of(first_arrivals(batch, stored, ["key"], ["arrival"], size=6)) == rows[::2]
-    assert 0 < moved.shuffled < BULK
+    assert 0 < moved.shuffled < BULK / 2
 
 
 def test_a_fact_load_shuffles_only_the_payloads_that_it_rejects(spark, warehouse, sources_of, configure):
@@ -144,7 +144,7 @@ def test_a_fact_load_shuffles_only_the_payloads_that_it_rejects(spark, warehouse
     bulky, refused = (*header, json.dumps(json.loads(payload) | {"receipt": filler(BULK)})), payment(2, "unknown")
     with traffic(spark) as moved:
         report = load_sales(warehouse, CursorFeed("sales", frame(spark, [bulky, refused], TABLES["outbox"])))
-    assert 0 < moved.shuffled < BULK and report.rows_written == 1
+    assert 0 < moved.shuffled < BULK / 2 and report.rows_written == 1
     assert rows_of(warehouse.table(FCT_PRODUCT_SALES).rejects(), "reason", "event_value") == [("order", refused[-1])]
 
 

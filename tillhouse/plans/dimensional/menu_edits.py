@@ -7,6 +7,7 @@ its product's previous listing opens no version, so the product history is the s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import computed_once
 from tillhouse.operators.constraints import split_rejects
 from tillhouse.operators.lookups import lookup
 from tillhouse.operators.sieve import Sieve
@@ -38,9 +39,9 @@ def edited_items(docs: DataFrame, owners: DataFrame) -> DataFrame:
     both = menus(docs).unionByName(owners, allowMissingColumns=True).repartition("restaurant_id")
     states = both.groupBy(MENU_KEY).agg(*[F.first(name, True).alias(name) for name in ("update_ts", "menu", "owner")])
     comparable, in_order = F.expr(_LISTS_EACH_ONCE), Window.partitionBy("restaurant_id").orderBy("polled_ts")
-    before = F.when(comparable, F.lag(F.when(comparable, F.col("menu"))).over(in_order))
-    compared = _tied(states).withColumn("before", before).withColumn("menu", F.expr(_EDITED_ITEMS))
-    edited = materialize(product_changes(compared.drop("before")))
+    paired = _tied(states).withColumn("before", F.lag(F.when(comparable, F.col("menu"))).over(in_order))
+    edits = computed_once(menu=F.when(comparable, F.expr(_EDITED_ITEMS)).otherwise(F.col("menu")))
+    edited = materialize(product_changes(paired.select(*paired.drop("menu", "before").columns, edits)))
 
     # Another restaurant's listing can come between two equal ones, so a shared product keeps them all.
     sellers = edited.groupBy("product_id").agg(F.expr("min(restaurant_id) < max(restaurant_id) AS several"))
